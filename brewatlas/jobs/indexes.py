@@ -1,7 +1,6 @@
 """Jobs that store a reusable answer to the question which city something lies in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from brewatlas.functions.hexgrid import DEFAULT_RESOLUTION, check_resolution
 from brewatlas.operators.areas import Areas
@@ -12,13 +11,8 @@ from brewatlas.sources.stores import replace_table
 
 def assign_nodes(elements: DataFrame, output: str) -> DataFrame:
     """Store and return, for every node with a position, how many `cities` contain it and their smallest relation_id."""
-    assignment = (
-        Areas.of_map(elements)
-        .locate(nodes(elements), keep_all=True)
-        .groupBy("node_id", "x", "y")
-        .agg(F.expr("int(count(relation_id)) AS cities"), F.expr("min(relation_id) AS relation_id"))
-    )
-    return replace_table(assignment.drop("x", "y"), output)
+    assignment = Areas.of_map(elements).assign(nodes(elements))
+    return replace_table(assignment.selectExpr("node_id", "areas AS cities", "relation_id"), output)
 
 
 def index_cities(elements: DataFrame, output: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:

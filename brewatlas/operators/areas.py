@@ -1,24 +1,18 @@
 """Exact spatial joins of points and areas."""
 
 from collections.abc import Iterable
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewatlas.functions.coordinates import packed
-from brewatlas.functions.geometry import (
-    ENDS,
-    IS_CLOSED,
-    PASSES_SOUTH,
-    START,
-    area_to_equator_km2,
-    distance_to_segment,
-)
+from brewatlas.functions.geometry import ENDS, IS_CLOSED, PASSES_SOUTH, START, area_to_equator_km2
 from brewatlas.functions.tags import CITY_LEVEL
-from brewatlas.operators.boundaries import border_edges, in_squares, labels
+from brewatlas.operators.boundaries import border_edges, labels
 from brewatlas.operators.tiles import TileIndex, tile_bits
-from brewatlas.workspace import save
+from brewatlas.workspace import Saved, save
+
+Points = DataFrame | Saved
 
 
 class Areas:
@@ -62,7 +56,7 @@ class Areas:
 
     @cached_property
     def index(self) -> TileIndex:
-        return TileIndex.build(self.edges.withColumnRenamed(self.key, "area"), **self._closed.metrics)
+        return TileIndex(self.edges.withColumnRenamed(self.key, "area"), **self._closed.metrics)
 
     def with_closed_flag(self, rows: DataFrame) -> DataFrame:
         """Add `closed` to rows that have the key."""
@@ -73,49 +67,36 @@ class Areas:
         """Add the other labels to rows that have the key of a closed area."""
         return rows.join(self._closed.for_join().selectExpr(*self.labels), self.key)
 
-    def locate(self, points: DataFrame, only_in: str | None = None, keep_all: bool = False) -> DataFrame:
+    def locate(self, points: Points, only_in: str | None = None) -> DataFrame:
         """One row per point and closed area that contains it: the point's columns and the area's key.
 
         `points` has x and y, whole or fractional, and no two equal rows. `only_in` names a column of theirs that holds
-        the key of the one area to test. `keep_all` adds rows with a null key, so that every point occurs.
+        the key of the one area to test. Few points are broadcast to the index, a small index is broadcast to the points,
+        and otherwise the two meet in a shuffle by tile.
         """
-        entries = self.index.entries.for_join().selectExpr("tile AS entry_tile", "area", *ENDS)
-        condition = f"tile = entry_tile AND {PASSES_SOUTH}" + (f" AND area = {only_in}" if only_in else "")
-        tested = (
-            self.index.with_tile(points)
-            .join(entries, F.expr(condition), "left" if keep_all else "inner")
-            .groupBy(*points.columns, "area")
-            .agg(F.expr("count(1) % 2 = 1 AS inside"))
+        points = points if isinstance(points, Saved) else save(points)
+        placed = self.index.with_tile(points.frame)
+        sides = (F.broadcast(placed), self.index.entries) if points.is_small else (placed, self.index.saved().for_join())
+        tested = _test(*sides, f"area = {only_in}" if only_in else "true", "inner")
+        return tested.where("inside").selectExpr(*points.frame.columns, f"area AS {self.key}")
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Every point with the number of `areas` that contain it and their smallest key. Points are read only once."""
+        return (
+            _test(self.index.with_tile(points), self.index.saved().for_join(), "true", "left")
+            .groupBy(*points.columns)
+            .agg(F.expr("int(count_if(inside)) AS areas"), F.expr(f"min(if(inside, area, NULL)) AS {self.key}"))
         )
-        if keep_all:
-            return tested.selectExpr(*points.columns, f"if(inside, area, NULL) AS {self.key}")
-        return tested.where("inside").selectExpr(*points.columns, f"area AS {self.key}")
 
-    def first_around(self, points: DataFrame, *point_key: str) -> DataFrame:
+    def first_around(self, points: Points, *point_key: str) -> DataFrame:
         """For each point that lies in any area, the smallest key among those areas."""
         return self.locate(points).groupBy(*point_key).agg(F.expr(f"min({self.key}) AS {self.key}"))
 
-    def tally(self, *point_sets: DataFrame, **totals: str) -> DataFrame:
-        """The labels of every closed area, with aggregates over the points it contains; 0 where it has none.
-
-        A point has null in the columns that only other sets have.
-        """
-        located = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(self.locate, point_sets))
-        found = located.groupBy(self.key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+    def tally(self, points: Points, **totals: str) -> DataFrame:
+        """The labels of every closed area, with aggregates over the points it contains; 0 where it has none."""
+        found = self.locate(points).groupBy(self.key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
         return self.closed.join(found, self.key, "left").fillna(0, list(totals))
 
-    def near_border(self, points: DataFrame, limit: int) -> DataFrame:
-        """One row per point and closed area whose border is within `limit` units, with that rounded `distance`."""
-        size = 4 * (limit + 1)
-        placed = save(points.selectExpr("*", f"{packed(f'floor(x / {size})', f'floor(y / {size})')} AS square"))
-        return (
-            in_squares(self.edges, size, size, limit + 1)
-            .join(placed.for_join(), "square")
-            .groupBy(*points.columns, self.key)
-            .agg(F.expr(f"floor(min({distance_to_segment()}) + 0.5D) AS distance"))
-            .where(f"distance <= {limit}")
-        )
-
     def surface_km2(self) -> DataFrame:
         """The key and area_km2 of each closed area that has any width.
 
@@ -129,9 +110,21 @@ class Areas:
             f"{START} AS start",
             f"cast({area_to_equator_km2()} AS decimal(28, 14)) AS strip",
         )
-        tops = self.locate(midpoints, only_in="owner").selectExpr("owner", "strip + strip AS strip")
+        tested = _test(self.index.with_tile(midpoints), self.index.saved().for_join(), "area = owner", "inner")
         return (
-            tops.union(midpoints.selectExpr("owner", "-strip"))
+            tested.where("inside")
+            .selectExpr("owner", "strip + strip AS strip")
+            .union(midpoints.selectExpr("owner", "-strip"))
             .groupBy(F.expr(f"owner AS {self.key}"))
             .agg(F.expr("double(abs(sum(strip))) AS area_km2"))
         )
+
+
+def _test(placed: DataFrame, entries: DataFrame, condition: str, how: str) -> DataFrame:
+    """Per point and `area` with an entry south of it in its tile, whether their number puts the point `inside`."""
+    entries = entries.selectExpr("tile AS entry_tile", "area", *ENDS)
+    return (
+        placed.join(entries, F.expr(f"tile = entry_tile AND {PASSES_SOUTH} AND {condition}"), how)
+        .groupBy(*(name for name in placed.columns if name != "tile"), "area")
+        .agg(F.expr("count(area) % 2 = 1 AS inside"))
+    )

@@ -34,8 +34,7 @@ def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
     if wanted is not None:
         ways = ways.join(wanted.for_join(), "way_id", "left_semi")
     stops = ways.distinct().selectExpr("way_id", "size(node_ids) AS listed", "posexplode(node_ids) AS (pos, node_id)")
-    if wanted is not None:
-        stops = save(stops).for_join()
+    stops = stops.hint("merge") if wanted is None else save(stops).for_join()
     return (
         node_rows(elements)
         .join(stops, "node_id")

@@ -5,10 +5,14 @@ bounding boxes, so every leaf is small however the data clusters. A query takes
 own leaf and then descends, with one equi-join per level that keeps only the boxes within its bound.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewatlas.functions.coordinates import packed
 from brewatlas.functions.geometry import ENDS, distance_to_segment, length, z_order
+from brewatlas.operators.boundaries import in_squares
 from brewatlas.operators.ordering import leaders_within, number_rows
 from brewatlas.workspace import Saved, parallelism, save
 
@@ -20,6 +24,7 @@ _SLACK = 2
 
 _TO_NEAR_SIDE = length("greatest(west - x, x - east, 0)", "greatest(south - y, y - north, 0)")
 _TO_FAR_CORNER = length("greatest(x - west, east - x)", "greatest(y - south, north - y)")
+_WHOLE_DISTANCE = f"floor({distance_to_segment()} + 0.5D)"
 
 
 def nearest_points(queries: DataFrame, query_id: str, targets: DataFrame, tie_break: str, k: int = 1) -> DataFrame:
@@ -46,61 +51,80 @@ def nearest_points(queries: DataFrame, query_id: str, targets: DataFrame, tie_br
 def nearest_segment(queries: DataFrame, query_id: str, segments: DataFrame, key: str) -> DataFrame:
     """Per query: the smallest `distance` to a segment in whole units, and the smallest `key` at that distance."""
     owned = segments.groupBy(*ENDS).agg(F.expr(f"min({key}) AS {key}"))
-    measured = _candidates(queries, query_id, owned, 1).selectExpr(
-        query_id, key, f"floor({distance_to_segment()} + 0.5D) AS distance"
-    )
+    measured = _candidates(queries, query_id, owned, 1).selectExpr(query_id, key, f"{_WHOLE_DISTANCE} AS distance")
     return leaders_within(measured, query_id, f"distance, {key}", 1).drop("rank")
 
 
-def _candidates(queries: DataFrame, query_id: str, targets: DataFrame, k: int) -> DataFrame:
-    """Pairs of a query and a target (x1, y1, x2, y2) that include each query's `k` nearest targets and all ties."""
+def segments_within(points: Saved, point_id: str, segments: DataFrame, key: str, limit: int) -> DataFrame:
+    """Per point and `key` that has a segment within `limit` whole units of it: the smallest such `distance`.
+
+    A grid finds the keys that come near each point, and the tree then searches among the segments of that key alone.
+    """
+    size = 4 * (limit + 1)
+    square = f"{packed(f'floor(x / {size})', f'floor(y / {size})')} AS square"
+    close = save(in_squares(segments, size, size, limit + 1).join(points.for_join().selectExpr(square), "square", "semi"))
+    queries = points.frame.selectExpr("*", square).join(close.frame.select("square", key).distinct(), "square")
+    return (
+        _candidates(queries.drop("square"), point_id, close.frame.drop("square"), 1, [key], limit)
+        .groupBy(point_id, key)
+        .agg(F.expr(f"min({_WHOLE_DISTANCE}) AS distance"))
+        .where(f"distance <= {limit}")
+    )
+
+
+def _candidates(
+    queries: DataFrame, query_id: str, targets: DataFrame, k: int, same: Sequence[str] = (), limit: int = 2**33
+) -> DataFrame:
+    """Pairs of a query and a target (x1, y1, x2, y2) that include each query's `k` nearest targets and all ties.
+
+    Only targets within `limit` that equal the query in the columns `same` are sought.
+    """
     merged = number_rows(
         queries.unionByName(targets, allowMissingColumns=True).selectExpr(
             "*", f"{z_order('bigint(nvl(x, x1))', 'bigint(nvl(y, y1))')} AS z", "hash(*) AS salt"
         ),
-        ["z", "salt"],
+        [*same, "z", "salt"],
     )
-    leaf = f"shiftright(seq, {LEAF_BITS}) AS box"
+    leaf = f"shiftright(seq, {LEAF_BITS})"
     placed = merged.frame.where("x1 IS NOT NULL").selectExpr(
         *targets.columns,
-        leaf,
+        f"{leaf} AS parent",
         "least(x1, x2) AS west",
         "least(y1, y2) AS south",
         "greatest(x1, x2) AS east",
         "greatest(y1, y2) AS north",
         "1L AS targets",
     )
-    levels = [_enclose(placed, "box")]
+    levels = [_enclose(placed, same)]
     while merged.rows > 2 ** (LEAF_BITS + BRANCH_BITS * len(levels)):
-        levels.append(_enclose(levels[-1].frame, f"shiftright(box, {BRANCH_BITS})"))
+        levels.append(_enclose(levels[-1].frame, same))
 
     # A box with k targets bounds the distance to the k-th nearest by its far corner.
-    bound = f"if(targets >= {k}, {_TO_FAR_CORNER} + {_SLACK}, double('inf'))"
+    bound = f"least(if(targets >= {k}, {_TO_FAR_CORNER}, NULL), {limit}) + {_SLACK}"
     within_bound = f"{_TO_NEAR_SIDE} <= bound"
     search = (
         merged.frame.where("x IS NOT NULL")
-        .selectExpr(*queries.columns, leaf)
-        .join(levels[0].for_join(), "box", "left")
+        .selectExpr(*queries.columns, f"{leaf} AS box")
+        .join(levels[0].for_join(), [*same, "box"], "left")
         .selectExpr(*queries.columns, f"{bound} AS bound", f"shiftright(box, {BRANCH_BITS * len(levels)}) AS parent")
         .repartition(parallelism(queries), query_id)
     )
     for level in reversed(levels):
         search = (
-            search.join(level.for_join(), F.expr(f"parent = shiftright(box, {BRANCH_BITS}) AND {within_bound}"))
-            .withColumn("bound", F.expr(f"min(least(bound, {bound})) OVER (PARTITION BY {query_id})"))
+            search.join(level.for_join(), [*same, "parent"])
+            .where(within_bound)
+            .withColumn("bound", F.expr(f"min(least(bound, {bound})) OVER (PARTITION BY {', '.join([query_id, *same])})"))
             .where(within_bound)
             .selectExpr(*queries.columns, "bound", "box AS parent")
         )
-    return search.join(placed, F.expr(f"parent = box AND {within_bound}")).selectExpr(
-        *queries.columns, *targets.columns
-    )
+    return search.join(placed, [*same, "parent"]).where(within_bound).select(*dict.fromkeys(queries.columns + targets.columns))
 
 
-def _enclose(boxes: DataFrame, group: str) -> Saved:
-    return save(
-        boxes.groupBy(F.expr(f"{group} AS box")).agg(
-            *(F.expr(f"min({side}) AS {side}") for side in ("west", "south")),
-            *(F.expr(f"max({side}) AS {side}") for side in ("east", "north")),
-            F.expr("sum(targets) AS targets"),
-        )
+def _enclose(boxes: DataFrame, same: Sequence[str]) -> Saved:
+    """The next level of the tree: one `box` around all that have it as their parent."""
+    parents = boxes.groupBy(*same, F.expr("parent AS box")).agg(
+        *(F.expr(f"min({side}) AS {side}") for side in ("west", "south")),
+        *(F.expr(f"max({side}) AS {side}") for side in ("east", "north")),
+        F.expr("sum(targets) AS targets"),
     )
+    return save(parents.selectExpr("*", f"shiftright(box, {BRANCH_BITS}) AS parent"))

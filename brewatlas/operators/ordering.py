@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewatlas.workspace import Saved, parallelism, save
+from brewatlas.workspace import Saved, save
 
 Order = Sequence[Column | str]
 
@@ -76,8 +76,7 @@ def switched_on(switches: DataFrame, at: str) -> DataFrame:
     """The stretches of an axis along which a switch is on.
 
     Each row flips, at place `at`, the switch that its other columns name. The result has one row per stretch, from `at`
-    up to but not including `until`, which is null if the switch stays on. Flips at one place cancel before the shuffle.
-    The stretches are spread over all cores, since callers expand them.
+    up to but not including `until`, which is null if the switch stays on. Flips at one place cancel before any sorting.
     """
     keys = [name for name in switches.columns if name != at]
     along = f"(PARTITION BY {', '.join(keys)} ORDER BY {at})"
@@ -85,7 +84,6 @@ def switched_on(switches: DataFrame, at: str) -> DataFrame:
         switches.groupBy(*switches.columns)
         .count()
         .where("count % 2 = 1")
-        .repartition(parallelism(switches), *keys)
         .selectExpr(*keys, at, f"lead({at}) OVER {along} AS until", f"row_number() OVER {along} AS flip")
         .where("flip % 2 = 1")
         .drop("flip")

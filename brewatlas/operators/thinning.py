@@ -1,4 +1,4 @@
-"""Thin lines to the fewest vertices that stay within a distance of the original."""
+"""Thin lines to few vertices that stay within a distance of the original."""
 
 from collections.abc import Iterator
 
@@ -7,10 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from brewatlas.functions.coordinates import UNITS_PER_DEGREE
-from brewatlas.workspace import parallelism
 
 DEFAULT_TOLERANCE_DEGREES = 0.0005
 
+# The search goes on from this many of the furthest vertices that a step reaches. It finds the fewest vertices wherever
+# a step reaches no more than that, and takes linear time on lines of any density.
+SEARCH_WIDTH = 24
+
+# Lines are searched together in groups of about this many vertices.
+_GROUP_VERTICES = 2**15
+
 
 def thin_lines(lines: DataFrame, tolerance_degrees: float = DEFAULT_TOLERANCE_DEGREES) -> DataFrame:
     """The vertices (way_id, pos, node_id) to keep of each way's `vertices`.
@@ -22,71 +28,59 @@ def thin_lines(lines: DataFrame, tolerance_degrees: float = DEFAULT_TOLERANCE_DE
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vertices = batch["vertices"].flatten()
-            line = batch["vertices"].value_parent_indices().to_numpy()
-            points = vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()
-            columns = [batch["way_id"].take(line), vertices.field("pos"), vertices.field("node_id")]
-            yield pa.record_batch(columns, ["way_id", "pos", "node_id"]).filter(_fewest(points, line, tolerance))
-
-    spread = lines.select("way_id", "vertices").repartition(parallelism(lines), "vertices")
-    return spread.mapInArrow(thin, "way_id bigint, pos int, node_id bigint")
-
-
-def _fewest(points: np.ndarray, line: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep, for many lines at once: a shortest path over all valid shortcuts (Imai and Iri).
-
-    A shortcut is valid if the skipped points are near the ray from either end through the other (Chan and Chin).
-    """
-    count = len(points)
-    forward = _clear_rays(points, line, tolerance)
-    backward = _clear_rays(points[::-1], line[::-1], tolerance)
-    starts = [
-        np.intersect1d(ahead, count - 1 - behind - gap, assume_unique=True)
-        for gap, (ahead, behind) in enumerate(zip(forward, backward), start=1)
-    ]
-    sources = np.concatenate([np.empty(0, np.int32), *starts])
-    targets = sources + np.repeat(np.arange(1, len(starts) + 1, dtype=np.int32), [len(found) for found in starts])
-    by_source = np.argsort(sources, kind="stable")
-    sources, targets = sources[by_source], targets[by_source]
-    first_link = np.searchsorted(sources, np.arange(count + 1))
-
-    frontier = np.flatnonzero(np.diff(line, prepend=-1))
-    came_from = np.full(count, -1)
+            sizes = batch["vertices"].value_lengths().to_numpy()
+            cuts = np.flatnonzero(np.diff(sizes.cumsum() // _GROUP_VERTICES)) + 1
+            for group in np.split(np.arange(len(sizes)), cuts):
+                vertices = batch["vertices"].take(group).flatten()
+                points = vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()
+                way_ids = batch["way_id"].take(np.repeat(group, sizes[group]))
+                rows = pa.record_batch({"way_id": way_ids, **{name: vertices.field(name) for name in ("pos", "node_id")}})
+                yield rows.filter(_kept(points, sizes[group], tolerance))
+
+    return lines.select("way_id", "vertices").mapInArrow(thin, "way_id bigint, pos int, node_id bigint")
+
+
+def _kept(points: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points to keep of lines laid end to end: a breadth-first search over valid shortcuts (Imai and Iri)."""
+    ends = sizes.cumsum() - 1
+    end_of = np.repeat(ends, sizes)
+    frontier = ends - sizes + 1
+    came_from = np.full(len(points), -1)
     came_from[frontier] = frontier
     while frontier.size:
-        fan_out = first_link[frontier + 1] - first_link[frontier]
-        links = np.repeat(first_link[frontier + 1] - fan_out.cumsum(), fan_out) + np.arange(fan_out.sum())
-        links = links[came_from[targets[links]] < 0]
-        came_from[targets[links]] = sources[links]
-        frontier = np.unique(targets[links])
-
-    kept = np.zeros(count, dtype=bool)
-    trail = np.flatnonzero(np.diff(line, append=-1))
+        sources, targets = map(np.concatenate, zip(*_shortcuts(points, frontier, end_of, tolerance)))
+        new = came_from[targets] < 0
+        came_from[targets[new]] = sources[new]
+        reached = np.unique(targets[new])
+        reached = reached[came_from[end_of[reached]] < 0]
+        frontier = reached[np.searchsorted(reached, end_of[reached]) - np.arange(len(reached)) <= SEARCH_WIDTH]
+
+    kept = np.zeros(len(points), dtype=bool)
+    trail = ends
     while trail.size:
         kept[trail] = True
         trail = came_from[trail][came_from[trail] != trail]
     return kept
 
 
-def _clear_rays(points: np.ndarray, line: np.ndarray, tolerance: float) -> Iterator[np.ndarray]:
-    """For gaps 1, 2, ...: the points i whose ray through point i + gap passes near all points between the two.
+def _shortcuts(
+    points: np.ndarray, starts: np.ndarray, end_of: np.ndarray, tolerance: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a start and a later point of its line whose segment passes near all points between the two.
 
-    Every point passed narrows a wedge of allowed directions. A start drops out once its wedge is empty.
+    Every point passed narrows a wedge of allowed directions, and the segment must reach at least as far as that point.
+    Starts whose wedge is still open look further ahead.
     """
-    line = np.append(line, -1)
-    start = np.arange(len(points), dtype=np.int32)
-    heading = np.zeros(len(points), dtype=complex)
-    low, high = np.full(len(points), -np.inf), np.full(len(points), np.inf)
-    for gap in range(1, len(points)):
-        alive = (line[start + gap] == line[start]) & (low <= high)
-        if not alive.any():
-            return
-        start, heading, low, high = start[alive], heading[alive], low[alive], high[alive]
-        step = points[start + gap] - points[start]
+    reach = 16
+    while starts.size:
+        ahead = np.minimum(starts[:, None] + np.arange(1, reach + 1), end_of[starts, None])
+        step = points[ahead] - points[starts, None]
         distance = np.abs(step)
-        far, unbounded = distance > tolerance, heading == 0
-        heading = np.where(unbounded & far, step, heading)
-        angle = np.angle(step * heading.conj())
-        yield start[unbounded | ((distance > 0) & (low <= angle) & (angle <= high))]
+        far = distance > tolerance
+        angle = np.angle(step * np.take_along_axis(step, far.argmax(axis=1, keepdims=True), axis=1).conj())
         width = np.where(far, np.arcsin(tolerance / np.where(far, distance, np.inf)), np.inf)
-        low, high = np.maximum(low, angle - width), np.minimum(high, angle + width)
+        low, high = np.maximum.accumulate(angle - width, axis=1), np.minimum.accumulate(angle + width, axis=1)
+        valid = (low <= angle) & (angle <= high) & (distance >= np.maximum.accumulate(distance * far, axis=1))
+        yield starts[valid.nonzero()[0]], ahead[valid]
+        starts = starts[(low[:, -1] <= high[:, -1]) & (ahead[:, -1] < end_of[starts])]
+        reach *= 3

@@ -9,8 +9,6 @@ Floors are segments like any other, so a crowded tile, such as one on a finely d
 the very same step.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,38 +46,39 @@ def tile_bits(segments: str, run: str, rise: str, cover: str) -> dict[str, str]:
     }
 
 
-@dataclass(frozen=True)
 class TileIndex:
-    """`entries` has rows of tile, area, x1, y1, x2, y2; `cuts` lists, level by level, the tiles that were cut up."""
+    """An index of the segments (area, x1, y1, x2, y2) of closed areas, starting from tiles of the given size.
 
-    entries: Saved
-    x_bits: int
-    y_bits: int
-    cuts: tuple[Saved, ...]
+    `entries` has rows of tile, area, x1, y1, x2, y2. `cuts` lists, level by level, the tiles that were cut up.
+    """
 
-    @classmethod
-    def build(cls, segments: DataFrame, x_bits: int, y_bits: int) -> "TileIndex":
-        """Index the segments (area, x1, y1, x2, y2) of closed areas, starting with tiles of the given size."""
+    def __init__(self, segments: DataFrame, x_bits: int, y_bits: int):
+        self._sizes = (f"{x_bits} AS x_bits", f"{y_bits} AS y_bits")
+        self._saved: Saved | None = None
         world = reverse_if(segments.where("x1 <> x2"), "x1 > x2").selectExpr(
             "*",
             *(f"{-_WORLD}L AS {side}" for side in ("west", "south")),
             *(f"{_WORLD}L AS {side}" for side in ("east", "north")),
-            f"{x_bits} AS x_bits",
-            f"{y_bits} AS y_bits",
+            *self._sizes,
         )
-        entries = save(_deal_out(world))
-        cuts = []
-        while entries.rows > CROWDED_ROWS and (crowded := save(_crowded_tiles(entries.frame))).rows:
-            cuts.append(crowded)
-            entries = save(_cut(entries.frame, crowded.for_join()))
-        return cls(entries, x_bits, y_bits, tuple(cuts))
+        self.entries = _deal_out(world)
+        self.cuts: list[Saved] = []
+        if not world.groupBy(F.expr(_tile_id("x1", "y1"))).count().where(f"count > {CROWDED_ROWS}").isEmpty():
+            while (crowded := save(_crowded_tiles(self.saved().frame))).rows:
+                self.cuts.append(crowded)
+                self.entries, self._saved = _cut(self.entries, crowded.for_join()), None
+
+    def saved(self) -> Saved:
+        """The entries, computed once. An index that is read a single time does without this."""
+        if self._saved is None:
+            self._saved = save(self.entries)
+            self.entries = self._saved.frame
+        return self._saved
 
     def with_tile(self, points: DataFrame) -> DataFrame:
         """Add the `tile` of each point (x, y). Points off the globe go."""
         tile = F.expr(_tile_id("floor(x)", "floor(y)"))
-        placed = points.where(f"abs(x) <= {MAX_X} AND abs(y) <= {MAX_Y}").selectExpr(
-            "*", f"{self.x_bits} AS x_bits", f"{self.y_bits} AS y_bits"
-        )
+        placed = points.where(f"abs(x) <= {MAX_X} AND abs(y) <= {MAX_Y}").selectExpr("*", *self._sizes)
         for cut in self.cuts:
             placed = (
                 placed.withColumn("tile", tile)
@@ -90,14 +89,14 @@ class TileIndex:
 
     def footprint(self) -> DataFrame:
         """Boxes (west, south, east, north) that don't overlap and together cover all areas."""
-        return self.entries.frame.selectExpr(*_BOX).distinct()
+        return self.saved().frame.selectExpr(*_BOX).distinct()
 
     def bundle(self, points: DataFrame) -> DataFrame:
         """Stand-ins (x, y) with the number of `points` that they stand for, which lie in the same areas as they do.
 
         All points of a tile that no border touches get one stand-in, and so are tested once.
         """
-        touched = self.entries.frame.selectExpr("*", *_BOX).where("x1 > west OR x2 < east OR greatest(y1, y2) >= south")
+        touched = self.saved().frame.selectExpr("*", *_BOX).where("x1 > west OR x2 < east OR greatest(y1, y2) >= south")
         on_border = save(touched.selectExpr("tile", "true AS on_border").distinct())
         position = packed("x", "y")
         return (

@@ -42,9 +42,9 @@ def city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
         centres.selectExpr("relation_id AS owner", "node_id", "x", "y").union(
             means.selectExpr("relation_id", "NULL", "x", "y")
         )
-    ).frame
+    )
     facts = (
-        points.selectExpr("owner AS relation_id", "node_id", "x", "y", "false AS inside")
+        points.frame.selectExpr("owner AS relation_id", "node_id", "x", "y", "false AS inside")
         .union(areas.locate(points, only_in="owner").selectExpr("owner", "node_id", "x", "y", "true"))
         .groupBy("relation_id")
         .agg(

@@ -60,13 +60,13 @@ def cell_resolution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For three resolutions: the size of the cell index, and the brewery-city pairs it finds, misses and invents."""
     elements = read_map(spark, data_dir)
     cities = Areas.of_map(elements)
-    points = save(breweries(elements)).frame
+    points = save(breweries(elements))
     index = save(
         cells_inside(at_resolutions(cities.edges, ACCURACY_RESOLUTIONS), "resolution"),
         **{f"rows_{resolution}": f"count_if(resolution = {resolution})" for resolution in ACCURACY_RESOLUTIONS},
     )
     pair = ("resolution", "brewery_id", "relation_id")
-    by_cell = with_cell(at_resolutions(points, ACCURACY_RESOLUTIONS), "resolution").join(
+    by_cell = with_cell(at_resolutions(points.frame, ACCURACY_RESOLUTIONS), "resolution").join(
         index.for_join().drop("resolution"), "cell"
     )
     outcomes = (

@@ -12,7 +12,7 @@ from brewatlas.operators.areas import Areas
 from brewatlas.operators.boundaries import with_vertices
 from brewatlas.operators.elements import breweries, cities, members, nodes
 from brewatlas.operators.graphs import connected_components
-from brewatlas.operators.nearest import nearest_segment
+from brewatlas.operators.nearest import nearest_segment, segments_within
 from brewatlas.sources.tables import read_map
 from brewatlas.workspace import save, scratch_path
 
@@ -61,10 +61,10 @@ def brewery_outline_cities(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .groupBy("type", "id")
         .agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
-    ).frame
+    )
     areas = Areas.of_map(elements)
     return (
-        outlines.join(means, ["type", "id"], "left")
+        outlines.join(means.frame, ["type", "id"], "left")
         .join(areas.with_labels(areas.first_around(means, "type", "id")), ["type", "id"], "left")
         .selectExpr("type", "id", f"{to_degrees('y')} AS lat", f"{to_degrees('x')} AS lon", "relation_id", "name")
     )
@@ -74,8 +74,8 @@ def breweries_outside_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries that no closed city contains, each with the nearest city and its distance in 1e-7 degrees."""
     elements = read_map(spark, data_dir)
     areas = Areas.of_map(elements)
-    points = save(breweries(elements)).frame
-    outside = save(points.join(areas.locate(points), "brewery_id", "left_anti")).frame
+    points = save(breweries(elements))
+    outside = save(points.frame.join(areas.locate(points), "brewery_id", "left_anti")).frame
     nearest = areas.with_labels(nearest_segment(outside, "brewery_id", areas.edges, "relation_id"))
     return outside.join(nearest, "brewery_id", "left").select("brewery_id", "relation_id", "name", "distance")
 
@@ -84,10 +84,10 @@ def breweries_near_border(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries within 0.002 degrees of a city's border, which simplification or coarse cells could move across."""
     elements = read_map(spark, data_dir)
     areas = Areas.of_map(elements)
-    points = save(breweries(elements)).frame
+    points = save(breweries(elements))
     inside = areas.locate(points).selectExpr("brewery_id", "relation_id", "true AS inside")
     return (
-        areas.near_border(points, NEAR_BORDER)
+        segments_within(points, "brewery_id", areas.edges, "relation_id", NEAR_BORDER)
         .join(inside, ["brewery_id", "relation_id"], "left")
         .selectExpr("brewery_id", "relation_id", "distance", "inside IS NOT NULL AS inside")
     )
@@ -142,9 +142,10 @@ def city_brewery_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closed city's area, without its holes, and its breweries per square kilometre."""
     elements = read_map(spark, data_dir)
     areas = Areas.of_map(elements)
+    surfaces = areas.surface_km2()
     return (
         areas.tally(breweries(elements), breweries="count(1)")
-        .join(areas.surface_km2(), "relation_id", "left")
+        .join(surfaces, "relation_id", "left")
         .fillna({"area_km2": 0})
         .selectExpr("relation_id", "name", "breweries", "area_km2", "try_divide(breweries, area_km2) AS per_km2")
     )

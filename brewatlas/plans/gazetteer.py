@@ -42,8 +42,7 @@ def breweries_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = read_map(spark, data_dir)
     places = city_places(read_lookup(spark, data_dir)).where("population IS NOT NULL")
     totals = Areas.of_map(elements).tally(
-        breweries(elements),
-        places,
+        places.unionByName(breweries(elements), allowMissingColumns=True),
         places="count(city_id)",
         population="sum(cast(population AS decimal(28, 0)))",
         breweries="count(brewery_id)",
@@ -63,9 +62,10 @@ def checkins_per_brewery(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = read_map(spark, data_dir)
     demand = read_allowed_history(spark, data_dir).groupBy("city_id").count()
     places = city_places(read_lookup(spark, data_dir)).join(demand, "city_id")
+    points = places.unionByName(breweries(elements), allowMissingColumns=True)
     return (
         Areas.of_map(elements)
-        .tally(breweries(elements), places, checkins="sum(count)", breweries="count(brewery_id)")
+        .tally(points, checkins="sum(count)", breweries="count(brewery_id)")
         .selectExpr("relation_id", "name", "checkins", "breweries", "try_divide(checkins, breweries) AS per_brewery")
     )
 

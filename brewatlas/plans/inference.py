@@ -77,7 +77,7 @@ def city_inference_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     withheld = tested.for_join().selectExpr("brewery_id AS node_id")
     known = save(known_locations(elements).join(withheld, "node_id", "left_anti")).frame
     cities = Areas.of_map(elements)
-    around = cities.with_labels(cities.first_around(tested.frame, "brewery_id", "own_label"))
+    around = cities.with_labels(cities.first_around(tested, "brewery_id", "own_label"))
     answers = (
         by_neighbours(tested.frame, "brewery_id", known)
         .selectExpr("'neighbours' AS method", "own_label", "city")

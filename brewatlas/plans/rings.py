@@ -85,7 +85,7 @@ def ring_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries per name by the listed ring, the angle-sorted ring and the true border, to show where they differ."""
     elements = read_map(spark, data_dir)
     lines = save(with_vertices(elements, border_members(elements))).frame
-    points = save(breweries(elements)).frame
+    points = save(breweries(elements))
     natural = rings_of(lines)
     vertex = ("name", "pos", "block", "x", "y")
     rings = ring_areas(

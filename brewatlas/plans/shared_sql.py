@@ -29,7 +29,7 @@ def in_cells(points: str, resolutions: str) -> str:
            degrees(asin(greatest(-1, least(1, 1.5 * side * r / radius)))) AS centre_lat,
            degrees(sqrt(3) * side * (q + r / 2) / radius) AS centre_lon
     FROM (
-        SELECT *, round(east / (sqrt(3) * side) - r / 2)::BIGINT AS q
+        SELECT *, floor(east / (sqrt(3) * side) - r / 2 + 0.5)::BIGINT AS q
         FROM (
             SELECT *, radius * radians(x / 1e7) AS east, radius * sin(radians(y / 1e7)) AS north,
                    round(north / (1.5 * side))::BIGINT + step AS r

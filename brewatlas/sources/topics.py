@@ -10,7 +10,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from brewatlas.errors import InputError
-from brewatlas.operators.ordering import Order, number_rows
 from brewatlas.sources import files
 from brewatlas.sources.stores import AppendTable
 
@@ -21,7 +20,6 @@ BYTES_PER_BATCH = 16 * 2**30
 MESSAGES_PER_BATCH = 2**28
 
 _KAFKA_SCHEME = "kafka://"
-_OFFSETS_PER_BATCH = 2**33
 _KAFKA_PARTITIONS = 2**16
 
 
@@ -29,8 +27,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages from the start, as a stream."""
 
-    def publish(self, messages: DataFrame, batch_no: int, order: Order | None = None) -> None:
-        """Add a batch of messages, in the given order, or else in that of the log_offset they bring along."""
+    def publish(self, messages: DataFrame, batch_no: int) -> None:
+        """Add a batch of messages, in the order of their log_offset."""
 
 
 @dataclass(frozen=True)
@@ -52,11 +50,7 @@ class FolderTopic:
     def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         return AppendTable(self.spark, self.path).read(schema)
 
-    def publish(self, messages: DataFrame, batch_no: int, order: Order | None = None) -> None:
-        if order is not None:
-            messages = number_rows(messages, order).frame.selectExpr(
-                "* EXCEPT (seq)", f"{batch_no * _OFFSETS_PER_BATCH}L + seq AS log_offset"
-            )
+    def publish(self, messages: DataFrame, batch_no: int) -> None:
         AppendTable(self.spark, self.path).append(messages, batch_no)
 
 
@@ -73,8 +67,8 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return from_kafka_records(reader.load(**options))
 
-    def publish(self, messages: DataFrame, batch_no: int, order: Order | None = None) -> None:
-        writer = to_kafka_records(messages, order or ["log_offset"]).write.format("kafka")
+    def publish(self, messages: DataFrame, batch_no: int) -> None:
+        writer = to_kafka_records(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
 
@@ -84,8 +78,8 @@ class ConsoleTopic:
     def stream(self) -> DataFrame:
         raise InputError("the console can only be written to")
 
-    def publish(self, messages: DataFrame, batch_no: int, order: Order | None = None) -> None:
-        messages.orderBy(*(order or ["log_offset"])).select("msg_key", "payload").show(truncate=False)
+    def publish(self, messages: DataFrame, batch_no: int) -> None:
+        messages.orderBy("log_offset").select("msg_key", "payload").show(truncate=False)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -110,9 +104,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, order: Order) -> DataFrame:
+def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Kafka keeps a key's order only within one producer, so one task sends each key's share of the batch."""
-    return messages.repartition("msg_key").sortWithinPartitions(*order).selectExpr("msg_key AS key", "payload AS value")
+    by_key = messages.repartition("msg_key").sortWithinPartitions("log_offset")
+    return by_key.selectExpr("msg_key AS key", "payload AS value")
 
 
 def stream_files(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewatlas.operators.messages import decode_checkins, encode_updates, of_allowed_style
+from brewatlas.operators.ordering import number_rows
 from brewatlas.operators.sliding import DEFAULT_WINDOW_MS, arrivals_of, check_window, count_steps, single_changes
 from brewatlas.sources.stores import AppendTable, SnapshotTable, Version
 from brewatlas.sources.topics import MESSAGE_SCHEMA, Topic
@@ -14,11 +15,17 @@ from brewatlas.streaming.intake import take_in
 # What a folder topic keeps of each update.
 UPDATE_SCHEMA = f"{MESSAGE_SCHEMA}, city_id bigint, at_ms bigint, delta int, count bigint"
 
+OFFSETS_PER_BATCH = 2**34
+
 
 def publish_steps(steps: DataFrame, updates: Topic, batch_no: int) -> None:
     """Publish one keyed JSON update for every check-in of every step, each city's in the order in which they happen."""
-    messages = encode_updates(single_changes(steps)).withColumn("received_at", F.expr("timestamp_millis(at_ms)"))
-    updates.publish(messages, batch_no, ["at_ms", "delta", "city_id", F.expr("delta * count")])
+    changes = number_rows(single_changes(steps), ["at_ms", "delta", "city_id", F.expr("delta * count")])
+    messages = encode_updates(changes.frame).selectExpr(
+        "* EXCEPT (seq)", f"{batch_no * OFFSETS_PER_BATCH}L + seq AS log_offset", "timestamp_millis(at_ms) AS received_at"
+    )
+    if changes.rows:
+        updates.publish(messages, batch_no)
 
 
 class SlidingCounter:
