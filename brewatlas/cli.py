@@ -61,6 +61,9 @@ Handler = Callable[[SparkSession, Namespace], object]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = build_parser().parse_args(argv)
+    if arguments.handler is None:
+        print("\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items()))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -121,8 +124,9 @@ def build_parser() -> argparse.ArgumentParser:
     for stream in streams:
         stream.add_argument("--once", action="store_true", help="stop when the input that is there has been processed")
 
+    commands.add_parser("queries", help="List the named queries.").set_defaults(handler=None)
     query = command(run)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="a name from the command 'queries'")
     query.add_argument("data_dir", help="folder of Parquet tables")
     query.add_argument("--output", help="store the result as Parquet instead of showing its first rows")
     return parser

@@ -27,10 +27,15 @@ def nodes(elements: DataFrame, *columns: str) -> DataFrame:
     return node_rows(elements, *columns).distinct()
 
 
-def breweries(elements: DataFrame, *columns: str, rules: Iterable[str] = tags.BREWERY_RULES) -> DataFrame:
-    """Every brewery node once: brewery_id, x, y and the expressions in `columns`."""
+def brewery_rows(elements: DataFrame, *columns: str, rules: Iterable[str] = tags.BREWERY_RULES) -> DataFrame:
+    """Brewery nodes, repeats included: brewery_id, x, y and the expressions in `columns`."""
     matching = elements.where(f"{HAS_REAL_POSITION} AND {tags.matches_any(rules)}")
-    return nodes(matching, *columns).withColumnRenamed("node_id", "brewery_id")
+    return node_rows(matching, *columns).withColumnRenamed("node_id", "brewery_id")
+
+
+def breweries(elements: DataFrame, *columns: str, rules: Iterable[str] = tags.BREWERY_RULES) -> DataFrame:
+    """Like `brewery_rows`, with every brewery once."""
+    return brewery_rows(elements, *columns, rules=rules).distinct()
 
 
 def admin_relations(elements: DataFrame, levels: Iterable[int] = (tags.CITY_LEVEL,)) -> DataFrame:

@@ -13,9 +13,9 @@ from brewatlas.operators.ordering import leaders_within
 from brewatlas.operators.sliding import DEFAULT_WINDOW_MS, arrivals_of, check_window, count_steps
 from brewatlas.operators.updates import audit_steps, with_map_state
 from brewatlas.sources.styles import read_styles
-from brewatlas.sources.tables import read_allowed_history, read_lookup, read_table, styles_path
+from brewatlas.sources.tables import read_allowed_history, read_lookup, read_spread, read_table, styles_path
 from brewatlas.sources.topics import FolderTopic
-from brewatlas.workspace import save, scratch_path, spread
+from brewatlas.workspace import save, scratch_path
 
 COMPARED_WINDOWS_MS = (10, 10_000, 20_000)
 BUSIEST_CITIES = 10
@@ -27,7 +27,7 @@ SKETCH_BITS = 14
 
 def checkins_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw check-in message as a typed row, or marked invalid; read back from the stored table and quarantine."""
-    messages = spread(read_table(spark, data_dir, "checkin_messages"))
+    messages = read_spread(spark, data_dir, "checkin_messages")
     checkins, quarantine = load_checkins(messages, scratch_path(spark, "checkins"))
     return checkins.selectExpr("log_offset", "true AS valid", *CHECKIN_COLUMNS).unionByName(
         quarantine.selectExpr("log_offset", "false AS valid"), allowMissingColumns=True
@@ -125,11 +125,11 @@ def top_styles_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_scale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update log replayed: the map-wide maximum, the number of markers and the radius after each update."""
     known = save(read_lookup(spark, data_dir).select("city_id")).for_join()
-    updates = decode_updates(spread(read_table(spark, data_dir, "update_messages"))).join(known, "city_id", "left_semi")
+    updates = decode_updates(read_spread(spark, data_dir, "update_messages")).join(known, "city_id", "left_semi")
     radius = marker_radius(marker_scale("count", "max_count"))
     return with_map_state(updates).selectExpr("*", f"if(count > 0, {radius}, NULL) AS radius")
 
 
 def update_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's published counts move in steps of one, to expose lost or repeated updates."""
-    return audit_steps(decode_updates(spread(read_table(spark, data_dir, "update_messages"))).where("valid"))
+    return audit_steps(decode_updates(read_spread(spark, data_dir, "update_messages")).where("valid"))

@@ -39,6 +39,12 @@ def in_cells(points: str, resolutions: str) -> str:
     ) = 1"""
 
 
+def strict_json(text: str) -> str:
+    """The text if it is standard JSON. DuckDB by itself also accepts trailing commas, NaN and Infinity."""
+    without_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '""', 'g')"""
+    return rf"if(json_valid({text}) AND NOT regexp_matches({without_strings}, '(?i),\s*[]}}]|nan|inf'), {text}, NULL)"
+
+
 def integer(document: str, path: str) -> str:
     """The unquoted JSON integer at a path, if it fits in a bigint."""
     is_integer = f"json_type({document}, '$.{path}') IN ('BIGINT', 'UBIGINT')"
@@ -134,7 +140,7 @@ feature AS (
                AND json_type(doc, '$.geometry.coordinates[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_point,
            if(is_point, TRY_CAST(json_extract_string(doc, '$.geometry.coordinates[1]') AS DOUBLE), NULL) AS lat,
            if(is_point, TRY_CAST(json_extract_string(doc, '$.geometry.coordinates[0]') AS DOUBLE), NULL) AS lon
-    FROM (SELECT *, if(json_valid(feature), feature, NULL) AS doc FROM city_features)),
+    FROM (SELECT *, {strict_json("feature")} AS doc FROM city_features)),
 lookup AS (
     SELECT city_id, feature_no, name, population, lat, lon, feature FROM feature WHERE city_id IS NOT NULL
     QUALIFY feature_no = max(feature_no) OVER (PARTITION BY city_id)),
@@ -154,7 +160,7 @@ checkin AS (
         SELECT log_offset, received_at, epoch_ms(received_at) AS received_ms,
                {integer("doc", "timestamp")} AS timestamp_ms, {integer("doc", "city_id")} AS city_id,
                {string("doc", "city_name")} AS city_name, {string("doc", "style")} AS style
-        FROM (SELECT *, if(json_valid(payload), payload, NULL) AS doc FROM checkin_messages))
+        FROM (SELECT *, {strict_json("payload")} AS doc FROM checkin_messages))
     WHERE COLUMNS(*) IS NOT NULL),
 accepted AS (SELECT * FROM checkin WHERE style IN (SELECT style FROM beer_styles))"""
 
@@ -162,7 +168,7 @@ UPDATES = f"""
 valid_update AS (
     SELECT * FROM (
         SELECT log_offset, {integer("doc", "city_id")} AS city_id, {integer("doc", "count")} AS count
-        FROM (SELECT *, if(json_valid(payload), payload, NULL) AS doc FROM update_messages))
+        FROM (SELECT *, {strict_json("payload")} AS doc FROM update_messages))
     WHERE city_id >= 0 AND count >= 0)"""
 
 

@@ -7,7 +7,7 @@ from brewatlas.operators.areas import Areas
 from brewatlas.operators.messages import CHECKIN_SCHEMA
 from brewatlas.operators.sliding import DEFAULT_WINDOW_MS
 from brewatlas.sources.styles import read_styles
-from brewatlas.sources.tables import read_lookup, read_map, read_table, stream_table, styles_path
+from brewatlas.sources.tables import read_lookup, read_map, read_spread, read_table, stream_table, styles_path
 from brewatlas.sources.topics import FolderTopic
 from brewatlas.streaming.breweries import BreweryCounts
 from brewatlas.streaming.checkins import CheckinArchive, CityTotals, EventTimeCounts
@@ -24,7 +24,7 @@ BLINK_WINDOW_MS = 10
 
 def stream_city_count_updates(spark: SparkSession, data_dir: str, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Every rise and fall that the sliding counter publishes for the allowed check-ins, until all have expired."""
-    replay, updates = Replay(read_table(spark, data_dir, "checkin_messages")), _new_topic(spark, "updates")
+    replay, updates = _replay(spark, data_dir), _new_topic(spark, "updates")
     counter = SlidingCounter(spark, scratch_path(spark, "counter"), updates, window_ms)
     with running(counter.start(replay.stream(), read_styles(spark, styles_path(spark, data_dir)))) as query:
         replay.deliver(query)
@@ -34,7 +34,7 @@ def stream_city_count_updates(spark: SparkSession, data_dir: str, window_ms: int
 
 def stream_counter_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, a summary of the updates of a counter that is stopped halfway and restarted from its saved state."""
-    replay, updates = Replay(read_table(spark, data_dir, "checkin_messages")), _new_topic(spark, "updates")
+    replay, updates = _replay(spark, data_dir), _new_topic(spark, "updates")
     folder, styles = scratch_path(spark, "counter"), read_table(spark, data_dir, "beer_styles")
     for share in (0.5, 1.0):
         counter = SlidingCounter(spark, folder, updates)
@@ -72,7 +72,7 @@ def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_checkins_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map as it stands at the last check-in, with the counter and the marker table running as one chain."""
-    replay, updates = Replay(read_table(spark, data_dir, "checkin_messages")), _new_topic(spark, "updates")
+    replay, updates = _replay(spark, data_dir), _new_topic(spark, "updates")
     counter = SlidingCounter(spark, scratch_path(spark, "counter"), updates)
     live_map = LiveMap(spark, scratch_path(spark, "live_map"), read_lookup(spark, data_dir))
     with (
@@ -101,7 +101,7 @@ def stream_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allowed check-ins per city in 20-second windows of the senders' time, without late and future-dated ones."""
-    replay, styles = Replay(read_table(spark, data_dir, "checkin_messages")), read_table(spark, data_dir, "beer_styles")
+    replay, styles = _replay(spark, data_dir), read_table(spark, data_dir, "beer_styles")
     windows = EventTimeCounts(spark, scratch_path(spark, "windows"))
     with (
         running(windows.start(replay.stream(), styles)) as counting,
@@ -114,7 +114,7 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retry_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid check-ins without those that repeat an equal one of the five minutes before."""
-    replay, kept = Replay(read_table(spark, data_dir, "checkin_messages")), _new_topic(spark, "kept")
+    replay, kept = _replay(spark, data_dir), _new_topic(spark, "kept")
     with running(RetrySuppressor(spark, scratch_path(spark, "retries"), kept).start(replay.stream())) as query:
         replay.deliver(query)
     return kept.read(f"log_offset bigint, {CHECKIN_SCHEMA}")
@@ -127,6 +127,10 @@ def stream_brewery_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
+def _replay(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(read_spread(spark, data_dir, "checkin_messages"))
+
+
 def _new_topic(spark: SparkSession, label: str) -> FolderTopic:
     return FolderTopic(spark, scratch_path(spark, label)).create()
 

@@ -17,12 +17,16 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise InputError(f"{what} does not exist: {path}")
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    file_system, pattern = _resolve(spark, path)
+    return sum(file_system.getContentSummary(found.getPath()).getLength() for found in file_system.globStatus(pattern))
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when the files at a path are replaced: their total size and last change."""
     file_system, pattern = _resolve(spark, path)
-    found = file_system.globStatus(pattern) or []
-    size = sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
-    return f"{size} bytes, changed at {max((status.getModificationTime() for status in found), default=None)}"
+    changed = max(found.getModificationTime() for found in file_system.globStatus(pattern))
+    return f"{total_size(spark, path)} bytes, changed at {changed}"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

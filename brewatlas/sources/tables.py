@@ -15,7 +15,7 @@ from brewatlas.sources.elements import ELEMENT_SCHEMA, write_extract
 from brewatlas.sources.geojson import write_features
 from brewatlas.sources.styles import write_styles
 from brewatlas.sources.topics import MESSAGE_SCHEMA, stream_files
-from brewatlas.workspace import scratch_path
+from brewatlas.workspace import parallelism, scratch_path
 
 SCHEMAS = {
     "map_elements": ELEMENT_SCHEMA,
@@ -26,6 +26,8 @@ SCHEMAS = {
     "update_messages": MESSAGE_SCHEMA,
 }
 
+_SPREAD_BYTES_PER_CORE = 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -36,13 +38,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table ahead of costly work on each row. One too small for Spark to split is dealt out to all cores."""
+    table = read_table(spark, data_dir, name)
+    is_small = files.total_size(spark, table_path(data_dir, name)) < parallelism(table) * _SPREAD_BYTES_PER_CORE
+    return table.repartition(parallelism(table), table.columns[0]) if is_small else table
+
+
 def read_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "map_elements")
 
 
 def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gazetteer with one row per city."""
-    return city_lookup(parse_features(read_table(spark, data_dir, "city_features")))
+    return city_lookup(parse_features(read_spread(spark, data_dir, "city_features")))
 
 
 def read_allowed_history(spark: SparkSession, data_dir: str) -> DataFrame:

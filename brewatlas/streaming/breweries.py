@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.elements import breweries
+from brewatlas.operators.elements import brewery_rows
 from brewatlas.sources.stores import SnapshotTable
 from brewatlas.streaming.control import start_stateful
 
@@ -18,7 +18,14 @@ class BreweryCounts:
         self.counts = SnapshotTable(spark, f"{folder}/counts", "relation_id bigint, name string, breweries bigint")
 
     def start(self, elements: DataFrame) -> StreamingQuery:
-        return start_stateful(breweries(elements), self.process, f"{self.folder}/progress")
+        """A brewery is new if all its rows bear the time of one batch. Unlike `dropDuplicates`, this merges copies early."""
+        new_breweries = (
+            brewery_rows(elements, "current_timestamp() AS batch_time")
+            .groupBy("brewery_id", "x", "y")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+        )
+        return start_stateful(new_breweries, self.process, f"{self.folder}/progress", "update")
 
     def process(self, new_breweries: DataFrame, batch_id: int) -> None:
         """Add breweries that were not seen before to the stored counts of their cities."""

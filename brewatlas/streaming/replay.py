@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewatlas.sources import files
 from brewatlas.sources.topics import FolderTopic
 from brewatlas.streaming.control import await_input
-from brewatlas.workspace import scratch_path, spread
+from brewatlas.workspace import scratch_path
 
 MESSAGES_PER_SLICE = 2**26
 
@@ -33,7 +33,7 @@ class Replay:
         ).first()
         self.slices = min(max(min_slices, ceil(rows / MESSAGES_PER_SLICE)), _QUANTILES)
         cuts = [quantiles[part * _QUANTILES // self.slices] if rows else 0 for part in range(1, self.slices)]
-        sliced = spread(messages).selectExpr("*", f"{_slice_of('unix_millis(received_at)', cuts)} AS slice")
+        sliced = messages.selectExpr("*", f"{_slice_of('unix_millis(received_at)', cuts)} AS slice")
         sliced.write.partitionBy("slice").parquet(f"{self._folder}/waiting")
         self._delivered = 0
 

@@ -74,9 +74,3 @@ def _value_size(value: str, data_type: DataType) -> str:
 def parallelism(frame: DataFrame) -> int:
     """The number of tasks that the cluster runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small input ahead of costly per-row work. A large input is left as it is."""
-    cores = parallelism(scan)
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

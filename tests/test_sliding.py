@@ -3,6 +3,8 @@ import random
 import pytest
 
 from brewatlas.operators import sliding, updates
+from brewatlas.plans.checkins import active_cities_estimate
+from brewatlas.plans.shared_sql import HISTORY
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -60,3 +62,15 @@ def test_the_audit_sees_steps_between_blocks(spark, any_size):
         first_bad = next((offset for (offset, _), step in zip(own, steps) if abs(step) != 1), None)
         expected.append((city, len(own), *kinds, len(own) - sum(kinds), first_bad, own[-1][1]))
     assert rows_of(updates.audit_steps(frame(spark, update_log(), UPDATES))) == sorted(expected)
+
+
+def test_active_cities_are_estimated_closely(spark, data_dir, database):
+    periods = brute_force.by_key(
+        ((period, at - at % length), city)
+        for at, city in database.sql(f"WITH {HISTORY} SELECT timestamp_ms, city_id FROM counted").fetchall()
+        for period, length in (("hour", 3_600_000), ("day", 86_400_000))
+    )
+    estimates = rows_of(active_cities_estimate(spark, data_dir))
+    assert [row[:3] for row in estimates] == sorted((*period, len(cities)) for period, cities in periods.items())
+    for period, start_ms, _, cities in estimates:
+        assert cities == pytest.approx(len(set(periods[period, start_ms])), rel=0.03)
