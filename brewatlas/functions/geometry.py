@@ -66,7 +66,7 @@ def area_to_equator_km2() -> str:
 
 
 def z_order(x: str, y: str) -> str:
-    """A sort key that keeps nearby positions together. Reading binary digits in base 4 spreads them to every other bit."""
+    """A sort key that keeps nearby positions together. Binary digits read in base 4 land on every other bit."""
 
     def spread(bits: str) -> str:
         return f"bigint(conv(bin({bits}), 4, 10))"

@@ -1,9 +1,9 @@
 """A grid of equal-area hexagons.
 
-A position maps to X = R * lon, Y = R * sin(lat), and cell (q, r) with side s is centred at X = sqrt(3) * s * (q + r / 2),
-Y = 1.5 * s * r. The formulas address a cell by `row` = r and `column` = 2q + r, because the centres of one column lie
-on one meridian. Row and column of a cell are both even or both odd. A position on longitude 0 that lies between two
-cells belongs to the eastern one.
+A position maps to X = R * lon, Y = R * sin(lat), and cell (q, r) with side s is centred at
+X = sqrt(3) * s * (q + r / 2), Y = 1.5 * s * r. The formulas address a cell by `row` = r and `column` = 2q + r, because
+the centres of one column lie on one meridian. Row and column of a cell are both even or both odd. A position on
+longitude 0 that lies between two cells belongs to the eastern one.
 """
 
 from brewatlas.errors import InputError

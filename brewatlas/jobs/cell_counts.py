@@ -10,7 +10,7 @@ from brewatlas.functions.hexgrid import DEFAULT_RESOLUTION, check_resolution
 from brewatlas.functions.tags import BREWERY_RULES
 from brewatlas.jobs.rankings import most_first
 from brewatlas.operators import cells, h3_cells
-from brewatlas.operators.boundaries import edges_by_name
+from brewatlas.operators.boundaries import city_edges
 from brewatlas.operators.elements import breweries
 from brewatlas.operators.faces import outer_walks
 from brewatlas.sources import files
@@ -47,7 +47,7 @@ def count_by_cells(
 ) -> DataFrame:
     """Write name and count of every city with a brewery as ORC, show the leading rows and return the stored table."""
     elements = read_extract(spark, extract)
-    owned = name_cells(edges_by_name(elements), check_resolution(resolution), grid)
+    owned = name_cells(city_edges(elements, "name"), check_resolution(resolution), grid)
     counts = _write_counts(count_in_cells(breweries(elements, rules=rules), owned, resolution, grid), output)
     counts.orderBy(*most_first()).show(SHOWN_ROWS, truncate=False)
     return counts
@@ -73,7 +73,7 @@ class ResumableCount:
         self.source = f"{extract}: {files.signature(spark, extract)}"
 
     def city_edges(self) -> DataFrame:
-        return self._stage("city_edges", self.source, lambda: edges_by_name(self.elements))
+        return self._stage("city_edges", self.source, lambda: city_edges(self.elements, "name"))
 
     def city_cells(self) -> DataFrame:
         stamp = f"{self.source}; {self.grid} grid at resolution {self.resolution}"

@@ -10,7 +10,7 @@ from brewatlas.functions.tags import BREWERY_RULES, CITY_TAG
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.elements import breweries
 from brewatlas.operators.ordering import Order, leaders, ranked
-from brewatlas.operators.rings import DEFAULT_ANGLE, name_rings, ring_areas, simplify
+from brewatlas.operators.rings import DEFAULT_ANGLE, name_rings, ring_areas, ring_names, simplify
 from brewatlas.sources.elements import read_extract
 from brewatlas.workspace import save
 
@@ -33,7 +33,8 @@ def rank_by_rings(
 ) -> DataFrame:
     """Log and return rank, name and count of the city names whose simplified rings hold the most breweries."""
     elements = read_extract(spark, extract)
-    rings = ring_areas(simplify(name_rings(elements), angle), "name")
+    vertices = name_rings(elements)
+    rings = ring_areas(simplify(vertices, angle), ring_names(vertices))
     counts = rings.with_labels(rings.locate(breweries(elements, rules=rules)).groupBy("ring").count())
     return _logged(leaders(counts.select("name", "count"), most_first(), limit), limit)
 

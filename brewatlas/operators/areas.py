@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions.geometry import ENDS, IS_CLOSED, PASSES_SOUTH, START, area_to_equator_km2
 from brewatlas.functions.tags import CITY_LEVEL
-from brewatlas.operators.boundaries import border_edges, labels
+from brewatlas.operators.boundaries import border_members, edges_of, with_vertices
 from brewatlas.operators.tiles import TileIndex, tile_bits
 from brewatlas.workspace import Saved, save
 
@@ -18,17 +18,17 @@ Points = DataFrame | Saved
 class Areas:
     """Areas given as an unordered bag of segments.
 
-    `segments` has x1, y1, x2, y2, a bigint `key`, and any further columns that depend on the key, such as a name. An
+    `segments` has a bigint `key` and x1, y1, x2, y2. `labels` may give further columns for each key, such as a name. An
     area is closed if every end position meets an even number of its segments; only closed areas contain anything. By
     the even-odd rule, holes and separate pieces need no special care, and the order and direction of segments don't
     matter. No step collects an area in one place.
     """
 
-    def __init__(self, segments: DataFrame, key: str = "relation_id"):
+    def __init__(self, segments: DataFrame, key: str = "relation_id", labels: DataFrame | None = None):
         self.key = key
-        self.labels = labels(segments)
-        self.all_edges = save(segments).frame
-        outlines = self.all_edges.groupBy(*self.labels).agg(
+        self._columns = [key] if labels is None else labels.columns
+        self.all_edges = save(segments.selectExpr(key, *ENDS)).frame
+        outlines = self.all_edges.groupBy(key).agg(
             F.expr(f"{IS_CLOSED} AS closed"),
             F.expr("count(1) AS segments"),
             F.expr("sum(double(abs(x2 - x1))) AS run"),
@@ -36,47 +36,54 @@ class Areas:
             F.expr("max(greatest(x1, x2)) - min(least(x1, x2)) AS width"),
             F.expr("max(greatest(y1, y2)) - min(least(y1, y2)) AS height"),
         )
-        cover = "sum(least(width, run / 2) * least(height, rise / 2))"
-        self._closed = save(outlines.where("closed"), **tile_bits("sum(segments)", "sum(run)", "sum(rise)", cover))
+        if labels is not None:
+            outlines = outlines.join(labels.distinct(), key)
+        figures = ("segments", "run", "rise", "least(width, run / 2) * least(height, rise / 2)")
+        self._outlines = save(outlines, **tile_bits(*(f"sum(if(closed, {figure}, NULL))" for figure in figures)))
 
     @classmethod
     def of_map(cls, elements: DataFrame, levels: Iterable[int] = (CITY_LEVEL,)) -> "Areas":
         """The administrative areas of a map, labelled with relation_id, admin_level and name."""
-        return cls(border_edges(elements, levels))
+        members = border_members(elements, levels)
+        edges = edges_of(with_vertices(elements, members), "relation_id")
+        return cls(edges, labels=members.frame.selectExpr("relation_id", "admin_level", "name"))
 
     @property
     def closed(self) -> DataFrame:
-        """The labels of each closed area."""
-        return self._closed.frame.selectExpr(*self.labels)
+        """The key and labels of each closed area."""
+        return self._outlines.frame.where("closed").selectExpr(*self._columns)
 
     @cached_property
     def edges(self) -> DataFrame:
-        """The segments of the closed areas, with the key as their only label."""
-        return self.all_edges.selectExpr(self.key, *ENDS).join(self._closed.for_join(), self.key, "left_semi")
+        """The segments of the closed areas."""
+        return self.all_edges.join(self._outlines.for_join().where("closed"), self.key, "left_semi")
 
     @cached_property
     def index(self) -> TileIndex:
-        return TileIndex(self.edges.withColumnRenamed(self.key, "area"), **self._closed.metrics)
+        return TileIndex(self.edges.withColumnRenamed(self.key, "area"), **self._outlines.metrics)
 
     def with_closed_flag(self, rows: DataFrame) -> DataFrame:
         """Add `closed` to rows that have the key."""
-        flags = self._closed.for_join().selectExpr(self.key, "closed")
+        flags = self._outlines.for_join().selectExpr(self.key, "closed")
         return rows.join(flags, self.key, "left").fillna({"closed": False})
 
     def with_labels(self, rows: DataFrame) -> DataFrame:
-        """Add the other labels to rows that have the key of a closed area."""
-        return rows.join(self._closed.for_join().selectExpr(*self.labels), self.key)
+        """Add the labels to rows that have an area's key."""
+        return rows.join(self._outlines.for_join().selectExpr(*self._columns), self.key)
 
     def locate(self, points: Points, only_in: str | None = None) -> DataFrame:
         """One row per point and closed area that contains it: the point's columns and the area's key.
 
         `points` has x and y, whole or fractional, and no two equal rows. `only_in` names a column of theirs that holds
-        the key of the one area to test. Few points are broadcast to the index, a small index is broadcast to the points,
-        and otherwise the two meet in a shuffle by tile.
+        the key of the one area to test. Few points are broadcast to the index, a small index is broadcast to the
+        points, and otherwise the two meet in a shuffle by tile.
         """
         points = points if isinstance(points, Saved) else save(points)
         placed = self.index.with_tile(points.frame)
-        sides = (F.broadcast(placed), self.index.entries) if points.is_small else (placed, self.index.saved().for_join())
+        if points.is_small:
+            sides = F.broadcast(placed), self.index.entries
+        else:
+            sides = placed, self.index.saved().for_join()
         tested = _test(*sides, f"area = {only_in}" if only_in else "true", "inner")
         return tested.where("inside").selectExpr(*points.frame.columns, f"area AS {self.key}")
 
@@ -93,7 +100,7 @@ class Areas:
         return self.locate(points).groupBy(*point_key).agg(F.expr(f"min({self.key}) AS {self.key}"))
 
     def tally(self, points: Points, **totals: str) -> DataFrame:
-        """The labels of every closed area, with aggregates over the points it contains; 0 where it has none."""
+        """Every closed area with its labels and with aggregates over the points it contains; 0 where it has none."""
         found = self.locate(points).groupBy(self.key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
         return self.closed.join(found, self.key, "left").fillna(0, list(totals))
 

@@ -5,10 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewatlas.functions.coordinates import packed
-from brewatlas.functions.geometry import END, ENDS, START
 from brewatlas.functions.tags import CITY_LEVEL
 from brewatlas.operators.elements import admin_relations, members, node_rows
+from brewatlas.operators.segments import undirected
 from brewatlas.workspace import Saved, save
 
 
@@ -17,9 +16,9 @@ def way_rows(elements: DataFrame) -> DataFrame:
     return elements.where("type = 'way'").selectExpr("id AS way_id", "nds.ref AS node_ids")
 
 
-def border_members(elements: DataFrame, levels: Iterable[int] = (CITY_LEVEL,)) -> DataFrame:
+def border_members(elements: DataFrame, levels: Iterable[int] = (CITY_LEVEL,)) -> Saved:
     """Way members of administrative areas: relation_id, admin_level, name, member_pos, way_id."""
-    return members(admin_relations(elements, levels), "way", "way_id")
+    return save(members(admin_relations(elements, levels), "way", "way_id"))
 
 
 def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
@@ -28,7 +27,7 @@ def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
     Gives way_id, `listed` (the length of its node list) and `vertices`, an ordered array of (pos, node_id, x, y). Nodes
     that are unknown or have no position are skipped. The array is never longer than the list in the way's own row.
 
-    Nodes are the bulk of a map. As long as the wanted ways are few enough to broadcast, nodes and ways are only scanned.
+    Nodes are the bulk of a map. While the wanted ways are few enough to broadcast, nodes and ways are only scanned.
     """
     ways = way_rows(elements)
     if wanted is not None:
@@ -43,10 +42,9 @@ def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
     )
 
 
-def with_vertices(elements: DataFrame, way_members: DataFrame) -> DataFrame:
+def with_vertices(elements: DataFrame, way_members: Saved) -> DataFrame:
     """Give each row that names a way_id that way's `vertices`. Rows of unknown or empty ways go."""
-    wanted = save(way_members)
-    return way_lines(elements, wanted).drop("listed").join(wanted.for_join(), "way_id")
+    return way_lines(elements, way_members).drop("listed").join(way_members.for_join(), "way_id")
 
 
 def edges_of(lines: DataFrame, *keys: str) -> DataFrame:
@@ -58,66 +56,6 @@ def edges_of(lines: DataFrame, *keys: str) -> DataFrame:
     return undirected(segments)
 
 
-def border_edges(elements: DataFrame, levels: Iterable[int] = (CITY_LEVEL,)) -> DataFrame:
-    """The distinct edges of each administrative area: relation_id, admin_level, name, x1, y1, x2, y2."""
-    return edges_of(with_vertices(elements, border_members(elements, levels)), "relation_id", "admin_level", "name")
-
-
-def edges_by_name(elements: DataFrame) -> DataFrame:
-    """The distinct edges of all cities of each name: name, x1, y1, x2, y2."""
-    return edges_of(with_vertices(elements, border_members(elements)), "name")
-
-
-def undirected(segments: DataFrame) -> DataFrame:
-    """Segments as edges: each once, its smaller end (by latitude, then longitude) first, and none of length 0."""
-    return reverse_if(segments.where(f"{START} <> {END}"), f"{START} > {END}").distinct()
-
-
-def reverse_if(segments: DataFrame, condition: str) -> DataFrame:
-    """Swap the ends of the segments that meet the condition."""
-    swapped = [f"if({condition}, {other}, {own}) AS {own}" for own, other in zip(ENDS, ENDS[2:] + ENDS[:2])]
-    return segments.selectExpr(*labels(segments), *swapped)
-
-
-def labels(segments: DataFrame) -> list[str]:
-    """The columns that say whose segment a row is."""
-    return [name for name in segments.columns if name not in ENDS]
-
-
-def vertex_degrees(edges: DataFrame, key: str = "relation_id") -> DataFrame:
-    """Each end position of each area: key, x, y and `degree`, the number of the area's edges that meet there."""
-    ends = edges.selectExpr(key, "stack(2, x1, y1, x2, y2) AS (x, y)")
-    return ends.groupBy(key, "x", "y").agg(F.expr("count(1) AS degree"))
-
-
-def points_along(segments: DataFrame, spacing: float | str) -> DataFrame:
-    """Repeat each segment with points (x, y) on it, so that no part of it is over half of `spacing` from one."""
-    return (
-        segments.selectExpr("*", f"greatest(1, ceil(hypot(x2 - x1, y2 - y1) / ({spacing}))) AS pieces")
-        .selectExpr("*", "explode(sequence(1L, pieces)) AS piece")
-        .selectExpr(
-            *segments.columns,
-            "x1 + (x2 - x1) * (piece - 0.5D) / pieces AS x",
-            "y1 + (y2 - y1) * (piece - 0.5D) / pieces AS y",
-        )
-    )
-
-
-def in_squares(segments: DataFrame, width: int | str, height: int | str, margin: int = 1) -> DataFrame:
-    """Repeat each segment, once or more, for every `square` of a grid that lies within `margin` of it.
-
-    A long segment is followed piece by piece, so it gets squares in proportion to its length, not to its bounding box.
-    """
-
-    def squares(axis: str, size: int | str) -> str:
-        ends = ", ".join(f"{axis}1 + ({axis}2 - {axis}1) * ({piece} / pieces)" for piece in ("piece", "(piece - 1)"))
-        low, high = f"least({ends}) - {margin}", f"greatest({ends}) + {margin}"
-        return f"explode(sequence(floor(({low}) / {size}), floor(({high}) / {size})))"
-
-    return (
-        segments.selectExpr("*", f"ceil(greatest(abs(x2 - x1) / {width}, abs(y2 - y1) / {height}, 1)) AS pieces")
-        .selectExpr("*", "explode(sequence(1L, pieces)) AS piece")
-        .selectExpr("*", f"{squares('x', width)} AS col")
-        .selectExpr("*", f"{squares('y', height)} AS row")
-        .selectExpr(*segments.columns, f"{packed('col', 'row')} AS square")
-    )
+def city_edges(elements: DataFrame, *keys: str) -> DataFrame:
+    """The distinct edges of the cities, per relation_id or name or both."""
+    return edges_of(with_vertices(elements, border_members(elements)), *keys)

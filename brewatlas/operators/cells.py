@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions import hexgrid
 from brewatlas.functions.geometry import EARTH_RADIUS_M
-from brewatlas.operators.boundaries import labels, points_along, reverse_if
 from brewatlas.operators.ordering import switched_on
+from brewatlas.operators.segments import labels, points_along, reverse_if
 
 
 def at_resolutions(rows: DataFrame, resolutions: Iterable[int]) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions.geometry import DOUBLED_AREA, END, ENDS, IS_CLOSED, START, z_order
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import vertex_degrees
 from brewatlas.operators.graphs import spanning_forest, trace_cycles
-from brewatlas.operators.ordering import in_order, number_within
+from brewatlas.operators.ordering import ALL_ROWS, in_order, number_within
+from brewatlas.operators.segments import vertex_degrees
 from brewatlas.workspace import save
 
 # The darts 2e and 2e + 1 belong to edge e.
@@ -75,7 +75,7 @@ def polygons(edges: DataFrame, key: str) -> DataFrame:
     """The bounded regions into which each key's edges cut the plane.
 
     Gives key, polygon_no, `area` in square degrees without holes, `edges` (those between the polygon and other
-    regions) and the extent min_x, min_y, max_x, max_y. A hole is cut from the polygon around it and is a polygon itself.
+    regions) and the extent min_x, min_y, max_x, max_y. A hole is also a polygon of its own.
     """
     walks = trace_walks(edges, key)
     outlines = walk_outlines(walks, key)
@@ -179,14 +179,13 @@ def _darts(edges: DataFrame, key: str) -> tuple[DataFrame, int]:
     Ids follow the key and then the position, so that few links are cut when the darts are split into blocks.
     """
     placed = in_order(edges.selectExpr(key, *ENDS, f"{z_order('x1', 'y1')} AS z"), [key, "z"])
-    around = f"(PARTITION BY {key}, x1, y1 ORDER BY bearing, id)"
-    all_around = f"{around[:-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    around = f"PARTITION BY {key}, x1, y1 ORDER BY bearing, id"
     darts = (
         placed.frame.selectExpr(
             key, "stack(2, 2 * slot, x1, y1, x2, y2, 2 * slot + 1, x2, y2, x1, y1) AS (id, x1, y1, x2, y2)"
         )
         .selectExpr("*", "atan2(y2 - y1, x2 - x1) AS bearing")
-        .selectExpr(key, "id", *ENDS, f"lag(id) OVER {around} AS previous", f"last(id) OVER {all_around} AS vertex")
+        .selectExpr("*", f"lag(id) OVER ({around}) AS previous", f"last(id) OVER ({around} {ALL_ROWS}) AS vertex")
         .selectExpr(key, "id", *ENDS, "vertex", "nvl(previous, vertex) AS clockwise")
     )
     return darts, 2 * placed.rows

@@ -13,7 +13,7 @@ from brewatlas.functions import icosahedron
 from brewatlas.functions.coordinates import MAX_X, MAX_Y, UNITS_PER_DEGREE
 from brewatlas.functions.icosahedron import BASE_REACH, DIRECTION_DIGITS, OMEGA
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import labels
+from brewatlas.operators.segments import labels
 from brewatlas.workspace import parallelism
 
 _DIGITS = 15
@@ -27,7 +27,7 @@ def with_cell(points: DataFrame, resolution: int) -> DataFrame:
 
 def cells_inside(segments: DataFrame, resolution: int) -> DataFrame:
     """One row per closed area and H3 `cell` whose centre it contains. The last label of `segments` is its key."""
-    areas = Areas(segments, key=labels(segments)[-1])
+    areas = Areas(segments, labels(segments)[-1], segments.select(labels(segments)))
     return areas.with_labels(cells_of(areas, resolution))
 
 

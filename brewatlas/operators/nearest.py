@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions.coordinates import packed
 from brewatlas.functions.geometry import ENDS, distance_to_segment, length, z_order
-from brewatlas.operators.boundaries import in_squares
 from brewatlas.operators.ordering import leaders_within, number_rows
+from brewatlas.operators.segments import in_squares
 from brewatlas.workspace import Saved, parallelism, save
 
 LEAF_BITS = 4
@@ -62,7 +62,8 @@ def segments_within(points: Saved, point_id: str, segments: DataFrame, key: str,
     """
     size = 4 * (limit + 1)
     square = f"{packed(f'floor(x / {size})', f'floor(y / {size})')} AS square"
-    close = save(in_squares(segments, size, size, limit + 1).join(points.for_join().selectExpr(square), "square", "semi"))
+    occupied = points.for_join().selectExpr(square)
+    close = save(in_squares(segments, size, size, limit + 1).join(occupied, "square", "left_semi"))
     queries = points.frame.selectExpr("*", square).join(close.frame.select("square", key).distinct(), "square")
     return (
         _candidates(queries.drop("square"), point_id, close.frame.drop("square"), 1, [key], limit)
@@ -109,15 +110,17 @@ def _candidates(
         .selectExpr(*queries.columns, f"{bound} AS bound", f"shiftright(box, {BRANCH_BITS * len(levels)}) AS parent")
         .repartition(parallelism(queries), query_id)
     )
+    tightened = f"min(least(bound, {bound})) OVER (PARTITION BY {', '.join([query_id, *same])})"
     for level in reversed(levels):
         search = (
             search.join(level.for_join(), [*same, "parent"])
             .where(within_bound)
-            .withColumn("bound", F.expr(f"min(least(bound, {bound})) OVER (PARTITION BY {', '.join([query_id, *same])})"))
+            .withColumn("bound", F.expr(tightened))
             .where(within_bound)
             .selectExpr(*queries.columns, "bound", "box AS parent")
         )
-    return search.join(placed, [*same, "parent"]).where(within_bound).select(*dict.fromkeys(queries.columns + targets.columns))
+    pairs = search.join(placed, [*same, "parent"]).where(within_bound)
+    return pairs.selectExpr(*queries.columns, *(name for name in targets.columns if name not in same))
 
 
 def _enclose(boxes: DataFrame, same: Sequence[str]) -> Saved:

@@ -10,6 +10,10 @@ from brewatlas.workspace import Saved, save
 
 Order = Sequence[Column | str]
 
+# Window frames.
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def in_order(frame: DataFrame, order: Order) -> Saved:
     """Sort across the cluster, adding `part` and a unique `slot` that rises with the order, by 1 within a part."""

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewatlas.functions.geometry import END, ENDS, START, length, side_of_segment, z_order
-from brewatlas.operators.boundaries import in_squares, undirected, vertex_degrees
 from brewatlas.operators.faces import (
     EDGE_OF_DART,
     enclosed_pieces,
@@ -26,6 +25,7 @@ from brewatlas.operators.faces import (
 )
 from brewatlas.operators.graphs import connected_components, depths_from
 from brewatlas.operators.ordering import number_within
+from brewatlas.operators.segments import in_squares, undirected, vertex_degrees
 from brewatlas.workspace import Saved, save
 
 KEY = "relation_id"

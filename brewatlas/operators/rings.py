@@ -1,8 +1,8 @@
 """One ring of vertices per city name.
 
-A ring strings a name's border ways together as they are listed. That is quick, and right for tidy borders. Ring vertices
-have the columns ring (an id for the name), name, ring_size, pos (from 0), block, node_id, x and y. Windows run over
-blocks of consecutive positions, so one huge ring is shared by many tasks.
+A ring strings a name's border ways together as they are listed. That is quick, and right for tidy borders. Ring
+vertices have the columns ring (an id for the name), name, ring_size, pos (from 0), block, node_id, x and y. Windows run
+over blocks of consecutive positions, so one huge ring is shared by many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -78,26 +78,31 @@ def simplify(rings: DataFrame, angle: int = DEFAULT_ANGLE) -> DataFrame:
     return with_bends(rings).where(is_corner(angle)).drop("bend")
 
 
-def ring_areas(rings: DataFrame, *labels: str) -> Areas:
+def ring_names(rings: DataFrame) -> DataFrame:
+    """The ring and name of each ring, before any vertex is dropped."""
+    return rings.where("pos = 0").selectExpr("ring", "name")
+
+
+def ring_areas(rings: DataFrame, labels: DataFrame) -> Areas:
     """The areas enclosed by rings, each closed from its last vertex to its first. Positions may have gaps."""
     inside_blocks = rings.selectExpr(
-        "ring", *labels, "struct(x, y) AS tail", f"lead(struct(x, y)) OVER {_ALONG_BLOCK} AS head"
-    ).where("head IS NOT NULL")
+        "ring", "x AS x1", "y AS y1", *(f"lead({axis}) OVER {_ALONG_BLOCK} AS {axis}2" for axis in "xy")
+    ).where("x2 IS NOT NULL")
     along_ring = "(PARTITION BY ring ORDER BY block)"
     between_blocks = (
-        rings.groupBy("ring", *labels, "block")
+        rings.groupBy("ring", "block")
         .agg(
-            F.expr("struct(min_by(x, pos) AS x, min_by(y, pos) AS y) AS opening"),
-            F.expr("struct(max_by(x, pos) AS x, max_by(y, pos) AS y) AS tail"),
+            *(F.expr(f"min_by({axis}, pos) AS first_{axis}") for axis in "xy"),
+            *(F.expr(f"max_by({axis}, pos) AS last_{axis}") for axis in "xy"),
         )
         .selectExpr(
-            "ring", *labels, "tail", f"nvl(lead(opening) OVER {along_ring}, first(opening) OVER {along_ring}) AS head"
+            "ring",
+            "last_x",
+            "last_y",
+            *(f"nvl(lead(first_{axis}) OVER {along_ring}, first(first_{axis}) OVER {along_ring})" for axis in "xy"),
         )
     )
-    segments = inside_blocks.union(between_blocks).selectExpr(
-        "ring", *labels, "tail.x AS x1", "tail.y AS y1", "head.x AS x2", "head.y AS y2"
-    )
-    return Areas(segments, key="ring")
+    return Areas(inside_blocks.union(between_blocks), "ring", labels)
 
 
 def _place(pos: str) -> tuple[str, str]:

@@ -1,8 +1,8 @@
 """Sliding counts: every check-in raises its city's count when it arrives and lowers it one window later.
 
 Check-ins of one city and millisecond are handled as one row of *arrivals* (city_id, at_ms, checkins), and time is cut
-into spans one window long. The check-ins that are live when a span starts are exactly those that fall within it, so each
-span is counted on its own. However busy a city is, no task sorts more than two rows per millisecond of one span.
+into spans one window long. The check-ins that are live when a span starts are exactly those that fall within it, so
+each span is counted on its own. However busy a city is, a window holds at most two rows per millisecond of one span.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brewatlas.errors import InputError
 from brewatlas.functions.periods import period_number
+from brewatlas.operators.ordering import ALL_ROWS, ROWS_SO_FAR
 from brewatlas.workspace import parallelism
 
 DEFAULT_WINDOW_MS = 20_000
@@ -39,10 +40,10 @@ def count_steps(arrivals: DataFrame, window_ms: int | str, tie_break: Sequence[s
     a column, each of its values is counted apart.
     """
     others = [name for name in arrivals.columns if name != "at_ms"]
-    span = ", ".join(["city_id", "span", *([window_ms] if window_ms in others else [])])
-    in_span = f"PARTITION BY {span} ORDER BY {', '.join(['phase', 'delta', *tie_break])} ROWS BETWEEN UNBOUNDED PRECEDING"
-    live_at_start = f"sum(if(delta < 0, checkins, 0)) OVER ({in_span} AND UNBOUNDED FOLLOWING)"
-    change_so_far = f"sum(delta * checkins) OVER ({in_span} AND CURRENT ROW)"
+    span = ["city_id", "span", *([window_ms] if window_ms in others else [])]
+    in_span = f"PARTITION BY {', '.join(span)} ORDER BY {', '.join(['phase', 'delta', *tie_break])}"
+    live_at_start = f"sum(if(delta < 0, checkins, 0)) OVER ({in_span} {ALL_ROWS})"
+    change_so_far = f"sum(delta * checkins) OVER ({in_span} {ROWS_SO_FAR})"
     return (
         arrivals.selectExpr("*", "stack(2, 1, -1) AS delta")
         .selectExpr(
@@ -68,7 +69,8 @@ def single_changes(steps: DataFrame) -> DataFrame:
 
 def count_quantiles(arrivals: DataFrame, window_ms: int, percents: Sequence[int]) -> DataFrame:
     """Per city: its `checkins`, and percentiles p<n> of the count that each of them saw, from a histogram of counts."""
-    by_count = "PARTITION BY city_id ORDER BY count ROWS BETWEEN UNBOUNDED PRECEDING"
+    by_count = "PARTITION BY city_id ORDER BY count"
+    percentiles = [f"min(if(100 * up_to >= {percent} * checkins, count, NULL)) AS p{percent}" for percent in percents]
     return (
         count_steps(arrivals, window_ms)
         .where("delta > 0")
@@ -77,11 +79,11 @@ def count_quantiles(arrivals: DataFrame, window_ms: int, percents: Sequence[int]
         .selectExpr(
             "city_id",
             "count",
-            f"sum(seen_by) OVER ({by_count} AND CURRENT ROW) AS up_to",
-            f"sum(seen_by) OVER ({by_count} AND UNBOUNDED FOLLOWING) AS checkins",
+            f"sum(seen_by) OVER ({by_count} {ROWS_SO_FAR}) AS up_to",
+            f"sum(seen_by) OVER ({by_count} {ALL_ROWS}) AS checkins",
         )
         .groupBy("city_id", "checkins")
-        .agg(*(F.expr(f"min(if(100 * up_to >= {percent} * checkins, count, NULL)) AS p{percent}") for percent in percents))
+        .agg(*map(F.expr, percentiles))
     )
 
 

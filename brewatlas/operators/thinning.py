@@ -17,6 +17,8 @@ SEARCH_WIDTH = 24
 # Lines are searched together in groups of about this many vertices.
 _GROUP_VERTICES = 2**15
 
+_KEPT_COLUMNS = ["way_id", "pos", "node_id"]
+
 
 def thin_lines(lines: DataFrame, tolerance_degrees: float = DEFAULT_TOLERANCE_DEGREES) -> DataFrame:
     """The vertices (way_id, pos, node_id) to keep of each way's `vertices`.
@@ -34,7 +36,7 @@ def thin_lines(lines: DataFrame, tolerance_degrees: float = DEFAULT_TOLERANCE_DE
                 vertices = batch["vertices"].take(group).flatten()
                 points = vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()
                 way_ids = batch["way_id"].take(np.repeat(group, sizes[group]))
-                rows = pa.record_batch({"way_id": way_ids, **{name: vertices.field(name) for name in ("pos", "node_id")}})
+                rows = pa.record_batch([way_ids, vertices.field("pos"), vertices.field("node_id")], _KEPT_COLUMNS)
                 yield rows.filter(_kept(points, sizes[group], tolerance))
 
     return lines.select("way_id", "vertices").mapInArrow(thin, "way_id bigint, pos int, node_id bigint")

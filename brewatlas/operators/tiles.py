@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions.coordinates import MAX_X, MAX_Y, packed
 from brewatlas.functions.geometry import ENDS
-from brewatlas.operators.boundaries import reverse_if
 from brewatlas.operators.ordering import switched_on
+from brewatlas.operators.segments import reverse_if
 from brewatlas.workspace import Saved, save
 
 # A tile with more rows than this is cut up, as long as that makes its parts much emptier.
 CROWDED_ROWS = 8192
 
-_WORLD = 2**31
 _MAX_BITS = 30
-_BOX = (
-    "shiftleft(col, x_bits) AS west",
-    "shiftleft(row, y_bits) AS south",
-    "shiftleft(col + 1, x_bits) AS east",
-    "shiftleft(row + 1, y_bits) AS north",
+_WORLD = (f"{-(2**31)}L AS west", f"{-(2**31)}L AS south", f"{2**31}L AS east", f"{2**31}L AS north")
+_OWN_BOX = (
+    "tile_west AS west",
+    "tile_south AS south",
+    "tile_west + shiftleft(1L, x_bits) AS east",
+    "tile_south + shiftleft(1L, y_bits) AS north",
 )
 
 
@@ -55,12 +55,7 @@ class TileIndex:
     def __init__(self, segments: DataFrame, x_bits: int, y_bits: int):
         self._sizes = (f"{x_bits} AS x_bits", f"{y_bits} AS y_bits")
         self._saved: Saved | None = None
-        world = reverse_if(segments.where("x1 <> x2"), "x1 > x2").selectExpr(
-            "*",
-            *(f"{-_WORLD}L AS {side}" for side in ("west", "south")),
-            *(f"{_WORLD}L AS {side}" for side in ("east", "north")),
-            *self._sizes,
-        )
+        world = reverse_if(segments, "x1 > x2").selectExpr("*", *_WORLD, *self._sizes)
         self.entries = _deal_out(world)
         self.cuts: list[Saved] = []
         if not world.groupBy(F.expr(_tile_id("x1", "y1"))).count().where(f"count > {CROWDED_ROWS}").isEmpty():
@@ -89,15 +84,20 @@ class TileIndex:
 
     def footprint(self) -> DataFrame:
         """Boxes (west, south, east, north) that don't overlap and together cover all areas."""
-        return self.saved().frame.selectExpr(*_BOX).distinct()
+        return self.saved().frame.selectExpr(*_OWN_BOX).distinct()
 
     def bundle(self, points: DataFrame) -> DataFrame:
         """Stand-ins (x, y) with the number of `points` that they stand for, which lie in the same areas as they do.
 
         All points of a tile that no border touches get one stand-in, and so are tested once.
         """
-        touched = self.saved().frame.selectExpr("*", *_BOX).where("x1 > west OR x2 < east OR greatest(y1, y2) >= south")
-        on_border = save(touched.selectExpr("tile", "true AS on_border").distinct())
+        on_border = save(
+            self.saved()
+            .frame.selectExpr("*", *_OWN_BOX)
+            .where("x1 > west OR x2 < east OR greatest(y1, y2) >= south")
+            .selectExpr("tile", "true AS on_border")
+            .distinct()
+        )
         position = packed("x", "y")
         return (
             self.with_tile(points)
@@ -117,63 +117,62 @@ def _align(value: str, bits: str) -> str:
     return f"shiftleft(shiftright({value}, {bits}), {bits})"
 
 
+def _tiles_between(first: str, last: str, bits: str) -> str:
+    """A generator of the west or south sides of the tiles from `first`, which is one, up to the position `last`."""
+    return f"explode(if({first} <= {last}, sequence({first}, {last}, shiftleft(1L, {bits})), NULL))"
+
+
 def _deal_out(segments: DataFrame) -> DataFrame:
-    """Hand west-to-east segments to the tiles (x_bits, y_bits) that make up their box (west, south, east, north)."""
+    """Hand west-to-east segments to the tiles (x_bits, y_bits) that make up their box (west, south, east, north).
+
+    A segment is cut into one piece per column of tiles. In the tiles north of a piece, parity flips east of each of its
+    ends, and a floor from that longitude to the tile's east side does the same. An even number of pieces end at a
+    vertex inside a column, so their floors cancel north of all of them: each piece only has to make up for the tiles
+    that it passes through itself. Only the other ends, mostly on the side of a column, are shuffled to pair them off.
+    """
+
+    def y_at(x: str, if_vertical: str) -> str:
+        return f"if(x1 = x2, {if_vertical}, y1 + (y2 - y1) * ({x} - x1) div (x2 - x1))"
 
-    def y_at(x: str) -> str:
-        return f"y1 + (y2 - y1) * ({x} - x1) div (x2 - x1)"
+    def is_inner(end: int) -> str:
+        return f"(tile_west < x{end} AND x{end} < tile_east AND south <= y{end} AND y{end} < north)"
 
-    # One piece per column of tiles. Its rows are found with a unit to spare, which covers the rounded division.
+    def floor_from(x: str) -> str:
+        return f"{x}, tile_south - 1, tile_west + shiftleft(1L, x_bits), tile_south - 1"
+
+    # Heights are taken with a unit to spare, which covers the rounded division.
+    columns = _tiles_between(_align("greatest(x1, west)", "x_bits"), "least(x2, east) - 1", "x_bits")
     pieces = (
-        segments.selectExpr(
-            "*",
-            "explode(sequence(shiftright(greatest(x1, west), x_bits), shiftright(least(x2, east) - 1, x_bits))) AS col",
-        )
-        .selectExpr(
-            "*", "greatest(x1, shiftleft(col, x_bits)) AS from_x", "least(x2, shiftleft(col + 1, x_bits)) AS to_x"
-        )
-        .selectExpr("*", f"{y_at('from_x')} AS from_y", f"{y_at('to_x')} AS to_y")
+        segments.selectExpr("*", f"{columns} AS tile_west")
+        .selectExpr("*", "tile_west + shiftleft(1L, x_bits) AS tile_east", "greatest(x1, tile_west) AS from_x")
+        .selectExpr("*", f"{y_at('from_x', 'y1')} AS from_y", f"{y_at('least(x2, tile_east)', 'y2')} AS to_y")
         .selectExpr(
             "*",
-            "shiftright(greatest(least(from_y, to_y) - 1, south), y_bits) AS first_row",
-            "shiftright(least(greatest(from_y, to_y) + 1, north - 1), y_bits) AS last_row",
+            "greatest(least(from_y, to_y) - 1, south) AS lowest",
+            "least(greatest(from_y, to_y) + 1, north - 1) AS highest",
         )
     )
-    passing = pieces.selectExpr(
-        "area",
-        *ENDS,
-        "x_bits",
-        "y_bits",
-        "col",
-        "explode(if(first_row <= last_row, sequence(first_row, last_row), NULL)) AS row",
+    place, entry = ("area", "x_bits", "y_bits", "tile_west", "tile_south"), f"({', '.join(ENDS)})"
+
+    own_floors = (floor_from(f"if({is_inner(end)} AND y{end} < tile_south, x{end}, NULL)") for end in (1, 2))
+    passing = (
+        pieces.selectExpr("*", f"{_tiles_between(_align('lowest', 'y_bits'), 'highest', 'y_bits')} AS tile_south")
+        .selectExpr(*place, f"stack(3, {', '.join([*ENDS, *own_floors])}) AS {entry}")
+        .where("x1 IS NOT NULL")
     )
 
-    # North of a piece, parity flips from its west end on and flips back from its east end on.
     flips = pieces.selectExpr(
-        "area",
-        "x_bits",
-        "y_bits",
-        "shiftright(north, y_bits) AS end_row",
-        "greatest(last_row + 1, shiftright(south, y_bits)) AS from_row",
-        "stack(2, from_x, nullif(to_x, shiftleft(col + 1, x_bits))) AS x",
-    ).where("x IS NOT NULL AND from_row < end_row")
+        *place[:-1],
+        "north",
+        f"greatest({_align('highest', 'y_bits')} + shiftleft(1L, y_bits), south) AS above",
+        f"stack(2, if({is_inner(1)}, NULL, from_x), if({is_inner(2)} OR x2 >= tile_east, NULL, x2)) AS x",
+    ).where("x IS NOT NULL AND above < north")
     floors = (
-        switched_on(flips, "from_row")
-        .selectExpr("*", "shiftright(x, x_bits) AS col", "explode(sequence(from_row, nvl(until, end_row) - 1)) AS row")
-        .selectExpr(
-            "area",
-            "x AS x1",
-            "shiftleft(row, y_bits) - 1 AS y1",
-            "shiftleft(col + 1, x_bits) AS x2",
-            "shiftleft(row, y_bits) - 1 AS y2",
-            "x_bits",
-            "y_bits",
-            "col",
-            "row",
-        )
+        switched_on(flips, "above")
+        .selectExpr("*", f"{_tiles_between('above', 'nvl(until, north) - 1', 'y_bits')} AS tile_south")
+        .selectExpr(*place, f"stack(1, {floor_from('x')}) AS {entry}")
     )
-    corner = ("shiftleft(col, x_bits)", "shiftleft(row, y_bits)")
-    return passing.unionByName(floors).selectExpr(f"{_tile_id(*corner)} AS tile", "*")
+    return passing.union(floors).selectExpr(f"{_tile_id('tile_west', 'tile_south')} AS tile", "*")
 
 
 def _crowded_tiles(entries: DataFrame) -> DataFrame:
@@ -198,6 +197,6 @@ def _crowded_tiles(entries: DataFrame) -> DataFrame:
 def _cut(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """Replace the rows of the crowded tiles by those of their parts."""
     boxed = entries.join(crowded, "tile").selectExpr(
-        "area", *ENDS, *_BOX, "part_x_bits AS x_bits", "part_y_bits AS y_bits"
+        "area", *ENDS, *_OWN_BOX, "part_x_bits AS x_bits", "part_y_bits AS y_bits"
     )
     return entries.join(crowded, "tile", "left_anti").unionByName(_deal_out(boxed))

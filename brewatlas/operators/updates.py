@@ -88,8 +88,9 @@ def audit_steps(updates: DataFrame) -> DataFrame:
             F.expr("min(log_offset) AS log_offset"),
         )
     )
+    into_block = "first_count - lag(last_count, 1, 0) OVER (PARTITION BY city_id ORDER BY block)"
     return (
-        per_block.selectExpr("*", "first_count - lag(last_count, 1, 0) OVER (PARTITION BY city_id ORDER BY block) AS step")
+        per_block.selectExpr("*", f"{into_block} AS step")
         .groupBy("city_id")
         .agg(
             F.expr("sum(updates) AS updates"),

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from brewatlas.functions.coordinates import DECIMAL_ENDS, to_degrees
 from brewatlas.functions.geometry import ENDS, great_circle_km
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import border_edges, border_members, edges_of, vertex_degrees, way_lines, way_rows
+from brewatlas.operators.boundaries import border_members, city_edges, edges_of, way_lines, way_rows
 from brewatlas.operators.elements import admin_relations, cities, members, node_rows
 from brewatlas.operators.ordering import leaders_within
+from brewatlas.operators.segments import vertex_degrees
 from brewatlas.operators.thinning import thin_lines
 from brewatlas.sources.tables import read_map
 from brewatlas.workspace import save
@@ -17,7 +18,7 @@ from brewatlas.workspace import save
 def city_boundary_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The way members of every city, and whether the map has each of those ways."""
     elements = read_map(spark, data_dir)
-    listed = save(border_members(elements))
+    listed = border_members(elements)
     ways = way_rows(elements).selectExpr("way_id", "true AS found")
     present = save(ways.join(listed.for_join(), "way_id", "left_semi").distinct())
     return listed.frame.join(present.for_join(), "way_id", "left").selectExpr(
@@ -28,7 +29,8 @@ def city_boundary_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_boundary_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct border segments of every city, and whether they close."""
     areas = Areas.of_map(read_map(spark, data_dir))
-    return areas.with_closed_flag(areas.all_edges).selectExpr("relation_id", *DECIMAL_ENDS, "name", "closed")
+    edges = areas.with_closed_flag(areas.with_labels(areas.all_edges))
+    return edges.selectExpr("relation_id", *DECIMAL_ENDS, "name", "closed")
 
 
 def city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every city, what its border lacks and whether it is complete enough to count in."""
     elements = read_map(spark, data_dir)
-    listed = save(border_members(elements).where("way_id IS NOT NULL").select("relation_id", "way_id").distinct())
+    listed = border_members(elements)
     ways = way_rows(elements).join(listed.for_join(), "way_id", "left_semi").distinct()
     lines = save(
         ways.join(way_lines(elements, listed), "way_id", "left").selectExpr(
@@ -79,7 +81,8 @@ def boundary_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "array_except(array_compact(node_ids), nvl(vertices.node_id, array())) AS missing",
         )
     )
-    resolved = listed.frame.join(lines.for_join(), "way_id", "left")
+    distinct_ways = listed.frame.where("way_id IS NOT NULL").select("relation_id", "way_id").distinct()
+    resolved = distinct_ways.join(lines.for_join(), "way_id", "left")
     figures = (
         resolved.selectExpr("relation_id", "stack(2, 'ways', 1L, 'missing_ways', nvl2(found, 0L, 1L)) AS (figure, n)")
         .union(
@@ -114,7 +117,7 @@ def boundary_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of cities that share border edges, and the length of their common border."""
-    edges = save(border_edges(read_map(spark, data_dir)).select("relation_id", *ENDS)).frame
+    edges = save(city_edges(read_map(spark, data_dir), "relation_id")).frame
     return (
         edges.withColumnRenamed("relation_id", "relation_a")
         .join(edges.withColumnRenamed("relation_id", "relation_b"), list(ENDS))
@@ -127,4 +130,4 @@ def city_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_ways_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest vertices of each border way that keep it within 0.0005 degrees of its course."""
     elements = read_map(spark, data_dir)
-    return thin_lines(way_lines(elements, save(border_members(elements).select("way_id").distinct())))
+    return thin_lines(way_lines(elements, border_members(elements)))

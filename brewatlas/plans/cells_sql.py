@@ -48,7 +48,8 @@ FROM (
     SELECT resolution, (SELECT count(*) FROM city_cell WHERE resolution = grid.resolution) AS index_rows,
            (SELECT count(*) FROM pair) AS exact_pairs,
            (SELECT count(*) FROM cell_pair WHERE resolution = grid.resolution) AS cell_pairs,
-           (SELECT count(*) FROM cell_pair JOIN pair USING (id, relation_id) WHERE resolution = grid.resolution) AS matched
+           (SELECT count(*) FROM cell_pair JOIN pair USING (id, relation_id)
+            WHERE resolution = grid.resolution) AS matched
     FROM grid WHERE resolution IN (6, 7, 8))
 """
 

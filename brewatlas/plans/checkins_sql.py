@@ -48,7 +48,8 @@ instant AS (
            timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY city_id ORDER BY timestamp_ms) AS pause
     FROM counted GROUP BY city_id, timestamp_ms)
 SELECT city_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) + 20000 AS end_ms, sum(checkins)::BIGINT AS checkins
-FROM (SELECT *, count(*) FILTER (pause > 20000) OVER (PARTITION BY city_id ORDER BY timestamp_ms) AS breaks FROM instant)
+FROM (SELECT *, count(*) FILTER (pause > 20000) OVER (PARTITION BY city_id ORDER BY timestamp_ms) AS breaks
+      FROM instant)
 GROUP BY city_id, breaks
 """
 
@@ -65,7 +66,8 @@ STYLE_FILTER_REPORT = """
 WITH listed AS (SELECT style, lower(trim(style, ' ')) AS folded FROM beer_styles)
 SELECT style, (SELECT count(*) FROM checkin_history WHERE style IS NOT DISTINCT FROM seen.style) AS checkins,
        coalesce(style IN (SELECT style FROM listed), false) AS allowed,
-       coalesce(style NOT IN (SELECT style FROM listed) AND lower(trim(style, ' ')) IN (SELECT folded FROM listed), false)
+       coalesce(style NOT IN (SELECT style FROM listed)
+                AND lower(trim(style, ' ')) IN (SELECT folded FROM listed), false)
            AS near_miss
 FROM (SELECT style FROM checkin_history UNION SELECT style FROM beer_styles) seen
 """
@@ -86,7 +88,8 @@ SELECT *, CASE WHEN count = 0 THEN NULL WHEN max_count = 1 THEN 7 ELSE 7 + 6 * l
 FROM (
     SELECT u.log_offset, u.city_id, u.count, coalesce(max(shown.count), 0) AS max_count, count(shown.count) AS markers
     FROM known u
-    LEFT JOIN (FROM known WHERE count > 0) shown ON shown.log_offset <= u.log_offset AND u.log_offset < shown.replaced_at
+    LEFT JOIN (FROM known WHERE count > 0) shown
+    ON shown.log_offset <= u.log_offset AND u.log_offset < shown.replaced_at
     GROUP BY ALL)
 """
 

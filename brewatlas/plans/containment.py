@@ -55,7 +55,7 @@ def brewery_outline_cities(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(outlines.where("type = 'way'").selectExpr("type", "id", "id AS way_id"))
     )
     means = save(
-        with_vertices(elements, ways)
+        with_vertices(elements, save(ways))
         .selectExpr("type", "id", "inline(vertices)")
         .drop("pos")
         .distinct()
@@ -161,7 +161,7 @@ def brewery_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Linking every city on an edge to the first of them connects them all, without forming pairs.
-    edges = areas.all_edges.select("relation_id", *ENDS).join(rich.for_join(), "relation_id", "left_semi")
+    edges = areas.all_edges.join(rich.for_join(), "relation_id", "left_semi")
     links = edges.join(edges.groupBy(*ENDS).agg(F.expr("min(relation_id) AS a")), list(ENDS))
     regions = save(connected_components(links.selectExpr("a", "relation_id AS b")).toDF("relation_id", "region_id"))
     sizes = save(

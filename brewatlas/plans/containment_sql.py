@@ -37,7 +37,8 @@ outline AS (
     SELECT type, id FROM element WHERE type IN ('way', 'relation') AND (is_brewery OR tags['building'] = 'brewery')),
 outline_node AS (
     SELECT 'way' AS type, way_id AS id, node_id, x, y FROM vertex
-    UNION SELECT 'relation', relation_id, node_id, x, y FROM member JOIN vertex ON way_id = ref AND member_type = 'way'),
+    UNION
+    SELECT 'relation', relation_id, node_id, x, y FROM member JOIN vertex ON way_id = ref AND member_type = 'way'),
 mean AS (SELECT type, id, avg(x) AS x, avg(y) AS y FROM outline LEFT JOIN outline_node USING (type, id) GROUP BY ALL),
 inside AS (
     SELECT type, id, relation_id, name FROM ({contained("mean", "border", "relation_id, name")})
@@ -87,7 +88,8 @@ slab AS (
     FROM (SELECT DISTINCT relation_id, x FROM area_end)),
 crossing AS (
     SELECT relation_id, west, radians((east - west) / 1e7) AS width,
-           sin(radians(lat1)) + (sin(radians(lat2)) - sin(radians(lat1))) * ((west + east) / 2 - x1) / (x2 - x1) AS height,
+           sin(radians(lat1)) + (sin(radians(lat2)) - sin(radians(lat1)))
+               * ((west + east) / 2 - x1) / (x2 - x1) AS height,
            row_number() OVER (PARTITION BY relation_id, west ORDER BY height) AS place
     FROM slab JOIN border USING (relation_id) WHERE least(x1, x2) <= west AND east <= greatest(x1, x2)),
 surface AS (
@@ -104,7 +106,8 @@ rich_edge AS (SELECT * FROM border SEMI JOIN rich USING (relation_id)),
 link AS (
     SELECT DISTINCT a.relation_id, b.relation_id AS other FROM rich_edge a JOIN rich_edge b USING (x1, y1, x2, y2)),
 reach AS (
-    SELECT * FROM link UNION SELECT reach.relation_id, link.other FROM reach JOIN link ON link.relation_id = reach.other),
+    SELECT * FROM link
+    UNION SELECT reach.relation_id, link.other FROM reach JOIN link ON link.relation_id = reach.other),
 placed AS (SELECT relation_id, min(other) AS region_id FROM reach GROUP BY ALL),
 size AS (
     SELECT region_id, count(DISTINCT relation_id) AS region_cities, count(DISTINCT id) AS region_breweries

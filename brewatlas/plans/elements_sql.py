@@ -21,7 +21,8 @@ WITH {MAP},
 candidate AS (
     SELECT unnest(['craft=brewery', 'buliding=brewery', 'industrial=brewery', 'microbrewery=yes', 'brewery=*',
                    'building=brewery', 'man_made=works', 'shop=alcohol', 'shop=beverages', 'brewery']) AS rule),
-tag AS (SELECT type, lat, lon, is_brewery, unnest(map_keys(tags)) AS key, unnest(map_values(tags)) AS value FROM element)
+tag AS (
+    SELECT type, lat, lon, is_brewery, unnest(map_keys(tags)) AS key, unnest(map_values(tags)) AS value FROM element)
 SELECT rule, count(*) FILTER (type = 'node') AS nodes, count(*) FILTER (type = 'way') AS ways,
        count(*) FILTER (type = 'relation') AS relations,
        count(*) FILTER (type = 'node' AND lat <> 0 AND lon IS NOT NULL AND NOT is_brewery) AS added

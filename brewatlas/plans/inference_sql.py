@@ -40,7 +40,8 @@ answer AS (
     SELECT 'neighbours' AS method, id, city FROM by_neighbours
     UNION ALL SELECT 'centroid', id, city FROM by_centroid
     UNION ALL SELECT 'boundary', id, lower(trim(arg_min_null(name, relation_id), ' ')) FROM pair GROUP BY id)
-SELECT method, (SELECT count(*) FROM asked) AS tested, count(city) AS answered, count(*) FILTER (city = label) AS correct
+SELECT method, (SELECT count(*) FROM asked) AS tested, count(city) AS answered,
+       count(*) FILTER (city = label) AS correct
 FROM (SELECT unnest(['neighbours', 'centroid', 'boundary']) AS method)
 LEFT JOIN (FROM answer JOIN asked USING (id)) USING (method) GROUP BY method
 """

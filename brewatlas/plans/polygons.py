@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brewatlas.functions.coordinates import DECIMAL_ENDS, to_decimal_lat, to_decimal_lon
-from brewatlas.functions.geometry import ENDS
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import border_edges, edges_by_name
+from brewatlas.operators.boundaries import city_edges
 from brewatlas.operators.elements import breweries
 from brewatlas.operators.faces import loose_edges, polygons, stitch_rings
 from brewatlas.operators.repair import repair
@@ -16,7 +15,7 @@ _POSITION = (f"{to_decimal_lat('y')} AS lat", f"{to_decimal_lon('x')} AS lon")
 
 def city_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons that the border lines of each city name enclose, with their area, edges and extent."""
-    return polygons(edges_by_name(read_map(spark, data_dir)), "name").selectExpr(
+    return polygons(city_edges(read_map(spark, data_dir), "name"), "name").selectExpr(
         "name",
         "polygon_no",
         "area",
@@ -30,18 +29,19 @@ def city_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_loose_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dangling lines and bridges in city borders, which polygon building discards."""
-    return loose_edges(border_edges(read_map(spark, data_dir))).selectExpr("relation_id", *DECIMAL_ENDS, "kind")
+    loose = loose_edges(city_edges(read_map(spark, data_dir), "relation_id"))
+    return loose.selectExpr("relation_id", *DECIMAL_ENDS, "kind")
 
 
 def boundary_rings_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffled and reversed border ways as ordered, counter-clockwise rings, ready for drawing or export."""
-    rings = stitch_rings(border_edges(read_map(spark, data_dir)))
+    rings = stitch_rings(city_edges(read_map(spark, data_dir), "relation_id"))
     return rings.selectExpr("relation_id", "ring_no", "pos", *_POSITION)
 
 
 def boundary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and the self-crossing city borders, mended into polygons: one row per vertex of every shell and hole."""
-    mended = repair(border_edges(read_map(spark, data_dir)))
+    mended = repair(city_edges(read_map(spark, data_dir), "relation_id", "name"))
     return (
         mended.rings()
         .join(mended.faults.for_join(), "relation_id")
@@ -52,8 +52,8 @@ def boundary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_city_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every city with a broken border: its faults, whether it could be mended, and the breweries it then holds."""
     elements = read_map(spark, data_dir)
-    mended = repair(border_edges(elements))
-    counts = Areas(mended.border.select("relation_id", *ENDS)).tally(breweries(elements), breweries="count(1)")
+    mended = repair(city_edges(elements, "relation_id", "name"))
+    counts = Areas(mended.border).tally(breweries(elements), breweries="count(1)")
     return mended.faults.frame.join(counts, "relation_id", "left").selectExpr(
         "relation_id", "name", "odd_ends", "gaps", "crossings", "breweries IS NOT NULL AS repaired", "breweries"
     )

@@ -8,7 +8,16 @@ from brewatlas.operators.areas import Areas
 from brewatlas.operators.boundaries import border_members, edges_of, with_vertices
 from brewatlas.operators.elements import breweries
 from brewatlas.operators.ordering import leaders_within
-from brewatlas.operators.rings import is_corner, name_rings, ring_areas, rings_of, simplify, sort_by_bearing, with_bends
+from brewatlas.operators.rings import (
+    is_corner,
+    name_rings,
+    ring_areas,
+    ring_names,
+    rings_of,
+    simplify,
+    sort_by_bearing,
+    with_bends,
+)
 from brewatlas.sources.tables import read_map
 from brewatlas.workspace import save
 
@@ -48,13 +57,10 @@ def simplify_angle_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps = ["true", *map(is_corner, COMPARED_ANGLES)]
     kept_counts = {f"kept_{v}": f"count_if({keep})" for v, keep in enumerate(keeps)}
     vertices = save(with_bends(name_rings(elements)), **kept_counts)
-    rings = ring_areas(
-        vertices.frame.selectExpr("*", f"posexplode(array({', '.join(keeps)})) AS (variant, kept)")
-        .where("kept")
-        .withColumn("ring", F.expr(f"ring * {len(keeps)} + variant")),
-        "name",
-        "variant",
+    variants = vertices.frame.selectExpr("*", f"posexplode(array({', '.join(keeps)})) AS (variant, kept)").withColumn(
+        "ring", F.expr(f"ring * {len(keeps)} + variant")
     )
+    rings = ring_areas(variants.where("kept"), variants.where("pos = 0").select("ring", "name", "variant"))
     pairs = save(rings.with_labels(rings.locate(breweries(elements))).select("brewery_id", "name", "variant")).frame
 
     # Bit v of `held` says that variant v has the pair, or has the name at that rank.
@@ -84,18 +90,20 @@ def simplify_angle_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries per name by the listed ring, the angle-sorted ring and the true border, to show where they differ."""
     elements = read_map(spark, data_dir)
-    lines = save(with_vertices(elements, border_members(elements))).frame
+    members = border_members(elements)
+    lines = save(with_vertices(elements, members)).frame
     points = save(breweries(elements))
     natural = rings_of(lines)
-    vertex = ("name", "pos", "block", "x", "y")
+    vertex = ("pos", "block", "x", "y")
     rings = ring_areas(
-        natural.selectExpr("2 * ring AS ring", "'natural_order' AS method", *vertex).union(
-            sort_by_bearing(natural).selectExpr("2 * ring + 1", "'angle_order'", *vertex)
+        natural.selectExpr("2 * ring AS ring", *vertex).union(
+            sort_by_bearing(natural).selectExpr("2 * ring + 1", *vertex)
+        ),
+        ring_names(natural).selectExpr(
+            "stack(2, 2 * ring, 'natural_order', 2 * ring + 1, 'angle_order') AS (ring, method)", "name"
         ),
-        "name",
-        "method",
     )
-    cities = Areas(edges_of(lines, "relation_id", "name"))
+    cities = Areas(edges_of(lines, "relation_id"), labels=members.frame.select("relation_id", "name"))
     by_edges = cities.with_labels(cities.locate(points)).select("name", "brewery_id").distinct()
     return (
         rings.tally(points, breweries="count(1)")

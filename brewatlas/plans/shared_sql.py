@@ -80,7 +80,8 @@ area AS (
     FROM element
     WHERE type = 'relation' AND tags['boundary'] = 'administrative'
       AND regexp_full_match(tags['admin_level'], ' *[0-9]+ *')),
-area_way AS (SELECT area.*, member_pos, ref AS way_id FROM area JOIN member USING (relation_id) WHERE member_type = 'way'),
+area_way AS (
+    SELECT area.*, member_pos, ref AS way_id FROM area JOIN member USING (relation_id) WHERE member_type = 'way'),
 step AS (
     SELECT way_id, {{'lat': lat, 'lon': lon, 'x': x, 'y': y}} AS here,
            lead(here) OVER (PARTITION BY way_id ORDER BY pos) AS there
@@ -119,7 +120,8 @@ ring_step AS (
     FROM ring WINDOW w AS (PARTITION BY name ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
 corner AS (
     SELECT name, pos, node_id, x, y,
-           abs(if(back_y = 0, 90, degrees(atan(back_x / back_y))) - if(on_y = 0, 90, degrees(atan(on_x / on_y)))) AS gap,
+           abs(if(back_y = 0, 90, degrees(atan(back_x / back_y)))
+               - if(on_y = 0, 90, degrees(atan(on_x / on_y)))) AS gap,
            if(gap > 90, 180 - gap, gap) AS bend
     FROM ring_step WHERE (back_x <> 0 OR back_y <> 0) AND (on_x <> 0 OR on_y <> 0))"""
 

@@ -18,7 +18,11 @@ class BreweryCounts:
         self.counts = SnapshotTable(spark, f"{folder}/counts", "relation_id bigint, name string, breweries bigint")
 
     def start(self, elements: DataFrame) -> StreamingQuery:
-        """A brewery is new if all its rows bear the time of one batch. Unlike `dropDuplicates`, this merges copies early."""
+        """Start on a stream of map elements.
+
+        A brewery is new if all its rows bear the time of one batch. Unlike `dropDuplicates`, an aggregation merges the
+        copies of a row before the shuffle.
+        """
         new_breweries = (
             brewery_rows(elements, "current_timestamp() AS batch_time")
             .groupBy("brewery_id", "x", "y")

@@ -22,7 +22,9 @@ def publish_steps(steps: DataFrame, updates: Topic, batch_no: int) -> None:
     """Publish one keyed JSON update for every check-in of every step, each city's in the order in which they happen."""
     changes = number_rows(single_changes(steps), ["at_ms", "delta", "city_id", F.expr("delta * count")])
     messages = encode_updates(changes.frame).selectExpr(
-        "* EXCEPT (seq)", f"{batch_no * OFFSETS_PER_BATCH}L + seq AS log_offset", "timestamp_millis(at_ms) AS received_at"
+        "* EXCEPT (seq)",
+        f"{batch_no * OFFSETS_PER_BATCH}L + seq AS log_offset",
+        "timestamp_millis(at_ms) AS received_at",
     )
     if changes.rows:
         updates.publish(messages, batch_no)

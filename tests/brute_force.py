@@ -87,23 +87,20 @@ def stitched(edges) -> list[tuple]:
 
 
 def fewest_vertices(points, tolerance) -> int:
+    def is_shortcut(start, end):
+        return all(distance_to(points[start] + points[end], *point) <= tolerance for point in points[start + 1 : end])
+
     fewest = [1]
     for end in range(1, len(points)):
-        fewest.append(
-            1
-            + min(
-                fewest[start]
-                for start in range(end)
-                if all(distance_to(points[start] + points[end], *point) <= tolerance for point in points[start + 1 : end])
-            )
-        )
+        fewest.append(1 + min(fewest[start] for start in range(end) if is_shortcut(start, end)))
     return fewest[-1]
 
 
 def count_log(checkins, window_ms) -> list[tuple]:
     """Rows of city_id, at_ms, delta, count for check-ins (city_id, at_ms), each city's in order."""
     counts, log = Counter(), []
-    for city, at, delta in sorted((city, at + late, d) for city, at in checkins for late, d in ((0, 1), (window_ms, -1))):
+    changes = [(city, at, 1) for city, at in checkins] + [(city, at + window_ms, -1) for city, at in checkins]
+    for city, at, delta in sorted(changes):
         counts[city] += delta
         log.append((city, at, delta, counts[city]))
     return log

@@ -43,7 +43,8 @@ BROKEN_PAYLOADS = [
 def odd_map() -> list[tuple]:
     m = MapBuilder()
     shared = m.way((10, 100), (10, 110))
-    west = m.city("Twin", ("node", 9999), ("node", m.node(5, 105)), shared, m.way((10, 100), (0, 100), (0, 110), (10, 110)))
+    around = m.way((10, 100), (0, 100), (0, 110), (10, 110))
+    west = m.city("Twin", ("node", 9999), ("node", m.node(5, 105)), shared, around)
     m.city("East", m.way((10, 110), (20, 110), (20, 110), (20, 100), (10, 100)), shared, shared, level=" 08 ")
     m.city("Twin", m.ring(square(5, 105, 10)), ("node", m.node(50, 50)))
     m.city("Holed", m.ring(square(30, 100, 30)), m.ring(square(35, 105, 20)), m.ring(square(40, 110, 10)))
@@ -52,7 +53,8 @@ def odd_map() -> list[tuple]:
     m.city(None, m.ring([(70, 100), (80, 100), (90, 100), (80, 120)]))
     m.city("Gap", m.way((100, 100), (110, 100), (110, 110), (100, 110), (100, 102)))
     m.city("Spur", m.ring(square(120, 100, 10)), m.way((120, 100), (118, 98), (117, 98)))
-    m.city("Linked", m.ring(square(140, 100, 10)), m.ring(square(160, 100, 10)), m.way((150, 100), (155, 99), (160, 100)))
+    link = m.way((150, 100), (155, 99), (160, 100))
+    m.city("Linked", m.ring(square(140, 100, 10)), m.ring(square(160, 100, 10)), link)
     m.city("Halved", m.ring(square(180, 100, 10)), m.way((180, 100), (190, 110)))
     m.city(" ÉLAN ", m.way((200, 100), 9999, (210, 100), m.node(), m.node(1), None, (210, 111), (200, 100)))
     m.city("", m.ring([(-17990, -8000), (-17970, -8000), (-17980, -7990)]))
@@ -69,7 +71,8 @@ def odd_map() -> list[tuple]:
     for step in range(1, 8):
         m.relation(("relation", first + step % 7), ("relation", first + step - 1), (None, 1))
 
-    on_borders = [(0, 105), (10, 105), (5, 100), (5, 110), (0, 100), (0, 110), (10, 110), (20, 110), (85, 110), (75, 110)]
+    on_borders = [(0, 105), (10, 105), (5, 100), (5, 110), (85, 110), (75, 110)]
+    on_borders += [(0, 100), (0, 110), (10, 110), (20, 110)]
     elsewhere = [(7, 107), (32, 102), (37, 107), (45, 115), (-20, 110), (-29, 110), (1, 1), (105, 105), (125, 105)]
     for x, y in [*on_borders, *elsewhere, (20.2, 105), (20.20001, 105), (-17980, -7995), (17999, 8999), (182, 108)]:
         m.brewery(x, y)
@@ -129,7 +132,8 @@ def odd_checkins() -> list[tuple]:
 
 
 def odd_updates() -> list[tuple]:
-    counts = [(1, 1), (1, 2), (1, 2), (2, 2**63 - 1), (3, 1), (2, 0), (2, 1), (1, 1), (404, 9), (1, -1), (-1, 1), (1, "3")]
+    counts = [(1, 1), (1, 2), (1, 2), (2, 2**63 - 1), (3, 1), (2, 0), (2, 1), (1, 1)]
+    counts += [(404, 9), (1, -1), (-1, 1), (1, "3")]
     payloads = [*(update(*pair) for pair in counts), '{ "count": 0, "city_id": 4 }', *BROKEN_PAYLOADS]
     return [message(FIRST_OFFSET * (place + 1), START_MS, payload) for place, payload in enumerate(payloads)]
 

@@ -61,8 +61,8 @@ def test_loose_edges_even_where_edges_cross(spark, any_size):
     for key in range(1, 9):
         points = [(rng.randrange(100), rng.randrange(100)) for _ in range(14)]
         edges |= {edge for _ in range(16) for edge in path_edges(key, *rng.sample(points, 2))}
-    edges |= {*ring_edges(9, *square(0, 0, 1)), *ring_edges(9, *square(5, 5, 1)), *path_edges(9, (1, 1), (2, 3), (5, 5))}
-    edges |= {*path_edges(9, (2, 3), (2, 9))}
+    edges |= {*ring_edges(9, *square(0, 0, 1)), *ring_edges(9, *square(5, 5, 1))}
+    edges |= {*path_edges(9, (1, 1), (2, 3), (5, 5)), *path_edges(9, (2, 3), (2, 9))}
     expected = [
         (key, *edge, kind)
         for key, own in brute_force.by_key(edges).items()

@@ -99,4 +99,5 @@ def test_counting_by_h3_cells_takes_holes_as_enclosed(spark, tmp_path):
     m.city("Open", m.way(*square(440, 5200, 30)))
     for x, y in [(405, 5205), (415, 5215), (455, 5215), (300, 5000)]:
         m.brewery(x, y)
-    assert rows_of(brewery_counts_by_h3_cells(spark, write_tables(tmp_path, {"map_elements": m.rows}))) == [("Holed", 2)]
+    folder = write_tables(tmp_path, {"map_elements": m.rows})
+    assert rows_of(brewery_counts_by_h3_cells(spark, folder)) == [("Holed", 2)]

@@ -80,7 +80,7 @@ def test_a_planet_run_reuses_finished_stages_and_redoes_the_others(spark, extrac
         return cell_files()
 
     ResumableCount(spark, extract, f"{tmp_path}/work").city_cells()
-    monkeypatch.delattr(cell_counts, "edges_by_name")
+    monkeypatch.delattr(cell_counts, "city_edges")
     stored = cell_files()
     assert finish() == stored
 

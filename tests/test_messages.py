@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 
 from brewatlas.errors import InputError
 from brewatlas.jobs.loads import load_checkins
-from brewatlas.operators.messages import CHECKIN_COLUMNS, CHECKIN_SCHEMA, decode_checkins, decode_updates, encode_checkins
+from brewatlas.operators.messages import (
+    CHECKIN_COLUMNS,
+    CHECKIN_SCHEMA,
+    decode_checkins,
+    decode_updates,
+    encode_checkins,
+)
 from brewatlas.sources.topics import MESSAGE_SCHEMA
 from tests.odd_rows import BROKEN_PAYLOADS
 from tests.support import checkin, frame, message, rows_of, update

@@ -24,7 +24,8 @@ def clustered(rng, count):
 def test_k_nearest_points_with_ties_piles_and_outliers(spark, any_size):
     rng = random.Random(9)
     targets = [(id_, x + 17 * 10**8, y) for id_, x, y in clustered(rng, 900)]
-    queries = [(id_, x + 17 * 10**8, y) for id_, x, y in clustered(rng, 90)] + [(-1, -18 * 10**8, -9 * 10**8), (-2, 0, 0)]
+    queries = [(id_, x + 17 * 10**8, y) for id_, x, y in clustered(rng, 90)]
+    queries += [(-1, -18 * 10**8, -9 * 10**8), (-2, 0, 0)]
     expected = [
         (id_, rank, target)
         for id_, x, y in queries
@@ -40,7 +41,8 @@ def borders():
     rng = random.Random(10)
     edges = ring_edges(9, (-(10**7), 0), (10**7, 2000), (0, -(10**7)))
     for key in range(4):
-        edges += ring_edges(key, *((rng.randrange(40) + 20 * step, rng.randrange(40) + 300 * key) for step in range(120)))
+        shore = [(rng.randrange(40) + 20 * step, rng.randrange(40) + 300 * key) for step in range(120)]
+        edges += ring_edges(key, *shore)
     edges += [(7, *edge[1:]) for edge in edges if edge[0] == 2]
     points = [(id_, rng.randrange(-500, 3000), rng.randrange(-500, 1500)) for id_ in range(150)] + [(-1, 10**9, 10**8)]
     distances = [

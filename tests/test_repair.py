@@ -82,8 +82,8 @@ def test_faults_are_reported_and_sound_borders_left_alone(mended, shapes):
 
 
 def test_every_open_city_that_can_enclose_something_is_repaired(spark, data_dir, database):
-    rings = boundary_repair(spark, data_dir).select("relation_id", "shell_no", "is_hole", "ring_no", "pos", "lon", "lat")
-    repaired = by_key(rows_of(rings))
+    rings = boundary_repair(spark, data_dir)
+    repaired = by_key(rows_of(rings.select("relation_id", "shell_no", "is_hole", "ring_no", "pos", "lon", "lat")))
     broken = database.sql(BOUNDARY_QUALITY_REPORT).filter("status = 'open' AND edges > 1").select("relation_id")
     assert set(repaired) == {key for (key,) in broken.fetchall()}
     assert all(multipolygon(spark, own).isValid() for own in repaired.values())

@@ -13,7 +13,7 @@ from brewatlas.sources.stores import AppendTable
 from brewatlas.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_files
 from brewatlas.streaming.breweries import BreweryCounts
 from brewatlas.streaming.checkins import CheckinArchive, CityTotals, EventTimeCounts
-from brewatlas.streaming.control import await_input, catch_up, running
+from brewatlas.streaming.control import await_input, catch_up, running, start_batches
 from brewatlas.streaming.counter import UPDATE_SCHEMA, SlidingCounter
 from brewatlas.streaming.live_map import Enricher, LiveMap
 from brewatlas.streaming.replay import Replay
@@ -111,8 +111,8 @@ def test_a_replay_delivers_everything_in_order_of_arrival(spark, tmp_path):
     times = [*range(40), *[20] * 30]
     rows = [message(offset, at, None) for offset, at in enumerate(times)]
     replay, batches = Replay(frame(spark, rows, MESSAGE_SCHEMA), min_slices=5), []
-    writer = replay.stream().selectExpr("unix_millis(received_at)").writeStream.option("checkpointLocation", str(tmp_path))
-    with running(writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).start()) as query:
+    arrivals = replay.stream().selectExpr("unix_millis(received_at) AS at_ms")
+    with running(start_batches(arrivals, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path))) as query:
         replay.deliver(query)
     assert len(batches) > 2
     assert [at for batch in batches for (at,) in batch] == sorted(times)
