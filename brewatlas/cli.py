@@ -25,6 +25,7 @@ from brewatlas.session import build_session
 from brewatlas.sources import files
 from brewatlas.sources.elements import ELEMENT_SCHEMA, read_extract
 from brewatlas.sources.geojson import read_features
+from brewatlas.sources.stores import write_table
 from brewatlas.sources.styles import read_styles
 from brewatlas.sources.topics import FolderTopic, open_topic, stream_files
 from brewatlas.streaming.breweries import BreweryCounts
@@ -40,7 +41,7 @@ DEFAULT_EXTRACT = "zuid-holland.orc"
 
 ARGUMENTS = {
     "extract": {"help": "ORC file or folder of map elements"},
-    "output": {"help": "folder for the result; earlier output is replaced"},
+    "output": {"help": "folder for the result"},
     "work": {"help": "folder for the stages that a restart reuses"},
     "gazetteer": {"help": "GeoJSON FeatureCollection of cities"},
     "styles": {"help": "text file with one allowed style per line"},
@@ -144,7 +145,7 @@ def tag_or_boundary(spark: SparkSession, args: Namespace) -> None:
 
 
 def count_by_cells(spark: SparkSession, args: Namespace) -> None:
-    """Write the breweries per city name as ORC, joining through hexagonal cells."""
+    """Write the breweries per city name as ORC, joining through hexagonal cells. Replaces earlier output."""
     cell_counts.count_by_cells(spark, args.extract, args.output, args.resolution, args.grid, args.rules)
 
 
@@ -154,7 +155,7 @@ def planet(spark: SparkSession, args: Namespace) -> None:
 
 
 def split(spark: SparkSession, args: Namespace) -> None:
-    """Store an extract as one table per element type."""
+    """Store an extract as one table per element type. Replaces earlier output."""
     loads.split_extract(spark, args.extract, args.output).show()
 
 
@@ -164,7 +165,7 @@ def assign_nodes(spark: SparkSession, args: Namespace) -> None:
 
 
 def index_cities(spark: SparkSession, args: Namespace) -> None:
-    """Store the index from hexagon to city."""
+    """Store the index from hexagon to city. Replaces earlier output."""
     indexes.index_cities(read_extract(spark, args.extract), args.output, args.resolution)
 
 
@@ -242,7 +243,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     result = named_queries()[args.name](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        write_table(result, args.output)
     else:
         result.show(truncate=False)
 

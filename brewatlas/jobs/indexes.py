@@ -6,17 +6,17 @@ from brewatlas.functions.hexgrid import DEFAULT_RESOLUTION, check_resolution
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.cells import cells_inside
 from brewatlas.operators.elements import nodes
-from brewatlas.sources.stores import replace_table
+from brewatlas.sources.stores import write_table
 
 
 def assign_nodes(elements: DataFrame, output: str) -> DataFrame:
     """Store and return, for every node with a position, how many `cities` contain it and their smallest relation_id."""
     assignment = Areas.of_map(elements).assign(nodes(elements))
-    return replace_table(assignment.selectExpr("node_id", "areas AS cities", "relation_id"), output)
+    return write_table(assignment.selectExpr("node_id", "areas AS cities", "relation_id"), output)
 
 
 def index_cities(elements: DataFrame, output: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Store and return relation_id, cell and name for every hexagon whose centre lies in a closed city."""
     cities = Areas.of_map(elements)
     cells = cities.with_labels(cells_inside(cities.edges, check_resolution(resolution)))
-    return replace_table(cells.select("relation_id", "cell", "name"), output)
+    return write_table(cells.select("relation_id", "cell", "name"), output, replace=True)

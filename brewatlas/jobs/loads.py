@@ -9,7 +9,7 @@ from brewatlas.operators.gazetteer import city_lookup, parse_features
 from brewatlas.operators.messages import CHECKIN_COLUMNS, decode_checkins, encode_checkins, invalid_messages
 from brewatlas.sources.elements import read_extract
 from brewatlas.sources.geojson import read_features
-from brewatlas.sources.stores import replace_table
+from brewatlas.sources.stores import write_table
 from brewatlas.sources.topics import Topic
 from brewatlas.workspace import save
 
@@ -51,8 +51,8 @@ def load_gazetteer(spark: SparkSession, geojson: str, output: str, strict: bool
     parsed = save(parse_features(read_features(spark, geojson)), unusable="min(if(city_id IS NULL, feature_no, NULL))")
     if strict and parsed.metrics["unusable"] is not None:
         raise InputError(f"feature {parsed.metrics['unusable']} of {geojson} has no usable geoname_id")
-    replace_table(parsed.frame.where("city_id IS NULL").select("feature_no", "feature"), f"{output}/unusable")
-    return replace_table(city_lookup(parsed.frame), f"{output}/lookup")
+    write_table(parsed.frame.where("city_id IS NULL").select("feature_no", "feature"), f"{output}/unusable")
+    return write_table(city_lookup(parsed.frame), f"{output}/lookup")
 
 
 def load_checkins(messages: DataFrame, output: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -67,8 +67,8 @@ def load_checkins(messages: DataFrame, output: str, strict: bool = False) -> tup
     if strict and decoded.metrics["invalid"] is not None:
         raise InputError(f"the message at offset {decoded.metrics['invalid']} is no valid check-in")
     return (
-        replace_table(decoded.frame.where("valid").select("log_offset", *CHECKIN_COLUMNS), f"{output}/checkins"),
-        replace_table(invalid_messages(decoded.frame), f"{output}/quarantine"),
+        write_table(decoded.frame.where("valid").select("log_offset", *CHECKIN_COLUMNS), f"{output}/checkins"),
+        write_table(invalid_messages(decoded.frame), f"{output}/quarantine"),
     )
 
 

@@ -131,6 +131,8 @@ def _label_block(links: pa.Table) -> pa.Table:
 
 
 def _span_block(links: pa.Table) -> pa.Table:
+    """Sorted first, so that a task that is run again chooses the same links."""
+    links = links.sort_by("link")
     return links.select(["link"]).filter(_unite(links)[2])
 
 

@@ -17,7 +17,7 @@ from brewatlas.operators.segments import in_squares
 from brewatlas.workspace import Saved, parallelism, save
 
 LEAF_BITS = 4
-BRANCH_BITS = 7
+BRANCH_BITS = 6
 
 # Added to every bound, in units. It covers floating-point error and ties between rounded distances.
 _SLACK = 2

@@ -7,7 +7,15 @@ from brewatlas.operators.areas import Areas
 from brewatlas.operators.messages import CHECKIN_SCHEMA
 from brewatlas.operators.sliding import DEFAULT_WINDOW_MS
 from brewatlas.sources.styles import read_styles
-from brewatlas.sources.tables import read_lookup, read_map, read_spread, read_table, stream_table, styles_path
+from brewatlas.sources.tables import (
+    read_lookup,
+    read_map,
+    read_spread,
+    read_table,
+    stream_spread,
+    stream_table,
+    styles_path,
+)
 from brewatlas.sources.topics import FolderTopic
 from brewatlas.streaming.breweries import BreweryCounts
 from brewatlas.streaming.checkins import CheckinArchive, CityTotals, EventTimeCounts
@@ -46,7 +54,7 @@ def stream_counter_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wall_clock_counter(spark: SparkSession, data_dir: str, window_ms: int = BLINK_WINDOW_MS) -> DataFrame:
     """Per city, a summary of the updates of the counter that expires check-ins by the machine's clock."""
-    messages, styles = stream_table(spark, data_dir, "checkin_messages"), read_table(spark, data_dir, "beer_styles")
+    messages, styles = stream_spread(spark, data_dir, "checkin_messages"), read_table(spark, data_dir, "beer_styles")
     updates, progress = _new_topic(spark, "updates"), scratch_path(spark, "counter")
     with running(start_wall_clock_counter(messages, styles, updates, progress, window_ms)) as query:
         await_expiry(query)
@@ -57,7 +65,7 @@ def stream_enriched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid update of a known city as the JSON event that map clients get, with the city's whole feature."""
     events = _new_topic(spark, "events")
     enricher = Enricher(spark, scratch_path(spark, "enricher"), read_lookup(spark, data_dir), events)
-    catch_up(enricher.start(stream_table(spark, data_dir, "update_messages")))
+    catch_up(enricher.start(stream_spread(spark, data_dir, "update_messages")))
     return events.read(EVENT_SCHEMA).selectExpr(
         "log_offset", "city_id", "count", "feature_no", "name", "payload AS event"
     )
@@ -66,7 +74,7 @@ def stream_enriched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markers on the live map after the whole update topic: position, count, size and label."""
     live_map = LiveMap(spark, scratch_path(spark, "live_map"), read_lookup(spark, data_dir))
-    catch_up(live_map.start(stream_table(spark, data_dir, "update_messages")))
+    catch_up(live_map.start(stream_spread(spark, data_dir, "update_messages")))
     return live_map.read()
 
 
@@ -88,14 +96,14 @@ def stream_style_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed archive of the check-ins whose style is on the allow-list."""
     archive = CheckinArchive(spark, scratch_path(spark, "archive"))
     styles = read_styles(spark, styles_path(spark, data_dir))
-    catch_up(archive.start(stream_table(spark, data_dir, "checkin_messages"), styles))
+    catch_up(archive.start(stream_spread(spark, data_dir, "checkin_messages"), styles))
     return archive.read()
 
 
 def stream_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored all-time count of allowed check-ins per city."""
     totals, styles = CityTotals(spark, scratch_path(spark, "totals")), read_table(spark, data_dir, "beer_styles")
-    catch_up(totals.start(stream_table(spark, data_dir, "checkin_messages"), styles))
+    catch_up(totals.start(stream_spread(spark, data_dir, "checkin_messages"), styles))
     return totals.read()
 
 

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewatlas.errors import InputError
 from brewatlas.sources import files
 
 
@@ -85,7 +86,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a Parquet table and return it as stored. An earlier one is an error, unless it is to be replaced."""
+    if not replace and files.exists(rows.sparkSession, path):
+        raise InputError(f"the output exists already: {path}")
+    rows.write.mode("overwrite" if replace else "error").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

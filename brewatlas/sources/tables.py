@@ -39,10 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table ahead of costly work on each row. One too small for Spark to split is dealt out to all cores."""
-    table = read_table(spark, data_dir, name)
-    is_small = files.total_size(spark, table_path(data_dir, name)) < parallelism(table) * _SPREAD_BYTES_PER_CORE
-    return table.repartition(parallelism(table), table.columns[0]) if is_small else table
+    """A table ahead of costly work on each row, such as parsing."""
+    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +62,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `stream_table`, ahead of costly work on each row."""
+    return _spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def extract_path(spark: SparkSession, data_dir: str) -> str:
     """The map as an ORC extract."""
     return _published(spark, data_dir, "map_elements", "orc", write_extract)
@@ -79,6 +82,12 @@ def styles_path(spark: SparkSession, data_dir: str) -> str:
     return _published(spark, data_dir, "beer_styles", "txt", write_styles)
 
 
+def _spread(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table that is too small for Spark to split out to all cores."""
+    is_small = files.total_size(table.sparkSession, path) < parallelism(table) * _SPREAD_BYTES_PER_CORE
+    return table.repartition(parallelism(table), table.columns[0]) if is_small else table
+
+
 def _published(
     spark: SparkSession, data_dir: str, name: str, suffix: str, write: Callable[[DataFrame, str], None]
 ) -> str:

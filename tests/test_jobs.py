@@ -122,6 +122,7 @@ def test_a_signal_stops_the_counter_gracefully(spark, inputs, capsys):
     assert update(1, 3) in capsys.readouterr().out
 
 
-def test_a_named_query_is_stored(spark, data_root, tmp_path):
-    assert run("run", "brewery_rule_counts", data_root / "sf0.001", "--output", tmp_path) == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 10
+def test_a_named_query_is_stored_but_overwrites_nothing(spark, data_root, tmp_path):
+    command = ("run", "brewery_rule_counts", data_root / "sf0.001", "--output", tmp_path / "out")
+    assert [run(*command), run(*command)] == [0, 1]
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 10
