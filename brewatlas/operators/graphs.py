@@ -103,14 +103,15 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
 
 def depths_from(links: DataFrame, source: int) -> DataFrame:
-    """Each `id` that directed links (a, b) reach from `source`, with `depth`, the fewest links needed."""
-    reached = frontier = links.sparkSession.sql(f"SELECT {source}L AS id, 0 AS depth")
-    while True:
-        ahead = frontier.join(links, F.expr("id = a")).selectExpr("b AS id", "depth + 1 AS depth").distinct()
-        found = save(ahead.join(reached, "id", "left_anti"))
-        if not found.rows:
-            return reached
-        frontier, reached = found.frame, reached.union(found.frame)
+    """Each other `id` that directed links (a, b) reach from `source`, with `depth`, the fewest links needed."""
+    links = links.where(f"b <> {source}")
+    frontier = save(links.where(f"a = {source}").selectExpr("b AS id", "1 AS depth").distinct())
+    reached = frontier.frame
+    while frontier.rows:
+        ahead = links.join(frontier.for_join(), F.expr("a = id")).selectExpr("b AS id", "depth + 1 AS depth")
+        frontier = save(ahead.distinct().join(reached, "id", "left_anti"))
+        reached = reached.union(frontier.frame)
+    return reached
 
 
 def _per_block(

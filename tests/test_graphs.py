@@ -57,4 +57,4 @@ def test_paths_have_no_depth_limit(spark):
 
 def test_depths_from_a_source(spark):
     links = [(0, 1), (1, 2), (2, 0), (0, 2), (2, 3), (9, 0)]
-    assert dict(rows_of(graphs.depths_from(frame(spark, links, LINKS), 0))) == brute_force.depths(links, 0)
+    assert rows_of(graphs.depths_from(frame(spark, links, LINKS), 0)) == [(1, 1), (2, 1), (3, 2)]
