@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from brewatlas.errors import InputError
 
 BROADCAST_BYTES = 64 * 2**20
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +31,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def parallelism(frame: DataFrame) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class Saved:
     """A checkpointed DataFrame, with what was measured while it was written."""
@@ -44,8 +50,11 @@ class Saved:
         return self.size <= BROADCAST_BYTES
 
     def for_join(self) -> DataFrame:
-        """The rows as a join side: broadcast if their measured size allows it, else left to a shuffle."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        """The rows as a join side: broadcast if their measured size allows it, else shuffled with hot keys split."""
+        if self.is_small:
+            return F.broadcast(self.frame)
+        _split_hot_keys(self.frame.sparkSession)
+        return self.frame
 
 
 def save(frame: DataFrame, **metrics: str) -> Saved:
@@ -59,6 +68,12 @@ def save(frame: DataFrame, **metrics: str) -> Saved:
     return Saved(stored, seen.pop("rows"), seen.pop("size"), seen)
 
 
+def _split_hot_keys(spark: SparkSession) -> None:
+    """By default Spark leaves a hot join key in one task if the next operator can reuse the join's partitioning."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
 def _value_size(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
     if isinstance(data_type, StringType):
@@ -69,8 +84,3 @@ def _value_size(value: str, data_type: DataType) -> str:
         item = _value_size("item", data_type.elementType)
         return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     return "8"
-
-
-def parallelism(frame: DataFrame) -> int:
-    """The number of tasks that the cluster runs at once."""
-    return frame.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from brewatlas import workspace
 from brewatlas.operators import graphs, nearest, rings, sliding, tiles, updates
 from brewatlas.session import build_session
 from tests import odd_rows
-from tests.support import open_database, write_tables
+from tests.support import configured, open_database, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,11 +57,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(sliding, "SPANS_PER_BLOCK", 4)
     monkeypatch.setattr(updates, "BLOCK_UPDATES", 32)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture(params=["small", "as_if_large"])

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import count, pairwise
@@ -35,6 +36,25 @@ TABLES = {
 }
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str | None]):
+    """Change session settings for the length of a block. None stands for unset."""
+
+    def apply(values):
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(before)
+
+
 def arrow_table(rows, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 

@@ -55,6 +55,11 @@ def test_top_cities_are_logged(extract, caplog, monkeypatch):
     assert [line.strip() for line in caplog.messages] == ["1. Large: 2", "2. Small: 1"]
 
 
+def test_other_tag_rules_can_be_given(extract, caplog):
+    assert run("tag-or-boundary", extract, "--rules", "amenity=pub", "craft") == 0
+    assert [line.strip() for line in caplog.messages] == ["1. Large: 2", "2. Small: 1"]
+
+
 def test_a_missing_path_or_column_is_logged_and_fails_the_job(spark, tmp_path, caplog):
     spark.range(1).write.orc(f"{tmp_path}/narrow")
     assert run("top-cities", tmp_path / "absent") == run("split", tmp_path / "narrow", tmp_path / "out") == 1
@@ -109,6 +114,27 @@ def test_from_an_archive_to_events_and_markers(spark, inputs):
     assert rows_of(SnapshotTable(spark, f"{inputs}/map/markers", "label string").read()) == [("One: 1",)]
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("assign-nodes {extract} {dir}/out", "out", 19),
+        ("index-cities {extract} {dir}/out --resolution 4", "out", 3),
+        ("load-gazetteer {dir}/cities {dir}/out --strict", "out/lookup", 1),
+        ("load-checkins {dir}/events {dir}/out --strict", "out/checkins", 3),
+        ("count-live {dir}/events {dir}/styles {dir}/out {dir}/job 0.01 --once", "out", 6),
+        ("archive {dir}/events {dir}/styles {dir}/job --once", "job/checkins", 3),
+        ("totals {dir}/events {dir}/styles {dir}/job --once", "job/totals", 1),
+        ("window-counts {dir}/events {dir}/styles {dir}/job --once", "job/counts", 2),
+        ("drop-retries {dir}/events {dir}/out {dir}/job --once", "out", 2),
+        ("follow-extracts {extract} {dir}/job {extract} --once", "job/counts", 2),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_commands_write_their_tables(spark, extract, inputs, command, table, rows):
+    assert run(*(word.format(extract=extract, dir=inputs) for word in command.split())) == 0
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{inputs}/{table}").count() == rows
+
+
 def test_a_signal_stops_the_counter_gracefully(spark, inputs, capsys):
     def stop_once_running():
         while not (inputs / "counter" / "progress-0" / "offsets" / "0").exists():

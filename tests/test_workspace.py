@@ -5,6 +5,7 @@ import pytest
 from brewatlas import workspace
 from brewatlas.errors import InputError
 from brewatlas.plans.elements import brewery_points
+from tests.support import configured
 
 
 def plan_of(result, capsys) -> str:
@@ -26,6 +27,21 @@ def test_only_a_side_of_small_measured_size_is_broadcast(spark, as_if_large, mon
     assert "BroadcastHashJoin" in plan_of(spark.range(1000).join(saved.for_join(), "id"), capsys)
 
 
+def test_a_key_with_a_third_of_all_rows_is_split_in_a_shuffled_join(spark, as_if_large):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    settings = {
+        workspace.SPLIT_HOT_KEYS: None,
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, settings):
+        keys = workspace.save(spark.range(1000).toDF("key"))
+        grouped = rows.join(keys.for_join(), "key").groupBy("key", "id").count()
+        tasks = grouped.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(rows for _, rows in tasks.collect()) < 5_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
