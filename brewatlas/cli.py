@@ -27,7 +27,7 @@ from brewatlas.sources.elements import ELEMENT_SCHEMA, read_extract
 from brewatlas.sources.geojson import read_features
 from brewatlas.sources.stores import write_table
 from brewatlas.sources.styles import read_styles
-from brewatlas.sources.topics import FolderTopic, open_topic, stream_files
+from brewatlas.sources.topics import FolderTopic, Topic, open_topic, stream_files
 from brewatlas.streaming.breweries import BreweryCounts
 from brewatlas.streaming.checkins import CheckinArchive, CityTotals, EventTimeCounts
 from brewatlas.streaming.control import POLL_SECONDS, running
@@ -111,6 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     for counter in counters:
         counter.add_argument("window", nargs="?", type=_seconds_to_ms, default=DEFAULT_WINDOW_MS, help="in seconds")
     counters[0].add_argument("--reset", action="store_true", help="start again with empty state")
+    counters[0].add_argument("--drain", action="store_true", help="on stopping, publish the falls still to come")
     streams = [
         *counters,
         command(enrich, "source", "gazetteer", "sink", "folder"),
@@ -183,27 +184,29 @@ def load_checkins(spark: SparkSession, args: Namespace) -> None:
 def publish_history(spark: SparkSession, args: Namespace) -> None:
     """Publish archived check-ins as keyed JSON messages."""
     files.require(spark, args.archive, "the archive")
-    loads.publish_history(spark.read.parquet(args.archive), open_topic(spark, args.sink), args.batch)
+    loads.publish_history(spark.read.parquet(args.archive), _sink(spark, args), args.batch)
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
     """Publish every rise and fall of each city's sliding count, by the broker's clock."""
-    counter = SlidingCounter(spark, args.folder, open_topic(spark, args.sink), args.window)
+    counter = SlidingCounter(spark, args.folder, _sink(spark, args), args.window)
     if args.reset:
         counter.reset()
     _serve(args, counter.start(_source(spark, args), read_styles(spark, args.styles)))
+    if args.drain:
+        counter.drain()
 
 
 def count_live(spark: SparkSession, args: Namespace) -> None:
     """Publish every rise and fall of each city's sliding count, by the machine's clock."""
-    styles, updates = read_styles(spark, args.styles), open_topic(spark, args.sink)
+    styles, updates = read_styles(spark, args.styles), _sink(spark, args)
     query = start_wall_clock_counter(_source(spark, args), styles, updates, args.folder, args.window)
     _serve(args, query, finish=await_expiry)
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Publish each count update together with its city's feature."""
-    enricher = Enricher(spark, args.folder, _lookup(spark, args), open_topic(spark, args.sink))
+    enricher = Enricher(spark, args.folder, _lookup(spark, args), _sink(spark, args))
     _serve(args, enricher.start(_source(spark, args)))
 
 
@@ -230,7 +233,7 @@ def window_counts(spark: SparkSession, args: Namespace) -> None:
 
 def drop_retries(spark: SparkSession, args: Namespace) -> None:
     """Pass check-ins on without their senders' retries."""
-    _serve(args, RetrySuppressor(spark, args.folder, open_topic(spark, args.sink)).start(_source(spark, args)))
+    _serve(args, RetrySuppressor(spark, args.folder, _sink(spark, args)).start(_source(spark, args)))
 
 
 def follow_extracts(spark: SparkSession, args: Namespace) -> None:
@@ -256,6 +259,10 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.source).stream()
 
 
+def _sink(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.sink, create=True)
+
+
 def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     return city_lookup(parse_features(read_features(spark, args.gazetteer)))
 

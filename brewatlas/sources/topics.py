@@ -82,12 +82,12 @@ class ConsoleTopic:
         messages.orderBy("log_offset").select("msg_key", "payload").show(truncate=False)
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at kafka://host:port[,host:port]/name, on console://, or in a folder."""
+def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic:
+    """The topic at kafka://host:port[,host:port]/name, on console://, or in a folder, which is made if `create`."""
     if address == "console://":
         return ConsoleTopic()
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address).create() if create else FolderTopic(spark, address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise InputError(f"a Kafka topic is written kafka://host:port/name, not {address}")

@@ -18,6 +18,6 @@ def take_in(decoded: DataFrame, quarantine: AppendTable, batch_no: int, **metric
         decoded.withColumn("payload", F.expr("if(valid, NULL, payload)")), invalid="count_if(NOT valid)", **metrics
     )
     if batch.metrics["invalid"]:
-        log.info("set %d of %d messages aside in %s", batch.metrics["invalid"], batch.rows, quarantine.path)
+        log.warning("set %d of %d messages aside in %s", batch.metrics["invalid"], batch.rows, quarantine.path)
         quarantine.append(invalid_messages(batch.frame).hint("rebalance"), batch_no)
     return batch

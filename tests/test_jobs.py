@@ -3,6 +3,7 @@
 import json
 import logging
 import os
+import re
 import signal
 import threading
 import time
@@ -142,10 +143,11 @@ def test_a_signal_stops_the_counter_gracefully(spark, inputs, capsys):
         os.kill(os.getpid(), signal.SIGTERM)
 
     threading.Thread(target=stop_once_running, daemon=True).start()
-    assert run("count", inputs / "events", inputs / "styles", "console://", inputs / "counter") == 0
+    assert run("count", inputs / "events", inputs / "styles", "console://", inputs / "counter", "--drain") == 0
     assert not spark.streams.active
     assert (inputs / "counter" / "progress-0" / "commits" / "0").exists()
-    assert update(1, 3) in capsys.readouterr().out
+    shown = re.findall(r"\{.*\}", capsys.readouterr().out)
+    assert shown == [update(1, count) for count in (1, 2, 3, 2, 1, 0)]
 
 
 def test_a_named_query_is_stored_but_overwrites_nothing(spark, data_root, tmp_path):
