@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brewatlas.functions.tags import CITY_LEVEL
 from brewatlas.operators.elements import admin_relations, members, node_rows
 from brewatlas.operators.segments import undirected
+from brewatlas.operators.sieve import sieve
 from brewatlas.workspace import Saved, save
 
 
@@ -21,25 +22,28 @@ def border_members(elements: DataFrame, levels: Iterable[int] = (CITY_LEVEL,)) -
     return save(members(admin_relations(elements, levels), "way", "way_id"))
 
 
+def wanted_ways(elements: DataFrame, wanted: Saved) -> DataFrame:
+    """The `way_rows` whose way_id is in `wanted`."""
+    return sieve(way_rows(elements), wanted, "way_id").join(wanted.for_join(), "way_id", "left_semi")
+
+
 def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
     """The geometry of all ways, or of those whose way_id is in `wanted`.
 
     Gives way_id, `listed` (the length of its node list) and `vertices`, an ordered array of (pos, node_id, x, y). Nodes
     that are unknown or have no position are skipped. The array is never longer than the list in the way's own row.
 
-    Nodes are the bulk of a map. While the wanted ways are few enough to broadcast, nodes and ways are only scanned.
+    Nodes are the bulk of a map, and few lie on a border. So the wanted ids are broadcast, or else a Bloom filter of
+    them is, and the other nodes and ways stay out of the shuffle.
     """
-    ways = way_rows(elements)
-    if wanted is not None:
-        ways = ways.join(wanted.for_join(), "way_id", "left_semi")
-    stops = ways.distinct().selectExpr("way_id", "size(node_ids) AS listed", "posexplode(node_ids) AS (pos, node_id)")
-    stops = stops.hint("merge") if wanted is None else save(stops).for_join()
-    return (
-        node_rows(elements)
-        .join(stops, "node_id")
-        .groupBy("way_id", "listed")
-        .agg(F.expr("sort_array(collect_set(struct(pos, node_id, x, y))) AS vertices"))
-    )
+    nodes = node_rows(elements)
+    if wanted is None:
+        located = nodes.join(_stops(way_rows(elements)).hint("merge"), "node_id")
+    else:
+        stops = save(_stops(wanted_ways(elements, wanted)))
+        located = sieve(nodes, stops, "node_id").join(stops.for_join(), "node_id")
+    in_order = F.expr("sort_array(collect_set(struct(pos, node_id, x, y))) AS vertices")
+    return located.groupBy("way_id", "listed").agg(in_order)
 
 
 def with_vertices(elements: DataFrame, way_members: Saved) -> DataFrame:
@@ -59,3 +63,8 @@ def edges_of(lines: DataFrame, *keys: str) -> DataFrame:
 def city_edges(elements: DataFrame, *keys: str) -> DataFrame:
     """The distinct edges of the cities, per relation_id or name or both."""
     return edges_of(with_vertices(elements, border_members(elements)), *keys)
+
+
+def _stops(ways: DataFrame) -> DataFrame:
+    """One row per distinct way and entry of its node list."""
+    return ways.distinct().selectExpr("way_id", "size(node_ids) AS listed", "posexplode(node_ids) AS (pos, node_id)")

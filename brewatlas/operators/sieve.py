@@ -1,0 +1,36 @@
+"""Keep most of a large table out of a shuffle join whose other side is too large to broadcast."""
+
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from brewatlas.workspace import Saved
+
+# The filter is a table of at most MAX_BUCKETS rows of WORDS 64-bit words: 32 MiB of bits, whatever the input.
+MAX_BUCKETS = 2**18
+WORDS = 16
+BITS_PER_KEY = 16
+
+
+def sieve(rows: DataFrame, wanted: Saved, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`, and a small share of the others, by a broadcast Bloom filter.
+
+    Rows pass unsieved if `wanted` is small enough to be broadcast itself, or so large that it would fill the filter.
+    """
+    bucket_bits = 64 * WORDS
+    if wanted.is_small or wanted.rows > MAX_BUCKETS * bucket_bits // 2:
+        return rows
+    hashed = f"xxhash64({key})"
+    bucket = f"shiftrightunsigned({hashed}, 24) % {min(ceil(wanted.rows * BITS_PER_KEY / bucket_bits), MAX_BUCKETS)}"
+    word = f"int(shiftrightunsigned({hashed}, 12) % {WORDS})"
+    two_bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+
+    words = ", ".join(f"bit_or(if(word = {place}, bits, 0))" for place in range(WORDS))
+    bloom = (
+        wanted.frame.selectExpr(f"{bucket} AS bucket", f"{word} AS word", f"{two_bits} AS bits")
+        .groupBy("bucket")
+        .agg(F.expr(f"array({words}) AS words"))
+    )
+    might_match = f"bucket = {bucket} AND (words[{word}] & {two_bits}) = {two_bits}"
+    return rows.join(F.broadcast(bloom), F.expr(might_match), "left_semi")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from brewatlas.functions.coordinates import DECIMAL_ENDS, to_degrees
 from brewatlas.functions.geometry import ENDS, great_circle_km
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import border_members, city_edges, edges_of, way_lines, way_rows
+from brewatlas.operators.boundaries import border_members, city_edges, edges_of, wanted_ways, way_lines
 from brewatlas.operators.elements import admin_relations, cities, members, node_rows
 from brewatlas.operators.ordering import leaders_within
 from brewatlas.operators.segments import vertex_degrees
+from brewatlas.operators.sieve import sieve
 from brewatlas.operators.thinning import thin_lines
 from brewatlas.sources.tables import read_map
 from brewatlas.workspace import save
@@ -19,8 +20,7 @@ def city_boundary_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The way members of every city, and whether the map has each of those ways."""
     elements = read_map(spark, data_dir)
     listed = border_members(elements)
-    ways = way_rows(elements).selectExpr("way_id", "true AS found")
-    present = save(ways.join(listed.for_join(), "way_id", "left_semi").distinct())
+    present = save(wanted_ways(elements, listed).selectExpr("way_id", "true AS found").distinct())
     return listed.frame.join(present.for_join(), "way_id", "left").selectExpr(
         "relation_id", "member_pos", "name", "way_id", "found IS NOT NULL AS found"
     )
@@ -38,7 +38,8 @@ def city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = read_map(spark, data_dir)
     areas = Areas.of_map(elements)
     listed = save(members(admin_relations(elements).select("relation_id", "members"), "node", "node_id"))
-    centres = leaders_within(node_rows(elements).join(listed.for_join(), "node_id"), "relation_id", "member_pos", 1)
+    located = sieve(node_rows(elements), listed, "node_id").join(listed.for_join(), "node_id")
+    centres = leaders_within(located, "relation_id", "member_pos", 1)
     means = vertex_degrees(areas.all_edges).groupBy("relation_id").agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
     points = save(
         centres.selectExpr("relation_id AS owner", "node_id", "x", "y").union(
@@ -72,7 +73,7 @@ def boundary_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every city, what its border lacks and whether it is complete enough to count in."""
     elements = read_map(spark, data_dir)
     listed = border_members(elements)
-    ways = way_rows(elements).join(listed.for_join(), "way_id", "left_semi").distinct()
+    ways = wanted_ways(elements, listed).distinct()
     lines = save(
         ways.join(way_lines(elements, listed), "way_id", "left").selectExpr(
             "way_id",

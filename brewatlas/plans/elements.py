@@ -67,7 +67,7 @@ def way_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of a way or relation that a join would silently lose, to judge whether an extract is complete."""
+    """Every entry of a way or relation that a join would silently lose, to tell whether an extract is complete."""
     return broken_references(read_map(spark, data_dir))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brewatlas.errors import InputError
 from brewatlas.operators.messages import decode_checkins, encode_updates, of_allowed_style
 from brewatlas.operators.ordering import number_rows
 from brewatlas.operators.sliding import DEFAULT_WINDOW_MS, arrivals_of, check_window, count_steps, single_changes
@@ -47,6 +48,9 @@ class SlidingCounter:
 
     def start(self, messages: DataFrame, styles: DataFrame) -> StreamingQuery:
         """Start on a stream of check-in messages, or carry on from where the last run stopped."""
+        saved = self.live.version()
+        if saved.notes.get("window_ms", self.window_ms) != self.window_ms:
+            raise InputError(f"{self.folder} counts over {saved.notes['window_ms']} ms; reset it to change the window")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             version = self.live.version()
@@ -59,8 +63,7 @@ class SlidingCounter:
                 arrivals = arrivals_of(of_allowed_style(taken.frame, styles), now)
                 self._advance(version, arrivals, taken.metrics["clock_ms"], batch_id)
 
-        progress = f"{self.folder}/progress-{_resets(self.live.version())}"
-        return start_batches(decode_checkins(messages), process, progress)
+        return start_batches(decode_checkins(messages), process, f"{self.folder}/progress-{_resets(saved)}")
 
     def drain(self) -> None:
         """With the query stopped at the end of the input: let one window pass, and publish the remaining falls."""
@@ -82,7 +85,7 @@ class SlidingCounter:
             .groupBy("city_id", "at_ms")
             .agg(F.expr("sum(checkins) AS checkins"))
         )
-        self.live.replace(still_live, batch_id, clock_ms=clock_ms, resets=_resets(version))
+        self.live.replace(still_live, batch_id, clock_ms=clock_ms, window_ms=self.window_ms, resets=_resets(version))
 
 
 def _resets(version: Version) -> int:

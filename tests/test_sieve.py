@@ -1,0 +1,16 @@
+from brewatlas.operators import sieve
+from brewatlas.workspace import save
+
+
+def test_all_wanted_rows_and_few_others_pass(spark, as_if_large):
+    rows = spark.range(-100_000, 100_000)
+    passed = sieve.sieve(rows, save(rows.where("id % 20 = 0")), "id")
+    wanted, others = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 <> 0)").first()
+    assert wanted == 10_000
+    assert others < 0.03 * 190_000
+
+
+def test_a_filter_that_would_be_full_is_not_built(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BUCKETS", 1)
+    rows = spark.range(1000)
+    assert sieve.sieve(rows, save(rows), "id") is rows

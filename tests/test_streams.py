@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from brewatlas.errors import InputError
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.gazetteer import city_lookup, parse_features
 from brewatlas.plans.streams import stream_wall_clock_counter
@@ -102,6 +103,8 @@ def test_the_counter_survives_crashes_and_can_be_reset(spark, tmp_path, sender,
     assert published(out) == [(1, 0, 1, 1), (1, 5, 1, 2), (1, 10, -1, 1), (1, 10, 1, 2)]
     assert rows_of(counter.quarantine.read("payload string")) == [("{broken",)]
 
+    with pytest.raises(InputError, match="reset it"):
+        SlidingCounter(spark, f"{tmp_path}/job", out, window_ms=5).start(sender.topic.stream(), styles)
     counter.reset()
     catch_up(counter.start(sender.topic.stream(), styles))
     assert published(out)[4:] == [(1, 0, 1, 1), (1, 3, 1, 2), (1, 5, 1, 3), (1, 10, -1, 2)]

@@ -40,7 +40,7 @@ def test_odd_lines(spark):
 
 
 def test_city_borders_keep_about_the_fewest_vertices(spark, data_dir, database):
-    vertices = "SELECT way_id, pos, x, y FROM vertex WHERE way_id IN (SELECT way_id FROM area_way WHERE admin_level = 8)"
+    vertices = "SELECT way_id, pos, x, y FROM vertex SEMI JOIN (FROM area_way WHERE admin_level = 8) USING (way_id)"
     ways = by_key(database.sql(f"WITH {MAP} {vertices} ORDER BY ALL").fetchall())
     rows = rows_of(boundary_ways_thinned(spark, data_dir))
     kept = by_key(rows)
