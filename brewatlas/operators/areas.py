@@ -108,7 +108,8 @@ class Areas:
         """The key and area_km2 of each closed area that has any width.
 
         An edge with the inside to its south adds the strip between itself and the equator, and any other edge takes its
-        strip away. Which side is inside follows from the edge's midpoint, so no ring has to be assembled.
+        strip away. Which side is inside follows from the edge's midpoint, so no ring has to be assembled. That takes
+        edges which meet only at their ends; `repair` makes them so.
         """
         midpoints = self.edges.where("x1 <> x2").selectExpr(
             f"{self.key} AS owner",

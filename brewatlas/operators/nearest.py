@@ -37,15 +37,18 @@ def nearest_points(queries: DataFrame, query_id: str, targets: DataFrame, tie_br
     eligible = leaders_within(targets, "x, y", tie_break, k).selectExpr(
         "* EXCEPT (x, y, rank)", "x AS x1", "y AS y1", "x AS x2", "y AS y2"
     )
-    # Between whole positions the squared distance is exact, unless it overflows; the float then decides.
+    distance = length("x - x1", "y - y1")
+    if dict(queries.dtypes)["x"] == dict(targets.dtypes)["x"] == "bigint":
+        # The squared distance is exact, unless it overflows; the float then decides.
+        nearness = "try_add(try_multiply(x - x1, x - x1), (y - y1) * (y - y1))"
+    else:
+        # Distances that differ only by floating-point error are ties.
+        nearness = f"rint({distance} * 1e4)"
     measured = _candidates(queries, query_id, eligible, k).selectExpr(
-        f"* EXCEPT ({', '.join(ENDS)})",
-        "try_add(try_multiply(x - x1, x - x1), (y - y1) * (y - y1)) AS squared",
-        f"{length('x - x1', 'y - y1')} AS distance",
-    )
-    return leaders_within(measured, query_id, f"squared NULLS LAST, nvl2(squared, 0, distance), {tie_break}", k).drop(
-        "squared"
+        f"* EXCEPT ({', '.join(ENDS)})", f"{nearness} AS nearness", f"{distance} AS distance"
     )
+    order = f"nearness NULLS LAST, nvl2(nearness, 0, distance), {tie_break}"
+    return leaders_within(measured, query_id, order, k).drop("nearness")
 
 
 def nearest_segment(queries: DataFrame, query_id: str, segments: DataFrame, key: str) -> DataFrame:

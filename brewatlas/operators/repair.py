@@ -25,7 +25,7 @@ from brewatlas.operators.faces import (
 )
 from brewatlas.operators.graphs import connected_components, depths_from
 from brewatlas.operators.ordering import number_within
-from brewatlas.operators.segments import in_squares, undirected, vertex_degrees
+from brewatlas.operators.segments import in_squares, reverse_if, undirected, vertex_degrees
 from brewatlas.workspace import Saved, save
 
 KEY = "relation_id"
@@ -55,9 +55,11 @@ class Repair:
     def rings(self) -> DataFrame:
         """relation_id, ring_no, pos, x, y, is_hole and shell_no, the ring_no of the shell of the ring's polygon.
 
-        Shells run counter-clockwise and holes clockwise. Rings don't cross, but may touch in a vertex.
+        Shells run counter-clockwise and holes clockwise. They are traced from outside the polygon and then reversed,
+        which keeps a hole that touches its shell a ring of its own.
         """
-        walks = save(trace_walks(self.border, KEY).join(self.border, [KEY, *ENDS])).frame
+        backwards = reverse_if(trace_walks(self.border, "polygon"), "true").withColumn("pos", F.expr("-pos"))
+        walks = save(backwards.join(self.border, ["polygon", *ENDS])).frame
         summaries = ring_summaries(walks, KEY, "polygon").selectExpr("*", "doubled_area < 0 AS is_hole")
         vertices = ring_vertices(walks, summaries, KEY, "polygon", "is_hole")
         shells = vertices.where("pos = 0 AND NOT is_hole").selectExpr("polygon", "ring_no AS shell_no")

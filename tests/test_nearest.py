@@ -36,6 +36,14 @@ def test_k_nearest_points_with_ties_piles_and_outliers(spark, any_size):
     assert rows_of(found.select("id", "rank", "target")) == sorted(expected)
 
 
+def test_equally_distant_means_tie_despite_rounding(spark):
+    means = [(name, 2**28 + side / 3, 0.0) for name, side in (("b", -1), ("a", 1))]
+    means += [(name, -(2**28) + side / 3, 0.0) for name, side in (("d", -1), ("c", 1))]
+    queries = frame(spark, [(1, 2**28, 0), (2, -(2**28), 0)], POINT_SCHEMA)
+    found = nearest_points(queries, "id", frame(spark, means, "name string, x double, y double"), "name")
+    assert rows_of(found.select("id", "name")) == [(1, "a"), (2, "c")]
+
+
 @pytest.fixture(scope="module")
 def borders():
     rng = random.Random(10)

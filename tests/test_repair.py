@@ -10,7 +10,7 @@ from tests.brute_force import by_key
 from tests.support import EDGE_SCHEMA, frame, path_edges, ring_edges, rows_of, square, write_tables
 
 BOX = square(0, 0, 100)
-SOUND, GAP, TWO_GAPS, SPURS, LINKED_HOLE, INNER_BORDER, BOW_TIE, OVERSHOOT, LINE, SCRIBBLE = range(10)
+SOUND, GAP, TWO_GAPS, SPURS, LINKED_HOLE, INNER_BORDER, BOW_TIE, INWARD_LOOP, OVERSHOOT, LINE, SCRIBBLE = range(11)
 
 
 def multipolygon(spark, vertices):
@@ -40,6 +40,7 @@ def mended(spark):
         *ring_edges(INNER_BORDER, *BOX),
         *path_edges(INNER_BORDER, (0, 0), (100, 100)),
         *ring_edges(BOW_TIE, (0, 0), (100, 100), (100, 0), (0, 100)),
+        *ring_edges(INWARD_LOOP, (0, 0), (30, 0), (60, 30), (40, 30), (70, 0), (100, 0), (100, 100), (0, 100)),
         *path_edges(OVERSHOOT, (40, 0), (100, 0), (100, 100), (0, 100), (0, 0), (60, 0)),
         *path_edges(LINE, (0, 0), (5, 5), (10, 10)),
         *ring_edges(SCRIBBLE, *((rng.randrange(10**6), rng.randrange(10**6)) for _ in range(12))),
@@ -62,6 +63,7 @@ def shapes(spark, mended):
         (LINKED_HOLE, 7_600, 2),
         (INNER_BORDER, 10_000, 1),
         (BOW_TIE, 5_000, 2),
+        (INWARD_LOOP, 9_500, 1),
         (OVERSHOOT, 10_000, 1),
     ],
 )
