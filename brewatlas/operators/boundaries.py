@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewatlas.functions.geometry import ENDS, great_circle_km
 from brewatlas.functions.tags import CITY_LEVEL
 from brewatlas.operators.elements import admin_relations, members, node_rows
 from brewatlas.operators.segments import undirected
@@ -65,6 +66,31 @@ def city_edges(elements: DataFrame, *keys: str) -> DataFrame:
     return edges_of(with_vertices(elements, border_members(elements)), *keys)
 
 
+def shared_stretches(edges: DataFrame) -> DataFrame:
+    """The edges that the same two or more areas have in common form a stretch of border.
+
+    One row per stretch and area on it: `stretch` (a checksum of the areas' ids), relation_id, first_id (the smallest of
+    those ids), shared_edges and border_km. Areas are thus related once per stretch, not once per edge.
+    """
+    stretches = save(
+        edges.groupBy(*ENDS)
+        .agg(
+            F.expr("bit_xor(xxhash64(relation_id)) AS stretch"),
+            F.expr("min(relation_id) AS first_id"),
+            F.expr("count(1) AS areas"),
+        )
+        .where("areas > 1")
+        .groupBy("stretch", "first_id")
+        .agg(
+            F.expr("count(1) AS shared_edges"),
+            F.expr(f"sum({great_circle_km()}) AS border_km"),
+            F.expr(f"min(struct({', '.join(ENDS)})) AS one_edge"),
+        )
+        .selectExpr("* EXCEPT (one_edge)", "one_edge.*")
+    )
+    return edges.join(stretches.for_join(), list(ENDS)).drop(*ENDS)
+
+
 def _stops(ways: DataFrame) -> DataFrame:
     """One row per distinct way and entry of its node list."""
     return ways.distinct().selectExpr("way_id", "size(node_ids) AS listed", "posexplode(node_ids) AS (pos, node_id)")

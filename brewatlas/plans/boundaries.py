@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewatlas.functions.coordinates import DECIMAL_ENDS, to_degrees
-from brewatlas.functions.geometry import ENDS, great_circle_km
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import border_members, city_edges, edges_of, wanted_ways, way_lines
+from brewatlas.operators.boundaries import (
+    border_members,
+    city_edges,
+    edges_of,
+    shared_stretches,
+    wanted_ways,
+    way_lines,
+)
 from brewatlas.operators.elements import admin_relations, cities, members, node_rows
 from brewatlas.operators.ordering import leaders_within
 from brewatlas.operators.segments import vertex_degrees
@@ -119,12 +125,13 @@ def boundary_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of cities that share border edges, and the length of their common border."""
     edges = save(city_edges(read_map(spark, data_dir), "relation_id")).frame
+    sides = save(shared_stretches(edges))
     return (
-        edges.withColumnRenamed("relation_id", "relation_a")
-        .join(edges.withColumnRenamed("relation_id", "relation_b"), list(ENDS))
+        sides.frame.withColumnRenamed("relation_id", "relation_a")
+        .join(sides.for_join().selectExpr("stretch", "relation_id AS relation_b"), "stretch")
         .where("relation_a < relation_b")
         .groupBy("relation_a", "relation_b")
-        .agg(F.expr("count(1) AS shared_edges"), F.expr(f"sum({great_circle_km()}) AS border_km"))
+        .agg(F.expr("sum(shared_edges) AS shared_edges"), F.expr("sum(border_km) AS border_km"))
     )
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions import tags
 from brewatlas.functions.coordinates import to_degrees
-from brewatlas.functions.geometry import ENDS
 from brewatlas.functions.text import folded
 from brewatlas.jobs.indexes import assign_nodes
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.boundaries import with_vertices
+from brewatlas.operators.boundaries import shared_stretches, with_vertices
 from brewatlas.operators.elements import breweries, cities, members, nodes
 from brewatlas.operators.graphs import connected_components
 from brewatlas.operators.nearest import nearest_segment, segments_within
@@ -160,10 +159,10 @@ def brewery_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.groupBy("relation_id").agg(F.expr("count(1) AS breweries")).where(f"breweries >= {RICH_CITY_BREWERIES}")
     )
 
-    # Linking every city on an edge to the first of them connects them all, without forming pairs.
-    edges = areas.all_edges.join(rich.for_join(), "relation_id", "left_semi")
-    links = edges.join(edges.groupBy(*ENDS).agg(F.expr("min(relation_id) AS a")), list(ENDS))
-    regions = save(connected_components(links.selectExpr("a", "relation_id AS b")).toDF("relation_id", "region_id"))
+    # Linking every city on a stretch to the first of them connects them all, without forming pairs.
+    sides = shared_stretches(areas.all_edges.join(rich.for_join(), "relation_id", "left_semi"))
+    links = sides.select("first_id", "relation_id").union(rich.frame.select("relation_id", "relation_id"))
+    regions = save(connected_components(links.toDF("a", "b")).toDF("relation_id", "region_id"))
     sizes = save(
         regions.frame.selectExpr("region_id", "true AS is_city")
         .union(

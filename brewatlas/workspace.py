@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from brewatlas.errors import InputError
 
@@ -76,7 +76,7 @@ def _split_hot_keys(spark: SparkSession) -> None:
 
 def _value_size(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(["16", *(_value_size(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
