@@ -11,6 +11,9 @@ BUILDING_RULE = "building=brewery"
 WORKS_AND_SHOP_RULES = ("man_made=works", "shop=alcohol", "shop=beverages")
 ANY_BREWERY_RULE = "brewery"
 
+# The established rule with its spelling put right.
+CORRECTED_RULES = ("craft=brewery", BUILDING_RULE, "industrial=brewery", "microbrewery=yes", "brewery=*")
+
 CITY_LEVEL = 8
 PROVINCE_LEVEL = 4
 ALL_LEVELS = tuple(range(2, 11))

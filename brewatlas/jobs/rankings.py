@@ -39,6 +39,14 @@ def rank_by_rings(
     return _logged(leaders(counts.select("name", "count"), most_first(), limit), limit)
 
 
+def rank_by_borders(elements: DataFrame, rules: Iterable[str] = BREWERY_RULES, limit: int = TOP_CITIES) -> DataFrame:
+    """Log and return rank, name and count of the names whose closed cities hold the most distinct breweries."""
+    cities = Areas.of_map(elements)
+    pairs = cities.with_labels(cities.locate(breweries(elements, rules=rules)))
+    counts = pairs.select("name", "brewery_id").distinct().groupBy("name").count()
+    return _logged(leaders(counts, most_first(), limit), limit)
+
+
 def rank_by_tag_or_boundary(spark: SparkSession, extract: str, rules: Iterable[str] = BREWERY_RULES) -> DataFrame:
     """Count each brewery under its own city tag or, lacking one, under the names of the cities it lies in.
 

@@ -43,6 +43,7 @@ def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
     else:
         stops = save(_stops(wanted_ways(elements, wanted)))
         located = sieve(nodes, stops, "node_id").join(stops.for_join(), "node_id")
+    # Repeated node rows fall together in the set, which spares all nodes a shuffle of their own.
     in_order = F.expr("sort_array(collect_set(struct(pos, node_id, x, y))) AS vertices")
     return located.groupBy("way_id", "listed").agg(in_order)
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewatlas.functions.tags import BREWERY_RULES, CITY_LEVEL, PROVINCE_LEVEL, WORKS_AND_SHOP_RULES
+from brewatlas.functions.tags import BREWERY_RULES, CITY_LEVEL, CORRECTED_RULES, PROVINCE_LEVEL, WORKS_AND_SHOP_RULES
 from brewatlas.jobs.cell_counts import ResumableCount, count_by_cells
-from brewatlas.jobs.rankings import most_first, rank_by_rings, rank_by_tag_or_boundary
+from brewatlas.jobs.rankings import rank_by_borders, rank_by_rings, rank_by_tag_or_boundary
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.elements import breweries
-from brewatlas.operators.ordering import leaders, leaders_within
+from brewatlas.operators.ordering import leaders_within
 from brewatlas.sources.tables import extract_path, read_map
 from brewatlas.workspace import save, scratch_path
 
@@ -44,11 +44,12 @@ def brewery_counts_tag_or_boundary(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_cities_broad_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading city names when works and drink shops count as breweries too."""
-    elements = read_map(spark, data_dir)
-    cities = Areas.of_map(elements)
-    places = breweries(elements, rules=BREWERY_RULES + WORKS_AND_SHOP_RULES)
-    counts = cities.with_labels(cities.locate(places)).drop("relation_id").distinct().groupBy("name").count()
-    return leaders(counts, most_first(), LEADING_CITIES)
+    return rank_by_borders(read_map(spark, data_dir), BREWERY_RULES + WORKS_AND_SHOP_RULES, LEADING_CITIES)
+
+
+def top_cities_corrected_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 leading city names without shortcuts: true borders, and building=brewery in place of its misspelling."""
+    return rank_by_borders(read_map(spark, data_dir), CORRECTED_RULES)
 
 
 def top_cities_per_province(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,17 @@
 
 from brewatlas.plans.shared_sql import MAP, RINGS, contained, ring_segments
 
+
+def _leading_names(has_tags: str, limit: int) -> str:
+    return f"""
+WITH {MAP},
+place AS (SELECT id, x, y FROM node WHERE lat <> 0 AND ({has_tags}))
+SELECT row_number() OVER (ORDER BY count(DISTINCT id) DESC, name NULLS LAST)::INTEGER AS rank, name,
+       count(DISTINCT id) AS count
+FROM ({contained("place", "border", "relation_id, name")}) GROUP BY name QUALIFY rank <= {limit}
+"""
+
+
 TOP_BREWERY_CITIES = f"""
 WITH {MAP}, {RINGS},
 segment AS ({ring_segments("corner WHERE bend >= 5", "name", "pos")})
@@ -19,15 +30,15 @@ SELECT name, count(*) FILTER (own) AS tagged, count(*) FILTER (NOT own) AS infer
 FROM placed GROUP BY name
 """
 
-TOP_CITIES_BROAD_TAGS = f"""
-WITH {MAP},
-place AS (
-    SELECT id, x, y FROM node
-    WHERE lat <> 0 AND (is_brewery OR tags['man_made'] = 'works' OR tags['shop'] IN ('alcohol', 'beverages')))
-SELECT row_number() OVER (ORDER BY count(DISTINCT id) DESC, name NULLS LAST)::INTEGER AS rank, name,
-       count(DISTINCT id) AS count
-FROM ({contained("place", "border", "relation_id, name")}) GROUP BY name QUALIFY rank <= 10
-"""
+TOP_CITIES_BROAD_TAGS = _leading_names(
+    "is_brewery OR tags['man_made'] = 'works' OR tags['shop'] IN ('alcohol', 'beverages')", 10
+)
+
+TOP_CITIES_CORRECTED_TAGS = _leading_names(
+    "'brewery' IN (tags['craft'], tags['building'], tags['industrial'])"
+    " OR tags['microbrewery'] = 'yes' OR tags['brewery'] = '*'",
+    25,
+)
 
 TOP_CITIES_PER_PROVINCE = f"""
 WITH {MAP},
