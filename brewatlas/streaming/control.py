@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from brewatlas.sources.stores import no_rows
 from brewatlas.workspace import save
 
 STOP_TIMEOUT_SECONDS = 10
@@ -24,12 +25,14 @@ def start_stateful(stream: DataFrame, process: Process, progress: str, output_mo
     """Like `start_batches`, after a stateful operator, and leaving out empty batches.
 
     Spark commits state by computing the batch. So each one is computed exactly once, even where `process` reads it
-    twice or skips it as a replay.
+    twice or skips it as a replay. It is then moved to the caller's session, because a stateful query's own session has
+    adaptive execution, and with it the splitting of hot join keys, switched off.
     """
 
     def process_saved(batch: DataFrame, batch_id: int) -> None:
         if (saved := save(batch)).rows:
-            process(saved.frame, batch_id)
+            at_home = no_rows(stream.sparkSession, batch.schema.toNullable().toDDL())
+            process(at_home.union(saved.frame), batch_id)
 
     return start_batches(stream, process_saved, progress, output_mode)
 

@@ -138,7 +138,8 @@ def test_commands_write_their_tables(spark, extract, inputs, command, table, row
 
 def test_a_signal_stops_the_counter_gracefully(spark, inputs, capsys):
     def stop_once_running():
-        while not (inputs / "counter" / "progress-0" / "offsets" / "0").exists():
+        first_batch = inputs / "counter" / "progress-0" / "offsets" / "0"
+        while not (first_batch.exists() and callable(signal.getsignal(signal.SIGTERM))):
             time.sleep(0.05)
         os.kill(os.getpid(), signal.SIGTERM)
 
