@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewatlas.functions import hexgrid
+from brewatlas.functions.evaluation import once
 from brewatlas.functions.geometry import EARTH_RADIUS_M
 from brewatlas.operators.ordering import switched_on
 from brewatlas.operators.segments import labels, points_along, reverse_if
@@ -83,14 +84,8 @@ def _on_grid(points: DataFrame, resolution: int | str) -> DataFrame:
     """Add each point's fractional exact_col and exact_row, and the col and row of its cell."""
     return (
         points.selectExpr(
-            "*",
-            f"{hexgrid.column_at('x', resolution)} AS exact_col",
-            f"{hexgrid.row_at('y', resolution)} AS exact_row",
+            "*", once(exact_col=hexgrid.column_at("x", resolution), exact_row=hexgrid.row_at("y", resolution))
         )
         .selectExpr("*", f"{hexgrid.nearest_is_odd('exact_col', 'exact_row')} AS odd")
-        .selectExpr(
-            "*",
-            f"{hexgrid.nearest_number('exact_col', 'odd')} AS col",
-            f"{hexgrid.nearest_number('exact_row', 'odd')} AS row",
-        )
+        .selectExpr("*", once(**{axis: hexgrid.nearest_number(f"exact_{axis}", "odd") for axis in ("col", "row")}))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewatlas.functions.coordinates import to_fractional_units
+from brewatlas.functions.evaluation import once
 from brewatlas.functions.jsonvalues import integer_at, number_at, parse_sealed, string_at, unseal
 
 # Cities of at most this weight are too small to send check-ins.
@@ -16,8 +17,8 @@ def parse_features(features: DataFrame) -> DataFrame:
     """Add city_id, name, population, lat and lon, each null where the feature has no such value of the right type."""
     is_point = f"{string_at('value', 'geometry.type')} = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL"
     return (
-        features.selectExpr("feature_no", "feature", f"stack(1, {parse_sealed('feature')}) AS sealed")
-        .selectExpr("feature_no", "feature", f"stack(1, {unseal('sealed', 'feature')}) AS value")
+        features.selectExpr("feature_no", "feature", once(sealed=parse_sealed("feature")))
+        .selectExpr("feature_no", "feature", once(value=unseal("sealed", "feature")))
         .selectExpr(
             "*",
             f"{string_at('value', 'properties.geoname_id')} AS id",

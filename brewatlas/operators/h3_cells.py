@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from brewatlas.functions import icosahedron
 from brewatlas.functions.coordinates import MAX_X, MAX_Y, UNITS_PER_DEGREE
+from brewatlas.functions.evaluation import once
 from brewatlas.functions.icosahedron import BASE_REACH, DIRECTION_DIGITS, OMEGA
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.segments import labels
@@ -61,7 +62,6 @@ def _on_lattice(points: DataFrame, resolution: int) -> DataFrame:
     axes = axes * icosahedron.lattice_factor(resolution)
     j_axes = axes.imag / OMEGA.imag
     heights = ", ".join(" + ".join(f"{part}D * v{n}" for n, part in enumerate(centre)) for centre in centres)
-    nearest = "array_max(heights), int(array_position(heights, array_max(heights))) - 1"
 
     def along(vectors: Iterable) -> str:
         return " + ".join(f"{_by_face(parts)} * v{n}" for n, parts in enumerate(zip(*vectors)))
@@ -71,7 +71,7 @@ def _on_lattice(points: DataFrame, resolution: int) -> DataFrame:
         points.selectExpr("*", "radians(x / 1e7) AS lam", "radians(y / 1e7) AS phi")
         .selectExpr(*points.columns, "cos(phi) * cos(lam) AS v0", "cos(phi) * sin(lam) AS v1", "sin(phi) AS v2")
         .selectExpr("*", f"array({heights}) AS heights")
-        .selectExpr("*", f"stack(1, {nearest}) AS (height, face)")
+        .selectExpr("*", once(height="array_max(heights)", face="int(array_position(heights, array_max(heights))) - 1"))
         .selectExpr("*", f"({along(axes.real + j_axes / 2)}) / height AS a", f"({along(j_axes)}) / height AS b")
         .selectExpr("*", "floor(a + b) AS mid", "floor(2 * a - b) AS for_i", "floor(2 * b - a) AS for_j")
         .selectExpr(*points.columns, "face", "floor((mid + for_i + 2) / 3) AS i", "floor((mid + for_j + 2) / 3) AS j")
@@ -86,7 +86,7 @@ def _with_position(lattice_points: DataFrame, resolution: int) -> DataFrame:
         f"{_by_face(centre)} + i * {_by_face(step.real)} + j * {_by_face((step * OMEGA).real)} AS v{n}"
         for n, (centre, step) in enumerate(zip(centres.T, steps.T))
     ]
-    position = "stack(1, degrees(atan2(v1, v0)) * 1e7, degrees(atan2(v2, hypot(v0, v1))) * 1e7) AS (x, y)"
+    position = once(x="degrees(atan2(v1, v0)) * 1e7", y="degrees(atan2(v2, hypot(v0, v1))) * 1e7")
     return lattice_points.selectExpr("*", *vector).selectExpr(*lattice_points.columns, position)
 
 
@@ -130,9 +130,7 @@ def _with_id(lattice_points: DataFrame, resolution: int) -> DataFrame:
             for shift in map(_shift, range(1, resolution + 1))
         ),
     ]
-    return frame.selectExpr("*", f"stack(1, {base_and_turns}) AS base").selectExpr(
-        *others, f"stack(1, {' + '.join(parts)}) AS cell"
-    )
+    return frame.selectExpr("*", once(base=base_and_turns)).selectExpr(*others, once(cell=" + ".join(parts)))
 
 
 def _shift(level: int) -> int:

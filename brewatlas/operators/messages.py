@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from brewatlas.functions import jsonvalues
+from brewatlas.functions.evaluation import once
 from brewatlas.functions.text import quoted
 
 # JSON field -> (column, SQL type), in the order in which senders write them.
@@ -68,20 +69,17 @@ def _decode(messages: DataFrame, fields: Fields, *conditions: str) -> DataFrame:
     JSON parser, which takes the rest.
     """
     plain = r"\A\{" + ",".join(f'"{field}":{_PLAIN_VALUE[kind]}' for field, (_, kind) in fields.items()) + r"\}\z"
-    values, part = [], 0
+    values, part = {}, 0
     for field, (column, kind) in fields.items():
         part += 4 if kind == "string" else 2
         from_parts = f"parts[{part - 1}]" if kind == "string" else f"bigint(btrim(parts[{part}], ':,}}'))"
-        values.append(f"if(parts IS NULL, {_READ_VALUE[kind]('value', field)}, {from_parts}) AS {column}")
-    columns = [column for column, _ in fields.values()]
-    valid = " AND ".join([*(f"{column} IS NOT NULL" for column in columns), *conditions])
-
-    # One-row generators keep the optimizer from copying the parsing into every later filter.
+        values[column] = f"if(parts IS NULL, {_READ_VALUE[kind]('value', field)}, {from_parts})"
+    valid = " AND ".join([*(f"{column} IS NOT NULL" for column in values), *conditions])
     return (
-        messages.selectExpr("*", f"""stack(1, if(payload RLIKE {quoted(plain)}, split(payload, '"'), NULL)) AS parts""")
-        .selectExpr("*", f"stack(1, if(parts IS NULL, {jsonvalues.parse_sealed('payload')}, NULL)) AS sealed")
+        messages.selectExpr("*", once(parts=f"""if(payload RLIKE {quoted(plain)}, split(payload, '"'), NULL)"""))
+        .selectExpr("*", once(sealed=f"if(parts IS NULL, {jsonvalues.parse_sealed('payload')}, NULL)"))
         .selectExpr("*", f"{jsonvalues.unseal('sealed', 'payload')} AS value")
-        .selectExpr(*messages.columns, f"inline(array(struct({', '.join(values)})))")
+        .selectExpr(*messages.columns, once(**values))
         .selectExpr("*", f"{valid} AS valid")
-        .selectExpr(*messages.columns, "valid", *(f"if(valid, {column}, NULL) AS {column}" for column in columns))
+        .selectExpr(*messages.columns, "valid", *(f"if(valid, {column}, NULL) AS {column}" for column in values))
     )

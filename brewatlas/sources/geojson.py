@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewatlas.errors import InputError
+from brewatlas.functions.evaluation import once
 from brewatlas.functions.jsonvalues import parse_sealed, unseal
 from brewatlas.sources import files
 from brewatlas.workspace import save
@@ -39,7 +40,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def write_features(features: DataFrame, path: str) -> None:
     """Write a folder of FeatureCollections. A text that is no JSON object is written as null."""
     is_object = rf"{unseal('sealed', 'feature')} IS NOT NULL AND feature RLIKE '\\A\\s*\\{{'"
-    entries = features.selectExpr("*", f"stack(1, {parse_sealed('feature')}) AS sealed").selectExpr(
+    entries = features.selectExpr("*", once(sealed=parse_sealed("feature"))).selectExpr(
         f"feature_no div {FEATURES_PER_FILE} AS file",
         f"struct(feature_no AS number, if({is_object}, feature, 'null') AS text) AS entry",
     )
