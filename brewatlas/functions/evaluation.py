@@ -8,3 +8,13 @@ def once(**columns: str) -> str:
     generated code too large to be compiled. A generator of one row keeps the formulas in place. A select can hold one.
     """
     return f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"
+
+
+def let(result: str, **values: str) -> str:
+    """`result` in terms of named values, each of which is computed once and may use those before it.
+
+    A formula inside a lambda would otherwise be computed again for every item of the array.
+    """
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,7 +14,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from brewatlas.errors import InputError
 
 BROADCAST_BYTES = 64 * 2**20
+# By default Spark leaves a hot join key in one task if the next operator can reuse the join's partitioning.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,27 +55,44 @@ class Saved:
 
     def for_join(self) -> DataFrame:
         """The rows as a join side: broadcast if their measured size allows it, else shuffled with hot keys split."""
-        if self.is_small:
-            return F.broadcast(self.frame)
-        _split_hot_keys(self.frame.sparkSession)
-        return self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
 
 def save(frame: DataFrame, **metrics: str) -> Saved:
-    """Compute `frame` once and cut its lineage. The aggregates in `metrics` are taken in the same pass."""
-    shared_folder(frame.sparkSession)
-    row_size = " + ".join(_value_size(f"`{field.name}`", field.dataType) for field in frame.schema)
-    measures = {"rows": "count(1)", "size": f"coalesce(sum(8L + {row_size}), 0)", **metrics}
+    """Compute `frame` once, cut its lineage and free its shuffles. `metrics` are aggregated in the same pass."""
+    spark = frame.sparkSession
+    shared_folder(spark)
+    set_default(spark, SPLIT_HOT_KEYS, "true")
+    measures = {"rows": "count(1)", "size": f"coalesce(sum({row_size(frame)}), 0)", **metrics}
     observation = Observation()
-    stored = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())).checkpoint()
+    with _setting(spark, RELEASE_SHUFFLES, "true"):
+        observed = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
+        stored = observed.checkpoint()
     seen = dict(observation.get)
     return Saved(stored, seen.pop("rows"), seen.pop("size"), seen)
 
 
-def _split_hot_keys(spark: SparkSession) -> None:
-    """By default Spark leaves a hot join key in one task if the next operator can reuse the join's partitioning."""
-    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS, "true")
+def row_size(frame: DataFrame) -> str:
+    """SQL for the bytes that a row takes in memory."""
+    return " + ".join(["8L", *(_value_size(f"`{field.name}`", field.dataType) for field in frame.schema)])
+
+
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Give a session setting a value, unless its user has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Like `set_default`, for the length of a block."""
+    chosen = spark.conf.get(name, None) is not None
+    set_default(spark, name, value)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(name)
 
 
 def _value_size(value: str, data_type: DataType) -> str:
@@ -82,5 +103,7 @@ def _value_size(value: str, data_type: DataType) -> str:
         return " + ".join(["16", *(_value_size(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType):
         item = _value_size("item", data_type.elementType)
+        if item.isdigit():
+            return f"24 + {item}L * coalesce(array_size({value}), 0)"
         return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     return "8"
