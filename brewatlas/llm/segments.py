@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewatlas.functions.evaluation import let
-from brewatlas.llm.arrays import Texts, mix, opens_run, owners, ranges, slices
+from brewatlas.llm.arrays import Texts, mix, opens_run, ranges, slices
 from brewatlas.llm.documents import KEY, text_bytes
 from brewatlas.llm.recurring import recurring_rows
 from brewatlas.workspace import save
 
-SEGMENT_WINDOWS = 128
+PERIODIC_WINDOWS = 32
 CROWDED_BYTES = 4 * 2**20
 BLOCK_BYTES = 2**20
 
@@ -113,14 +113,18 @@ def winnow(grams: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tup
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     opens = opens_run(lowest)
     opens[bounds[bounds < len(opens)]] = True
-    starts = np.flatnonzero(opens)
+    # Periodic text keeps its seed. It is cut after the seed's occurrences, so that its segments are all equal, and
+    # short periods are taken several at a time.
+    passed_seed = np.append(False, grams[: len(lowest)] == lowest)[:-1]
+    starts = np.flatnonzero(opens | passed_seed)
+    number = ranges(0, np.diff(np.flatnonzero(opens[starts]), append=len(starts)))
+    at_a_time = 2 ** np.log2(PERIODIC_WINDOWS / np.diff(starts, append=len(lowest))).clip(min=0).astype(np.int64)
+    starts = starts[number % at_a_time == 0]
+
     text = np.searchsorted(bounds, starts, "right") - 1
-    windows = np.minimum(np.diff(starts, append=len(lowest)), bounds[text + 1] - window + 1 - starts).clip(min=0)
-    # Only periodic text keeps its seed for long.
-    pieces = -(-windows // SEGMENT_WINDOWS)
-    run, skipped = owners(pieces), ranges(0, pieces) * SEGMENT_WINDOWS
-    units = np.minimum(windows[run] - skipped, SEGMENT_WINDOWS) + window - 1
-    return text[run], starts[run] + skipped, units, mix(lowest[starts[run]])
+    units = np.minimum(np.diff(starts, append=len(lowest)) + window - 1, bounds[text + 1] - starts)
+    whole = units >= window
+    return text[whole], starts[whole], units[whole], mix(lowest[starts[whole]])
 
 
 def _merge_copies(sites: DataFrame) -> DataFrame:
