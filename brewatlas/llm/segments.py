@@ -91,7 +91,8 @@ def shared_segments(docs: DataFrame, cut: Cutter, gram: int, window: int) -> Sha
         )
     ).frame
     distinct = save(_merge_copies(windows)).frame
-    repeated = save(_with_content(distinct.where("copies > 1"), docs))
+    recurs = F.expr("sum(copies) OVER (PARTITION BY seed) > 1")
+    repeated = save(_with_content(distinct.withColumn("recurs", recurs).where("recurs"), docs))
     window_sites = (
         sites.selectExpr("seed AS whole_seed", "variant AS whole_variant", *_PLACE)
         .join(windows.drop(*_PLACE), ["whole_seed", "whole_variant"])
@@ -114,12 +115,12 @@ def winnow(grams: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tup
     opens = opens_run(lowest)
     opens[bounds[bounds < len(opens)]] = True
     # Periodic text keeps its seed. It is cut after the seed's occurrences, so that its segments are all equal, and
-    # short periods are taken several at a time.
+    # short periods are taken several at a time. The first stays alone, so the seed of a repeat within the run recurs.
     passed_seed = np.append(False, grams[: len(lowest)] == lowest)[:-1]
     starts = np.flatnonzero(opens | passed_seed)
     number = ranges(0, np.diff(np.flatnonzero(opens[starts]), append=len(starts)))
     at_a_time = 2 ** np.log2(PERIODIC_WINDOWS / np.diff(starts, append=len(lowest))).clip(min=0).astype(np.int64)
-    starts = starts[number % at_a_time == 0]
+    starts = starts[(number - 1).clip(min=0) % at_a_time == 0]
 
     text = np.searchsorted(bounds, starts, "right") - 1
     units = np.minimum(np.diff(starts, append=len(lowest)) + window - 1, bounds[text + 1] - starts)
