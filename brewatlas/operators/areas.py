@@ -88,11 +88,23 @@ class Areas:
         return tested.where("inside").selectExpr(*points.frame.columns, f"area AS {self.key}")
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Every point with the number of `areas` that contain it and their smallest key. Points are read only once."""
+        """Every distinct point with the number of `areas` that contain it and their smallest key.
+
+        Points are read once and shuffled once. With a small index that shuffle removes their repeats. With a large one
+        it takes them to their tile, where each copy is tested by itself, so that Spark is free to split a hot tile.
+        """
+        index = self.index.saved()
+        if index.is_small:
+            placed = self.index.with_tile(points.distinct())
+        else:
+            placed = self.index.with_tile(points).withColumn("copy_no", F.monotonically_increasing_id())
         return (
-            _test(self.index.with_tile(points), self.index.saved().for_join(), "true", "left")
-            .groupBy(*points.columns)
+            _test(placed, index.for_join(), "true", "left")
+            .groupBy(*placed.columns)
             .agg(F.expr("int(count_if(inside)) AS areas"), F.expr(f"min(if(inside, area, NULL)) AS {self.key}"))
+            .drop("copy_no")
+            .distinct()
+            .drop("tile")
         )
 
     def first_around(self, points: Points, *point_key: str) -> DataFrame:
@@ -133,6 +145,6 @@ def _test(placed: DataFrame, entries: DataFrame, condition: str, how: str) -> Da
     entries = entries.selectExpr("tile AS entry_tile", "area", *ENDS)
     return (
         placed.join(entries, F.expr(f"tile = entry_tile AND {PASSES_SOUTH} AND {condition}"), how)
-        .groupBy(*(name for name in placed.columns if name != "tile"), "area")
+        .groupBy(*placed.columns, "area")
         .agg(F.expr("count(area) % 2 = 1 AS inside"))
     )

@@ -9,7 +9,6 @@ from brewatlas.functions.geometry import ENDS, great_circle_km
 from brewatlas.functions.tags import CITY_LEVEL
 from brewatlas.operators.elements import admin_relations, members, node_rows
 from brewatlas.operators.segments import undirected
-from brewatlas.operators.sieve import sieve
 from brewatlas.workspace import Saved, save
 
 
@@ -25,7 +24,7 @@ def border_members(elements: DataFrame, levels: Iterable[int] = (CITY_LEVEL,)) -
 
 def wanted_ways(elements: DataFrame, wanted: Saved) -> DataFrame:
     """The `way_rows` whose way_id is in `wanted`."""
-    return sieve(way_rows(elements), wanted, "way_id").join(wanted.for_join(), "way_id", "left_semi")
+    return way_rows(elements).join(wanted.for_join(), "way_id", "left_semi")
 
 
 def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
@@ -34,15 +33,15 @@ def way_lines(elements: DataFrame, wanted: Saved | None = None) -> DataFrame:
     Gives way_id, `listed` (the length of its node list) and `vertices`, an ordered array of (pos, node_id, x, y). Nodes
     that are unknown or have no position are skipped. The array is never longer than the list in the way's own row.
 
-    Nodes are the bulk of a map, and few lie on a border. So the wanted ids are broadcast, or else a Bloom filter of
-    them is, and the other nodes and ways stay out of the shuffle.
+    Nodes are the bulk of a map, and few lie on a border. So the wanted ids are broadcast while their measured size
+    allows it. Beyond that, nodes are shuffled once, as an id and a position.
     """
     nodes = node_rows(elements)
     if wanted is None:
         located = nodes.join(_stops(way_rows(elements)).hint("merge"), "node_id")
     else:
         stops = save(_stops(wanted_ways(elements, wanted)))
-        located = sieve(nodes, stops, "node_id").join(stops.for_join(), "node_id")
+        located = nodes.join(stops.for_join(), "node_id")
     # Repeated node rows fall together in the set, which spares all nodes a shuffle of their own.
     in_order = F.expr("sort_array(collect_set(struct(pos, node_id, x, y))) AS vertices")
     return located.groupBy("way_id", "listed").agg(in_order)

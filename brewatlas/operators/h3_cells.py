@@ -15,7 +15,6 @@ from brewatlas.functions.evaluation import once
 from brewatlas.functions.icosahedron import BASE_REACH, DIRECTION_DIGITS, OMEGA
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.segments import labels
-from brewatlas.workspace import parallelism
 
 _DIGITS = 15
 _CELL_MODE = 1 << 59
@@ -46,7 +45,7 @@ def cells_of(areas: Areas, resolution: int) -> DataFrame:
     probed = (
         areas.index.footprint()
         .selectExpr("*", f"{probes('west', 'east', MAX_X)} AS col")
-        .repartition(parallelism(areas.edges), "col", "south")
+        .repartition("col", "south")
         .selectExpr("col", f"{probes('south', 'north', MAX_Y)} AS row")
         .selectExpr(f"(col + 0.5D) * {step}D AS x", f"(row + 0.5D) * {step}D AS y")
     )

@@ -14,7 +14,7 @@ from brewatlas.functions.coordinates import packed
 from brewatlas.functions.geometry import ENDS, distance_to_segment, length, z_order
 from brewatlas.operators.ordering import leaders_within, number_rows
 from brewatlas.operators.segments import in_squares
-from brewatlas.workspace import Saved, parallelism, save
+from brewatlas.workspace import Saved, save
 
 LEAF_BITS = 4
 BRANCH_BITS = 6
@@ -51,6 +51,12 @@ def nearest_points(queries: DataFrame, query_id: str, targets: DataFrame, tie_br
     return leaders_within(measured, query_id, order, k).drop("nearness")
 
 
+def close_pairs(points: DataFrame, point_id: str, key: str) -> DataFrame:
+    """Each point (key, x, y) with other positions (x1, y1) of its key, among them all that are nearest to it."""
+    targets = points.selectExpr(key, "x AS x1", "y AS y1", "x AS x2", "y AS y2")
+    return _candidates(points, point_id, targets, 2, [key]).where("x <> x1 OR y <> y1").drop("x2", "y2")
+
+
 def nearest_segment(queries: DataFrame, query_id: str, segments: DataFrame, key: str) -> DataFrame:
     """Per query: the smallest `distance` to a segment in whole units, and the smallest `key` at that distance."""
     owned = segments.groupBy(*ENDS).agg(F.expr(f"min({key}) AS {key}"))
@@ -111,7 +117,7 @@ def _candidates(
         .selectExpr(*queries.columns, f"{leaf} AS box")
         .join(levels[0].for_join(), [*same, "box"], "left")
         .selectExpr(*queries.columns, f"{bound} AS bound", f"shiftright(box, {BRANCH_BITS * len(levels)}) AS parent")
-        .repartition(parallelism(queries), query_id)
+        .repartition(query_id)
     )
     tightened = f"min(least(bound, {bound})) OVER (PARTITION BY {', '.join([query_id, *same])})"
     for level in reversed(levels):

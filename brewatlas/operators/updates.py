@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewatlas.functions.markers import marker_label, marker_radius, marker_scale
-from brewatlas.functions.periods import period_number
 from brewatlas.workspace import save
 
 BLOCK_UPDATES = 2**17
@@ -48,11 +47,7 @@ def with_map_state(updates: DataFrame) -> DataFrame:
     The log is cut into blocks of about equal size. Each is replayed on its own, after one carried row for every city
     that is on the map when the block starts. There are at most as many of those as the gazetteer has cities.
     """
-    log = save(updates.select("log_offset", "city_id", "count"))
-    blocks = max(1, ceil(log.rows / BLOCK_UPDATES))
-    blocked = save(
-        log.frame.repartitionByRange(blocks, "log_offset").selectExpr("*", "spark_partition_id() AS block")
-    ).frame
+    blocked, blocks = in_blocks(updates, "log_offset")
     carried = (
         blocked.groupBy("city_id", "block")
         .agg(F.expr("max(log_offset) AS log_offset"), F.expr("max_by(count, log_offset) AS count"))
@@ -70,14 +65,14 @@ def with_map_state(updates: DataFrame) -> DataFrame:
 def audit_steps(updates: DataFrame) -> DataFrame:
     """Per city, how its count moved: updates, rises, falls, repeats, jumps, first_bad_offset and last_count.
 
-    Steps are taken within blocks of offsets. Each block then shrinks to one row per city, from which the steps between
-    blocks follow, so a busy city is never sorted in one task.
+    Steps are taken within blocks of equally many rows. Each block then shrinks to one row per city, from which the steps
+    between blocks follow, so a busy city is never sorted in one task.
     """
     kinds = {"rises": "step = 1", "falls": "step = -1", "repeats": "step = 0", "jumps": "abs(step) > 1"}
     bad_offset = "min(if(abs(step) <> 1, log_offset, NULL))"
+    blocked, _ = in_blocks(updates, "city_id", "log_offset")
     per_block = (
-        updates.selectExpr("log_offset", "city_id", "count", f"{period_number('log_offset', BLOCK_UPDATES)} AS block")
-        .selectExpr("*", "count - lag(count) OVER (PARTITION BY city_id, block ORDER BY log_offset) AS step")
+        blocked.selectExpr("*", "count - lag(count) OVER (PARTITION BY city_id, block ORDER BY log_offset) AS step")
         .groupBy("city_id", "block")
         .agg(
             F.expr("count(1) AS updates"),
@@ -101,6 +96,14 @@ def audit_steps(updates: DataFrame) -> DataFrame:
     )
 
 
+def in_blocks(updates: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """The updates with a `block` that holds about BLOCK_UPDATES of them in the given order, and the number of blocks."""
+    log = save(updates.select("log_offset", "city_id", "count"))
+    blocks = max(1, ceil(log.rows / BLOCK_UPDATES))
+    blocked = log.frame.repartitionByRange(blocks, *order).selectExpr("*", "spark_partition_id() AS block")
+    return save(blocked).frame, blocks
+
+
 def _replay(block: pd.DataFrame) -> pd.DataFrame:
     """A count holds from its own row up to its city's next row."""
     block = block.sort_values("log_offset", ignore_index=True)

@@ -16,7 +16,6 @@ from brewatlas.operators.boundaries import (
 from brewatlas.operators.elements import admin_relations, cities, members, node_rows
 from brewatlas.operators.ordering import leaders_within
 from brewatlas.operators.segments import vertex_degrees
-from brewatlas.operators.sieve import sieve
 from brewatlas.operators.thinning import thin_lines
 from brewatlas.sources.tables import read_map
 from brewatlas.workspace import save
@@ -44,7 +43,7 @@ def city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = read_map(spark, data_dir)
     areas = Areas.of_map(elements)
     listed = save(members(admin_relations(elements).select("relation_id", "members"), "node", "node_id"))
-    located = sieve(node_rows(elements), listed, "node_id").join(listed.for_join(), "node_id")
+    located = node_rows(elements).join(listed.for_join(), "node_id")
     centres = leaders_within(located, "relation_id", "member_pos", 1)
     means = vertex_degrees(areas.all_edges).groupBy("relation_id").agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
     points = save(

@@ -8,7 +8,7 @@ from brewatlas.functions import icosahedron
 from brewatlas.operators import h3_cells
 from brewatlas.plans.cells import icosahedral_cell_index
 from brewatlas.plans.containment_sql import BREWERY_CITY_PAIRS
-from brewatlas.plans.rankings import brewery_counts_by_h3_cells
+from brewatlas.plans.rankings import brewery_counts_by_cells, brewery_counts_by_h3_cells
 from tests.brute_force import by_key
 from tests.support import EDGE_SCHEMA, MapBuilder, frame, ring_edges, rows_of, square, write_tables
 
@@ -101,3 +101,28 @@ def test_counting_by_h3_cells_takes_holes_as_enclosed(spark, tmp_path):
         m.brewery(x, y)
     folder = write_tables(tmp_path, {"map_elements": m.rows})
     assert rows_of(brewery_counts_by_h3_cells(spark, folder)) == [("Holed", 2)]
+
+
+def test_near_a_border_the_two_grids_count_differently(spark, tmp_path):
+    """The city is a speck around the middle of the published cell 87283472bffffff, and the brewery lies outside it."""
+    probes = spark.range(300**2).selectExpr("-1220850000 + id % 300 * 2000 AS x", "373300000 + id div 300 * 2000 AS y")
+    in_cell = h3_cells.with_cell(probes, 7).where(f"cell = {0x87283472BFFFFFF}")
+    x, y = in_cell.selectExpr("round(avg(x) / 1e5, 2)", "round(avg(y) / 1e5, 2)").first()
+    m = MapBuilder()
+    m.city("Speck", m.ring([(round(x + dx / 50, 2), round(y + dy / 50, 2)) for dx, dy in square(-1, -1, 2)]))
+    m.brewery(-12205.53238, 3736.15593)
+    folder = write_tables(tmp_path, {"map_elements": m.rows})
+    assert rows_of(brewery_counts_by_h3_cells(spark, folder)) == [("Speck", 1)]
+    assert rows_of(brewery_counts_by_cells(spark, folder)) == []
+
+
+def test_south_of_the_equator_a_city_has_the_cells_of_its_inner_points_only(spark):
+    west, south, size, margin = 1510000000, -340000000, 2000000, 200000
+    edges = frame(spark, ring_edges(1, *square(west, south, size)), EDGE_SCHEMA)
+    points = spark.range(120**2).selectExpr("id % 120 * 25000 - 500000 AS dx", "id div 120 * 25000 - 500000 AS dy")
+    placed = h3_cells.with_cell(points.selectExpr("*", f"{west} + dx AS x", f"{south} + dy AS y"), 7)
+    judged = placed.join(h3_cells.cells_inside(edges, 7), "cell", "left").selectExpr(
+        f"least(dx, dy, {size} - dx, {size} - dy) AS depth", "relation_id IS NOT NULL AS owned"
+    )
+    clear = judged.where(f"abs(depth) > {margin}").selectExpr("depth > 0", "owned").distinct()
+    assert rows_of(clear) == [(False, False), (True, True)]

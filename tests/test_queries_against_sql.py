@@ -19,11 +19,19 @@ def statement(name: str) -> str | None:
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_on_generated_and_odd_rows(spark, data_dir, database, name):
+    assert database.sql(statement(name)).fetchone() is not None
     assert_matches_sql(QUERIES[name](spark, data_dir), database, statement(name))
 
 
 @pytest.mark.parametrize(
-    "name", ["top_brewery_cities", "city_rings_simplified", "city_rings_by_angle", "unresolved_references"]
+    "name",
+    [
+        "top_brewery_cities",
+        "city_rings_simplified",
+        "city_rings_by_angle",
+        "unresolved_references",
+        *(name for name, query in QUERIES.items() if query.__module__.endswith("containment") and statement(name)),
+    ],
 )
 def test_in_tiny_blocks_and_without_broadcasts(spark, tmp_path, as_if_large, name):
     folder = write_tables(tmp_path, odd_rows.tables())
