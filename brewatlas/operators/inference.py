@@ -26,19 +26,17 @@ def sample_locations(known: DataFrame, share: float, seed: int) -> DataFrame:
     return known.where(f"{uniform('node_id', seed)} < {share}")
 
 
-def by_neighbours(
-    queries: DataFrame, query_id: str, known: DataFrame, k: int = NEIGHBOURS, weight: str = "1"
-) -> DataFrame:
+def by_neighbours(queries: DataFrame, query_id: str, known: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Add the `city` for which most of the `k` nearest locations vote, and its `votes`; null and 0 if there are none.
 
-    Among tied labels the one with the nearest neighbour wins. `weight` is a vote's worth in terms of its `rank`.
+    Among tied labels the one with the nearest neighbour wins.
     """
     ballots = (
         nearest_points(queries.select(query_id, "x", "y"), query_id, known, "node_id", k)
         .groupBy(query_id, F.expr("label AS city"))
-        .agg(F.expr(f"sum({weight}) AS score"), F.expr("int(count(1)) AS votes"), F.expr("min(rank) AS nearest"))
+        .agg(F.expr("int(count(1)) AS votes"), F.expr("min(rank) AS nearest"))
     )
-    winners = leaders_within(ballots, query_id, "score DESC, nearest", 1).select(query_id, "city", "votes")
+    winners = leaders_within(ballots, query_id, "votes DESC, nearest", 1).select(query_id, "city", "votes")
     return queries.join(winners, query_id, "left").fillna({"votes": 0})
 
 

@@ -10,11 +10,7 @@ from brewatlas.functions.coordinates import UNITS_PER_DEGREE
 
 DEFAULT_TOLERANCE_DEGREES = 0.0005
 
-# The search goes on from this many of the furthest vertices that a step reaches. It finds the fewest vertices wherever
-# a step reaches no more than that, and takes linear time on lines of any density.
-SEARCH_WIDTH = 24
-
-# Lines are searched together in groups of about this many vertices.
+# Lines of similar length are searched together, in groups of about this many vertices.
 _GROUP_VERTICES = 2**15
 
 _KEPT_COLUMNS = ["way_id", "pos", "node_id"]
@@ -24,15 +20,17 @@ def thin_lines(lines: DataFrame, tolerance_degrees: float = DEFAULT_TOLERANCE_DE
     """The vertices (way_id, pos, node_id) to keep of each way's `vertices`.
 
     Both ends stay, and every dropped vertex lies within the tolerance of the segment that replaces it. A way is thinned
-    once, whichever cities it borders, so neighbours keep a common border.
+    once, whichever cities it borders, so neighbours keep a common border. No choice within the tolerance keeps fewer
+    vertices. The work for a vertex grows with the number of vertices that one segment could replace there.
     """
     tolerance = tolerance_degrees * UNITS_PER_DEGREE * (1 - 1e-9)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["vertices"].value_lengths().to_numpy()
-            cuts = np.flatnonzero(np.diff(sizes.cumsum() // _GROUP_VERTICES)) + 1
-            for group in np.split(np.arange(len(sizes)), cuts):
+            by_size = np.argsort(sizes)
+            cuts = np.diff(sizes[by_size].cumsum() // _GROUP_VERTICES) + np.diff(np.log2(sizes[by_size]).astype(int))
+            for group in np.split(by_size, np.flatnonzero(cuts) + 1):
                 vertices = batch["vertices"].take(group).flatten()
                 points = vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()
                 way_ids = batch["way_id"].take(np.repeat(group, sizes[group]))
@@ -43,46 +41,44 @@ def thin_lines(lines: DataFrame, tolerance_degrees: float = DEFAULT_TOLERANCE_DE
 
 
 def _kept(points: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep of lines laid end to end: a breadth-first search over valid shortcuts (Imai and Iri)."""
-    ends = sizes.cumsum() - 1
-    end_of = np.repeat(ends, sizes)
-    frontier = ends - sizes + 1
-    came_from = np.full(len(points), -1)
-    came_from[frontier] = frontier
-    while frontier.size:
-        sources, targets = map(np.concatenate, zip(*_shortcuts(points, frontier, end_of, tolerance)))
-        new = came_from[targets] < 0
-        came_from[targets[new]] = sources[new]
-        reached = np.unique(targets[new])
-        reached = reached[came_from[end_of[reached]] < 0]
-        frontier = reached[np.searchsorted(reached, end_of[reached]) - np.arange(len(reached)) <= SEARCH_WIDTH]
-
+    """Which points to keep of lines laid end to end: the shortest path over valid shortcuts (Imai and Iri)."""
+    starts = sizes.cumsum() - sizes
+    padded = points[starts[:, None] + np.minimum(np.arange(sizes.max()), sizes[:, None] - 1)]
+    came_from = _best_shortcuts(padded, tolerance)
     kept = np.zeros(len(points), dtype=bool)
-    trail = ends
-    while trail.size:
-        kept[trail] = True
-        trail = came_from[trail][came_from[trail] != trail]
+    trail = sizes - 1
+    while not kept[starts].all():
+        kept[starts + trail] = True
+        trail = came_from[np.arange(len(sizes)), trail]
     return kept
 
 
-def _shortcuts(
-    points: np.ndarray, starts: np.ndarray, end_of: np.ndarray, tolerance: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a start and a later point of its line whose segment passes near all points between the two.
+def _best_shortcuts(lines: np.ndarray, tolerance: float) -> np.ndarray:
+    """For each point of each row, the point before it on a path with the fewest shortcuts.
 
-    Every point passed narrows a wedge of allowed directions, and the segment must reach at least as far as that point.
-    Starts whose wedge is still open look further ahead.
+    A point is near a segment if it is near the rays from both of its ends. Seen from one end, every skipped point narrows
+    a wedge of directions for that ray. A start whose wedge has closed is not looked at again.
     """
-    reach = 16
-    while starts.size:
-        ahead = np.minimum(starts[:, None] + np.arange(1, reach + 1), end_of[starts, None])
-        step = points[ahead] - points[starts, None]
-        distance = np.abs(step)
+    steps, came_from = np.zeros((2, *lines.shape), dtype=np.int64)
+    low, high, heading = np.full(lines.shape, -np.inf), np.full(lines.shape, np.inf), np.zeros_like(lines)
+    first = 0
+    for end in range(1, lines.shape[1]):
+        starts = np.s_[:, end - 1 : first - 1 if first else None : -1]
+        chord = lines[:, end, None] - lines[starts]
+        distance = np.abs(chord)
         far = distance > tolerance
-        angle = np.angle(step * np.take_along_axis(step, far.argmax(axis=1, keepdims=True), axis=1).conj())
-        width = np.where(far, np.arcsin(tolerance / np.where(far, distance, np.inf)), np.inf)
-        low, high = np.maximum.accumulate(angle - width, axis=1), np.minimum.accumulate(angle + width, axis=1)
-        valid = (low <= angle) & (angle <= high) & (distance >= np.maximum.accumulate(distance * far, axis=1))
-        yield starts[valid.nonzero()[0]], ahead[valid]
-        starts = starts[(low[:, -1] <= high[:, -1]) & (ahead[:, -1] < end_of[starts])]
-        reach *= 3
+        leeway = np.where(far, np.arcsin(tolerance / np.where(far, distance, np.inf)), np.inf)
+
+        heading[starts] = np.where(far & (heading[starts] == 0), chord, heading[starts])
+        angle = np.angle(chord * heading[starts].conj())
+        low[starts], high[starts] = np.maximum(low[starts], angle - leeway), np.minimum(high[starts], angle + leeway)
+        valid = (low[starts] <= angle) & (angle <= high[starts]) & ((distance > 0) | (heading[starts] == 0))
+
+        angle = np.angle(chord * np.take_along_axis(chord, far.argmax(axis=1, keepdims=True), axis=1).conj())
+        valid &= np.maximum.accumulate(angle - leeway, axis=1) <= angle
+        valid &= np.minimum.accumulate(angle + leeway, axis=1) >= angle
+
+        costs = np.where(valid, steps[starts], end)
+        steps[:, end], came_from[:, end] = costs.min(axis=1) + 1, end - 1 - costs.argmin(axis=1)
+        first += (low[:, first : end + 1] <= high[:, first : end + 1]).any(axis=0).argmax()
+    return came_from

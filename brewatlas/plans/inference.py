@@ -54,14 +54,14 @@ def nearest_centroid_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the city of a held-out fifth of the tagged nodes from the rest, and log the accuracy.
 
-    The model is a vote of the five nearest training nodes in which the n-th counts 1/n. It follows the nearest one
-    except where nearly all others contradict it, as they do a wrong tag.
+    The model takes the label of the nearest training node. A vote of several would hand every hamlet to the town
+    beside it.
     """
     known = save(known_locations(read_map(spark, data_dir))).frame
     held_out = known.where(f"node_id % {FOLDS} = 0").selectExpr("node_id AS tested_id", "x", "y", "label AS own_label")
     training = known.where(f"node_id % {FOLDS} <> 0")
     predictions = save(
-        by_neighbours(held_out, "tested_id", training, weight="60 div rank").selectExpr(
+        by_neighbours(held_out, "tested_id", training, k=1).selectExpr(
             "tested_id AS node_id", "own_label AS label", "city AS predicted"
         ),
         accuracy="nvl(avg(int(label <=> predicted)), 0)",

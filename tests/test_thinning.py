@@ -1,6 +1,6 @@
 import math
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from brewatlas.operators import thinning
 from brewatlas.plans.boundaries import boundary_ways_thinned
@@ -18,6 +18,14 @@ def assert_within_tolerance(points: dict[int, tuple], kept: list[int]):
         assert all(distance_to(points[start] + points[end], *point) <= TOLERANCE for point in dropped)
 
 
+def around(x, radius, turn):
+    return x + round(radius * math.cos(math.tau * turn)), round(radius * math.sin(math.tau * turn))
+
+
+def wandering(rng, vertices):
+    return list(zip(range(0, 200 * vertices, 200), accumulate(rng.randint(-1500, 1500) for _ in range(vertices))))
+
+
 def test_odd_lines(spark):
     rng = random.Random(11)
     lines = [
@@ -29,6 +37,8 @@ def test_odd_lines(spark):
         [(step * 3000, step % 2 * 7000) for step in range(60)],
         [(step * 300 + rng.randrange(2000), round(20_000 * math.sin(step / 25))) for step in range(200)],
         *([(rng.randrange(20_000), rng.randrange(20_000)) for _ in range(25)] for _ in range(10)),
+        [(0, 0), *(around(100_000, 4500, turn / 3) for turn in range(12)), (100_000, 0)],
+        *(wandering(rng, 120) for _ in range(12)),
     ]
     rows = [(way, [(pos, -pos, *point) for pos, point in enumerate(line)]) for way, line in enumerate(lines)]
     table = frame(spark, rows, "way_id bigint, vertices array<struct<pos: int, node_id: bigint, x: bigint, y: bigint>>")
@@ -36,10 +46,10 @@ def test_odd_lines(spark):
     for way, line in enumerate(lines):
         assert all(node_id == -pos for pos, node_id in kept[way])
         assert_within_tolerance(dict(enumerate(line)), [pos for pos, _ in kept[way]])
-        assert len(kept[way]) <= 1.5 * fewest_vertices(line, TOLERANCE)
+        assert len(kept[way]) == fewest_vertices(line, TOLERANCE)
 
 
-def test_city_borders_keep_about_the_fewest_vertices(spark, data_dir, database):
+def test_city_borders_keep_the_fewest_vertices(spark, data_dir, database):
     vertices = "SELECT way_id, pos, x, y FROM vertex SEMI JOIN (FROM area_way WHERE admin_level = 8) USING (way_id)"
     ways = by_key(database.sql(f"WITH {MAP} {vertices} ORDER BY ALL").fetchall())
     rows = rows_of(boundary_ways_thinned(spark, data_dir))
@@ -47,4 +57,4 @@ def test_city_borders_keep_about_the_fewest_vertices(spark, data_dir, database):
     assert set(kept) == set(ways)
     for way, own in ways.items():
         assert_within_tolerance({pos: (x, y) for pos, x, y in own}, [pos for pos, _ in kept[way]])
-    assert len(rows) <= 1.02 * sum(fewest_vertices([row[1:] for row in own], TOLERANCE) for own in ways.values())
+    assert len(rows) == sum(fewest_vertices([row[1:] for row in own], TOLERANCE) for own in ways.values())
