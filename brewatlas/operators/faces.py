@@ -12,12 +12,15 @@ from brewatlas.functions.geometry import DOUBLED_AREA, END, ENDS, IS_CLOSED, STA
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.graphs import spanning_forest, trace_cycles
 from brewatlas.operators.ordering import ALL_ROWS, in_order, number_within
-from brewatlas.operators.segments import vertex_degrees
+from brewatlas.operators.segments import reverse_if, vertex_degrees
 from brewatlas.workspace import save
 
 # The darts 2e and 2e + 1 belong to edge e.
 EDGE_OF_DART = "shiftright(id, 1)"
 
+# The region around everything.
+OUTSIDE = -1
+
 
 def trace_walks(edges: DataFrame, key: str) -> DataFrame:
     """The darts of distinct edges, connected within each value of `key`: key, id, x1, y1, x2, y2, walk and pos."""
@@ -71,6 +74,26 @@ def enclosed_pieces(walks: DataFrame, outlines: DataFrame, key: str) -> DataFram
     )
 
 
+def sided_darts(walks: DataFrame, outlines: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    """Every dart (key, x1, y1, x2, y2) with the region `a` on its left and the region `b` on its right."""
+    regions = outlines.where("doubled_area > 0").selectExpr("walk", "walk AS region")
+    return save(
+        walks.join(regions.union(pieces), "walk", "left")
+        .selectExpr(key, *ENDS, "id", f"nvl(region, {OUTSIDE}) AS a")
+        .selectExpr(key, *ENDS, "a", f"sum(a) OVER (PARTITION BY {EDGE_OF_DART}) - a AS b")
+    ).frame
+
+
+def trace_rings(border: DataFrame) -> DataFrame:
+    """Add `walk` and `pos` to the darts that have a `polygon` on their left only. No walk visits a position twice.
+
+    Shells run counter-clockwise and holes clockwise. They are traced from outside the polygon and then reversed, which
+    keeps a hole that touches its shell, or another hole, a ring of its own.
+    """
+    backwards = reverse_if(trace_walks(border, "polygon"), "true").withColumn("pos", F.expr("-pos"))
+    return save(backwards.join(border, ["polygon", *ENDS])).frame
+
+
 def polygons(edges: DataFrame, key: str) -> DataFrame:
     """The bounded regions into which each key's edges cut the plane.
 
@@ -79,22 +102,25 @@ def polygons(edges: DataFrame, key: str) -> DataFrame:
     """
     walks = trace_walks(edges, key)
     outlines = walk_outlines(walks, key)
-    holes = (
-        enclosed_pieces(walks, outlines, key)
-        .join(outlines, "walk")
-        .groupBy(F.expr("region AS walk"))
-        .agg(F.expr("sum(doubled_area) AS hole_area"), F.expr("sum(edges) AS hole_edges"))
-    )
-    extent = ["min_y", "min_x", "max_y", "max_x"]
-    regions = (
-        outlines.where("doubled_area > 0")
-        .join(holes, "walk", "left")
-        .selectExpr(
-            key, "doubled_area + nvl(hole_area, 0) AS doubled_area", "edges + nvl(hole_edges, 0) AS edges", *extent
-        )
-    )
-    return number_within(regions, key, [*extent, "doubled_area", "edges"]).selectExpr(
-        key, "int(seq + 1) AS polygon_no", "double(doubled_area) / 2e14 AS area", "edges", *extent
+    return _numbered_regions(outlines, enclosed_pieces(walks, outlines, key), key).drop("polygon")
+
+
+def polygon_rings(edges: DataFrame, key: str) -> DataFrame:
+    """The vertices of `polygons`: key, polygon_no, ring_no, is_hole, pos, x, y.
+
+    Every ring starts at its smallest position. The shell is ring 0, and holes follow by their first two positions.
+    """
+    walks = trace_walks(edges, key)
+    outlines = walk_outlines(walks, key)
+    pieces = save(enclosed_pieces(walks, outlines, key)).frame
+    darts = sided_darts(walks, outlines, pieces, key)
+    rings = trace_rings(darts.where(f"a NOT IN (b, {OUTSIDE})").selectExpr("a AS polygon", *ENDS))
+    summaries = ring_summaries(rings, "polygon").selectExpr("*", "doubled_area < 0 AS is_hole")
+    numbers = save(_numbered_regions(outlines, pieces, key).select(key, "polygon", "polygon_no"))
+    return (
+        ring_vertices(rings, summaries, "polygon", "is_hole", first_by="is_hole")
+        .join(numbers.for_join(), "polygon")
+        .selectExpr(key, "polygon_no", "ring_no - 1 AS ring_no", "is_hole", "pos", "x", "y")
     )
 
 
@@ -123,9 +149,10 @@ def ring_summaries(walks: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def ring_vertices(walks: DataFrame, rings: DataFrame, key: str, *facts: str) -> DataFrame:
+def ring_vertices(walks: DataFrame, rings: DataFrame, key: str, *facts: str, first_by: str = "start") -> DataFrame:
     """The walks summarised in `rings`, each from its smallest position: key, ring_no, pos, x, y and their `facts`."""
-    numbered = number_within(rings, key, ["start", "second"]).selectExpr("walk", "seq", "size", "start_pos", *facts)
+    numbered = number_within(rings, key, [first_by, "start", "second"])
+    numbered = numbered.selectExpr("walk", "seq", "size", "start_pos", *facts)
     return (
         walks.select(key, "walk", "pos", "x1", "y1")
         .join(save(numbered).for_join(), "walk")
@@ -172,6 +199,26 @@ def loose_edges(edges: DataFrame, key: str = "relation_id") -> DataFrame:
     )
 
 
+def _numbered_regions(outlines: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    """The rows of `polygons`, each with its outline's walk as `polygon`."""
+    holes = (
+        pieces.join(outlines, "walk")
+        .groupBy(F.expr("region AS walk"))
+        .agg(F.expr("sum(doubled_area) AS hole_area"), F.expr("sum(edges) AS hole_edges"))
+    )
+    extent = ["min_y", "min_x", "max_y", "max_x"]
+    regions = (
+        outlines.where("doubled_area > 0")
+        .join(holes, "walk", "left")
+        .withColumn("doubled_area", F.expr("doubled_area + nvl(hole_area, 0)"))
+        .withColumn("edges", F.expr("edges + nvl(hole_edges, 0)"))
+        .selectExpr(key, "walk AS polygon", "doubled_area", "edges", *extent)
+    )
+    return number_within(regions, key, [*extent, "doubled_area", "edges"]).selectExpr(
+        key, "polygon", "int(seq + 1) AS polygon_no", "double(doubled_area) / 2e14 AS area", "edges", *extent
+    )
+
+
 def _darts(edges: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Both directions of each edge, and their number.
 

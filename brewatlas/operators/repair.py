@@ -1,7 +1,7 @@
 """Mend borders that are open or cross themselves.
 
 1. Loose ends that face each other across a gap are joined by a straight edge.
-2. Edges are split wherever they cross or touch, so that they meet only at their ends.
+2. Edges are snap-rounded (see `noding`), so that they meet only at their ends.
 3. The edges now cut the plane into regions. A region is inside if the way to it from outside crosses, at the fewest, an
    odd number of edges. That keeps both loops of a figure of eight and both sides of an old inner border, but no hole.
 4. The mended border is made of the edges between inside and outside, so spurs and links between rings go.
@@ -14,31 +14,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewatlas.functions.geometry import END, ENDS, START, length, side_of_segment, z_order
+from brewatlas.functions.geometry import ENDS
+from brewatlas.operators import noding
 from brewatlas.operators.faces import (
-    EDGE_OF_DART,
+    OUTSIDE,
     enclosed_pieces,
     ring_summaries,
     ring_vertices,
+    sided_darts,
+    trace_rings,
     trace_walks,
     walk_outlines,
 )
 from brewatlas.operators.graphs import connected_components, depths_from
-from brewatlas.operators.ordering import number_within
-from brewatlas.operators.segments import in_squares, reverse_if, undirected, vertex_degrees
+from brewatlas.operators.nearest import close_pairs
+from brewatlas.operators.segments import undirected, vertex_degrees
 from brewatlas.workspace import Saved, save
 
 KEY = "relation_id"
 
-# An area's odd vertices are paired up within neighbourhoods of this many. It is even, so none is left over.
-ENDS_PER_NEIGHBOURHOOD = 256
-
-# Crossings are rounded to whole units, which can make new ones. An area that still has some after this many passes is
-# reported as not repaired.
-SPLIT_PASSES = 8
-
-_OTHER_ENDS = ("x3", "y3", "x4", "y4")
-_OUTSIDE = -1
+# An area with more odd vertices than this has them paired up by joins, until the rest fits in a task. The pairs are the
+# same either way.
+ENDS_PER_TASK = 2048
 
 
 @dataclass(frozen=True)
@@ -53,13 +50,8 @@ class Repair:
     border: DataFrame
 
     def rings(self) -> DataFrame:
-        """relation_id, ring_no, pos, x, y, is_hole and shell_no, the ring_no of the shell of the ring's polygon.
-
-        Shells run counter-clockwise and holes clockwise. They are traced from outside the polygon and then reversed,
-        which keeps a hole that touches its shell a ring of its own.
-        """
-        backwards = reverse_if(trace_walks(self.border, "polygon"), "true").withColumn("pos", F.expr("-pos"))
-        walks = save(backwards.join(self.border, ["polygon", *ENDS])).frame
+        """relation_id, ring_no, pos, x, y, is_hole and shell_no, the ring_no of the shell of the ring's polygon."""
+        walks = trace_rings(self.border)
         summaries = ring_summaries(walks, KEY, "polygon").selectExpr("*", "doubled_area < 0 AS is_hole")
         vertices = ring_vertices(walks, summaries, KEY, "polygon", "is_hole")
         shells = vertices.where("pos = 0 AND NOT is_hole").selectExpr("polygon", "ring_no AS shell_no")
@@ -71,114 +63,67 @@ def repair(edges: DataFrame) -> Repair:
     named = save(edges).frame
     odd = save(vertex_degrees(named, KEY).where("degree % 2 = 1")).frame
     patches = save(_patches(odd)).frame
-    patched = named.select(KEY, *ENDS).union(patches)
-    cuts = save(_cuts(patched))
+    placed = noding.in_boxes(save(undirected(named.select(KEY, *ENDS).union(patches))).frame, KEY)
+    contacts = save(noding.contacts(placed, KEY)).frame
 
     faults = save(
         odd.selectExpr(KEY, "'odd_ends' AS fault")
         .union(patches.selectExpr(KEY, "'gaps'"))
-        .union(cuts.frame.select(KEY, "x", "y").distinct().selectExpr(KEY, "'crossings'"))
+        .union(contacts.selectExpr(KEY, "'crossings'"))
         .groupBy(KEY)
         .agg(*(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in ("odd_ends", "gaps", "crossings")))
         .join(named.select(KEY, "name").distinct(), KEY)
     )
-    broken = save(undirected(patched.join(faults.for_join(), KEY, "left_semi"))).frame
-    for _ in range(SPLIT_PASSES):
-        if cuts.rows:
-            broken = save(_split(broken, cuts.frame)).frame
-            cuts = save(_cuts(broken))
-    return Repair(faults, save(_border_of_inside(broken.join(cuts.for_join(), KEY, "left_anti"))).frame)
+    broken = noding.snap_round(placed.join(faults.for_join(), KEY, "left_semi"), contacts, KEY)
+    return Repair(faults, save(_border_of_inside(save(broken).frame)).frame)
 
 
 def _patches(odd: DataFrame) -> DataFrame:
-    """The edges that close gaps."""
-    return (
-        number_within(odd, KEY, [F.expr(z_order("x", "y")), "x", "y"])
-        .selectExpr(KEY, "x", "y", "degree", f"seq div {ENDS_PER_NEIGHBOURHOOD} AS neighbourhood")
-        .groupBy(KEY, "neighbourhood")
-        .applyInPandas(_join_loose_ends, ", ".join(f"{name} bigint" for name in (KEY, *ENDS)))
-    )
+    """The edges that close gaps. All odd vertices of an area are paired, nearest first.
 
-
-def _join_loose_ends(odd: pd.DataFrame) -> pd.DataFrame:
-    """Pair odd vertices, nearest first. Two loose ends get an edge; the tip of a spur finds its root and gets none."""
-    x, y, degree = odd.sort_values(["x", "y"])[["x", "y", "degree"]].to_numpy().T
-    distance = np.hypot(x - x[:, None], y - y[:, None])
-    np.fill_diagonal(distance, np.inf)
-    patches = []
-    for _ in range(len(odd) // 2):
-        a, b = np.unravel_index(distance.argmin(), distance.shape)
-        distance[[a, b], :] = distance[:, [a, b]] = np.inf
-        if degree[a] == degree[b] == 1:
-            patches.append((odd[KEY].iloc[0], x[a], y[a], x[b], y[b]))
-    return pd.DataFrame(patches, columns=[KEY, *ENDS], dtype="int64")
-
-
-def _cuts(edges: DataFrame) -> DataFrame:
-    """Each edge with the points (x, y) at which another edge of its area crosses it or ends on it.
-
-    Edges meet in the squares of a grid that each area scales to the size of its own edges.
+    Two loose ends get an edge. The tip of a spur finds its root, and gets none. Vertices that are each other's nearest
+    are a pair whatever happens around them, so a pass takes all of those at once. Ties go to the smaller `lot`, a
+    hash, so that an evenly spaced row of vertices needs few passes too.
     """
-    sizes = edges.groupBy(KEY).agg(
-        F.expr("2 * avg(abs(x2 - x1)) + 2 AS width"), F.expr("2 * avg(abs(y2 - y1)) + 2 AS height")
-    )
-    placed = in_squares(edges.join(save(sizes).for_join(), KEY), "width", "height").select(KEY, "square", *ENDS)
-    pairs = (
-        placed.join(placed.toDF(KEY, "square", *_OTHER_ENDS), [KEY, "square"])
-        .where("(x1, y1, x2, y2) < (x3 AS x1, y3 AS y1, x4 AS x2, y4 AS y2)")
-        .selectExpr(
-            "*",
-            *(f"double({side_of_segment(f'x{end}', f'y{end}', _OTHER_ENDS)}) AS side{end}" for end in (1, 2)),
-            *(f"double({side_of_segment(f'x{end}', f'y{end}')}) AS side{end}" for end in (3, 4)),
-        )
-    )
-
-    def cut(edge: tuple[str, ...], condition: str, x: str, y: str) -> str:
-        return ", ".join([condition, *edge, x, y])
-
-    def ends_on(end: int, edge: tuple[str, ...]) -> str:
-        (x1, y1, x2, y2), x, y = edge, f"x{end}", f"y{end}"
-        between = f"double({x} - {x1}) * ({x} - {x2}) + double({y} - {y1}) * ({y} - {y2}) < 0"
-        return cut(edge, f"side{end} = 0 AND {between}", x, y)
-
-    crossing = [f"{axis}1 + bigint(rint(({axis}2 - {axis}1) * side1 / nullif(side1 - side2, 0)))" for axis in "xy"]
-    cases = [
-        *(cut(edge, "side1 * side2 < 0 AND side3 * side4 < 0", *crossing) for edge in (ENDS, _OTHER_ENDS)),
-        *(ends_on(end, _OTHER_ENDS) for end in (1, 2)),
-        *(ends_on(end, ENDS) for end in (3, 4)),
-    ]
-    return (
-        pairs.where("side1 * side2 <= 0 AND side3 * side4 <= 0")
-        .selectExpr(KEY, f"stack({len(cases)}, {', '.join(cases)}) AS (applies, {', '.join(ENDS)}, x, y)")
-        .where("applies")
-        .drop("applies")
-        .distinct()
-    )
-
-
-def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Replace each edge by the pieces between its cuts."""
-    along = f"(PARTITION BY {KEY}, {START}, {END} ORDER BY {length('x - x1', 'y - y1')}, x, y)"
-    stops = edges.selectExpr(KEY, *ENDS, "x1 AS x", "y1 AS y").union(cuts)
-    return undirected(
-        stops.selectExpr("*", *(f"nvl(lead({axis}) OVER {along}, {axis}2) AS next_{axis}" for axis in "xy")).selectExpr(
-            KEY, "x AS x1", "y AS y1", "next_x AS x2", "next_y AS y2"
-        )
-    )
+    ends = odd.selectExpr(KEY, "x", "y", "degree", "xxhash64(x, y) AS lot")
+    patches = ends.selectExpr(KEY, "x AS x1", "y AS y1", "x AS x2", "y AS y2").limit(0)
+    while (large := save(ends.groupBy(KEY).count().where(f"count > {ENDS_PER_TASK}").select(KEY))).rows:
+        nearness = "double(x - x1) * (x - x1) + double(y - y1) * (y - y1)"
+        pair = f"(PARTITION BY {KEY}, least(lot, other.lot), greatest(lot, other.lot))"
+        chosen = save(
+            close_pairs(ends.join(large.for_join(), KEY, "left_semi"), "lot", KEY)
+            .groupBy(*ends.columns)
+            .agg(F.expr(f"min(struct({nearness}, xxhash64(x1, y1) AS lot, x1, y1)) AS other"))
+            .selectExpr("*", f"count(1) OVER {pair} = 2 AS mutual", f"max(degree) OVER {pair} = 1 AS loose")
+        ).frame
+        closing = chosen.where("mutual AND loose AND lot < other.lot")
+        patches = patches.union(closing.select(KEY, "x", "y", "other.x1", "other.y1"))
+        unpaired = chosen.where("NOT mutual").select(ends.columns)
+        ends = save(ends.join(large.for_join(), KEY, "left_anti").union(unpaired)).frame
+    return patches.union(ends.groupBy(KEY).applyInPandas(_join_loose_ends, patches.schema.toNullable()))
+
+
+def _join_loose_ends(ends: pd.DataFrame) -> pd.DataFrame:
+    """The same passes over an area's table of distances."""
+    x, y, degree = ends.sort_values("lot")[["x", "y", "degree"]].to_numpy().T
+    nearness = np.square(x - x[:, None], dtype=float) + np.square(y - y[:, None], dtype=float)
+    np.fill_diagonal(nearness, np.inf)
+    partner, left = np.arange(len(x)), np.arange(len(x))
+    while len(left) > 1:
+        nearest = nearness[np.ix_(left, left)].argmin(axis=1)
+        mutual = nearest[nearest] == np.arange(len(left))
+        partner[left[mutual]], left = left[nearest[mutual]], left[~mutual]
+    a = np.flatnonzero((np.arange(len(x)) < partner) & (degree == 1) & (degree[partner] == 1))
+    return pd.DataFrame({KEY: ends[KEY].iloc[0], **dict(zip(ENDS, (x[a], y[a], x[partner[a]], y[partner[a]])))})
 
 
 def _border_of_inside(edges: DataFrame) -> DataFrame:
     """Of edges that meet only at their ends, those with the inside on their left only, each with its `polygon`."""
     walks = trace_walks(edges, KEY)
     outlines = walk_outlines(walks, KEY)
-    regions = outlines.where("doubled_area > 0").selectExpr("walk", "walk AS region")
-    darts = save(
-        walks.join(regions.union(enclosed_pieces(walks, outlines, KEY)), "walk", "left")
-        .selectExpr(KEY, *ENDS, "id", f"nvl(region, {_OUTSIDE}) AS a")
-        .selectExpr(KEY, *ENDS, "a", f"sum(a) OVER (PARTITION BY {EDGE_OF_DART}) - a AS b")
-    ).frame
+    darts = sided_darts(walks, outlines, enclosed_pieces(walks, outlines, KEY), KEY)
     adjacent = save(darts.select("a", "b").distinct()).frame
-    inside = depths_from(adjacent, _OUTSIDE).where("depth % 2 = 1").select("id")
+    inside = depths_from(adjacent, OUTSIDE).where("depth % 2 = 1").select("id")
     joined = adjacent.join(inside.toDF("a"), "a").join(inside.toDF("b"), "b")
     polygons = save(connected_components(inside.selectExpr("id AS a", "id AS b").unionByName(joined))).for_join()
     return (

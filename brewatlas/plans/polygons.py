@@ -6,9 +6,9 @@ from brewatlas.functions.coordinates import DECIMAL_ENDS, to_decimal_lat, to_dec
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.boundaries import city_edges
 from brewatlas.operators.elements import breweries
-from brewatlas.operators.faces import loose_edges, polygons, stitch_rings
+from brewatlas.operators.faces import loose_edges, polygon_rings, polygons, stitch_rings
 from brewatlas.operators.repair import repair
-from brewatlas.sources.tables import read_map
+from brewatlas.sources.tables import read_map, read_table
 
 _POSITION = (f"{to_decimal_lat('y')} AS lat", f"{to_decimal_lon('x')} AS lon")
 
@@ -27,6 +27,12 @@ def city_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_polygon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full geometry of each city name's polygons: one row per vertex of every shell and hole."""
+    rings = polygon_rings(city_edges(read_map(spark, data_dir), "name"), "name")
+    return rings.selectExpr("name", "polygon_no", "ring_no", "is_hole", "pos", *_POSITION)
+
+
 def boundary_loose_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dangling lines and bridges in city borders, which polygon building discards."""
     loose = loose_edges(city_edges(read_map(spark, data_dir), "relation_id"))
@@ -41,12 +47,12 @@ def boundary_rings_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and the self-crossing city borders, mended into polygons: one row per vertex of every shell and hole."""
-    mended = repair(city_edges(read_map(spark, data_dir), "relation_id", "name"))
-    return (
-        mended.rings()
-        .join(mended.faults.for_join(), "relation_id")
-        .selectExpr("relation_id", "name", "gaps", "crossings", "shell_no", "ring_no", "is_hole", "pos", *_POSITION)
-    )
+    return _mended_rings(read_map(spark, data_dir))
+
+
+def draft_boundary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borders as first drawn, with curls, stray nodes, repeated sides and many gaps, mended into polygons."""
+    return _mended_rings(read_table(spark, data_dir, "draft_elements"))
 
 
 def repaired_city_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +63,12 @@ def repaired_city_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     return mended.faults.frame.join(counts, "relation_id", "left").selectExpr(
         "relation_id", "name", "odd_ends", "gaps", "crossings", "breweries IS NOT NULL AS repaired", "breweries"
     )
+
+
+def _mended_rings(elements: DataFrame) -> DataFrame:
+    mended = repair(city_edges(elements, "relation_id", "name"))
+    return (
+        mended.rings()
+        .join(mended.faults.for_join(), "relation_id")
+        .selectExpr("relation_id", "name", "gaps", "crossings", "shell_no", "ring_no", "is_hole", "pos", *_POSITION)
+    )

@@ -19,6 +19,7 @@ from brewatlas.workspace import parallelism, scratch_path
 
 SCHEMAS = {
     "map_elements": ELEMENT_SCHEMA,
+    "draft_elements": ELEMENT_SCHEMA,
     "city_features": "feature_no bigint, feature string",
     "beer_styles": "style string",
     "checkin_messages": MESSAGE_SCHEMA,

@@ -1,14 +1,15 @@
 import random
+from collections import Counter
 from decimal import Decimal
 from itertools import pairwise
 
 import pytest
 
 from brewatlas.operators import faces
-from brewatlas.plans.polygons import boundary_loose_edges, boundary_rings_stitched, city_polygons
+from brewatlas.plans.polygons import boundary_loose_edges, boundary_rings_stitched, city_polygon_rings, city_polygons
 from brewatlas.plans.shared_sql import MAP
 from tests import brute_force, jts
-from tests.support import EDGE_SCHEMA, assert_same_rows, frame, path_edges, ring_edges, rows_of, square
+from tests.support import EDGE_SCHEMA, assert_same_rows, frame, in_order, path_edges, ring_edges, rows_of, square
 
 
 def degrees(*units):
@@ -36,6 +37,28 @@ def expected_polygons(spark, edges):
     return rows
 
 
+def expected_rings(spark, edges):
+    """Rows of key, polygon_no, ring_no, is_hole, pos, y, x."""
+
+    def doubled_area(ring):
+        return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in pairwise(ring))
+
+    def from_smallest(ring, sign):
+        points = [(y, x) for x, y in (ring if sign * doubled_area(ring) > 0 else ring[::-1])[1:]]
+        return points[points.index(min(points)) :] + points[: points.index(min(points))]
+
+    for key, own in brute_force.by_key(edges).items():
+        found = []
+        for shell, *holes in jts.polygonize(spark, own):
+            xs, ys = zip(*shell)
+            area = abs(doubled_area(shell)) - sum(abs(doubled_area(hole)) for hole in holes)
+            rings = [from_smallest(shell, 1), *sorted(from_smallest(hole, -1) for hole in holes)]
+            found.append((min(ys), min(xs), max(ys), max(xs), area, sum(map(len, rings)), rings))
+        for polygon_no, (*_, rings) in enumerate(sorted(found), 1):
+            for ring_no, ring in enumerate(rings):
+                yield from ((key, polygon_no, ring_no, ring_no > 0, pos, *point) for pos, point in enumerate(ring))
+
+
 @pytest.fixture(scope="module")
 def city_edges(database):
     return brute_force.by_key(database.sql(f"WITH {MAP} SELECT relation_id, x1, y1, x2, y2 FROM city_edge").fetchall())
@@ -55,6 +78,32 @@ def test_city_polygons(spark, data_dir, database):
     assert_same_rows(rows_of(city_polygons(spark, data_dir)), expected)
 
 
+def test_touching_holes_stay_apart_and_adjacent_ones_merge(spark, any_size):
+    touching = [(0, 0), (3, 1), (1, 3)], [(3, 1), (6, 1), (6, 3)]
+    rings = [square(0, 0, 20), *touching, square(8, 8, 2), square(10, 8, 2), square(14, 14, 5), square(15, 15, 1)]
+    edges = {edge for ring in rings for edge in ring_edges(None, *ring)} | set(path_edges(None, (20, 20), (19, 19)))
+    edges |= {*ring_edges(1, (0, 0), (4, 0), (9, 0), (9, 9), (4, 9), (0, 9)), *path_edges(1, (4, 0), (4, 9), (5, 5))}
+    found = faces.polygon_rings(frame(spark, edges, EDGE_SCHEMA), "relation_id")
+    assert_same_rows(rows_of(found.select(*found.columns[:-2], "y", "x")), expected_rings(spark, edges))
+
+
+def test_city_polygon_rings(spark, data_dir, database):
+    edges = database.sql(f"WITH {MAP} SELECT DISTINCT name, x1, y1, x2, y2 FROM city_edge").fetchall()
+
+    def shapes(rows):
+        """Polygons that are tied in their order may swap numbers, so they are compared without them."""
+        polygons = brute_force.by_key((row[:2], *row[2:]) for row in in_order(rows))
+        return Counter((name, tuple(vertices)) for (name, _), vertices in polygons.items())
+
+    found = rows_of(city_polygon_rings(spark, data_dir))
+    assert shapes(found) == shapes((*row[:5], *degrees(*row[5:])) for row in expected_rings(spark, edges))
+    areas = Counter()
+    for (*polygon, _), ring in brute_force.by_key((row[:3], *row[5:]) for row in found).items():
+        areas[tuple(polygon)] += sum(x1 * y2 - x2 * y1 for (y1, x1), (y2, x2) in pairwise(ring + ring[:1])) / 2
+    summaries = [row[:3] for row in expected_polygons(spark, edges)]
+    assert_same_rows([(*polygon, float(area)) for polygon, area in areas.items()], summaries)
+
+
 def test_loose_edges_even_where_edges_cross(spark, any_size):
     rng = random.Random(6)
     edges = set(maze(0, 3))

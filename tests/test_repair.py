@@ -1,16 +1,32 @@
+import math
 import random
 
 import pytest
 
+from brewatlas.operators import noding
+from brewatlas.operators import repair as repairing
 from brewatlas.operators.repair import repair
+from brewatlas.operators.segments import undirected
 from brewatlas.plans.boundaries_sql import BOUNDARY_QUALITY_REPORT
-from brewatlas.plans.polygons import boundary_repair, repaired_city_breweries
+from brewatlas.plans.polygons import boundary_repair, draft_boundary_repair, repaired_city_breweries
 from tests import jts, odd_rows
 from tests.brute_force import by_key
 from tests.support import EDGE_SCHEMA, frame, path_edges, ring_edges, rows_of, square, write_tables
 
 BOX = square(0, 0, 100)
 SOUND, GAP, TWO_GAPS, SPURS, LINKED_HOLE, INNER_BORDER, BOW_TIE, INWARD_LOOP, OVERSHOOT, LINE, SCRIBBLE = range(11)
+SLIVERS, KNOTS, GAP_COUNTS = 11, range(20, 40), (130, 235, 400)
+
+# A ring of nearly parallel sides, whose rounded crossings make new ones unless they are snapped.
+SLIVER_RING = [
+    (6283, 2331), (117726, 43566), (15609, 5781), (104935, 38828), (4968, 1846), (112777, 41727),
+    (2098, 778), (119369, 44166), (9871, 3652), (108828, 40273), (19488, 7216), (113989, 42181),
+]
+
+
+def circle(vertices, centre=0):
+    angles = (math.tau * step / vertices for step in range(vertices))
+    return [(centre + round(10**6 * math.cos(angle)), centre + round(10**6 * math.sin(angle))) for angle in angles]
 
 
 def multipolygon(spark, vertices):
@@ -44,7 +60,11 @@ def mended(spark):
         *path_edges(OVERSHOOT, (40, 0), (100, 0), (100, 100), (0, 100), (0, 0), (60, 0)),
         *path_edges(LINE, (0, 0), (5, 5), (10, 10)),
         *ring_edges(SCRIBBLE, *((rng.randrange(10**6), rng.randrange(10**6)) for _ in range(12))),
+        *ring_edges(SLIVERS, *SLIVER_RING),
+        *(edge for gaps in GAP_COUNTS for n, edge in enumerate(ring_edges(gaps, *circle(4 * gaps))) if n % 4),
     ]
+    for key in KNOTS:
+        edges += set(ring_edges(key, *((rng.randrange(-9, 9), rng.randrange(-9, 9)) for _ in range(10))))
     return repair(frame(spark, edges, EDGE_SCHEMA).selectExpr("*", "'Town' AS name"))
 
 
@@ -76,6 +96,52 @@ def test_a_ring_that_crosses_itself_often_becomes_valid(shapes):
     assert shapes[SCRIBBLE].getNumGeometries() > 2
 
 
+def test_crossings_closer_than_a_unit_become_valid_polygons(shapes):
+    assert all(shapes[key].isValid() and shapes[key].getArea() > 0 for key in (SLIVERS, *KNOTS))
+
+
+@pytest.mark.parametrize("gaps", GAP_COUNTS)
+def test_a_dashed_circle_becomes_the_whole_circle(shapes, gaps):
+    assert (shapes[gaps].isValid(), shapes[gaps].getNumGeometries(), shapes[gaps].getNumPoints()) == (True, 1, 4 * gaps + 1)
+    assert shapes[gaps].getLength() == pytest.approx(math.tau * 10**6, rel=1e-4)
+
+
+def test_loose_ends_get_the_same_patches_in_one_task_and_by_joins(spark, monkeypatch):
+    rng = random.Random(2)
+    spots = {(key, 7 * rng.randrange(20), 7 * rng.randrange(20)) for key in (1, 2) for _ in range(150)}
+    odd = frame(spark, [(*spot, rng.choice([1, 1, 1, 3])) for spot in spots], "relation_id long, x long, y long, degree long")
+    in_one_task = rows_of(undirected(repairing._patches(odd)))
+    monkeypatch.setattr(repairing, "ENDS_PER_TASK", 30)
+    assert rows_of(undirected(repairing._patches(odd))) == in_one_task != []
+
+
+def test_snapping_does_not_depend_on_the_boxes(spark, monkeypatch):
+    rng, edges, results = random.Random(4), set(), []
+    for _ in range(300):
+        x, y = rng.randrange(-40, 40), rng.randrange(-40, 40)
+        edges.update(path_edges(1, (x, y), (x + rng.randint(-6, 6), y + rng.randint(-6, 6))))
+    for limit in (1000, 1):
+        monkeypatch.setattr(noding, "CROWDED_EDGES", limit)
+        placed = noding.in_boxes(frame(spark, edges, EDGE_SCHEMA), "relation_id")
+        results.append(rows_of(noding.snap_round(placed, noding.contacts(placed, "relation_id"), "relation_id")))
+    assert results[0] == results[1]
+    lines = ", ".join(f"({x1} {y1}, {x2} {y2})" for _, x1, y1, x2, y2 in results[0])
+    assert jts.geometry(spark, f"MULTILINESTRING ({lines})").isSimple()
+
+
+def test_a_stray_node_does_not_multiply_the_pairs(spark):
+    edges = frame(spark, ring_edges(1, *circle(10_000, centre=5 * 10**8), (0, 0)), EDGE_SCHEMA)
+    assert noding.edge_pairs(noding.in_boxes(edges, "relation_id"), "relation_id").count() < 20 * 10_000
+
+
+def test_all_draft_borders_become_valid(spark, data_root):
+    rings = draft_boundary_repair(spark, str(data_root / "sf0.1"))
+    in_units = rings.selectExpr("relation_id", "shell_no", "is_hole", "ring_no", "pos", "lon * 10000000", "lat * 10000000")
+    repaired = by_key(rows_of(in_units))
+    assert len(repaired) > 100
+    assert all(multipolygon(spark, own).isValid() for own in repaired.values())
+
+
 def test_faults_are_reported_and_sound_borders_left_alone(mended, shapes):
     faults = by_key(rows_of(mended.faults.frame.select("relation_id", "odd_ends", "gaps", "crossings")))
     assert [faults[key] for key in (SOUND, TWO_GAPS, SPURS, BOW_TIE)] == [[], [(4, 2, 0)], [(4, 0, 0)], [(0, 0, 1)]]
