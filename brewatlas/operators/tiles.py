@@ -21,15 +21,17 @@ from brewatlas.workspace import Saved, save
 # A tile with more rows than this is cut up, as long as that makes its parts much emptier.
 CROWDED_ROWS = 8192
 
-_MAX_BITS = 30
-_WORLD = (f"{-(2**31)}L AS west", f"{-(2**31)}L AS south", f"{2**31}L AS east", f"{2**31}L AS north")
-_OWN_BOX = (
+# The sides of an entry's tile.
+OWN_BOX = (
     "tile_west AS west",
     "tile_south AS south",
     "tile_west + shiftleft(1L, x_bits) AS east",
     "tile_south + shiftleft(1L, y_bits) AS north",
 )
 
+_MAX_BITS = 30
+_WORLD = (f"{-(2**31)}L AS west", f"{-(2**31)}L AS south", f"{2**31}L AS east", f"{2**31}L AS north")
+
 
 def tile_bits(segments: str, run: str, rise: str, cover: str) -> dict[str, str]:
     """SQL for x_bits and y_bits, the base-2 logarithms of the smallest tiles that keep the index linear in size.
@@ -84,7 +86,7 @@ class TileIndex:
 
     def footprint(self) -> DataFrame:
         """Boxes (west, south, east, north) that don't overlap and together cover all areas."""
-        return self.saved().frame.selectExpr(*_OWN_BOX).distinct()
+        return self.saved().frame.selectExpr(*OWN_BOX).distinct()
 
     def bundle(self, points: DataFrame) -> DataFrame:
         """Stand-ins (x, y) with the number of `points` that they stand for, which lie in the same areas as they do.
@@ -93,7 +95,7 @@ class TileIndex:
         """
         on_border = save(
             self.saved()
-            .frame.selectExpr("*", *_OWN_BOX)
+            .frame.selectExpr("*", *OWN_BOX)
             .where("x1 > west OR x2 < east OR greatest(y1, y2) >= south")
             .selectExpr("tile", "true AS on_border")
             .distinct()
@@ -197,6 +199,6 @@ def _crowded_tiles(entries: DataFrame) -> DataFrame:
 def _cut(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """Replace the rows of the crowded tiles by those of their parts."""
     boxed = entries.join(crowded, "tile").selectExpr(
-        "area", *ENDS, *_OWN_BOX, "part_x_bits AS x_bits", "part_y_bits AS y_bits"
+        "area", *ENDS, *OWN_BOX, "part_x_bits AS x_bits", "part_y_bits AS y_bits"
     )
     return entries.join(crowded, "tile", "left_anti").unionByName(_deal_out(boxed))

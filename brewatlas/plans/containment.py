@@ -12,6 +12,7 @@ from brewatlas.operators.boundaries import shared_stretches, with_vertices
 from brewatlas.operators.elements import breweries, cities, members, nodes
 from brewatlas.operators.graphs import connected_components
 from brewatlas.operators.nearest import nearest_segment, segments_within
+from brewatlas.operators.overlaps import overlaps, shared_points
 from brewatlas.sources.tables import read_map
 from brewatlas.workspace import save, scratch_path
 
@@ -129,6 +130,15 @@ def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of cities that overlap, the land that both claim, and the breweries that are therefore counted twice."""
+    elements = read_map(spark, data_dir)
+    areas = Areas.of_map(elements)
+    counted_twice = shared_points(areas, breweries(elements), "brewery_id")
+    pairs = overlaps(areas).join(counted_twice, ["a", "b"], "left")
+    return pairs.selectExpr("a AS relation_a", "b AS relation_b", "area", "nvl(points, 0) AS breweries")
+
+
 def node_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged nodes per city. Away from borders they are counted in bulk, tile by tile, which loses no accuracy."""
     elements = read_map(spark, data_dir)
