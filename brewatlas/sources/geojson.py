@@ -20,7 +20,10 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The features of a file or folder, numbered from 1. Any other kind of document raises `InputError`."""
+    """The features of a file or folder, numbered from 1. Any other kind of document raises `InputError`.
+
+    So does a folder of several files that don't all number their features, as nothing tells which feature comes first.
+    """
     files.require(spark, path, "the gazetteer")
     entries = save(
         spark.read.text(path, wholetext=True)
@@ -29,12 +32,20 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
             "type <=> 'FeatureCollection' AND features IS NOT NULL AS accepted",
             "posexplode_outer(zip_with(features, nvl(feature_numbers, array()), (text, number) -> (text, number)))",
         )
-        .selectExpr("accepted", "nvl(col.number, pos + 1) AS feature_no", "nvl(col.text, 'null') AS feature"),
+        .selectExpr(
+            "accepted",
+            "if(pos = 0, col.number IS NOT NULL, NULL) AS file_has_numbers",
+            "nvl(col.number, pos + 1) AS feature_no",
+            "nvl(col.text, 'null') AS feature",
+        ),
         accepted="bool_and(accepted)",
+        ordered="count(file_has_numbers) < 2 OR bool_and(file_has_numbers)",
     )
     if not entries.metrics["accepted"]:
         raise InputError(f"the gazetteer is no GeoJSON FeatureCollection: {path}")
-    return entries.frame.where("feature_no IS NOT NULL").drop("accepted")
+    if not entries.metrics["ordered"]:
+        raise InputError(f"the gazetteer has several files, and not all of them have feature_numbers: {path}")
+    return entries.frame.where("feature_no IS NOT NULL").select("feature_no", "feature")
 
 
 def write_features(features: DataFrame, path: str) -> None:

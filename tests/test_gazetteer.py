@@ -30,6 +30,13 @@ def test_the_lookup_keeps_the_last_whole_feature_and_sets_unusable_ones_aside(sp
         load_gazetteer(spark, f"{tmp_path}/cities.geojson", f"{tmp_path}/out", strict=True)
 
 
+def test_a_folder_of_plain_collections_is_refused(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.geojson").write_text(collection(feature("7", name)))
+    with pytest.raises(InputError, match="feature_numbers"):
+        read_features(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "document",
     [feature("1"), '{"type":"FeatureCollection"}', f"[{collection()}]", collection(feature("1"))[:-9], "", "null"],
