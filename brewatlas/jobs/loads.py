@@ -1,5 +1,7 @@
 """Jobs that turn raw inputs into checked, typed tables, and archived check-ins back into messages."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from brewatlas.errors import InputError
 from brewatlas.operators.elements import HAS_POSITION
 from brewatlas.operators.gazetteer import city_lookup, parse_features
 from brewatlas.operators.messages import CHECKIN_COLUMNS, decode_checkins, encode_checkins, invalid_messages
+from brewatlas.operators.ordering import number_rows
 from brewatlas.sources.elements import read_extract
 from brewatlas.sources.geojson import read_features
 from brewatlas.sources.stores import write_table
@@ -72,12 +75,18 @@ def load_checkins(messages: DataFrame, output: str, strict: bool = False) -> tup
     )
 
 
-def publish_history(history: DataFrame, topic: Topic, batch_no: int = 0) -> None:
-    """Publish the complete rows of a check-in archive as keyed JSON messages, stamped with their senders' times."""
-    messages = encode_checkins(history.select(*CHECKIN_COLUMNS).dropna()).selectExpr(
-        "monotonically_increasing_id() AS log_offset",
+def publish_history(history: DataFrame, topic: Topic, name: str | None = None) -> None:
+    """Publish the complete rows of a check-in archive as keyed JSON messages, stamped with their senders' times.
+
+    They are put in order of time, which the counter needs. A folder topic takes each `name` once, so naming an archive
+    guards against publishing it twice.
+    """
+    in_time = number_rows(history.select(*CHECKIN_COLUMNS).dropna(), ["timestamp_ms", "city_id", "style"])
+    messages = encode_checkins(in_time.frame).selectExpr(
+        "seq AS log_offset",
         f"timestamp_millis(least(greatest(timestamp_ms, 0), {_LATEST_MS})) AS received_at",
         "msg_key",
         "payload",
     )
-    topic.publish(messages, batch_no)
+    if not topic.publish(messages, 0, name or uuid.uuid4().hex):
+        raise InputError(f"an archive named {name} has been published to this topic before")

@@ -37,6 +37,12 @@ def decode_updates(messages: DataFrame) -> DataFrame:
     return _decode(messages, UPDATE_FIELDS, "city_id >= 0", "count >= 0")
 
 
+def decode_events(messages: DataFrame) -> DataFrame:
+    """Like `decode_updates`, for the map's events {count, feature}, whose key names their city."""
+    values = {"city_id": "try_cast(msg_key AS bigint)", "count": "from_json(payload, 'count bigint').count"}
+    return _judged(messages.selectExpr("*", once(**values)), list(values), "city_id >= 0", "count >= 0")
+
+
 def invalid_messages(decoded: DataFrame) -> DataFrame:
     """The messages that could not be decoded, as they came."""
     return decoded.where("NOT valid").selectExpr(*MESSAGE_COLUMNS)
@@ -74,12 +80,17 @@ def _decode(messages: DataFrame, fields: Fields, *conditions: str) -> DataFrame:
         part += 4 if kind == "string" else 2
         from_parts = f"parts[{part - 1}]" if kind == "string" else f"bigint(btrim(parts[{part}], ':,}}'))"
         values[column] = f"if(parts IS NULL, {_READ_VALUE[kind]('value', field)}, {from_parts})"
-    valid = " AND ".join([*(f"{column} IS NOT NULL" for column in values), *conditions])
-    return (
+    decoded = (
         messages.selectExpr("*", once(parts=f"""if(payload RLIKE {quoted(plain)}, split(payload, '"'), NULL)"""))
         .selectExpr("*", once(sealed=f"if(parts IS NULL, {jsonvalues.parse_sealed('payload')}, NULL)"))
         .selectExpr("*", f"{jsonvalues.unseal('sealed', 'payload')} AS value")
         .selectExpr(*messages.columns, once(**values))
-        .selectExpr("*", f"{valid} AS valid")
-        .selectExpr(*messages.columns, "valid", *(f"if(valid, {column}, NULL) AS {column}" for column in values))
     )
+    return _judged(decoded, list(values), *conditions)
+
+
+def _judged(decoded: DataFrame, columns: list[str], *conditions: str) -> DataFrame:
+    """Put `valid` before the decoded columns, and blank them where it is false."""
+    valid = " AND ".join([*(f"{column} IS NOT NULL" for column in columns), *conditions])
+    blanked = (f"if(valid, {column}, NULL) AS {column}" for column in columns)
+    return decoded.selectExpr("*", f"{valid} AS valid").selectExpr(f"* EXCEPT ({', '.join(columns)})", *blanked)

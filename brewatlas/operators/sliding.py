@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from brewatlas.errors import InputError
 from brewatlas.functions.periods import period_number
 from brewatlas.operators.ordering import ALL_ROWS, ROWS_SO_FAR
-from brewatlas.workspace import parallelism
 
 DEFAULT_WINDOW_MS = 20_000
 
@@ -33,15 +32,14 @@ def arrivals_of(checkins: DataFrame, at_ms: str = "timestamp_ms") -> DataFrame:
     return checkins.groupBy("city_id", F.expr(f"{at_ms} AS at_ms")).agg(F.expr("count(1) AS checkins"))
 
 
-def count_steps(arrivals: DataFrame, window_ms: int | str, tie_break: Sequence[str] = ()) -> DataFrame:
+def count_steps(arrivals: DataFrame, window_ms: int | str) -> DataFrame:
     """Two steps per row of arrivals, a rise and a fall: its columns, `delta` (1 or -1) and `count` after the step.
 
-    Falls come before rises at equal times, and `tie_break` orders rows that share a city and time. If `window_ms` names
-    a column, each of its values is counted apart.
+    Falls come before rises at equal times. If `window_ms` names a column, each of its values is counted apart.
     """
     others = [name for name in arrivals.columns if name != "at_ms"]
     span = ["city_id", "span", *([window_ms] if window_ms in others else [])]
-    in_span = f"PARTITION BY {', '.join(span)} ORDER BY {', '.join(['phase', 'delta', *tie_break])}"
+    in_span = f"PARTITION BY {', '.join(span)} ORDER BY phase, delta"
     live_at_start = f"sum(if(delta < 0, checkins, 0)) OVER ({in_span} {ALL_ROWS})"
     change_so_far = f"sum(delta * checkins) OVER ({in_span} {ROWS_SO_FAR})"
     return (
@@ -61,7 +59,7 @@ def single_changes(steps: DataFrame) -> DataFrame:
     """One row per check-in of each step, with consecutive counts: city_id, at_ms, delta, count."""
     return (
         steps.selectExpr("*", f"explode(sequence(0L, checkins - 1, {PIECE_CHANGES}L)) AS piece")
-        .repartition(parallelism(steps), "city_id", "at_ms", "piece")
+        .hint("rebalance", "city_id", "at_ms", "piece")
         .selectExpr("*", f"explode(sequence(piece, least(piece + {PIECE_CHANGES}, checkins) - 1)) AS to_come")
         .selectExpr("city_id", "at_ms", "delta", "count - delta * to_come AS count")
     )

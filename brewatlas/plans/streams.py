@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewatlas.functions.periods import DAY_MS
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.messages import CHECKIN_SCHEMA
 from brewatlas.operators.sliding import DEFAULT_WINDOW_MS
@@ -16,7 +17,7 @@ from brewatlas.sources.tables import (
     stream_table,
     styles_path,
 )
-from brewatlas.sources.topics import FolderTopic
+from brewatlas.sources.topics import FolderTopic, LogTopic, Topics
 from brewatlas.streaming.breweries import BreweryCounts
 from brewatlas.streaming.checkins import CheckinArchive, CityTotals, EventTimeCounts
 from brewatlas.streaming.control import await_input, catch_up, running
@@ -24,10 +25,11 @@ from brewatlas.streaming.counter import UPDATE_SCHEMA, SlidingCounter
 from brewatlas.streaming.live_map import EVENT_SCHEMA, Enricher, LiveMap
 from brewatlas.streaming.replay import Replay
 from brewatlas.streaming.retries import RetrySuppressor
-from brewatlas.streaming.wall_clock import await_expiry, start_wall_clock_counter
-from brewatlas.workspace import scratch_path
+from brewatlas.streaming.wall_clock import WallClockCounter, await_expiry, await_lull
+from brewatlas.workspace import save, scratch_path
 
 BLINK_WINDOW_MS = 10
+BRISK_TRIGGER_MS = 100
 
 
 def stream_city_count_updates(spark: SparkSession, data_dir: str, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
@@ -36,7 +38,7 @@ def stream_city_count_updates(spark: SparkSession, data_dir: str, window_ms: int
     counter = SlidingCounter(spark, scratch_path(spark, "counter"), updates, window_ms)
     with running(counter.start(replay.stream(), read_styles(spark, styles_path(spark, data_dir)))) as query:
         replay.deliver(query)
-    counter.drain()
+        counter.drain(query)
     return updates.read(UPDATE_SCHEMA).select("city_id", "at_ms", "delta", "count", "msg_key", "payload")
 
 
@@ -48,26 +50,44 @@ def stream_counter_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         counter = SlidingCounter(spark, folder, updates)
         with running(counter.start(replay.stream(), styles)) as query:
             replay.deliver(query, share)
-    counter.drain()
+            if share == 1.0:
+                counter.drain(query)
     return _summary(updates, "max(count) AS peak", "sum(count) AS count_sum", "max(at_ms) AS last_ms")
 
 
 def stream_wall_clock_counter(spark: SparkSession, data_dir: str, window_ms: int = BLINK_WINDOW_MS) -> DataFrame:
     """Per city, a summary of the updates of the counter that expires check-ins by the machine's clock."""
     messages, styles = stream_spread(spark, data_dir, "checkin_messages"), read_table(spark, data_dir, "beer_styles")
-    updates, progress = _new_topic(spark, "updates"), scratch_path(spark, "counter")
-    with running(start_wall_clock_counter(messages, styles, updates, progress, window_ms)) as query:
+    updates = _new_topic(spark, "updates")
+    counter = WallClockCounter(spark, scratch_path(spark, "counter"), updates, window_ms)
+    with running(counter.start(messages, styles, BRISK_TRIGGER_MS)) as query:
         await_expiry(query)
     return _summary(updates, "min(count) AS lowest", "max_by(count, log_offset) AS last_count", "max(count) AS peak")
 
 
+def stream_live_counter_reset(spark: SparkSession, data_dir: str, window_ms: int = DAY_MS) -> DataFrame:
+    """The updates that the live counter publishes and logs when it is stopped and reset halfway through the messages."""
+    messages, styles = read_spread(spark, data_dir, "checkin_messages"), read_table(spark, data_dir, "beer_styles")
+    at_us = "unix_micros(received_at)"
+    lowest, first_us, last_us = messages.selectExpr("min(log_offset)", f"min({at_us})", f"max({at_us})").fillna(0).first()
+    early = f"{at_us} - {first_us}L < {last_us}L - {at_us}"
+    checkins, updates = _new_topic(spark, "checkins"), _new_topic(spark, "updates")
+    counter = WallClockCounter(spark, scratch_path(spark, "counter"), Topics((updates, LogTopic())), window_ms)
+    for batch_no, half in enumerate([early, f"NOT {early}"]):
+        checkins.publish(messages.where(half).withColumn("log_offset", F.col("log_offset") - lowest), batch_no, "replay")
+        with running(counter.start(checkins.stream(), styles, BRISK_TRIGGER_MS)) as query:
+            await_lull(query)
+        counter.reset()
+    return updates.read(UPDATE_SCHEMA).select("run", "city_id", "count", "msg_key", "payload")
+
+
 def stream_enriched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid update of a known city as the JSON event that map clients get, with the city's whole feature."""
     events = _new_topic(spark, "events")
     enricher = Enricher(spark, scratch_path(spark, "enricher"), read_lookup(spark, data_dir), events)
     catch_up(enricher.start(stream_spread(spark, data_dir, "update_messages")))
     return events.read(EVENT_SCHEMA).selectExpr(
-        "log_offset", "city_id", "count", "feature_no", "name", "payload AS event"
+        "source_offset AS log_offset", "city_id", "count", "feature_no", "name", "payload AS event"
     )
 
 
@@ -79,15 +99,19 @@ def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_checkins_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map as it stands at the last check-in, with the counter and the marker table running as one chain."""
-    replay, updates = _replay(spark, data_dir), _new_topic(spark, "updates")
+    """The map as it stands at the last check-in, with counter, consumer and marker table running as one chain."""
+    replay, updates, events = _replay(spark, data_dir), _new_topic(spark, "updates"), _new_topic(spark, "events")
+    lookup = save(read_lookup(spark, data_dir)).frame
     counter = SlidingCounter(spark, scratch_path(spark, "counter"), updates)
-    live_map = LiveMap(spark, scratch_path(spark, "live_map"), read_lookup(spark, data_dir))
+    enricher = Enricher(spark, scratch_path(spark, "enricher"), lookup, events)
+    live_map = LiveMap(spark, scratch_path(spark, "live_map"), lookup)
     with (
         running(counter.start(replay.stream(), read_table(spark, data_dir, "beer_styles"))) as counting,
-        running(live_map.start(updates.stream())) as mapping,
+        running(enricher.start(updates.stream())) as enriching,
+        running(live_map.start(events.stream(), enriched=True)) as mapping,
     ):
         replay.deliver(counting)
+        await_input(enriching)
         await_input(mapping)
     return live_map.read().select("city_id", "count", "radius", "label")
 
@@ -125,7 +149,7 @@ def stream_retry_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, kept = _replay(spark, data_dir), _new_topic(spark, "kept")
     with running(RetrySuppressor(spark, scratch_path(spark, "retries"), kept).start(replay.stream())) as query:
         replay.deliver(query)
-    return kept.read(f"log_offset bigint, {CHECKIN_SCHEMA}")
+    return kept.read(f"source_offset bigint, {CHECKIN_SCHEMA}").withColumnRenamed("source_offset", "log_offset")
 
 
 def stream_brewery_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:

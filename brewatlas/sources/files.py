@@ -1,5 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
+import time
+from bisect import bisect_left
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from brewatlas.errors import InputError
@@ -17,6 +22,21 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise InputError(f"{what} does not exist: {path}")
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, in order. A missing folder holds nothing."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many exist of some paths that are numbered from 0 without gaps. It takes a few looks, and no listing."""
+    beyond = 1
+    while exists(spark, path_of(beyond - 1)):
+        beyond *= 2
+    return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not exists(spark, path_of(number)))
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     file_system, pattern = _resolve(spark, path)
     return sum(file_system.getContentSummary(found.getPath()).getLength() for found in file_system.globStatus(pattern))
@@ -41,6 +61,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def rename_if_free(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a finished folder a name that another writer may take first, and tell whether it got it."""
+    file_system, location = _resolve(spark, source)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    without_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(location, _resolve(spark, target)[1], without_options)
+    except Py4JJavaError:
+        if not exists(spark, target):
+            raise
+        return False
+    return True
+
+
+def date_in_order(spark: SparkSession, folder: str, after_ms: int) -> int:
+    """Give a folder's files rising times by name, since a stream reads files by their times. Returns the last."""
+    at_ms = max(after_ms, time.time_ns() // 10**6)
+    for name in names(spark, folder):
+        at_ms += 1
+        file_system, location = _resolve(spark, f"{folder}/{name}")
+        file_system.setTimes(location, at_ms, -1)
+    return at_ms
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     file_system, location = _resolve(spark, path)
@@ -65,6 +110,14 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def settle_note(spark: SparkSession, path: str, text: str) -> str:
+    """The text of a small file, which is the given one if there was no such file yet."""
+    if (settled := read_note(spark, path)) is not None:
+        return settled
+    write_note(spark, path, text)
+    return text
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

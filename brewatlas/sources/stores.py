@@ -15,13 +15,14 @@ from brewatlas.sources import files
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one folder per batch. A folder appears whole, and is never written again."""
+    """A job's own table, which grows by one folder per batch. A folder appears whole, and is never written again."""
 
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        name = f"batch-{batch_no:010d}"
+    def append(self, rows: DataFrame, batch_no: int, writer: str = "batch") -> None:
+        """Add a batch, unless this writer has added it before."""
+        name = f"{writer}-{batch_no:010d}"
         if not files.exists(self.spark, f"{self.path}/{name}"):
             rows.write.mode("overwrite").parquet(f"{self.path}/_drafts/{name}")
             files.rename(self.spark, f"{self.path}/_drafts/{name}", f"{self.path}/{name}")

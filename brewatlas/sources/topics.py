@@ -4,10 +4,15 @@ Either kind is read as log_offset, received_at, msg_key and payload, where the o
 which its messages were published.
 """
 
-from dataclasses import dataclass
-from typing import Protocol
+import json
+import sys
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from typing import Any, Protocol
+from urllib.parse import parse_qsl, quote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from brewatlas.errors import InputError
 from brewatlas.sources import files
@@ -18,6 +23,7 @@ MESSAGE_SCHEMA = "log_offset bigint, received_at timestamp, msg_key string, payl
 # A backlog is worked off in micro-batches of at most this size.
 BYTES_PER_BATCH = 16 * 2**30
 MESSAGES_PER_BATCH = 2**28
+MESSAGES_PER_FILE = 2**22
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITIONS = 2**16
@@ -27,13 +33,20 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages from the start, as a stream."""
 
-    def publish(self, messages: DataFrame, batch_no: int) -> None:
-        """Add a batch of messages, in the order of their log_offset."""
+    def publish(self, messages: DataFrame, batch_no: int, writer: str) -> bool:
+        """Add a writer's batch of messages, and tell whether it was new, as far as the topic can know.
+
+        Their log_offset is distinct, not negative and rising for each key. The topic gives them its own.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files under a path. Publishing is exactly-once by batch number, and keeps any further columns."""
+    """Parquet files under a path, one numbered folder per batch. Publishing is exactly-once, and keeps further columns.
+
+    Any number of writers may share it. Each folder notes whose batch it is and where its offsets end. A writer goes on
+    from the last folder, and starts over if another one takes the next number first.
+    """
 
     spark: SparkSession
     path: str
@@ -44,54 +57,111 @@ class FolderTopic:
         return self
 
     def stream(self) -> DataFrame:
-        """A published batch is never split over micro-batches, as its files have no order."""
-        return stream_files(self.spark, self.path, MESSAGE_SCHEMA, batch_bytes=None)
+        """A batch that is split over micro-batches comes in the order of the partitions that it was published from."""
+        return stream_files(self.spark, self.path, MESSAGE_SCHEMA)
 
     def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         return AppendTable(self.spark, self.path).read(schema)
 
-    def publish(self, messages: DataFrame, batch_no: int) -> None:
-        AppendTable(self.spark, self.path).append(messages, batch_no)
+    def publish(self, messages: DataFrame, batch_no: int, writer: str) -> bool:
+        batch = f"{quote(writer, safe='')}-{batch_no}"
+        number = files.count_numbered(self.spark, self._folder)
+        first_tried = int(files.settle_note(self.spark, f"{self.path}/_attempts/{batch}", str(number)))
+        if any(self._note(since)["batch"] == batch for since in range(first_tried, number)):
+            return False
+        while not files.rename_if_free(self.spark, self._draft(messages, batch, number), self._folder(number)):
+            number = files.count_numbered(self.spark, self._folder)
+        return True
+
+    def _draft(self, messages: DataFrame, batch: str, number: int) -> str:
+        """Write a batch to follow the folders before `number`, out of the readers' sight."""
+        last = self._note(number - 1) if number else {"end": 0, "dated_ms": 0}
+        draft, written = f"{self.path}/_drafts/{batch}", Observation()
+        end = F.expr(f"nvl(max(log_offset) + 1, {last['end']}L) AS end")
+        shifted = messages.withColumn("log_offset", F.col("log_offset") + last["end"]).observe(written, end)
+        shifted.write.mode("overwrite").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(draft)
+        note = {"batch": batch, "dated_ms": files.date_in_order(self.spark, draft, last["dated_ms"]), **written.get}
+        files.write_note(self.spark, f"{draft}/_note", json.dumps(note))
+        return draft
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/messages-{number:010d}"
+
+    def _note(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_note(self.spark, f"{self._folder(number)}/_note"))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path. Publishing is at-least-once."""
+    """Needs Spark's Kafka connector on the class path. Publishing is at-least-once.
+
+    `settings` go to the Kafka client as they are, such as group.id, client.id or security.protocol.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": MESSAGES_PER_BATCH}
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.load(**options))
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **options, **self.client_options()))
 
-    def publish(self, messages: DataFrame, batch_no: int) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+    def publish(self, messages: DataFrame, batch_no: int, writer: str) -> bool:
+        to_kafka_records(messages).write.save(format="kafka", topic=self.name, **self.client_options())
+        return True
 
+    def client_options(self) -> dict[str, str]:
+        return {f"kafka.{name}": value for name, value in {**self.settings, "bootstrap.servers": self.servers}.items()}
 
-class ConsoleTopic:
-    """Shows the first messages of every batch, for watching a job at work."""
+
+class Sink:
+    """A topic that can only be written to."""
 
     def stream(self) -> DataFrame:
-        raise InputError("the console can only be written to")
+        raise InputError("the console and the log can only be written to")
+
+
+class ConsoleTopic(Sink):
+    """Prints every payload on the job's own console, in order, for watching a job at work."""
+
+    def publish(self, messages: DataFrame, batch_no: int, writer: str) -> bool:
+        for message in messages.orderBy("log_offset").select("payload").toLocalIterator():
+            print(message.payload, flush=True)
+        return True
+
+
+class LogTopic(Sink):
+    """Prints every payload to the log of the executor that has it, which keeps up with any amount of traffic."""
 
-    def publish(self, messages: DataFrame, batch_no: int) -> None:
-        messages.orderBy("log_offset").select("msg_key", "payload").show(truncate=False)
+    def publish(self, messages: DataFrame, batch_no: int, writer: str) -> bool:
+        messages.select("payload").foreachPartition(_print_payloads)
+        return True
+
+
+@dataclass(frozen=True)
+class Topics(Sink):
+    """Several topics that all get every batch."""
+
+    topics: tuple[Topic, ...]
+
+    def publish(self, messages: DataFrame, batch_no: int, writer: str) -> bool:
+        return all([topic.publish(messages, batch_no, writer) for topic in self.topics])
 
 
 def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic:
-    """The topic at kafka://host:port[,host:port]/name, on console://, or in a folder, which is made if `create`."""
-    if address == "console://":
-        return ConsoleTopic()
+    """The topic at an address: console://, log://, a Kafka topic, or a folder, which is made if `create`.
+
+    A Kafka topic is kafka://host:port[,host:port]/name[?setting=value&setting=value].
+    """
+    if address in ("console://", "log://"):
+        return ConsoleTopic() if address == "console://" else LogTopic()
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address).create() if create else FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not name:
+    _, servers, name, settings, _ = urlsplit(address)
+    if not servers or not name[1:]:
         raise InputError(f"a Kafka topic is written kafka://host:port/name, not {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name[1:], dict(parse_qsl(settings)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -110,10 +180,12 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return by_key.selectExpr("msg_key AS key", "payload AS value")
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", batch_bytes: int | None = BYTES_PER_BATCH
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """A file, or the files that are or will be under a folder, as a stream."""
     files.require(spark, path, "the stream's input")
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.load(path, file_format, schema, **options)
+
+
+def _print_payloads(messages: Iterable[Row]) -> None:
+    sys.stderr.writelines(f"{message.payload}\n" for message in messages)

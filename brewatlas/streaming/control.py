@@ -1,12 +1,15 @@
 """Starting, finishing and stopping streaming queries."""
 
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from brewatlas.sources import files
 from brewatlas.sources.stores import no_rows
 from brewatlas.workspace import save
 
@@ -16,25 +19,44 @@ POLL_SECONDS = 0.05
 Process = Callable[[DataFrame, int], None]
 
 
-def start_batches(stream: DataFrame, process: Process, progress: str, output_mode: str = "append") -> StreamingQuery:
-    """Run `process` on every micro-batch, keeping the query's progress in the folder `progress`."""
-    return stream.writeStream.foreachBatch(process).start(outputMode=output_mode, checkpointLocation=progress)
+def start_batches(
+    stream: DataFrame, process: Process, progress: str, output_mode: str = "append", trigger_ms: int = 0
+) -> StreamingQuery:
+    """Run `process` on every micro-batch, at most every `trigger_ms`, keeping the query's progress in that folder."""
+    writer = stream.writeStream.foreachBatch(process).trigger(processingTime=f"{trigger_ms} milliseconds")
+    return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 
 def start_stateful(stream: DataFrame, process: Process, progress: str, output_mode: str = "append") -> StreamingQuery:
-    """Like `start_batches`, after a stateful operator, and leaving out empty batches.
+    """Like `start_batches`, after a stateful operator, and leaving out empty batches."""
+    return start_routed([(stream, process)], progress, output_mode)
 
-    Spark commits state by computing the batch. So each one is computed exactly once, even where `process` reads it
+
+def start_routed(
+    routes: Sequence[tuple[DataFrame, Process]], progress: str, output_mode: str = "append", trigger_ms: int = 0
+) -> StreamingQuery:
+    """Run stateful streams as one query, giving each one's rows of a batch, if it has any, to its own function.
+
+    Spark commits state by computing the batch. So each one is computed exactly once, even where a function reads it
     twice or skips it as a replay. It is then moved to the caller's session, because a stateful query's own session has
     adaptive execution, and with it the splitting of hot join keys, switched off.
     """
 
     def process_saved(batch: DataFrame, batch_id: int) -> None:
-        if (saved := save(batch)).rows:
-            at_home = no_rows(stream.sparkSession, batch.schema.toNullable().toDDL())
-            process(at_home.union(saved.frame), batch_id)
+        saved = save(batch, routes="collect_set(route)")
+        for route in sorted(saved.metrics["routes"]):
+            stream, process = routes[route]
+            at_home = no_rows(stream.sparkSession, stream.schema.toNullable().toDDL())
+            process(at_home.union(saved.frame.where(f"route = {route}").select(stream.columns)), batch_id)
+
+    labelled = (stream.selectExpr("*", f"{route} AS route") for route, (stream, _) in enumerate(routes))
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return start_batches(merged, process_saved, progress, output_mode, trigger_ms)
+
 
-    return start_batches(stream, process_saved, progress, output_mode)
+def writer_name(spark: SparkSession, progress: str) -> str:
+    """The name under which a query publishes. It lasts as long as its progress, and so as its batch numbers."""
+    return files.settle_note(spark, f"{progress}/_writer", uuid.uuid4().hex)
 
 
 def stop_gracefully(query: StreamingQuery, timeout: float = STOP_TIMEOUT_SECONDS) -> None:

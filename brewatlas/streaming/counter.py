@@ -1,92 +1,195 @@
-"""The sliding counter: check-ins per city over the last seconds, with one published update for every rise and fall."""
+"""The sliding counter: check-ins per city over the last seconds, with one published update for every rise and fall.
 
+Check-ins are counted per city and millisecond before the shuffle, and each city's live ones are kept in Spark's state
+store. A micro-batch reads and writes the state of those cities only that have new check-ins or a fall that is due.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brewatlas.errors import InputError
-from brewatlas.operators.messages import decode_checkins, encode_updates, of_allowed_style
-from brewatlas.operators.ordering import number_rows
-from brewatlas.operators.sliding import DEFAULT_WINDOW_MS, arrivals_of, check_window, count_steps, single_changes
-from brewatlas.sources.stores import AppendTable, SnapshotTable, Version
-from brewatlas.sources.topics import MESSAGE_SCHEMA, Topic
-from brewatlas.streaming.control import start_batches
-from brewatlas.streaming.intake import take_in
-
-# What a folder topic keeps of each update.
-UPDATE_SCHEMA = f"{MESSAGE_SCHEMA}, city_id bigint, at_ms bigint, delta int, count bigint"
-
-OFFSETS_PER_BATCH = 2**34
+from brewatlas.operators.messages import MESSAGE_COLUMNS, decode_checkins, encode_updates
+from brewatlas.operators.ordering import ROWS_SO_FAR
+from brewatlas.operators.sliding import DEFAULT_WINDOW_MS, PIECE_CHANGES, check_window
+from brewatlas.sources import files
+from brewatlas.sources.stores import AppendTable, no_rows
+from brewatlas.sources.topics import MESSAGE_SCHEMA, Topic, stream_files
+from brewatlas.streaming.control import await_input, start_routed, writer_name
+from brewatlas.streaming.intake import FUTURE_DATED
+
+# What a folder topic keeps of each update. `run` is 1 until the first reset.
+UPDATE_SCHEMA = f"{MESSAGE_SCHEMA}, city_id bigint, at_ms bigint, delta int, count bigint, run int"
+
+STEP_COLUMNS = pd.Index(["city_id", "at_ms", "checkins", "delta", "count"])
+STEP_SCHEMA = ", ".join(f"{name} bigint" for name in STEP_COLUMNS)
+STATE_SCHEMA = "run int, last_ms bigint, due_ms array<bigint>, checkins array<bigint>"
+
+# As in a broker's partitions, updates are numbered within lanes, and a city keeps to one lane.
+LANES = 2**12
+
+# Spark's watermark starts at 0, so the clock is moved far enough for that to lie before all messages.
+_CLOCK_SHIFT_MS = 2**42
+
+
+class Live(NamedTuple):
+    """A city's state: the time of its last update, and how many `checkins` fall at each time in `due_ms`."""
+
+    run: int
+    last_ms: int = -_CLOCK_SHIFT_MS
+    due_ms: Iterable[int] = ()
+    checkins: Iterable[int] = ()
+
+    @classmethod
+    def of(cls, state: GroupState, run: int) -> "Live":
+        """What an earlier run left counts for nothing."""
+        return cls(*state.get) if state.exists and state.get[0] == run else cls(run)
+
+    def advance(
+        self, city_id: int, at_ms: np.ndarray, checkins: np.ndarray, window_ms: int, clock_ms: int
+    ) -> tuple[pd.DataFrame, "Live"]:
+        """The steps of some arrivals and of the falls up to the clock, falls first at equal times, and the new state."""
+        due_ms = np.concatenate([np.array(self.due_ms, np.int64), at_ms + window_ms])
+        pending = np.concatenate([np.array(self.checkins, np.int64), checkins])
+        falls = due_ms <= clock_ms
+        times, changes = np.concatenate([due_ms[falls], at_ms]), np.concatenate([-pending[falls], checkins])
+        order = np.argsort(times, kind="stable")
+        times, changes = times[order], changes[order]
+        counts = sum(self.checkins) + changes.cumsum()
+        steps = np.stack([np.full(len(times), city_id), times, np.abs(changes), np.sign(changes), counts], axis=1)
+        left = Live(self.run, int(times.max(initial=self.last_ms)), due_ms[~falls].tolist(), pending[~falls].tolist())
+        return pd.DataFrame(steps, columns=STEP_COLUMNS), left
+
+
+class Counter:
+    """What the counters share. Everything durable lies under `folder`: state, progress and the list of resets."""
 
+    def __init__(self, spark: SparkSession, folder: str, updates: Topic, window_ms: int = DEFAULT_WINDOW_MS):
+        self.spark, self.folder, self.updates, self.window_ms = spark, folder, updates, check_window(window_ms)
 
-def publish_steps(steps: DataFrame, updates: Topic, batch_no: int) -> None:
-    """Publish one keyed JSON update for every check-in of every step, each city's in the order in which they happen."""
-    changes = number_rows(single_changes(steps), ["at_ms", "delta", "city_id", F.expr("delta * count")])
-    messages = encode_updates(changes.frame).selectExpr(
-        "* EXCEPT (seq)",
-        f"{batch_no * OFFSETS_PER_BATCH}L + seq AS log_offset",
-        "timestamp_millis(at_ms) AS received_at",
-    )
-    if changes.rows:
-        updates.publish(messages, batch_no)
+    @property
+    def run(self) -> int:
+        return 1 + files.count_numbered(self.spark, lambda number: f"{self.folder}/resets/{number}")
 
+    def reset(self) -> None:
+        """With the query stopped: forget all counts and pending falls, without publishing anything."""
+        files.write_note(self.spark, f"{self.folder}/resets/{self.run - 1}", "")
+
+    def publish_steps(self, steps: DataFrame, batch_id: int, writer: str) -> None:
+        """Publish one keyed JSON update for every check-in of every step, each city's in the order in which they happen."""
+        in_lane = f"PARTITION BY lane ORDER BY at_ms, delta, city_id, delta * count {ROWS_SO_FAR}"
+        changes = (
+            steps.selectExpr("*", f"pmod(hash(city_id), {LANES}) AS lane")
+            .selectExpr("*", f"sum(checkins) OVER ({in_lane}) - checkins AS before")
+            .selectExpr("*", f"explode(sequence(0L, checkins - 1, {PIECE_CHANGES}L)) AS piece")
+            .selectExpr("*", f"explode(sequence(piece, least(piece + {PIECE_CHANGES}, checkins) - 1)) AS nth")
+            .selectExpr(
+                f"(before + nth) * {LANES} + lane AS log_offset",
+                "timestamp_millis(at_ms) AS received_at",
+                "city_id",
+                "at_ms",
+                "int(delta) AS delta",
+                "count - delta * (checkins - 1 - nth) AS count",
+                f"{self.run} AS run",
+            )
+        )
+        self.updates.publish(encode_updates(changes), batch_id, writer)
 
-class SlidingCounter:
-    """Counts by the broker's clock, so the same messages always give the same updates, however they are batched.
 
-    The state is a table of the check-ins that are still live, one row per city and millisecond. A micro-batch is
-    counted together with it by the operator that also backfills history, which shares a busy city among tasks. The
-    state is committed last, so a batch that fails anywhere is simply done again.
+class SlidingCounter(Counter):
+    """Counts by the broker's clock, so messages that come in its order give the same updates however they are batched.
 
-    Everything durable lies under `folder`: the state, the query's progress and the quarantine of invalid messages.
+    A message that is stamped before its city's last update counts from that update. Invalid messages go to
+    `folder`/quarantine, and so do future-dated ones, which don't move the clock. After a reset the input is read anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, updates: Topic, window_ms: int = DEFAULT_WINDOW_MS):
-        self.folder, self.updates, self.window_ms = folder, updates, check_window(window_ms)
-        self.live = SnapshotTable(spark, f"{folder}/live", "city_id bigint, at_ms bigint, checkins bigint")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+    @property
+    def quarantine(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/quarantine")
 
     def start(self, messages: DataFrame, styles: DataFrame) -> StreamingQuery:
         """Start on a stream of check-in messages, or carry on from where the last run stopped."""
-        saved = self.live.version()
-        if saved.notes.get("window_ms", self.window_ms) != self.window_ms:
-            raise InputError(f"{self.folder} counts over {saved.notes['window_ms']} ms; reset it to change the window")
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            version = self.live.version()
-            if version.batch_id >= batch_id:
-                return
-            # A message stamped before the clock, as from a lagging partition, counts from now.
-            now = f"greatest(unix_millis(received_at), {version.notes.get('clock_ms', 'NULL')})"
-            taken = take_in(batch, self.quarantine, version.number + 1, clock_ms=f"max({now})")
-            if taken.rows:
-                arrivals = arrivals_of(of_allowed_style(taken.frame, styles), now)
-                self._advance(version, arrivals, taken.metrics["clock_ms"], batch_id)
-
-        return start_batches(decode_checkins(messages), process, f"{self.folder}/progress-{_resets(saved)}")
-
-    def drain(self) -> None:
-        """With the query stopped at the end of the input: let one window pass, and publish the remaining falls."""
-        version = self.live.version()
-        if "clock_ms" in version.notes:
-            nothing = self.live.read().limit(0)
-            self._advance(version, nothing, version.notes["clock_ms"] + self.window_ms, version.batch_id)
-
-    def reset(self) -> None:
-        """With the query stopped: forget counts and progress, so that the next start reads the input anew."""
-        self.live.replace(self.live.read().limit(0), Version().batch_id, resets=_resets(self.live.version()) + 1)
-
-    def _advance(self, version: Version, arrivals: DataFrame, clock_ms: int, batch_id: int) -> None:
-        known = self.live.read().selectExpr("*", "false AS fresh").union(arrivals.selectExpr("*", "true"))
-        due = count_steps(known, self.window_ms, ["fresh"]).where(f"if(delta > 0, fresh, at_ms <= {clock_ms})")
-        publish_steps(due, self.updates, version.number + 1)
-        still_live = (
-            known.where(f"at_ms > {clock_ms - self.window_ms}")
-            .groupBy("city_id", "at_ms")
-            .agg(F.expr("sum(checkins) AS checkins"))
+        progress = self._progress()
+        if (window := files.settle_note(self.spark, f"{progress}/_window", str(self.window_ms))) != str(self.window_ms):
+            raise InputError(f"{self.folder} counts over {window} ms; reset it to change the window")
+        files.make_folder(self.spark, self._ticks())
+
+        # Only rows without a city carry the clock. The others have none, so Spark never drops them for being late.
+        decoded = decode_checkins(messages)
+        steps = (
+            decoded.where(f"NOT {FUTURE_DATED}")
+            .join(styles.selectExpr("style", "true AS allowed").distinct(), "style", "left")
+            .selectExpr("if(allowed, city_id, NULL) AS city_id", "unix_millis(received_at) AS at_ms")
+            .mapInArrow(_count_arrivals, "city_id bigint, at_ms bigint, checkins bigint")
+            .unionByName(stream_files(self.spark, self._ticks(), "at_ms bigint"), allowMissingColumns=True)
+            .selectExpr("*", f"nvl2(city_id, NULL, timestamp_millis(at_ms + {_CLOCK_SHIFT_MS})) AS clock")
+            .withWatermark("clock", "0 seconds")
+            .where("clock IS NULL")
+            .groupBy("city_id")
+            .applyInPandasWithState(
+                partial(_advance, self.window_ms, self.run),
+                STEP_SCHEMA,
+                STATE_SCHEMA,
+                "append",
+                GroupStateTimeout.EventTimeTimeout,
+            )
         )
-        self.live.replace(still_live, batch_id, clock_ms=clock_ms, window_ms=self.window_ms, resets=_resets(version))
-
-
-def _resets(version: Version) -> int:
-    return version.notes.get("resets", 0)
+        set_aside = decoded.where(f"NOT valid OR {FUTURE_DATED}").select(*MESSAGE_COLUMNS)
+        writer = writer_name(self.spark, progress)
+        routes = [(steps, self.publish_steps), (set_aside, self.quarantine.append)]
+        return start_routed([(rows, partial(process, writer=writer)) for rows, process in routes], progress)
+
+    def live(self) -> DataFrame:
+        """The check-ins that have yet to fall after the last finished batch: city_id, due_ms, checkins."""
+        if not any(name.isdigit() for name in files.names(self.spark, f"{self._progress()}/commits")):
+            return no_rows(self.spark, "city_id bigint, due_ms bigint, checkins bigint")
+        state = self.spark.read.format("statestore").load(self._progress()).select("key.city_id", "value.groupState.*")
+        return state.selectExpr("city_id", "inline(arrays_zip(due_ms, checkins))")
+
+    def drain(self, query: StreamingQuery) -> None:
+        """With the query running at the end of the input: move the clock on until all remaining falls are published."""
+        query.processAllAvailable()
+        last_fall = self.live().selectExpr("max(due_ms) AS at_ms").dropna()
+        last_fall.write.mode("append").parquet(self._ticks())
+        await_input(query)
+
+    def _progress(self) -> str:
+        return f"{self.folder}/progress-{self.run - 1}"
+
+    def _ticks(self) -> str:
+        return f"{self.folder}/ticks-{self.run - 1}"
+
+
+def _count_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Check-ins per city and millisecond, and one row without a city that has the latest time of any message."""
+    for batch in batches:
+        counts = pa.table(batch).drop_null().group_by(["city_id", "at_ms"], use_threads=False)
+        arrivals = counts.aggregate([([], "count_all")]).rename_columns({"count_all": "checkins"})
+        yield from arrivals.to_batches()
+        yield pa.record_batch([[None], [pc.max(batch["at_ms"])], [0]], schema=arrivals.schema)
+
+
+def _advance(
+    window_ms: int, run: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Bring one city up to its last arrival or the watermark, whichever is later."""
+    live = Live.of(state, run)
+    stamps, checkins = np.hstack([[chunk["at_ms"].array, chunk["checkins"].array] for chunk in chunks]).astype(np.int64)
+    at_ms, which = np.unique(np.maximum(stamps, live.last_ms), return_inverse=True)
+    clock_ms = at_ms.max(initial=state.getCurrentWatermarkMs() - _CLOCK_SHIFT_MS)
+    steps, live = live.advance(key[0], at_ms, np.bincount(which, checkins).astype(np.int64), window_ms, clock_ms)
+    if live.due_ms:
+        state.update(tuple(live))
+        # A timeout fires once the watermark has passed it.
+        state.setTimeoutTimestamp(min(live.due_ms) - 1 + _CLOCK_SHIFT_MS)
+    else:
+        state.remove()
+    yield steps

@@ -9,6 +9,9 @@ from brewatlas.operators.messages import invalid_messages
 from brewatlas.sources.stores import AppendTable
 from brewatlas.workspace import Saved, save
 
+# A stamp may be its sender's. One that is far ahead of this machine's clock must not move a stream's own.
+FUTURE_DATED = "(received_at > current_timestamp() + INTERVAL 1 MINUTE)"
+
 log = logging.getLogger(__name__)
 
 

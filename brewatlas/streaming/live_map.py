@@ -1,18 +1,20 @@
 """The consumers of the update topic: events for map clients, and the table of markers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brewatlas.operators.messages import decode_updates
+from brewatlas.operators.messages import decode_events, decode_updates
 from brewatlas.operators.updates import latest_counts, markers, with_event
 from brewatlas.sources.stores import AppendTable, SnapshotTable
 from brewatlas.sources.topics import MESSAGE_SCHEMA, Topic
-from brewatlas.streaming.control import start_batches
+from brewatlas.streaming.control import start_batches, writer_name
 from brewatlas.streaming.intake import take_in
 from brewatlas.workspace import save
 
-# What a folder topic keeps of each event; the event itself is the payload.
-EVENT_SCHEMA = f"{MESSAGE_SCHEMA}, city_id bigint, count bigint, feature_no bigint, name string"
+# What a folder topic keeps of each event. The event itself is the payload, and source_offset is its update's offset.
+EVENT_SCHEMA = f"{MESSAGE_SCHEMA}, source_offset bigint, city_id bigint, count bigint, feature_no bigint, name string"
 
 MARKER_SCHEMA = "city_id bigint, count bigint, lat double, lon double, scale double, radius double, label string"
 
@@ -26,12 +28,15 @@ class Enricher:
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        return start_batches(decode_updates(messages), self.process, f"{self.folder}/progress")
-
-    def process(self, decoded: DataFrame, batch_id: int) -> None:
-        known = take_in(decoded, self.quarantine, batch_id).frame.join(self.cities.for_join(), "city_id")
-        events = with_event(known).selectExpr(
-            "log_offset",
+        progress = f"{self.folder}/progress"
+        process = partial(self.process, writer=writer_name(messages.sparkSession, progress))
+        return start_batches(decode_updates(messages), process, progress)
+
+    def process(self, decoded: DataFrame, batch_id: int, writer: str) -> None:
+        updates = take_in(decoded, self.quarantine, batch_id, lowest="nvl(min(log_offset), 0)")
+        events = with_event(updates.frame.join(self.cities.for_join(), "city_id")).selectExpr(
+            f"log_offset - {updates.metrics['lowest']}L AS log_offset",
+            "log_offset AS source_offset",
             "received_at",
             "string(city_id) AS msg_key",
             "event AS payload",
@@ -40,14 +45,15 @@ class Enricher:
             "feature_no",
             "name",
         )
-        self.events.publish(events, batch_id)
+        self.events.publish(events, batch_id, writer)
 
 
 class LiveMap:
     """Keeps `folder`/markers current: one row for every known city whose latest count is above 0.
 
     `folder`/counts holds each city's latest update, zeros included, so that an older one arriving late changes nothing.
-    All markers are sized anew in each batch, because any update may move the maximum.
+    All markers are sized anew in each batch, because any update may move the maximum. Messages that can't be decoded go
+    to `folder`/quarantine.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
@@ -55,15 +61,18 @@ class LiveMap:
         self.cities = save(lookup.select("city_id", "name", "lat", "lon"))
         self.counts = SnapshotTable(spark, f"{folder}/counts", "city_id bigint, log_offset bigint, count bigint")
         self.markers = SnapshotTable(spark, f"{folder}/markers", MARKER_SCHEMA)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
-    def start(self, messages: DataFrame) -> StreamingQuery:
-        updates = decode_updates(messages).select("city_id", "log_offset", "count")
-        known = updates.join(self.cities.for_join(), "city_id", "left_semi")
-        return start_batches(known, self.process, f"{self.folder}/progress")
+    def start(self, messages: DataFrame, enriched: bool = False) -> StreamingQuery:
+        """Start on the counter's updates or, if `enriched`, on the events that an `Enricher` makes of them."""
+        decoded = decode_events(messages) if enriched else decode_updates(messages)
+        return start_batches(decoded, self.process, f"{self.folder}/progress")
 
-    def process(self, updates: DataFrame, batch_id: int) -> None:
+    def process(self, decoded: DataFrame, batch_id: int) -> None:
         if not self.counts.has_batch(batch_id):
-            self.counts.replace(latest_counts(self.counts.read().unionByName(updates)), batch_id)
+            updates = take_in(decoded, self.quarantine, batch_id).frame.select("city_id", "log_offset", "count")
+            known = updates.join(self.cities.for_join(), "city_id", "left_semi")
+            self.counts.replace(latest_counts(self.counts.read().unionByName(known)), batch_id)
         if not self.markers.has_batch(batch_id):
             self.markers.replace(markers(self.counts.read(), self.cities.for_join()), batch_id)
 

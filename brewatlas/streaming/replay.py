@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brewatlas.sources import files
-from brewatlas.sources.topics import FolderTopic
+from brewatlas.sources.topics import MESSAGE_SCHEMA
 from brewatlas.streaming.control import await_input
 from brewatlas.workspace import scratch_path
 
@@ -25,7 +25,8 @@ class Replay:
     def __init__(self, messages: DataFrame, min_slices: int = 2):
         self.spark = messages.sparkSession
         self._folder = scratch_path(self.spark, "replay")
-        self._topic = FolderTopic(self.spark, f"{self._folder}/topic").create()
+        self._topic = f"{self._folder}/topic"
+        files.make_folder(self.spark, self._topic)
 
         fractions = f"array({', '.join(f'{step / _QUANTILES}D' for step in range(_QUANTILES))})"
         rows, quantiles = messages.selectExpr(
@@ -38,15 +39,15 @@ class Replay:
         self._delivered = 0
 
     def stream(self) -> DataFrame:
-        """The messages as they are delivered."""
-        return self._topic.stream()
+        """The messages as they are delivered. A slice is never split, as its files have no order."""
+        return self.spark.readStream.load(self._topic, "parquet", MESSAGE_SCHEMA, recursiveFileLookup=True)
 
     def deliver(self, query: StreamingQuery, share: float = 1.0) -> None:
         """Deliver slices until this share of them is out, waiting for the query to process each."""
         while self._delivered < round(self.slices * share):
             waiting = f"{self._folder}/waiting/slice={self._delivered}"
             if files.exists(self.spark, waiting):
-                files.rename(self.spark, waiting, f"{self._topic.path}/slice-{self._delivered}")
+                files.rename(self.spark, waiting, f"{self._topic}/slice-{self._delivered}")
                 await_input(query)
             self._delivered += 1
 

@@ -1,15 +1,17 @@
 """Remove senders' retries from the check-in stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewatlas.functions.periods import MINUTE_MS, period_number
-from brewatlas.operators.messages import CHECKIN_COLUMNS, CHECKIN_SCHEMA, decode_checkins, encode_checkins
+from brewatlas.functions.periods import MINUTE_MS, period_start
+from brewatlas.operators.messages import CHECKIN_COLUMNS, decode_checkins, encode_checkins
 from brewatlas.operators.sliding import check_window
-from brewatlas.sources.stores import SnapshotTable
 from brewatlas.sources.topics import Topic
-from brewatlas.streaming.control import start_batches
+from brewatlas.streaming.control import start_stateful, writer_name
+from brewatlas.streaming.intake import FUTURE_DATED
 from brewatlas.workspace import save
 
 DEFAULT_HORIZON_MS = 5 * MINUTE_MS
@@ -19,37 +21,50 @@ class RetrySuppressor:
     """Passes on a valid check-in unless an equal one, kept or not, was received within the horizon before it.
 
     Every copy renews the horizon, which `dropDuplicatesWithinWatermark` doesn't do, and the first copy leaves with its
-    own batch, where a session window would hold it back. So the last sighting of each check-in is kept in a table,
-    until it is older than the horizon.
+    own batch, where a session window would hold it back. So time is cut into periods of one horizon. Of a period's copies
+    only the first can be kept, and that depends on the last copy of the period before. A windowed aggregation in Spark's
+    state store knows both, and the watermark releases it.
+
+    A check-in that is future-dated, or whose period has been released, is compared within its own batch only. A folder
+    topic keeps each check-in's former offset as `source_offset`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, kept: Topic, horizon_ms: int = DEFAULT_HORIZON_MS):
-        self.folder, self.kept, self.horizon_us = folder, kept, 1000 * check_window(horizon_ms)
-        self.sightings = SnapshotTable(spark, f"{folder}/sightings", f"{CHECKIN_SCHEMA}, at_us bigint")
+        self.spark, self.folder, self.kept, self.horizon_us = spark, folder, kept, 1000 * check_window(horizon_ms)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        return start_batches(decode_checkins(messages).where("valid"), self.process, f"{self.folder}/progress")
-
-    def process(self, checkins: DataFrame, batch_id: int) -> None:
-        if self.sightings.has_batch(batch_id):
-            return
-        sightings = self.sightings.read().selectExpr("*", "false AS fresh", "NULL AS log_offset")
-        arrivals = checkins.selectExpr(*CHECKIN_COLUMNS, "unix_micros(received_at)", "true", "log_offset")
-
-        # Of the copies within one horizon-long period only the first can be kept, so a flood shrinks on the map side.
-        in_time = f"(PARTITION BY {', '.join(CHECKIN_COLUMNS)} ORDER BY period)"
-        periods = save(
-            sightings.union(arrivals)
-            .groupBy(*CHECKIN_COLUMNS, F.expr(f"{period_number('at_us', self.horizon_us)} AS period"))
-            .agg(F.expr("min(struct(fresh, at_us, log_offset)) AS first"), F.expr("max(at_us) AS last_us"))
-            .selectExpr("*", f"first.at_us - lag(last_us) OVER {in_time} AS pause_us"),
-            clock_us="max(last_us)",
+        copies = decode_checkins(messages).where("valid").selectExpr("*", "unix_micros(received_at) AS at_us")
+        copies = copies.selectExpr("*", "struct(at_us, log_offset) AS copy")
+        two_periods = F.window("seen_at", f"{2 * self.horizon_us} microseconds", f"{self.horizon_us} microseconds")
+        period = f"unix_micros(window.end) - {self.horizon_us}"
+        sightings = (
+            copies.selectExpr("*", f"if({FUTURE_DATED}, NULL, received_at) AS seen_at")
+            .withWatermark("seen_at", f"{self.horizon_us // 10} microseconds")
+            .select("*", two_periods)
+            .groupBy(*CHECKIN_COLUMNS, "window")
+            .agg(
+                F.expr(f"min(if(at_us >= {period}, copy, NULL)) AS first"),
+                F.expr(f"max(if(at_us < {period}, at_us, NULL)) AS before_us"),
+            )
+            .where("first IS NOT NULL")
+            .selectExpr(*CHECKIN_COLUMNS, f"{period} AS period", "first", "before_us")
         )
-        if not periods.rows:
-            return
-        kept = periods.frame.where(f"first.fresh AND (pause_us IS NULL OR pause_us > {self.horizon_us})").selectExpr(
-            "first.log_offset", "timestamp_micros(first.at_us) AS received_at", *CHECKIN_COLUMNS
+        arrivals = copies.selectExpr(*CHECKIN_COLUMNS, f"{period_start('at_us', self.horizon_us)} AS period", "copy")
+        progress = f"{self.folder}/progress"
+        process = partial(self.process, writer=writer_name(self.spark, progress))
+        return start_stateful(sightings.unionByName(arrivals, allowMissingColumns=True), process, progress, "update")
+
+    def process(self, rows: DataFrame, batch_id: int, writer: str) -> None:
+        """Publish, in order of arrival, those of a batch's copies that the sightings of their periods let pass."""
+        kept = save(
+            rows.groupBy(*CHECKIN_COLUMNS, "period")
+            .agg(*(F.expr(f"min({name}) AS {name}") for name in ("copy", "first", "before_us")))
+            .where(f"copy = nvl(first, copy) AND nvl(copy.at_us - before_us > {self.horizon_us}, true)")
+            .selectExpr("*", "copy.log_offset AS source_offset", "timestamp_micros(copy.at_us) AS received_at")
+            .select("source_offset", "received_at", *CHECKIN_COLUMNS)
+            .orderBy("received_at", "source_offset"),
+            lowest="min(source_offset)",
         )
-        self.kept.publish(encode_checkins(kept), batch_id)
-        recent = periods.frame.where(f"last_us >= {periods.metrics['clock_us'] - self.horizon_us}")
-        self.sightings.replace(recent.selectExpr(*CHECKIN_COLUMNS, "last_us AS at_us"), batch_id)
+        if kept.rows:
+            messages = kept.frame.selectExpr("*", f"source_offset - {kept.metrics['lowest']}L AS log_offset")
+            self.kept.publish(encode_checkins(messages), batch_id, writer)

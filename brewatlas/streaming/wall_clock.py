@@ -3,84 +3,82 @@
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from brewatlas.functions.periods import SECOND_MS
 from brewatlas.operators.messages import decode_checkins, of_allowed_style
-from brewatlas.operators.sliding import DEFAULT_WINDOW_MS, check_window
-from brewatlas.sources.topics import Topic
-from brewatlas.streaming.control import POLL_SECONDS, start_stateful
-from brewatlas.streaming.counter import publish_steps
+from brewatlas.streaming.control import POLL_SECONDS, start_routed, writer_name
+from brewatlas.streaming.counter import STATE_SCHEMA, STEP_SCHEMA, Counter, Live
 
-# Cities share this many state entries, since Python is called once per entry and batch.
-SHARDS = 64
+DEFAULT_TRIGGER_MS = SECOND_MS
 
-_LIVE_COLUMNS = ["city_id", "due_ms", "checkins"]
 
+class WallClockCounter(Counter):
+    """Publishes a rise when an allowed check-in is processed, and a fall in the first batch after its window has passed.
 
-def start_wall_clock_counter(
-    messages: DataFrame, styles: DataFrame, updates: Topic, progress: str, window_ms: int = DEFAULT_WINDOW_MS
-) -> StreamingQuery:
-    """Publish a rise when an allowed check-in is processed, and a fall in the first batch after its window has passed.
-
-    Check-ins are counted per city before the shuffle, and the state holds one entry per city and live batch, so neither
-    grows with a city's traffic. Timeouts are part of Spark's checkpoint, and survive a restart.
+    A city's state has one entry per live batch, so it doesn't grow with the city's traffic. Timeouts are part of Spark's
+    checkpoint, and survive a restart. A reset keeps the reading progress.
     """
-    steps = (
-        of_allowed_style(decode_checkins(messages), styles)
-        .select("city_id")
-        .mapInArrow(_count_cities, "city_id bigint, checkins bigint")
-        .selectExpr("*", f"pmod(hash(city_id), {SHARDS}) AS shard")
-        .groupBy("shard")
-        .applyInPandasWithState(
-            partial(_advance, check_window(window_ms)),
-            "city_id bigint, at_ms bigint, checkins bigint, delta int, count bigint",
-            ", ".join(f"{name} array<bigint>" for name in _LIVE_COLUMNS),
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
+
+    def start(self, messages: DataFrame, styles: DataFrame, trigger_ms: int = DEFAULT_TRIGGER_MS) -> StreamingQuery:
+        """Start or carry on, looking for new input and for falls that are due every `trigger_ms`."""
+        steps = (
+            of_allowed_style(decode_checkins(messages), styles)
+            .select("city_id")
+            .mapInArrow(_count_cities, "city_id bigint, checkins bigint")
+            .groupBy("city_id")
+            .applyInPandasWithState(
+                partial(_advance, self.window_ms, self.run),
+                STEP_SCHEMA,
+                STATE_SCHEMA,
+                "append",
+                GroupStateTimeout.ProcessingTimeTimeout,
+            )
         )
-    )
-    return start_stateful(steps, lambda due, batch_id: publish_steps(due, updates, batch_id), progress)
+        progress = f"{self.folder}/progress"
+        publish = partial(self.publish_steps, writer=writer_name(self.spark, progress))
+        return start_routed([(steps, publish)], progress, trigger_ms=trigger_ms)
 
 
-def await_expiry(query: StreamingQuery) -> None:
-    """Wait until the counter has neither input nor live check-ins left. Its failure is raised here."""
+def await_lull(query: StreamingQuery, until_expired: bool = False) -> None:
+    """Wait until the counter finds no more input. Its failure is raised here.
+
+    The first batch of a run proves nothing, as it may repeat an empty one that the last run didn't finish.
+    """
     while not query.awaitTermination(POLL_SECONDS):
         last = query.lastProgress
-        if last and not last["numInputRows"] and not any(state["numRowsTotal"] for state in last["stateOperators"]):
+        if not last or last["numInputRows"] or "addBatch" in last["durationMs"] and len(query.recentProgress) == 1:
+            continue
+        if not (until_expired and any(state["numRowsTotal"] for state in last["stateOperators"])):
             return
 
 
+def await_expiry(query: StreamingQuery) -> None:
+    """Wait until the counter has neither input nor live check-ins left."""
+    await_lull(query, until_expired=True)
+
+
 def _count_cities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch(batch["city_id"].value_counts().flatten(), ["city_id", "checkins"])
 
 
-def _advance(window_ms: int, _: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one shard up to the batch's time: first the falls that are due, then the new rises."""
+def _advance(
+    window_ms: int, run: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Bring one city up to the batch's time."""
     now = state.getCurrentProcessingTimeMs()
-    live = pd.DataFrame(dict(zip(_LIVE_COLUMNS, state.get if state.exists else ([], [], []))), dtype="int64")
-    arrivals = _per_city(live.iloc[:0])
-    for batch in batches:
-        if len(batch):
-            arrivals = _per_city(pd.concat([arrivals, batch]))
-    is_due = live["due_ms"] <= now
-
-    steps = pd.concat([_per_city(live[is_due]).assign(delta=-1), arrivals.assign(delta=1)], ignore_index=True)
-    before = live.groupby("city_id")["checkins"].sum().reindex(steps["city_id"], fill_value=0).to_numpy()
-    counts = before + (steps["delta"] * steps["checkins"]).groupby(steps["city_id"]).cumsum()
-
-    live = pd.concat([live[~is_due], arrivals.assign(due_ms=now + window_ms)])
-    if len(live):
-        state.update(tuple(live[name].tolist() for name in _LIVE_COLUMNS))
-        state.setTimeoutDuration(int(live["due_ms"].min()) - now)
+    arrived = sum(chunk["checkins"].to_numpy().sum() for chunk in chunks)
+    at_ms, checkins = np.array([[now], [arrived]] if arrived else [[], []], np.int64)
+    steps, live = Live.of(state, run).advance(key[0], at_ms, checkins, window_ms, now)
+    if live.due_ms:
+        state.update(tuple(live))
+        state.setTimeoutDuration(min(live.due_ms) - now)
     else:
         state.remove()
-    yield steps.assign(at_ms=now, count=counts)
-
-
-def _per_city(checkins: pd.DataFrame) -> pd.DataFrame:
-    return checkins.groupby("city_id", as_index=False)["checkins"].sum()
+    yield steps

@@ -5,7 +5,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from brewatlas.errors import InputError
-from brewatlas.sources import topics
+from brewatlas.jobs.loads import publish_history
+from brewatlas.operators.messages import CHECKIN_SCHEMA
+from brewatlas.sources import files, topics
 from brewatlas.sources.stores import AppendTable, SnapshotTable
 from tests.support import frame, message, rows_of
 
@@ -40,6 +42,49 @@ def test_upserts_ignore_replays_and_outlast_a_failed_write(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == SnapshotTable.SLOTS
 
 
+def test_archives_follow_each_other_in_one_topic_and_a_name_is_taken_once(spark, tmp_path):
+    topic = topics.FolderTopic(spark, str(tmp_path))
+    for city_id, name in [(1, None), (2, None), (3, "may/2024")]:
+        archive = frame(spark, [(9, city_id, "Town", "ale"), (5, city_id, "Town", "ale")], CHECKIN_SCHEMA)
+        publish_history(archive, topic, name)
+    with pytest.raises(InputError, match="before"):
+        publish_history(archive, topic, name)
+    stored = rows_of(topic.read().selectExpr("log_offset", "msg_key", "unix_millis(received_at)"))
+    assert stored == [(0, "1", 5), (1, "1", 9), (2, "2", 5), (3, "2", 9), (4, "3", 5), (5, "3", 9)]
+
+
+def test_a_writer_that_is_overtaken_publishes_after_the_other_and_only_once(spark, tmp_path, monkeypatch):
+    topic, rename_if_free = topics.FolderTopic(spark, str(tmp_path)), files.rename_if_free
+
+    def publish(writer):
+        return topic.publish(frame(spark, [message(0, 0, writer)], topics.MESSAGE_SCHEMA), 0, writer)
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        publish("fast")
+        return rename_if_free(*arguments)
+
+    monkeypatch.setattr(files, "rename_if_free", overtaken)
+    assert [publish("slow"), publish("slow"), publish("fast")] == [True, False, False]
+    assert rows_of(topic.read().select("log_offset", "payload")) == [(0, "fast"), (1, "slow")]
+
+
+def test_the_console_shows_a_whole_batch_beside_another_topic(spark, tmp_path, capsys):
+    folder = topics.FolderTopic(spark, str(tmp_path))
+    messages = frame(spark, [message(99 - n, 0, str(99 - n)) for n in range(100)], topics.MESSAGE_SCHEMA)
+    topics.Topics((folder, topics.ConsoleTopic())).publish(messages, 0, "writer")
+    assert capsys.readouterr().out.split() == list(map(str, range(100)))
+    assert folder.read().count() == 100
+
+
+def test_client_settings_reach_the_kafka_options(spark):
+    topic = topics.open_topic(spark, "kafka://a:1/events?group.id=map&security.protocol=SSL")
+    assert (topic.name, topic.client_options()) == (
+        "events",
+        {"kafka.bootstrap.servers": "a:1", "kafka.group.id": "map", "kafka.security.protocol": "SSL"},
+    )
+
+
 def test_topic_addresses(spark):
     assert topics.open_topic(spark, "kafka://a:1,b:2/events") == topics.KafkaTopic(spark, "a:1,b:2", "events")
     assert topics.open_topic(spark, "/data/events") == topics.FolderTopic(spark, "/data/events")

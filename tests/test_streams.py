@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 from brewatlas.errors import InputError
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.gazetteer import city_lookup, parse_features
-from brewatlas.plans.streams import stream_wall_clock_counter
+from brewatlas.plans.streams import stream_live_counter_reset, stream_wall_clock_counter
 from brewatlas.plans.streams_sql import STREAM_CITY_TOTALS
+from brewatlas.sources import topics
 from brewatlas.sources.elements import ELEMENT_SCHEMA
 from brewatlas.sources.stores import AppendTable
 from brewatlas.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_files
@@ -19,9 +20,11 @@ from brewatlas.streaming.counter import UPDATE_SCHEMA, SlidingCounter
 from brewatlas.streaming.live_map import Enricher, LiveMap
 from brewatlas.streaming.replay import Replay
 from brewatlas.streaming.retries import RetrySuppressor
-from brewatlas.streaming.wall_clock import await_expiry, start_wall_clock_counter
+from brewatlas.streaming.wall_clock import WallClockCounter, await_expiry, await_lull
 from tests import brute_force
-from tests.support import MapBuilder, checkin, feature, frame, message, rows_of, square, update
+from tests.support import MapBuilder, checkin, feature, frame, message, rows_of, square, update, write_tables
+
+FAR_AHEAD_MS = 10**14
 
 
 class Sender:
@@ -31,9 +34,9 @@ class Sender:
         self.topic, self.sent = FolderTopic(spark, path).create(), 0
 
     def send(self, *timed):
-        rows = [message(self.sent + place, *pair) for place, pair in enumerate(timed)]
-        self.topic.publish(frame(self.topic.spark, rows, MESSAGE_SCHEMA), self.sent)
-        self.sent += len(rows)
+        rows = [message(place, *pair) for place, pair in enumerate(timed)]
+        self.topic.publish(frame(self.topic.spark, rows, MESSAGE_SCHEMA), self.sent, "sender")
+        self.sent += 1
 
 
 def forget_last_commit(progress):
@@ -77,9 +80,9 @@ def test_batch_borders_even_within_a_millisecond_change_no_update(spark, tmp_pat
         for first in range(0, 60, 15):
             sender.send(*((at, checkin(city)) for city, at in checkins[first : first + 15]))
             await_input(query)
-    counter.drain()
+        counter.drain(query)
     assert published(out) == brute_force.count_log(checkins, 10)
-    assert counter.live.read().isEmpty()
+    assert counter.live().isEmpty()
 
 
 def test_the_counter_survives_crashes_and_can_be_reset(spark, tmp_path, sender, out, styles, monkeypatch):
@@ -90,10 +93,10 @@ def test_the_counter_survives_crashes_and_can_be_reset(spark, tmp_path, sender,
         raise OSError("machine lost")
 
     sender.send((0, checkin(1)), (5, checkin(1)), (6, checkin(1, "water")), (10, "{broken"))
-    crashing = new_counter()
-    monkeypatch.setattr(crashing.live, "replace", lose_machine)
-    with pytest.raises(StreamingQueryException):
-        catch_up(crashing.start(sender.topic.stream(), styles))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "append", lose_machine)
+        catch_up(new_counter().start(sender.topic.stream(), styles))
+    assert published(out) == [(1, 0, 1, 1), (1, 5, 1, 2)]
     catch_up(new_counter().start(sender.topic.stream(), styles))
 
     forget_last_commit(tmp_path / "job" / "progress-0")
@@ -110,6 +113,45 @@ def test_the_counter_survives_crashes_and_can_be_reset(spark, tmp_path, sender,
     assert published(out)[4:] == [(1, 0, 1, 1), (1, 3, 1, 2), (1, 5, 1, 3), (1, 10, -1, 2)]
 
 
+def test_a_small_batch_after_a_large_one_writes_only_its_own_state(spark, tmp_path, sender, out, styles):
+    with running(SlidingCounter(spark, f"{tmp_path}/job", out).start(sender.topic.stream(), styles)) as query:
+        for at, cities in ((0, 500), (1, 10)):
+            sender.send(*((at, checkin(city)) for city in range(cities)))
+            await_input(query)
+        states = [batch["stateOperators"][0] for batch in query.recentProgress if batch["stateOperators"]]
+    assert [state["numRowsUpdated"] for state in states if state["numRowsUpdated"]] == [500, 10]
+    assert states[-1]["numRowsTotal"] == 500
+
+
+def test_a_future_dated_message_is_set_aside_and_stops_no_fall(spark, tmp_path, sender, out, styles):
+    counter = SlidingCounter(spark, f"{tmp_path}/job", out, window_ms=10)
+    batches = [[(FAR_AHEAD_MS, "{broken"), (FAR_AHEAD_MS, checkin(1)), (-3, checkin(1))], [(5, checkin(1)), (90, None)]]
+    with running(counter.start(sender.topic.stream(), styles)) as query:
+        for batch in batches:
+            sender.send(*batch)
+            await_input(query)
+    assert published(out) == [(1, -3, 1, 1), (1, 5, 1, 2), (1, 7, -1, 1), (1, 15, -1, 0)]
+    assert rows_of(counter.quarantine.read("log_offset bigint")) == [(0,), (1,), (4,)]
+
+
+def test_two_counters_share_one_sink(spark, tmp_path, sender, out, styles):
+    sender.send((0, checkin(1)))
+    for name in ("first", "second"):
+        catch_up(SlidingCounter(spark, f"{tmp_path}/{name}", out).start(sender.topic.stream(), styles))
+    assert published(out) == [(1, 0, 1, 1)] * 2
+    assert out.read().select("log_offset").distinct().count() == 2
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(topics, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(topics, "MESSAGES_PER_FILE", 2)
+    for batch_no in range(2):
+        out.publish(spark.range(8, numPartitions=2).toDF("log_offset"), batch_no, "sender")
+    batches, offsets = [], out.stream().select("log_offset")
+    catch_up(start_batches(offsets, lambda batch, _: batches.append(rows_of(batch)), f"{tmp_path}/job"))
+    assert batches == [[(offset,), (offset + 1,)] for offset in range(0, 16, 2)]
+
+
 def test_a_replay_delivers_everything_in_order_of_arrival(spark, tmp_path):
     times = [*range(40), *[20] * 30]
     rows = [message(offset, at, None) for offset, at in enumerate(times)]
@@ -123,7 +165,7 @@ def test_a_replay_delivers_everything_in_order_of_arrival(spark, tmp_path):
 
 def test_wall_clock_expiries_outlast_a_restart_and_need_no_input(spark, tmp_path, sender, out, styles):
     def start():
-        return start_wall_clock_counter(sender.topic.stream(), styles, out, f"{tmp_path}/job", window_ms=8000)
+        return WallClockCounter(spark, f"{tmp_path}/job", out, window_ms=8000).start(sender.topic.stream(), styles)
 
     sender.send((0, checkin(1)), (0, checkin(1)), (0, checkin(2)))
     with running(start()) as query:
@@ -142,6 +184,26 @@ def test_wall_clock_expiries_outlast_a_restart_and_need_no_input(spark, tmp_path
         assert [count for _, _, count in own] == [sum(row[1] for row in own[: n + 1]) for n in range(len(own))]
 
 
+def test_a_reset_wipes_pending_falls_silently_and_reads_on(spark, tmp_path, sender, out, styles):
+    counter = WallClockCounter(spark, f"{tmp_path}/job", out, window_ms=15_000)
+    sender.send((0, checkin(1)), (0, checkin(1)), (0, checkin(2)))
+    with running(counter.start(sender.topic.stream(), styles, trigger_ms=100)) as query:
+        await_lull(query)
+    counter.reset()
+    sender.send((0, checkin(1)))
+    with running(WallClockCounter(spark, counter.folder, out, 10).start(sender.topic.stream(), styles)) as query:
+        await_expiry(query)
+    assert [(city, count) for city, _, _, count in published(out)] == [(1, 1), (1, 2), (1, 1), (1, 0), (2, 1)]
+
+
+def test_the_runs_of_a_reset_counter_divide_at_the_midpoint(spark, tmp_path):
+    timed = [(0, checkin(1)), (4.999, checkin(1)), (5, checkin(1)), (6, checkin(2)), (7, checkin(3, "water")), (10, None)]
+    tables = {"checkin_messages": [message(9 - n, *pair) for n, pair in enumerate(timed)], "beer_styles": [("ale",)]}
+    assert rows_of(stream_live_counter_reset(spark, write_tables(tmp_path, tables))) == [
+        (run, city, count, str(city), update(city, count)) for run, city, count in [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 2, 1)]
+    ]
+
+
 def test_a_short_wall_clock_window_takes_every_city_back_to_zero(spark, data_dir, database):
     accepted = dict(database.sql(STREAM_CITY_TOTALS).select("city_id", "count").fetchall())
     summary = rows_of(stream_wall_clock_counter(spark, data_dir))
@@ -180,14 +242,18 @@ def test_every_retry_renews_the_horizon_until_the_check_in_is_forgotten(spark, t
     batches = [
         [(0, checkin(1)), (0, checkin(1)), (0, checkin(2)), (300, checkin(3))],
         [(300, respaced), (600, checkin(1))],
-        [(900.001, checkin(1)), (901, None), (902, checkin(2))],
+        [(900.001, checkin(1)), (901, None), (902, checkin(2)), (FAR_AHEAD_MS, checkin(4))],
+        [(1000, checkin(2)), (0, checkin(5)), (0, checkin(5))],
     ]
     for batch in batches:
         sender.send(*batch)
         catch_up(suppressor.start(sender.topic.stream()))
         forget_last_commit(tmp_path / "job" / "progress")
-    assert rows_of(out.read().select("log_offset", "msg_key")) == [(0, "1"), (2, "2"), (3, "3"), (6, "1"), (8, "2")]
-    assert rows_of(suppressor.sightings.read().select("city_id")) == [(1,), (2,)]
+    kept = out.read("log_offset bigint, source_offset bigint, city_id bigint")
+    assert [row[1:] for row in rows_of(kept)] == [(0, 1), (2, 2), (3, 3), (6, 1), (8, 2), (9, 4), (11, 5)]
+    catch_up(suppressor.start(sender.topic.stream()))
+    remembered = spark.read.format("statestore").load(f"{tmp_path}/job/progress").select("key.city_id").distinct()
+    assert rows_of(remembered) == [(1,), (2,)]
 
 
 def test_events_carry_the_whole_feature_and_bad_updates_are_set_aside(spark, tmp_path, sender, out, lookup):
@@ -204,14 +270,15 @@ def test_markers_follow_the_highest_offset_and_the_maximum(spark, tmp_path, send
     steps = [
         ([(10, 1, 2), (11, 2, 4)], [("One: 2", 10.0), ("Two: 4", 13.0)]),
         ([(13, 2, 0)], [("One: 2", 13.0)]),
-        ([(12, 2, 9), (14, 1, 1), (15, 404, 50)], [("One: 1", 7.0)]),
+        ([(12, 2, 9), (14, 1, 1), (15, 404, 50), (16, 1, -1)], [("One: 1", 7.0)]),
     ]
     for batch_no, (batch, markers) in enumerate(steps):
         rows = [message(offset, 0, update(city, count)) for offset, city, count in batch]
-        sender.topic.publish(frame(spark, rows, MESSAGE_SCHEMA), batch_no)
+        AppendTable(spark, sender.topic.path).append(frame(spark, rows, MESSAGE_SCHEMA), batch_no)
         catch_up(live_map.start(sender.topic.stream()))
         forget_last_commit(tmp_path / "job" / "progress")
         assert rows_of(live_map.read().select("label", "radius")) == markers
+    assert rows_of(live_map.quarantine.read("log_offset bigint")) == [(16,)]
 
 
 def test_a_brewery_counts_once_however_often_its_row_arrives(spark, tmp_path):
