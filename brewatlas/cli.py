@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from brewatlas.errors import InputError
 from brewatlas.functions.hexgrid import DEFAULT_RESOLUTION
 from brewatlas.functions.periods import SECOND_MS
-from brewatlas.functions.tags import BREWERY_RULES
-from brewatlas.jobs import cell_counts, indexes, loads, rankings
+from brewatlas.functions.tags import BREWERY_RULES, PROVINCE_LEVEL
+from brewatlas.jobs import cell_counts, extracts, indexes, loads, rankings
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.gazetteer import city_lookup, parse_features
 from brewatlas.operators.rings import DEFAULT_ANGLE
@@ -27,14 +27,14 @@ from brewatlas.sources.elements import ELEMENT_SCHEMA, read_extract
 from brewatlas.sources.geojson import read_features
 from brewatlas.sources.stores import write_table
 from brewatlas.sources.styles import read_styles
-from brewatlas.sources.topics import FolderTopic, Topic, open_topic, stream_files
+from brewatlas.sources.topics import FolderTopic, Topic, Topics, open_topic, stream_files
 from brewatlas.streaming.breweries import BreweryCounts
 from brewatlas.streaming.checkins import CheckinArchive, CityTotals, EventTimeCounts
 from brewatlas.streaming.control import POLL_SECONDS, running
 from brewatlas.streaming.counter import SlidingCounter
 from brewatlas.streaming.live_map import Enricher, LiveMap
 from brewatlas.streaming.retries import RetrySuppressor
-from brewatlas.streaming.wall_clock import await_expiry, start_wall_clock_counter
+from brewatlas.streaming.wall_clock import DEFAULT_TRIGGER_MS, WallClockCounter, await_expiry
 
 # The extract that the word 'default' stands for, in the working folder.
 DEFAULT_EXTRACT = "zuid-holland.orc"
@@ -42,11 +42,13 @@ DEFAULT_EXTRACT = "zuid-holland.orc"
 ARGUMENTS = {
     "extract": {"help": "ORC file or folder of map elements"},
     "output": {"help": "folder for the result"},
+    "archive": {"help": "Parquet table of archived check-ins"},
     "work": {"help": "folder for the stages that a restart reuses"},
     "gazetteer": {"help": "GeoJSON FeatureCollection of cities"},
     "styles": {"help": "text file with one allowed style per line"},
-    "source": {"help": "topic to read: a folder, or kafka://host:port/name"},
-    "sink": {"help": "topic to write: a folder, kafka://host:port/name, or console://"},
+    "source": {"help": "topic to read: a folder, or kafka://host:port/name[?setting=value&...]"},
+    "sink": {"help": "topic to write: a folder, kafka://host:port/name[?setting=value&...], console:// or log://"},
+    "--also": {"action": "append", "default": [], "metavar": "SINK", "help": "a further sink, such as console://"},
     "folder": {"help": "folder for the stream's tables, state and progress"},
     "--resolution": {"type": int, "default": DEFAULT_RESOLUTION, "help": "cell size, from 0 (coarse) to 15"},
     "--grid": {"choices": cell_counts.GRIDS, "default": cell_counts.DEFAULT_GRID, "help": "hexagon grid"},
@@ -83,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(
             handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__
         )
-        for name in shared:
+        for name in (*shared, *(["--also"] if "sink" in shared else [])):
             subparser.add_argument(name, **ARGUMENTS[name])
         subparser.set_defaults(handler=handler)
         return subparser
@@ -98,20 +100,22 @@ def build_parser() -> argparse.ArgumentParser:
         resolution=cell_counts.PLANET_RESOLUTION
     )
     command(split, "extract", "output")
+    command(cut_extracts, "extract", "output").add_argument(
+        "--level", type=int, default=PROVINCE_LEVEL, help="administrative level of the areas"
+    )
     command(assign_nodes, "extract", "output")
     command(index_cities, "extract", "output", "--resolution")
     command(load_gazetteer, "gazetteer", "output", "--strict")
     command(load_checkins, "source", "output", "--strict")
-    history = command(publish_history)
-    history.add_argument("archive", help="Parquet table of archived check-ins")
-    history.add_argument("sink", **ARGUMENTS["sink"])
-    history.add_argument("--batch", type=int, default=0, help="a folder topic takes each batch number once")
+    command(publish_history, "archive", "sink").add_argument("--name", help="a folder topic takes each name once")
 
     counters = [command(handler, "source", "styles", "sink", "folder") for handler in (count, count_live)]
     for counter in counters:
         counter.add_argument("window", nargs="?", type=_seconds_to_ms, default=DEFAULT_WINDOW_MS, help="in seconds")
-    counters[0].add_argument("--reset", action="store_true", help="start again with empty state")
-    counters[0].add_argument("--drain", action="store_true", help="on stopping, publish the falls still to come")
+    counters[0].add_argument("--reset", action="store_true", help="start with empty state, and read the input anew")
+    counters[0].add_argument("--drain", action="store_true", help="when the input has ended, publish the last falls")
+    counters[1].add_argument("--reset", action="store_true", help="start with empty state, and read on in the input")
+    counters[1].add_argument("--every", type=_seconds_to_ms, default=DEFAULT_TRIGGER_MS, help="seconds between batches")
     streams = [
         *counters,
         command(enrich, "source", "gazetteer", "sink", "folder"),
@@ -160,6 +164,11 @@ def split(spark: SparkSession, args: Namespace) -> None:
     loads.split_extract(spark, args.extract, args.output).show()
 
 
+def cut_extracts(spark: SparkSession, args: Namespace) -> None:
+    """Write one ORC extract per province, with whole ways and city borders. Replaces earlier output."""
+    extracts.cut_extracts(spark, args.extract, args.output, args.level)
+
+
 def assign_nodes(spark: SparkSession, args: Namespace) -> None:
     """Store the city of every node."""
     indexes.assign_nodes(read_extract(spark, args.extract), args.output)
@@ -184,7 +193,7 @@ def load_checkins(spark: SparkSession, args: Namespace) -> None:
 def publish_history(spark: SparkSession, args: Namespace) -> None:
     """Publish archived check-ins as keyed JSON messages."""
     files.require(spark, args.archive, "the archive")
-    loads.publish_history(spark.read.parquet(args.archive), _sink(spark, args), args.batch)
+    loads.publish_history(spark.read.parquet(args.archive), _sink(spark, args), args.name)
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
@@ -192,16 +201,16 @@ def count(spark: SparkSession, args: Namespace) -> None:
     counter = SlidingCounter(spark, args.folder, _sink(spark, args), args.window)
     if args.reset:
         counter.reset()
-    _serve(args, counter.start(_source(spark, args), read_styles(spark, args.styles)))
-    if args.drain:
-        counter.drain()
+    query = counter.start(_source(spark, args), read_styles(spark, args.styles))
+    _serve(args, query, before_stop=counter.drain if args.drain else None)
 
 
 def count_live(spark: SparkSession, args: Namespace) -> None:
     """Publish every rise and fall of each city's sliding count, by the machine's clock."""
-    styles, updates = read_styles(spark, args.styles), _sink(spark, args)
-    query = start_wall_clock_counter(_source(spark, args), styles, updates, args.folder, args.window)
-    _serve(args, query, finish=await_expiry)
+    counter = WallClockCounter(spark, args.folder, _sink(spark, args), args.window)
+    if args.reset:
+        counter.reset()
+    _serve(args, counter.start(_source(spark, args), read_styles(spark, args.styles), args.every), finish=await_expiry)
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
@@ -260,7 +269,7 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sink(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.sink, create=True)
+    return Topics(tuple(open_topic(spark, address, create=True) for address in (args.sink, *args.also)))
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -271,6 +280,7 @@ def _serve(
     args: Namespace,
     *queries: StreamingQuery,
     finish: Callable[[StreamingQuery], None] = StreamingQuery.processAllAvailable,
+    before_stop: Callable[[StreamingQuery], None] | None = None,
 ) -> None:
     """Keep the queries running until they finish (with --once) or a signal asks for a graceful stop."""
     stop_requested = threading.Event()
@@ -280,8 +290,10 @@ def _serve(
         if args.once:
             for query in queries:
                 finish(query)
-            return
-        for number in (signal.SIGINT, signal.SIGTERM):
-            cleanup.callback(signal.signal, number, signal.signal(number, lambda *_: stop_requested.set()))
-        while not stop_requested.is_set() and not any(query.awaitTermination(POLL_SECONDS) for query in queries):
-            pass
+        else:
+            for number in (signal.SIGINT, signal.SIGTERM):
+                cleanup.callback(signal.signal, number, signal.signal(number, lambda *_: stop_requested.set()))
+            while not stop_requested.is_set() and not any(query.awaitTermination(POLL_SECONDS) for query in queries):
+                pass
+        for query in queries if before_stop else ():
+            before_stop(query)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brewatlas.functions import tags
 from brewatlas.functions.coordinates import to_degrees, to_text
 from brewatlas.functions.text import quoted
+from brewatlas.jobs.extracts import cut_extracts
 from brewatlas.jobs.loads import split_extract
 from brewatlas.operators.boundaries import way_lines
 from brewatlas.operators.elements import HAS_REAL_POSITION, breweries, broken_references, members
@@ -21,6 +22,12 @@ def split_elements_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_extract(spark, extract_path(spark, data_dir), scratch_path(spark, "elements"))
 
 
+def province_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the map into one extract per province, with whole ways and city borders, and list what each holds."""
+    extracts = cut_extracts(spark, extract_path(spark, data_dir), scratch_path(spark, "provinces"))
+    return extracts.select("province_id", "type", "id", "core")
+
+
 def brewery_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brewery that has a position, with its name and city tag."""
     found = breweries(read_map(spark, data_dir), f"{tags.NAME} AS name", f"{tags.RAW_CITY_TAG} AS city_tag")

@@ -14,7 +14,7 @@ from brewatlas import cli
 from brewatlas.jobs import cell_counts
 from brewatlas.jobs.cell_counts import ResumableCount
 from brewatlas.operators.messages import CHECKIN_SCHEMA
-from brewatlas.sources.elements import ELEMENT_SCHEMA, write_extract
+from brewatlas.sources.elements import ELEMENT_SCHEMA, read_extract, write_extract
 from brewatlas.sources.stores import SnapshotTable
 from brewatlas.sources.topics import FolderTopic
 from tests.support import MapBuilder, feature, frame, rows_of, square, update
@@ -105,6 +105,28 @@ def test_splitting_stores_each_element_once_with_double_positions(spark, extract
     assert sorted(folder.name for folder in tmp_path.glob("type=*")) == ["type=node", "type=relation", "type=way"]
 
 
+def test_a_province_extract_holds_whole_ways_and_city_borders_and_replaces_only_extracts(spark, tmp_path):
+    m = MapBuilder()
+    inside, unplaced = m.node(5, 0), m.node()
+    beyond, centre, far, aside = (m.node(x, 1) for x in (15, 16, 17, 30))
+    crossing, outer, unrelated = m.way(inside, unplaced, beyond, 404), m.way(beyond, far), m.way(far, aside)
+    route = m.relation(("node", inside), unrelated)
+    city = m.city("Edge", crossing, outer, 404, ("node", centre), ("relation", m.relation(unrelated)))
+    province = m.city("Province", m.ring([(0, -5), (10, -5), (10, 15)]), level="4")
+    m.city("Open", m.way((20, -5), (40, -5), (40, 15)), level="4")
+    write_extract(frame(spark, m.rows * 2, ELEMENT_SCHEMA), f"{tmp_path}/map")
+
+    (tmp_path / "out" / "province_id=0").mkdir(parents=True)
+    assert [run("cut-extracts", tmp_path / "map", output) for output in (tmp_path / "out", tmp_path)] == [0, 1]
+    (written,) = (tmp_path / "out").glob("province_id=*")
+    assert written.name == f"province_id={province}"
+    held = {("node", inside): True, ("way", crossing): True, ("relation", route): True, ("relation", city): True}
+    held |= {("way", outer): False} | {("node", node): False for node in (unplaced, beyond, centre, far)}
+    assert rows_of(spark.read.orc(str(written)).select("type", "id", "core")) == sorted((*key, held[key]) for key in held)
+    whole_map = read_extract(spark, f"{tmp_path}/map").collect()
+    assert all(row in whole_map for row in read_extract(spark, str(written)).collect())
+
+
 def test_from_an_archive_to_events_and_markers(spark, inputs):
     assert run("count", inputs / "events", inputs / "styles", inputs / "updates", inputs / "counter", 2, "--once") == 0
     assert run("enrich", inputs / "updates", inputs / "cities", inputs / "rich", inputs / "enricher", "--once") == 0
@@ -122,7 +144,7 @@ def test_from_an_archive_to_events_and_markers(spark, inputs):
         ("index-cities {extract} {dir}/out --resolution 4", "out", 3),
         ("load-gazetteer {dir}/cities {dir}/out --strict", "out/lookup", 1),
         ("load-checkins {dir}/events {dir}/out --strict", "out/checkins", 3),
-        ("count-live {dir}/events {dir}/styles {dir}/out {dir}/job 0.01 --once", "out", 6),
+        ("count-live {dir}/events {dir}/styles {dir}/out {dir}/job 0.01 --once --reset --also log://", "out", 6),
         ("archive {dir}/events {dir}/styles {dir}/job --once", "job/checkins", 3),
         ("totals {dir}/events {dir}/styles {dir}/job --once", "job/totals", 1),
         ("window-counts {dir}/events {dir}/styles {dir}/job --once", "job/counts", 2),
