@@ -9,7 +9,9 @@ import base64
 import json
 import os
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +24,24 @@ from brewatlas.functions.evaluation import let, once
 from brewatlas.llm.arrays import bounds_of, lists
 from brewatlas.llm.documents import restore, set_aside
 from brewatlas.llm.vocabulary import frequent_words
+from brewatlas.llm.word_split import character_classes, split_words
 
-# The split pattern of the rank files. (?U) gives \s its Unicode meaning in Java.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # A word has at most one id per byte, so the broadcast table stays under five times this.
 FREQUENT_WORD_BYTES = 12 * 2**20
 
-_TOKENS_PER_MAP = 4
+_MERGES_PER_MAP = 4
+
+# In the fold a token is one character, its *symbol*: the code point so far above its id. Each takes four bytes.
+_SYMBOLS = 0x10000
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The bytes of each token with its rank, which is its id, and the pattern that splits a text into words.
-
-    The ranks must be in the order in which the merges were learned, as they are in published rank files.
-    """
+    """The bytes of each token with its rank, which is its id."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -56,104 +56,121 @@ class Tokenizer:
         with open(os.path.join(folder, name), "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """The ids of each longer token's two halves, which is what the earlier merges leave of its bytes, and its own."""
+        for token, rank in self.ranks.items():
+            parts = [bytes([byte]) for byte in token]
+            while len(parts) > 2:
+                earlier, at = min((self.ranks.get(a + b, rank), at) for at, (a, b) in enumerate(pairwise(parts)))
+                if earlier >= rank:
+                    raise InputError(f"token {rank} is no merge of two earlier tokens")
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if len(parts) == 2:
+                yield self.ranks[parts[0]], self.ranks[parts[1]], rank
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids`, without special tokens. A null or empty text has none. Ids and repeated rows play no part."""
-    rows = set_aside(docs)
-    pattern = tokenizer.pattern.replace("'", r"\x27")
-    words = f"regexp_extract_all(coalesce(text, ''), r'{pattern}', 0)"
-    rank_maps = _rank_maps(tokenizer)
-    frequent = frequent_words(rows, words, FREQUENT_WORD_BYTES).selectExpr(
-        "word", f"{let(_merged('word'), ranks=rank_maps)} AS ids"
-    )
-    table = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    context, rank_maps = docs.sparkSession.sparkContext, _rank_maps(tokenizer)
+    rows = set_aside(docs).withColumn("valid_text", F.make_valid_utf8("text"))
+    classes = context.broadcast(character_classes())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(split_words(batch[0], classes.value)[1].value_counts().flatten(), ["word", "count"])
+
+    tallies = rows.select("valid_text").mapInArrow(tally, "word binary, count bigint")
+    frequent = frequent_words(tallies, FREQUENT_WORD_BYTES).hint("rebalance", "word")
+    frequent = frequent.selectExpr("word", f"{let(_merged('word', tokenizer), ranks=rank_maps)} AS ids")
+    table = context.broadcast(frequent.toArrow().combine_chunks())
 
-    @F.arrow_udf("runs array<array<int>>, rare array<string>, gaps array<int>")
-    def look_up(words: pa.Array) -> pa.Array:
-        return _look_up(words, table.value)
+    @F.arrow_udf("runs array<array<int>>, rare array<binary>, gaps array<int>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return _look_up(*split_words(texts, classes.value), table.value)
 
     token_ids = let(
-        "flatten(zip_with(found.runs, found.gaps, (run, gap) -> nvl2(gap, concat(run, rare_ids[gap]), run)))",
+        "zip_with(found.runs, found.gaps, (run, gap) -> nvl2(gap, array(run, rare_ids[gap]), array(run)))",
         ranks=rank_maps,
-        rare_ids=f"transform(found.rare, word -> {_merged('word')})",
+        rare_ids=f"transform(found.rare, word -> {_merged('word', tokenizer)})",
     )
-    encoded = rows.withColumn("found", look_up(F.expr(words))).selectExpr("*", once(token_ids=token_ids))
-    return restore(encoded, docs, token_ids="token_ids")
+    found = rows.withColumn("found", look_up("valid_text"))
+    return restore(found.selectExpr("*", once(ids=f"flatten(flatten({token_ids}))")), docs, token_ids="ids")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for. It is null if the array or an id is null or unknown."""
-    pieces: list[str | None] = [None] * (max(tokenizer.ranks.values()) + 1)
-    for token, rank in tokenizer.ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
-    # Casts between binary and string leave the bytes alone, even those of half a character.
-    decoded = let(
-        "if(exists(pieces, piece -> piece IS NULL), NULL, binary(concat_ws('', pieces)))",
-        pieces=f"transform(token_ids, id -> string(get({_literal(pieces, 'array<binary>')}, id)))",
+    by_rank = {rank: base64.b64encode(token).decode() for token, rank in tokenizer.ranks.items()}
+    pieces = [by_rank.get(rank) for rank in range(max(by_rank) + 2)]
+    unused = ", ".join(str(rank) for rank, piece in enumerate(pieces) if piece is None)
+    known = (
+        f"nvl(array_min(token_ids) >= 0 AND array_max(token_ids) < {len(pieces)}, true)"
+        f" AND NOT arrays_overlap(token_ids, array({unused}))"
     )
-    return encoded.withColumn("decoded", F.expr(decoded))
+    # Casts between binary and string leave the bytes alone, even those of half a character.
+    spelled = f"transform(token_ids, id -> get(CAST({_literal(pieces, 'array<binary>')} AS array<string>), id))"
+    return encoded.withColumn("decoded", F.expr(f"if({known}, binary(concat_ws('', {spelled})), NULL)"))
 
 
 def _literal(value: list, data_type: str) -> str:
     """The optimizer folds this into one constant, where array() and map() would take an expression per item."""
-    return f"from_json('{json.dumps(value, separators=(',', ':'))}', '{data_type}')"
+    return f"from_json('{json.dumps(value, separators=(',', ':'), ensure_ascii=False)}', '{data_type}')"
 
 
-def _rank_maps(tokenizer: Tokenizer) -> str:
-    """Ranks by the tokens' hex digits. Spark searches a map key by key, so they are hashed into many small maps."""
-    maps: list[dict[str, int]] = [{} for _ in range(len(tokenizer.ranks) // _TOKENS_PER_MAP)]
-    for token, rank in tokenizer.ranks.items():
-        digits = token.hex().upper()
-        maps[zlib.crc32(digits.encode()) % len(maps)][digits] = rank
-    return _literal(maps, "array<map<string, int>>")
+def _symbols(*ids: int) -> str:
+    return "".join(chr(_SYMBOLS + token_id) for token_id in ids)
 
 
-def _rank(digits: str) -> str:
-    return f"ranks[crc32(binary({digits})) % size(ranks)][{digits}]"
+def _rank_maps(tokenizer: Tokenizer) -> str:
+    """From the symbols of a pair to its merge: the merged symbol, which orders merges by rank, and the pair again.
+
+    Spark searches a map key by key, so the pairs are hashed into many small maps.
+    """
+    maps: list[dict[str, str]] = [{} for _ in range(len(tokenizer.ranks) // _MERGES_PER_MAP)]
+    for left, right, rank in tokenizer.merges():
+        pair = _symbols(left, right)
+        maps[zlib.crc32(pair.encode()) % len(maps)][pair] = _symbols(rank) + pair
+    return _literal(maps, "array<map<string, string>>")
 
 
-def _merged(word: str) -> str:
-    """SQL for the ids of a word, given `ranks`.
+def _merged(word: str, tokenizer: Tokenizer) -> str:
+    """SQL for the ids of a word's bytes, given `ranks`.
 
-    The state is the word's parts, at first its bytes, as hex digits. A step merges the adjacent pair of lowest rank
-    wherever it stands, from the left, so even a huge word takes no more steps than there are tokens.
+    The state is the word's symbols, at first one per byte. A step makes the merge of lowest rank wherever it applies,
+    from the left, so even a huge word takes no more steps than there are tokens. A dot in front marks a finished word.
     """
-    # Each part gets spaces of its own on both sides, so that replace() sees whole parts and adjacent pairs.
-    merge = """split(trim(replace(replace(concat(' ', concat_ws('  ', parts), ' '),
-                                          concat(' ', parts[best - 1], '  ', parts[best], ' '),
-                                          concat(' ', parts[best - 1], parts[best], ' ')), '  ', ' ')), ' ')"""
+    all_bytes = "".join(f"\\u{byte:04X}" for byte in range(256))
+    their_symbols = _symbols(*(tokenizer.ranks[bytes([byte])] for byte in range(256)))
+    pair = "substring(symbols, at, 8)"
+    merge_at = f"ranks[crc32({pair}) % {len(tokenizer.ranks) // _MERGES_PER_MAP}][string({pair})]"
     step = let(
-        f"named_struct('parts', nvl2(best, {merge}, parts), 'done', best IS NULL)",
-        parts="state.parts",
-        pair_ranks=f"transform(parts, (part, i) -> {_rank('concat(part, get(parts, i + 1))')})",
-        best="array_position(pair_ranks, array_min(pair_ranks))",
+        "replace(state, substring(best, 2), substring(best, 1, 1))",
+        symbols="binary(state)",
+        best=f"array_min(transform(sequence(1, length(symbols), 4), at -> {merge_at}))",
     )
-    fold = f"""aggregate(
-        sequence(1, least(length(bytes), {_TOKENS_PER_MAP} * size(ranks))),
-        named_struct('parts', transform(sequence(1, length(bytes)), i -> hex(substring(bytes, i, 1))), 'done', false),
-        (state, turn) -> if(state.done, state, {step}),
-        state -> transform(state.parts, part -> {_rank("part")}))"""
-    return let(f"nvl2(whole, array(whole), {fold})", bytes=f"binary({word})", whole=_rank("hex(bytes)"))
+    return f"""aggregate(
+        sequence(1, least(length({word}), {len(tokenizer.ranks)})),
+        translate(decode({word}, 'ISO-8859-1'), '{all_bytes}', '{their_symbols}'),
+        (state, turn) -> if(startswith(state, '.'), state, coalesce({step}, '.' || state)),
+        state -> transform(split(replace(state, '.'), ''), symbol -> ascii(symbol) - {_SYMBOLS}))"""
 
 
-def _look_up(words: pa.ListArray, table: pa.Table) -> pa.StructArray:
+def _look_up(counts: np.ndarray, words: pa.Array, table: pa.Table) -> pa.StructArray:
     """For each text: the `runs` of ids from the table, its distinct `rare` words, and which of them fills each gap."""
-    counts, flat = pc.list_value_length(words).to_numpy(), words.flatten()
-    entries = pc.index_in(flat, table["word"])
+    entries = pc.index_in(words, table["word"])
     ids = table["ids"].take(entries).combine_chunks()
     missing = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
     text_bounds = bounds_of(counts)
     text = np.searchsorted(text_bounds, missing, "right") - 1
-    gaps = np.bincount(text, minlength=len(words))
+    gaps = np.bincount(text, minlength=len(counts))
 
     id_bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
     runs = lists(np.diff(id_bounds[np.sort(np.concatenate([text_bounds, missing]))]), ids.flatten())
 
-    spellings = flat.take(missing).dictionary_encode().indices.to_numpy()
+    spellings = words.take(missing).dictionary_encode().indices.to_numpy()
     _, first, number = np.unique(text << 32 | spellings, return_index=True, return_inverse=True)
-    distinct = np.bincount(text[first], minlength=len(words))
+    distinct = np.bincount(text[first], minlength=len(counts))
     fillers = (number - bounds_of(distinct)[text]).astype(np.int32)
     return pa.StructArray.from_arrays(
-        [lists(gaps + 1, runs), lists(distinct, flat.take(missing[first])), lists(gaps, fillers)],
+        [lists(gaps + 1, runs), lists(distinct, words.take(missing[first])), lists(gaps, fillers)],
         ["runs", "rare", "gaps"],
     )

@@ -1,16 +1,22 @@
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from brewatlas.errors import InputError
 from brewatlas.llm.bpe import Tokenizer, decode, encode
 from brewatlas.llm.queries import token_round_trip
+from brewatlas.llm.word_split import character_classes, split_words
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import DOC_SCHEMA
 from tests.support import frame, rows_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CLASSES = character_classes()
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +29,15 @@ def expected_ids(tokenizer):
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}).encode_ordinary
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.none() | st.text("'''   \n\x1c\x85\xa0strevmldé啤1½.\u0301\U0001f37a", max_size=12), min_size=1))
+def test_words_are_split_as_the_pattern_splits_them(texts):
+    expected = [regex.findall(PATTERN, text or "") for text in texts]
+    counts, words = split_words(pa.array(texts, pa.string()), CLASSES)
+    assert counts.tolist() == list(map(len, expected))
+    assert words.to_pylist() == [word.encode() for own in expected for word in own]
+
+
 def test_the_ids_equal_tiktoken_and_decode_to_the_text(spark, corpus_dir, documents, expected_ids):
     expected = []
     for doc_id, text in documents.items():
@@ -46,6 +61,8 @@ def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark, tokenizer
     assert rows_of(decoded) == [(1, b"\xc3"), (2, b""), (3, None), (4, None), (5, None), (6, None)]
 
 
-def test_a_vocabulary_must_cover_all_bytes():
-    with pytest.raises(InputError):
+def test_a_vocabulary_must_cover_all_bytes_and_consist_of_merges():
+    with pytest.raises(InputError, match="256 bytes"):
         Tokenizer({b"a": 0})
+    with pytest.raises(InputError, match="no merge"):
+        list(Tokenizer({bytes([byte]): byte for byte in range(256)} | {b"abc": 256}).merges())
