@@ -67,7 +67,7 @@ class Words:
         return self.texts.excerpts(self.starts[which], self.ends[which] - self.starts[which])
 
     def spans(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each run of marked words: the number of its text, and the bytes of that text where it starts and stops."""
+        """For each run of marked words: its text's number, and the bytes of that text where it starts and stops."""
         first, after = marked_runs(marked, self.bounds)
         text = np.searchsorted(self.bounds, first, "right") - 1
         return text, self.starts[first] - self.texts.bounds[text], self.ends[after - 1] - self.texts.bounds[text]

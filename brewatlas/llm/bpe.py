@@ -57,7 +57,7 @@ class Tokenizer:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def merges(self) -> Iterator[tuple[int, int, int]]:
-        """The ids of each longer token's two halves, which is what the earlier merges leave of its bytes, and its own."""
+        """For each longer token, the ids of the two halves that earlier merges make of its bytes, and its own."""
         for token, rank in self.ranks.items():
             parts = [bytes([byte]) for byte in token]
             while len(parts) > 2:

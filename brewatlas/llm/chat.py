@@ -41,9 +41,9 @@ def format_conversations(
     """Turn rows (conv_id, turn, role, text) into transcripts. `tools` gives each tool's schema of arguments by name.
 
     The result has one row for each `turns_per_part` turns of a conversation: `conv_id`, `part`, `transcript`,
-    `n_messages`, `n_calls`, `n_linked` (calls with a result), `problems` and `valid`. A turn's calls are listed after the
-    calls whose results they use, and otherwise as written. Their results follow the turn in that order and in its part,
-    wherever they were logged.
+    `n_messages`, `n_calls`, `n_linked` (calls with a result), `problems` and `valid`. A turn's calls are listed after
+    the calls whose results they use, and otherwise as written. Their results follow the turn in that order and in its
+    part, wherever they were logged.
 
     Nothing is dropped for being faulty. A block that is no call stays in the content, and a result that answers nothing
     stays in its place. An id belongs to its first call and first result. A call that uses the result of an unknown,

@@ -170,7 +170,7 @@ def _hits(texts: Texts, earlier: pa.ListArray, part: _NgramSet) -> pa.StructArra
     text, first, ngram = part.occurrences(words)
     origins = np.repeat(texts.bounds[:-1], pc.list_value_length(earlier).fill_null(0).to_numpy())
     known = [np.searchsorted(words.starts, origins + ends.to_numpy()) for ends in earlier.flatten().flatten()]
-    hit = arrays.covered(len(words.starts), np.append(first, known[0]), np.append(first + part.lengths[ngram], known[1]))
+    hit = arrays.covered(len(words.starts), *np.hstack([known, [first, first + part.lengths[ngram]]]))
 
     span_text, start, stop = words.spans(hit)
     spans = pa.StructArray.from_arrays([start.astype(np.int32), stop.astype(np.int32)], ["start", "stop"])

@@ -48,8 +48,8 @@ _HISTOGRAM_SHIFT = 51
 def find_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Add `n_shingles`, and `component_id`: the smallest id that a document reaches by links, its own included.
 
-    A document's set is its distinct runs of `shingle` words, with A to Z in lower case, each known by its hash. A shorter
-    text is one shingle. Two documents link if their intersection is at least `percent` of their union.
+    A document's set is its distinct runs of `shingle` words, with A to Z in lower case, each known by its hash. A
+    shorter text is one shingle. Two documents link if their intersection is at least `percent` of their union.
 
     A text without words, or a null one, has no shingles and no links. Rows that share an id share their component,
     which has the links of all their texts. A row without an id takes no part, and gets nulls.
@@ -96,7 +96,7 @@ class _OrderedSets:
     percent: int
 
     def postings(self) -> DataFrame:
-        """The n-grams in each set's prefix. `largest` is the size of the largest partner whose overlap can start there."""
+        """The n-grams in each set's prefix. `largest` bounds the size of a partner whose overlap starts there."""
         prefix = f"slice(ranks, 1, int(size(ranks) - (size * {self.percent} + 99) div 100 + 1))"
         largest = f"(shared - place) * {100 + self.percent}L div {self.percent} - size"
         return self.frame.selectExpr(
@@ -116,7 +116,8 @@ class _OrderedSets:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The first ids (a, b) of those pairs (set_a, set_b) whose partial overlaps add up to a link."""
-        cuts = ", ".join(f"filter(ranks, it -> it BETWEEN {low}L AND {high - 1}L)" for low, high in pairwise(self.pivots))
+        fragments = pairwise(self.pivots)
+        cuts = ", ".join(f"filter(ranks, rank -> rank >= {low}L AND rank <= {high - 1}L)" for low, high in fragments)
 
         def segments(side: str) -> DataFrame:
             names = (f"set_id AS set_{side}", f"first_id AS {side}", f"size AS size_{side}")
@@ -231,7 +232,7 @@ def _remaining_pairs(contested: DataFrame, sets: _OrderedSets) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Each document's key and `n_shingles`. If enough of them recur for a link, also the `shingles` and their digest."""
+    """Each document's key and `n_shingles`. If enough recur for a link, also the `shingles` and their digest."""
     recurring = recurring_rows(
         docs, partial(_entries, shingle=shingle), "shingle int, doc_id bigint", text_bytes(docs) // _BYTES_PER_WORD
     )

@@ -1,8 +1,8 @@
 """Quality rules, kept as a ledger of failure bits. Built-in functions only.
 
-Reading the texts is what costs, so it is done once: the ledger stores each document's measurements, and one bit for each
-rule that it fails. A policy is a mask over those bits. Trying another policy, or asking what a rule contributes, needs
-the ledger alone.
+Reading the texts is what costs, so it is done once: the ledger stores each document's measurements, and one bit for
+each rule that it fails. A policy is a mask over those bits. Trying another policy, or asking what a rule contributes,
+needs the ledger alone.
 """
 
 import re
@@ -107,7 +107,8 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     """What each rule of each policy contributes. An empty ledger gives no rows.
 
     `n_kept` documents pass the policy, and `n_failed` fail the rule. Without the rule, `n_regained` more documents with
-    `words_regained` words would be kept. `covered_by` names the policy's other rules that reject all that this one does.
+    `words_regained` words would be kept. `covered_by` names the policy's other rules that reject all that this one
+    does.
     """
     patterns = ledger.groupBy("failed_bits").agg(F.expr("count(1) AS documents"), F.expr("sum(n_words) AS words"))
     cases = [

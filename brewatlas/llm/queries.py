@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewatlas.llm import bpe, decontamination, jaccard, lines, quality, secret_scans, sharding, substrings, suffix_arrays
+from brewatlas.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    lines,
+    quality,
+    secret_scans,
+    sharding,
+    substrings,
+    suffix_arrays,
+)
 from brewatlas.llm.documents import words_of
 from brewatlas.llm.tables import read_benchmark, read_documents
 from brewatlas.workspace import save, scratch_path

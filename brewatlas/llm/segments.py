@@ -1,8 +1,8 @@
 """How equal passages of a corpus meet in one task, whatever documents they are in.
 
 A window is a passage of the shortest length that counts as a repeat. Winnowing (Schleimer, Wilkerson and Aiken, 2003)
-gives it a seed: the smallest hash among its grams. Equal windows have equal seeds, so the corpus can be compared seed by
-seed. Neighbouring windows mostly share their seed, and a run of them is one segment.
+gives it a seed: the smallest hash among its grams. Equal windows have equal seeds, so the corpus can be compared seed
+by seed. Neighbouring windows mostly share their seed, and a run of them is one segment.
 
 Three steps bound what a task gets. Segments whose seed occurs once are dropped before any text moves. Equal segments,
 told by 128 bits of hashes, are merged into one variant that counts its copies. A seed that still has too many variants
@@ -53,8 +53,9 @@ Cutter = Callable[[Texts, int], Cuts]
 class SharedSegments:
     """The segments that may hold a repeat.
 
-    `variants` has each distinct one at its first place (doc_id, text_tag, start), with its seed, variant, length, copies
-    and content. `later` has the place and length of all their other copies. `sites` has every place by seed and variant.
+    `variants` has each distinct one at its first place (doc_id, text_tag, start), with its seed, variant, length,
+    copies and content. `later` has the place and length of all their other copies. `sites` has every place by seed and
+    variant.
     """
 
     variants: DataFrame

@@ -2,7 +2,7 @@
 
 The first pass scatters the rows by a seeded hash into buckets that fit in memory. The second gives each bucket a
 Fisher-Yates shuffle. Laid end to end, the buckets are a uniformly random order, and the shards are equal cuts of it, so
-a bucket is written by the task that shuffled it. No value of any column draws rows into one bucket.
+a bucket is written by the task that shuffled it. The hash covers id and text, so the copies of a text spread evenly.
 """
 
 from itertools import accumulate

@@ -1,8 +1,9 @@
 """Removing repeated passages of words, by seed and extend.
 
-Documents meet on winnowed anchors (see `segments`). From an anchor, matches are extended word by word to the left and to
-the right. All its occurrences are extended together, as a group that splits where their words differ, so the work
-follows their number and not the number of their pairs. Matches that reach the threshold are merged into maximal repeats.
+Documents meet on winnowed anchors (see `segments`). From an anchor, matches are extended word by word to the left and
+to the right. All its occurrences are extended together, as a group that splits where their words differ, so the work
+follows their number and not the number of their pairs. Matches that reach the threshold are merged into maximal
+repeats.
 """
 
 from collections.abc import Iterator
@@ -25,9 +26,9 @@ MIN_WORDS = 35
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut out every occurrence, the first too, of each `min_words` words that stand at more than one place.
 
-    Words are compared exactly, and the white space between them not at all. The other place may be in the same document,
-    and may overlap. `text` becomes what is left, in its own layout. Added are `n_words` (before), `n_removed`, and
-    `spans`, the maximal repeats as half-open ranges of the original UTF-8 bytes.
+    Words are compared exactly, and the white space between them not at all. The other place may be in the same
+    document, and may overlap. `text` becomes what is left, in its own layout. Added are `n_words` (before),
+    `n_removed`, and `spans`, the maximal repeats as half-open ranges of the original UTF-8 bytes.
 
     Null, empty and shorter texts stay as they are. A row without an id is compared with nothing. Repeated rows are
     copies of each other, and rows that share only their id are separate documents.

@@ -1,11 +1,12 @@
 """Repeated byte strings, from the common-prefix interval trees of enhanced suffix arrays.
 
-The corpus' suffix array is built in independent parts, one per seed (see `segments`): suffixes that agree in their first
-`min_bytes` always fall into the same part. A scan with a stack walks each part's tree of common-prefix intervals bottom
-up (Abouelhoda, Kurtz and Ohlebusch, 2004). An interval can't be extended to the right. If its suffixes are not all
-preceded by the same byte it can't be extended to the left either, and it lists all occurrences of a maximal repeat.
+The corpus' suffix array is built in independent parts, one per seed (see `segments`): suffixes that agree in their
+first `min_bytes` always fall into the same part. A scan with a stack walks each part's tree of common-prefix intervals
+bottom up (Abouelhoda, Kurtz and Ohlebusch, 2004). An interval can't be extended to the right. If its suffixes are not
+all preceded by the same byte it can't be extended to the left either, and it lists all occurrences of a maximal repeat.
 
-Suffixes end with their segment, which bounds the trees' depth. A longer repeat comes out as a chain of overlapping ones.
+Suffixes end with their segment, which bounds the trees' depth. A longer repeat comes out as a chain of overlapping
+ones.
 """
 
 from collections.abc import Iterator

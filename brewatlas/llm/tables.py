@@ -10,7 +10,7 @@ _SPREAD_BYTES_PER_CORE = 4 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: doc_id, text, lang, source, n_chars. One that is too small for Spark to split is dealt to all cores."""
+    """The corpus: doc_id, text, lang, source, n_chars. One too small for Spark to split is dealt to all cores."""
     docs = _read(spark, data_dir, "documents")
     size = files.total_size(spark, table_path(data_dir, "documents"))
     return docs.repartition(parallelism(docs), "doc_id") if size < parallelism(docs) * _SPREAD_BYTES_PER_CORE else docs

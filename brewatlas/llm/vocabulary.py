@@ -12,8 +12,8 @@ _BYTES_PER_ENTRY = 4
 def frequent_words(tallies: DataFrame, max_bytes: int) -> DataFrame:
     """`word` and `count` of as many of the most frequent words as fit in `max_bytes`. None occurs only once.
 
-    `tallies` has partial counts in the same columns. The cut comes from a histogram of the counts' logarithms, which has
-    a few hundred rows at any corpus size, so no list of leaders has to pass through one task.
+    `tallies` has partial counts in the same columns. The cut comes from a histogram of the counts' logarithms, which
+    has a few hundred rows at any corpus size, so no list of leaders has to pass through one task.
     """
     counts = tallies.groupBy("word").agg(F.expr("sum(count) AS count")).where("count > 1")
     counts = save(counts.selectExpr("*", f"int({_LEVELS_PER_DOUBLING} * log2(count)) AS level")).frame

@@ -2,8 +2,8 @@ r"""Splitting texts into the words that BPE encodes separately, as the rank file
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
-Whether a word starts at a character depends on a few neighbours only, so a whole batch is split at once. That is several
-times faster than matching the pattern.
+Whether a word starts at a character depends on a few neighbours only, so a whole batch is split at once. That is
+several times faster than matching the pattern.
 """
 
 import sys

@@ -102,11 +102,8 @@ def base_quality(texts):
 
 
 def fixed_format_secrets(text) -> list[tuple[str, int, int]]:
-    formats = {
-        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
-        "access": ("(AKIA[A-Z0-9]+)", 20),
-        "hex": ("([0-9a-f]+)", 24),
-    }
+    assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    formats = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
     found = [
         (kind, *match.span(1))
         for kind, (pattern, shortest) in formats.items()

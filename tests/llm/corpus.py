@@ -62,7 +62,7 @@ ODD_TEXTS = dict(
             f"{prose(10, 30)} {prose(2, 30).replace(' ', ', ').replace('a', 'A')}",
             'password: short token=ab=token=abcdefgh API_KEY" = \'x-y_z.123\' ſecret=abcdefgh toKen:abcdef é',
             f"\U0001f37a AKIAKIA{'Z' * 13} AKIA{'Z' * 15} {'a' * 23} X{'0f' * 12} secret={'ab' * 12}",
-            *(f"{prose(20 + n, 25)}\n{' ' * n}Cookie NOTICE é\r\nCOOKIE notice É{n % 2}\n\nnine{n // 9}" for n in range(10)),
+            *(f"{prose(20 + n, 25)}\n{' ' * n}{'Mm'[n % 2]}enú\r\n{'Éé'[n % 2]}\n\nnine{n // 9}" for n in range(10)),
         ],
         start=10**12,
     )

@@ -26,7 +26,8 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def expected_ids(tokenizer):
-    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @settings(deadline=None, max_examples=1000)

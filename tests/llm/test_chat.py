@@ -46,21 +46,22 @@ def test_each_fault_is_reported_and_loses_no_turn(spark):
     def asks(*calls):
         return "assistant", "".join(calls)
 
+    a_needs_b = call("a", {"$result": "b"})
     cases = [
         ([asks(call("a"))], ["missing_result: a"]),
         ([result("a")], ["orphan_result: a"]),
         ([asks(call("a")), result("a"), asks(call("a")), result("a")], ["duplicate_call: a", "duplicate_result: a"]),
         ([asks(call("a", "one")), result("a")], ["invalid_arguments: a $.to type"]),
         ([asks(call("a", name="sub")), result("a")], ["unknown_tool: a"]),
-        ([asks(call("a", {"$result": "b"}), call("b", {"$result": "a"})), result("a"), result("b")], ["unmet_dependency: b"]),
-        ([asks(call("a", {"$result": "b"})), result("a"), asks(call("b")), result("b")], ["unmet_dependency: b"]),
-        ([asks(call("b")), result("b"), asks(call("a", {"$result": "b"})), result("a")], []),
+        ([asks(a_needs_b, call("b", {"$result": "a"})), result("a"), result("b")], ["unmet_dependency: b"]),
+        ([asks(a_needs_b), result("a"), asks(call("b")), result("b")], ["unmet_dependency: b"]),
+        ([asks(call("b")), result("b"), asks(a_needs_b), result("a")], []),
         ([asks("<tool_call>[</tool_call>"), ("tool", "[" * 100_000)], ["malformed_call", "malformed_result"]),
         ([asks('<tool_call>{"id":"a","name":"add","arguments":"{}"}</tool_call>'), result("a")], []),
         ([("user", call("a")), (None, None)], ["unknown_role"]),
     ]
-    found = rows_of(formatted(spark, [turns for turns, _ in cases]).select("conv_id", "n_messages", "problems", "valid"))
-    assert found == [(n, len(turns), problems, not problems) for n, (turns, problems) in enumerate(cases)]
+    found = formatted(spark, [turns for turns, _ in cases]).select("conv_id", "n_messages", "problems", "valid")
+    assert rows_of(found) == [(n, len(turns), problems, not problems) for n, (turns, problems) in enumerate(cases)]
 
 
 def test_a_long_conversation_comes_in_parts_that_keep_results_with_their_calls(spark, as_if_large):

@@ -44,7 +44,7 @@ def test_each_rule_has_its_own_bit(spark):
 def test_verdicts_agree_with_the_labels(spark, data_root):
     verdicts = quality_verdicts(spark, str(data_root / "sf0.01")).where("NOT base_failed")
     kept = dict(verdicts.select("doc_id", "kept").collect())
-    labels = [row for row in pq.read_table(data_root / "sf0.01" / "labels.parquet").to_pylist() if row["doc_id"] in kept]
+    labels = pq.read_table(data_root / "sf0.01" / "labels.parquet", filters=[("doc_id", "in", list(kept))]).to_pylist()
     for is_clean, least in ((True, 0.99), (False, 0.9)):
         outcomes = [kept[row["doc_id"]] for row in labels if (row["quality"] == 1 and row["toxic"] == 0) == is_clean]
         assert outcomes.count(is_clean) >= least * len(outcomes) > 0
@@ -55,7 +55,8 @@ def test_ablations_equal_applying_each_reduced_policy(spark):
     expected = []
     for policy in POLICIES:
         for rule in policy.rules:
-            bit, others = Policy("", (rule,)).mask, [other for other in RULES if other in policy.rules and other != rule]
+            bit = Policy("", (rule,)).mask
+            others = [other for other in RULES if other in policy.rules and other != rule]
             failed = [bits for bits, _ in ledger if bits & bit]
             regained = [words for bits, words in ledger if bits & bit and not bits & Policy("", tuple(others)).mask]
             along = [other for other in others if failed and all(bits & Policy("", (other,)).mask for bits in failed)]

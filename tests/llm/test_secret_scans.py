@@ -1,6 +1,7 @@
 """All passwords, keys and tokens in this file are made up for the tests."""
 
 from functools import cache
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from tests.llm.corpus import DOC_SCHEMA
 from tests.support import frame, rows_of
 
 RANKS = ranked_words(["horse"])
+PIECES = ["horse", "T3st", "1999", "0102", "asdf", "aa", "Z", "é", "İ", "-"]
 
 
 def test_the_fixed_formats_equal_brute_force_and_are_all_listed(spark, corpus_dir, documents):
@@ -45,14 +47,14 @@ def test_each_pattern_is_recognised(value, patterns):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "T3st", "1999", "0102", "asdf", "aa", "Z", "é", "İ", "-"]), max_size=6).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=6).map("".join))
 def test_no_segmentation_is_cheaper(value):
     matches = list(guessing.pattern_matches(value, RANKS))
 
     @cache
     def least(start):
         options = [(match.stop, match.bits) for match in matches if match.start == start]
-        options += [(stop, sum(map(guessing.character_bits, value[start:stop]))) for stop in range(start + 1, len(value) + 1)]
+        options += enumerate(accumulate(map(guessing.character_bits, value[start:])), start + 1)
         return min((guessing.SEGMENT_BITS + bits + least(stop) for stop, bits in options), default=0)
 
     segments = cheapest_segmentation(value, RANKS)
@@ -63,6 +65,8 @@ def test_no_segmentation_is_cheaper(value):
 def test_guess_cost_tells_passwords_from_prose(spark):
     texts = {
         "The password is required.": "The password is required.",
+        "The key is Zr8vQ2pLx, a compass: Zr8vQ2pLx": "The key is Zr8vQ2pLx, a compass: Zr8vQ2pLx",
+        "Bearer Zr8vQ2pLx": "Bearer [SECRET]",
         "pwd: YourKeyHere": "pwd: YourKeyHere",
         "Das Passwort: unbekannt, unbekannt": "Das Passwort: unbekannt, unbekannt",
         "é My password is k9#Tq!x2Lw.": "é My password is [SECRET].",

@@ -16,7 +16,8 @@ def assert_even_and_gapless(places, shards):
 def test_the_manifest_lists_every_document_once(spark, corpus_dir, documents):
     manifest = rows_of(shard_manifest(spark, corpus_dir))
     encoded = {doc_id: (text or "").encode() for doc_id, text in documents.items()}
-    assert [row[:4] for row in manifest] == sorted((n, len(data) + 1, zlib.crc32(data), "rows") for n, data in encoded.items())
+    expected = sorted((doc_id, len(data) + 1, zlib.crc32(data), "rows") for doc_id, data in encoded.items())
+    assert [row[:4] for row in manifest] == expected
     assert_even_and_gapless([row[4:6] for row in manifest], SHARDS)
 
 
@@ -48,6 +49,7 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tiny_limits)
 
 def test_nulls_and_repeated_rows_are_stored_like_any_other(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (None, None), (2, ""), (None, "b")]
-    stored = rows_of(write_shards(frame(spark, rows, DOC_SCHEMA), f"{tmp_path}/out", 8).select("doc_id", "text", "shard", "slot"))
+    shards = write_shards(frame(spark, rows, DOC_SCHEMA), f"{tmp_path}/out", 8)
+    stored = rows_of(shards.select("doc_id", "text", "shard", "slot"))
     assert [row[:2] for row in stored] == in_order(rows)
     assert_even_and_gapless([row[2:] for row in stored], 8)

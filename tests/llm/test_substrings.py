@@ -37,4 +37,5 @@ def test_a_run_of_one_word_repeats_within_itself(spark):
 def test_missing_and_repeated_ids(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (1, "x y z"), (2, None), (None, "x y z")]
     result = remove_repeated_passages(frame(spark, rows, DOC_SCHEMA), 3).select("doc_id", "text", "n_removed")
-    assert rows_of(result) == [(1, "", 3), (1, "", 3), (1, "x y z", 0), (2, None, 0), (None, "a b c", 0), (None, "x y z", 0)]
+    untouched = [(1, "x y z", 0), (2, None, 0), (None, "a b c", 0), (None, "x y z", 0)]
+    assert rows_of(result) == [(1, "", 3), (1, "", 3), *untouched]

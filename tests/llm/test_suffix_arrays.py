@@ -44,7 +44,8 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(data, s
     ]
     order, common = index(data)
     intervals = maximal_intervals(common, np.array([-1, *data])[order], shortest)
-    assert sorted((length, sorted(order[first : first + count])) for first, count, length in intervals) == sorted(maximal)
+    found = [(length, sorted(order[first : first + count])) for first, count, length in intervals]
+    assert sorted(found) == sorted(maximal)
 
 
 def test_the_report_equals_brute_force(spark, corpus_dir, documents):
