@@ -30,11 +30,12 @@ def split_extract(spark: SparkSession, extract: str, output: str) -> DataFrame:
         {"lat": F.expr("double(lat)"), "lon": F.expr("double(lon)")}
     )
     unique.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("type").parquet(output)
+    # A partition of the empty text is read back as null.
+    element_type = F.expr("nvl(type, '') AS type")
     stored = (
         spark.read.schema(unique.schema)
         .parquet(output)
-        # A partition of the empty text is read back as null.
-        .groupBy(F.expr("nvl(type, '') AS type"))
+        .groupBy(element_type)
         .agg(
             F.expr("count(1) AS elements"),
             F.expr("count_if(size(tags) > 0) AS tagged"),
@@ -43,7 +44,7 @@ def split_extract(spark: SparkSession, extract: str, output: str) -> DataFrame:
             F.expr("sum(nvl(array_size(members.ref), 0)) AS member_refs"),
         )
     )
-    return elements.groupBy("type").agg(F.expr("count(1) AS rows_read")).join(stored, "type")
+    return elements.groupBy(element_type).agg(F.expr("count(1) AS rows_read")).join(stored, "type")
 
 
 def load_gazetteer(spark: SparkSession, geojson: str, output: str, strict: bool = False) -> DataFrame:

@@ -4,8 +4,8 @@ A crossing has to be rounded to whole units, which bends its edges and could mak
 1999) rules that out in one pass. The unit cell around every vertex and crossing is *hot*, and each edge is led through
 the centres of all hot cells that it passes. All tests are exact.
 
-Edges meet in the boxes of a grid that each area scales to its own edges. A crowded box is cut up in turn, for as long as
-its edges are short enough to come apart, so a few stray edges don't decide the boxes of the others.
+Edges meet in the boxes of a grid that each area scales to its own edges. A crowded box is cut up in turn, for as long
+as its edges are short enough to come apart, so a few stray edges don't decide the boxes of the others.
 """
 
 from pyspark.sql import DataFrame
@@ -92,12 +92,13 @@ def snap_round(placed: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     hot = ends.drop(*ENDS).unionByName(cells).distinct()
     # A cell owns its west and south sides, so of the lines that only touch a corner it takes that in the south-west.
     side, run, rise = side_of_segment("x", "y"), "(x2 - x1)", "(y2 - y1)"
-    passes = f"""x BETWEEN x1 AND x2 AND y BETWEEN least(y1, y2) AND greatest(y1, y2) AND (
-        abs({side}) < ({run} + abs({rise}) + 1) div 2 OR ({run} - {rise}) % 2 = 0 AND {side} = ({run} - {rise}) div 2)"""
+    through_cell = f"abs({side}) < ({run} + abs({rise}) + 1) div 2"
+    through_corner = f"({run} - {rise}) % 2 = 0 AND {side} = ({run} - {rise}) div 2"
     along = f"(PARTITION BY {key}, {START}, {END} ORDER BY x - x1 + abs(y - y1))"
     pieces = (
         placed.join(hot, [key, *_BOX])
-        .where(passes)
+        .where("x BETWEEN x1 AND x2 AND y BETWEEN least(y1, y2) AND greatest(y1, y2)")
+        .where(f"{through_cell} OR {through_corner}")
         .selectExpr(key, "x", "y", *(f"lead({axis}) OVER {along}" for axis in "xy"))
     )
     return undirected(pieces.toDF(key, *ENDS))

@@ -20,8 +20,8 @@ def overlaps(areas: Areas) -> DataFrame:
     """The keys a < b of the closed areas that overlap, and the `area` that both contain in square degrees.
 
     Two areas meet only in the tiles that both reach into. There the tile is cut into upright slabs wherever a segment
-    ends, leaves the tile or crosses one of the other area. Within a slab the common part is a stack of trapezoids, so its
-    height along the slab's middle gives its area exactly. That takes areas whose own edges don't cross.
+    ends, leaves the tile or crosses one of the other area. Within a slab the common part is a stack of trapezoids, so
+    its height along the slab's middle gives its area exactly. That takes areas whose own edges don't cross.
     """
     entries = areas.index.saved().frame.selectExpr("tile", "area", *ENDS, *OWN_BOX).where("x1 < x2")
     present = save(entries.select("tile", "area").distinct()).frame

@@ -56,8 +56,8 @@ def _kept(points: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray
 def _best_shortcuts(lines: np.ndarray, tolerance: float) -> np.ndarray:
     """For each point of each row, the point before it on a path with the fewest shortcuts.
 
-    A point is near a segment if it is near the rays from both of its ends. Seen from one end, every skipped point narrows
-    a wedge of directions for that ray. A start whose wedge has closed is not looked at again.
+    A point is near a segment if it is near the rays from both of its ends. Seen from one end, every skipped point
+    narrows a wedge of directions for that ray. A start whose wedge has closed is not looked at again.
     """
     steps, came_from = np.zeros((2, *lines.shape), dtype=np.int64)
     low, high, heading = np.full(lines.shape, -np.inf), np.full(lines.shape, np.inf), np.zeros_like(lines)

@@ -65,8 +65,8 @@ def with_map_state(updates: DataFrame) -> DataFrame:
 def audit_steps(updates: DataFrame) -> DataFrame:
     """Per city, how its count moved: updates, rises, falls, repeats, jumps, first_bad_offset and last_count.
 
-    Steps are taken within blocks of equally many rows. Each block then shrinks to one row per city, from which the steps
-    between blocks follow, so a busy city is never sorted in one task.
+    Steps are taken within blocks of equally many rows. Each block then shrinks to one row per city, from which the
+    steps between blocks follow, so a busy city is never sorted in one task.
     """
     kinds = {"rises": "step = 1", "falls": "step = -1", "repeats": "step = 0", "jumps": "abs(step) > 1"}
     bad_offset = "min(if(abs(step) <> 1, log_offset, NULL))"
@@ -97,7 +97,7 @@ def audit_steps(updates: DataFrame) -> DataFrame:
 
 
 def in_blocks(updates: DataFrame, *order: str) -> tuple[DataFrame, int]:
-    """The updates with a `block` that holds about BLOCK_UPDATES of them in the given order, and the number of blocks."""
+    """The updates with their `block` of about BLOCK_UPDATES in the given order, and the number of blocks."""
     log = save(updates.select("log_offset", "city_id", "count"))
     blocks = max(1, ceil(log.rows / BLOCK_UPDATES))
     blocked = log.frame.repartitionByRange(blocks, *order).selectExpr("*", "spark_partition_id() AS block")

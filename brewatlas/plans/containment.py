@@ -131,7 +131,7 @@ def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of cities that overlap, the land that both claim, and the breweries that are therefore counted twice."""
+    """The pairs of cities that overlap, the land that both claim, and the breweries that are counted twice."""
     elements = read_map(spark, data_dir)
     areas = Areas.of_map(elements)
     counted_twice = shared_points(areas, breweries(elements), "brewery_id")

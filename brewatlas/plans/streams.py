@@ -66,15 +66,17 @@ def stream_wall_clock_counter(spark: SparkSession, data_dir: str, window_ms: int
 
 
 def stream_live_counter_reset(spark: SparkSession, data_dir: str, window_ms: int = DAY_MS) -> DataFrame:
-    """The updates that the live counter publishes and logs when it is stopped and reset halfway through the messages."""
+    """What the live counter publishes and logs when it is stopped and reset halfway through the messages."""
     messages, styles = read_spread(spark, data_dir, "checkin_messages"), read_table(spark, data_dir, "beer_styles")
     at_us = "unix_micros(received_at)"
-    lowest, first_us, last_us = messages.selectExpr("min(log_offset)", f"min({at_us})", f"max({at_us})").fillna(0).first()
+    extent = messages.selectExpr("min(log_offset)", f"min({at_us})", f"max({at_us})")
+    lowest, first_us, last_us = extent.fillna(0).first()
+    messages = messages.withColumn("log_offset", F.col("log_offset") - lowest)
     early = f"{at_us} - {first_us}L < {last_us}L - {at_us}"
     checkins, updates = _new_topic(spark, "checkins"), _new_topic(spark, "updates")
     counter = WallClockCounter(spark, scratch_path(spark, "counter"), Topics((updates, LogTopic())), window_ms)
     for batch_no, half in enumerate([early, f"NOT {early}"]):
-        checkins.publish(messages.where(half).withColumn("log_offset", F.col("log_offset") - lowest), batch_no, "replay")
+        checkins.publish(messages.where(half), batch_no, "replay")
         with running(counter.start(checkins.stream(), styles, BRISK_TRIGGER_MS)) as query:
             await_lull(query)
         counter.reset()

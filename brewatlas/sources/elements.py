@@ -33,3 +33,10 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 
 def write_extract(elements: DataFrame, path: str) -> None:
     elements.selectExpr(*ELEMENT_COLUMNS).write.orc(path, compression="snappy")
+
+
+def write_extract_by_type(elements: DataFrame, path: str) -> None:
+    """One folder per type, so that reading the few relations and ways opens none of the nodes' files."""
+    # Without any row there would be no folder, and so no file to tell the columns.
+    folders = None if elements.isEmpty() else "type"
+    elements.selectExpr(*ELEMENT_COLUMNS).write.orc(path, partitionBy=folders, compression="snappy")

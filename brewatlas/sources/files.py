@@ -54,6 +54,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder, and have it removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"could not make the new folder {path}")
+    file_system.deleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, location = _resolve(spark, source)

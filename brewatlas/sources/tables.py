@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brewatlas.operators.gazetteer import city_lookup, parse_features
 from brewatlas.operators.messages import CHECKIN_SCHEMA, of_allowed_style
 from brewatlas.sources import files
-from brewatlas.sources.elements import ELEMENT_SCHEMA, write_extract
+from brewatlas.sources.elements import ELEMENT_SCHEMA, write_extract_by_type
 from brewatlas.sources.geojson import write_features
 from brewatlas.sources.styles import write_styles
 from brewatlas.sources.topics import MESSAGE_SCHEMA, stream_files
@@ -70,7 +70,7 @@ def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def extract_path(spark: SparkSession, data_dir: str) -> str:
     """The map as an ORC extract."""
-    return _published(spark, data_dir, "map_elements", "orc", write_extract)
+    return _published(spark, data_dir, "map_elements", "orc", write_extract_by_type)
 
 
 def gazetteer_path(spark: SparkSession, data_dir: str) -> str:

@@ -56,7 +56,7 @@ class Live(NamedTuple):
     def advance(
         self, city_id: int, at_ms: np.ndarray, checkins: np.ndarray, window_ms: int, clock_ms: int
     ) -> tuple[pd.DataFrame, "Live"]:
-        """The steps of some arrivals and of the falls up to the clock, falls first at equal times, and the new state."""
+        """The steps of some arrivals and of the falls up to the clock, falls first at ties, and the new state."""
         due_ms = np.concatenate([np.array(self.due_ms, np.int64), at_ms + window_ms])
         pending = np.concatenate([np.array(self.checkins, np.int64), checkins])
         falls = due_ms <= clock_ms
@@ -84,7 +84,7 @@ class Counter:
         files.write_note(self.spark, f"{self.folder}/resets/{self.run - 1}", "")
 
     def publish_steps(self, steps: DataFrame, batch_id: int, writer: str) -> None:
-        """Publish one keyed JSON update for every check-in of every step, each city's in the order in which they happen."""
+        """Publish one keyed JSON update for every check-in of every step, each city's in order."""
         in_lane = f"PARTITION BY lane ORDER BY at_ms, delta, city_id, delta * count {ROWS_SO_FAR}"
         changes = (
             steps.selectExpr("*", f"pmod(hash(city_id), {LANES}) AS lane")

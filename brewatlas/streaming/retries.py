@@ -21,9 +21,9 @@ class RetrySuppressor:
     """Passes on a valid check-in unless an equal one, kept or not, was received within the horizon before it.
 
     Every copy renews the horizon, which `dropDuplicatesWithinWatermark` doesn't do, and the first copy leaves with its
-    own batch, where a session window would hold it back. So time is cut into periods of one horizon. Of a period's copies
-    only the first can be kept, and that depends on the last copy of the period before. A windowed aggregation in Spark's
-    state store knows both, and the watermark releases it.
+    own batch, where a session window would hold it back. So time is cut into periods of one horizon. Of a period's
+    copies only the first can be kept, and that depends on the last copy of the period before. A windowed aggregation in
+    Spark's state store knows both, and the watermark releases it.
 
     A check-in that is future-dated, or whose period has been released, is compared within its own batch only. A folder
     topic keeps each check-in's former offset as `source_offset`.

@@ -19,10 +19,10 @@ DEFAULT_TRIGGER_MS = SECOND_MS
 
 
 class WallClockCounter(Counter):
-    """Publishes a rise when an allowed check-in is processed, and a fall in the first batch after its window has passed.
+    """Publishes a rise when an allowed check-in is processed, and a fall in the first batch after its window.
 
-    A city's state has one entry per live batch, so it doesn't grow with the city's traffic. Timeouts are part of Spark's
-    checkpoint, and survive a restart. A reset keeps the reading progress.
+    A city's state has one entry per live batch, so it doesn't grow with the city's traffic. Timeouts are part of
+    Spark's checkpoint, and survive a restart. A reset keeps the reading progress.
     """
 
     def start(self, messages: DataFrame, styles: DataFrame, trigger_ms: int = DEFAULT_TRIGGER_MS) -> StreamingQuery:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from brewatlas.errors import InputError
+from brewatlas.sources import files
 
 BROADCAST_BYTES = 64 * 2**20
 # By default Spark leaves a hot join key in one task if the next operator can reuse the join's partitioning.
@@ -31,8 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, in a new part of the shared folder that goes when the application ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return f"{folder}/{label}"
 
 
 def parallelism(frame: DataFrame) -> int:

@@ -1,11 +1,15 @@
 """From raw documents to token ids for training: five stages, each stored as Parquet and read again by the next."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewatlas.llm import bpe, decontamination, jaccard, lines, quality
 from brewatlas.llm.documents import restore, set_aside
 from brewatlas.llm.tables import read_benchmark, read_documents
+from brewatlas.session import build_session
+from brewatlas.sources.stores import write_table
 from brewatlas.workspace import scratch_path
 
 
@@ -31,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by `token_ids` and `n_tokens`, and tell in `round_trip` whether they decode to it. Null is empty."""
+    """Replace `text` by `token_ids` and `n_tokens`; `round_trip` tells whether they decode to it. Null is empty."""
     tokenizer = bpe.Tokenizer.load()
     return restore(
         bpe.decode(bpe.encode(set_aside(docs), tokenizer), tokenizer),
@@ -51,10 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Their tables are kept in the cluster's shared folder."""
-    docs, folder = read_documents(spark, sf_dir), scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents. Each writes a table under `output`, or in the shared folder."""
+    docs, output = read_documents(spark, sf_dir), output or scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)

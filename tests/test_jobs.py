@@ -122,7 +122,8 @@ def test_a_province_extract_holds_whole_ways_and_city_borders_and_replaces_only_
     assert written.name == f"province_id={province}"
     held = {("node", inside): True, ("way", crossing): True, ("relation", route): True, ("relation", city): True}
     held |= {("way", outer): False} | {("node", node): False for node in (unplaced, beyond, centre, far)}
-    assert rows_of(spark.read.orc(str(written)).select("type", "id", "core")) == sorted((*key, held[key]) for key in held)
+    stored = spark.read.orc(str(written)).select("type", "id", "core")
+    assert rows_of(stored) == sorted((*element, core) for element, core in held.items())
     whole_map = read_extract(spark, f"{tmp_path}/map").collect()
     assert all(row in whole_map for row in read_extract(spark, str(written)).collect())
 

@@ -29,7 +29,7 @@ def test_spark_may_resize_every_shuffle_of_the_count_log(spark, data_dir, as_if_
 
 def test_the_audit_shrinks_a_busy_city_to_one_row_per_block_whatever_the_offsets(spark, as_if_large):
     log = spark.range(640).selectExpr(
-        "shiftleft(id, 20) AS log_offset", "if(id % 2 = 0, 0, id) AS city_id", "if(id % 2 = 0, id div 2 + 1, 1) AS count"
+        "shiftleft(id, 20) AS log_offset", "if(id % 2 = 0, 0, id) AS city_id", "id div 2 + 1 AS count"
     )
     blocked, _ = updates.in_blocks(log, "city_id", "log_offset")
     sizes = [rows for _, rows in blocked.where("city_id = 0").groupBy("block").count().collect()]

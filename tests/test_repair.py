@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from brewatlas.functions.coordinates import to_units
 from brewatlas.operators import noding
 from brewatlas.operators import repair as repairing
 from brewatlas.operators.repair import repair
@@ -102,14 +103,16 @@ def test_crossings_closer_than_a_unit_become_valid_polygons(shapes):
 
 @pytest.mark.parametrize("gaps", GAP_COUNTS)
 def test_a_dashed_circle_becomes_the_whole_circle(shapes, gaps):
-    assert (shapes[gaps].isValid(), shapes[gaps].getNumGeometries(), shapes[gaps].getNumPoints()) == (True, 1, 4 * gaps + 1)
-    assert shapes[gaps].getLength() == pytest.approx(math.tau * 10**6, rel=1e-4)
+    shape = shapes[gaps]
+    assert (shape.isValid(), shape.getNumGeometries(), shape.getNumPoints()) == (True, 1, 4 * gaps + 1)
+    assert shape.getLength() == pytest.approx(math.tau * 10**6, rel=1e-4)
 
 
 def test_loose_ends_get_the_same_patches_in_one_task_and_by_joins(spark, monkeypatch):
     rng = random.Random(2)
     spots = {(key, 7 * rng.randrange(20), 7 * rng.randrange(20)) for key in (1, 2) for _ in range(150)}
-    odd = frame(spark, [(*spot, rng.choice([1, 1, 1, 3])) for spot in spots], "relation_id long, x long, y long, degree long")
+    rows = [(*spot, rng.choice([1, 1, 1, 3])) for spot in spots]
+    odd = frame(spark, rows, "relation_id bigint, x bigint, y bigint, degree bigint")
     in_one_task = rows_of(undirected(repairing._patches(odd)))
     monkeypatch.setattr(repairing, "ENDS_PER_TASK", 30)
     assert rows_of(undirected(repairing._patches(odd))) == in_one_task != []
@@ -136,8 +139,8 @@ def test_a_stray_node_does_not_multiply_the_pairs(spark):
 
 def test_all_draft_borders_become_valid(spark, data_root):
     rings = draft_boundary_repair(spark, str(data_root / "sf0.1"))
-    in_units = rings.selectExpr("relation_id", "shell_no", "is_hole", "ring_no", "pos", "lon * 10000000", "lat * 10000000")
-    repaired = by_key(rows_of(in_units))
+    position = to_units("lon"), to_units("lat")
+    repaired = by_key(rows_of(rings.selectExpr("relation_id", "shell_no", "is_hole", "ring_no", "pos", *position)))
     assert len(repaired) > 100
     assert all(multipolygon(spark, own).isValid() for own in repaired.values())
 

@@ -197,10 +197,11 @@ def test_a_reset_wipes_pending_falls_silently_and_reads_on(spark, tmp_path, send
 
 
 def test_the_runs_of_a_reset_counter_divide_at_the_midpoint(spark, tmp_path):
-    timed = [(0, checkin(1)), (4.999, checkin(1)), (5, checkin(1)), (6, checkin(2)), (7, checkin(3, "water")), (10, None)]
+    timed = [(0, checkin(1)), (4.999, checkin(1)), (5, checkin(1)), (6, checkin(2)), (10, checkin(3, "water"))]
     tables = {"checkin_messages": [message(9 - n, *pair) for n, pair in enumerate(timed)], "beer_styles": [("ale",)]}
+    counts = [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 2, 1)]
     assert rows_of(stream_live_counter_reset(spark, write_tables(tmp_path, tables))) == [
-        (run, city, count, str(city), update(city, count)) for run, city, count in [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 2, 1)]
+        (run, city, count, str(city), update(city, count)) for run, city, count in counts
     ]
 
 
