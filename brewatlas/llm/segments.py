@@ -107,8 +107,13 @@ def shared_segments(docs: DataFrame, cut: Cutter, gram: int, window: int) -> Sha
     )
 
 
-def winnow(grams: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, ...]:
-    """From the hash of the gram at each unit: each segment's text, first unit, number of units and seed."""
+def winnow(
+    grams: np.ndarray, bounds: np.ndarray, gram: int, window: int, periodic_windows: int = PERIODIC_WINDOWS
+) -> tuple[np.ndarray, ...]:
+    """From the hash of the gram at each unit: each segment's text, first unit, number of units and seed.
+
+    With `periodic_windows` 1, a string that lies within a segment does so wherever it occurs.
+    """
     lowest, width = grams, gram
     while width < window:
         step = min(width - gram + 1, window - width)
@@ -120,7 +125,7 @@ def winnow(grams: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tup
     passed_seed = np.append(False, grams[: len(lowest)] == lowest)[:-1]
     starts = np.flatnonzero(opens | passed_seed)
     number = ranges(0, np.diff(np.flatnonzero(opens[starts]), append=len(starts)))
-    at_a_time = 2 ** np.log2(PERIODIC_WINDOWS / np.diff(starts, append=len(lowest))).clip(min=0).astype(np.int64)
+    at_a_time = 2 ** np.log2(periodic_windows / np.diff(starts, append=len(lowest))).clip(min=0).astype(np.int64)
     starts = starts[(number - 1).clip(min=0) % at_a_time == 0]
 
     text = np.searchsorted(bounds, starts, "right") - 1

@@ -11,7 +11,6 @@ ones.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +21,11 @@ from brewatlas.functions.evaluation import once
 from brewatlas.llm import arrays
 from brewatlas.llm.arrays import Texts
 from brewatlas.llm.documents import KEY, attach_spans, keyed, outside_spans, restore, set_aside
-from brewatlas.llm.segments import Cuts, SharedSegments, shared_segments, winnow
+from brewatlas.llm.segments import PERIODIC_WINDOWS, Cuts, SharedSegments, shared_segments, winnow
 from brewatlas.workspace import save
 
 MIN_BYTES = 100
-STRETCH_BYTES = 2**20
+STRETCH_BYTES = 2**18
 MEMBERS_PER_BATCH = 2**16
 
 _MEMBER_SCHEMA = (
@@ -44,7 +43,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A group is named by its earliest occurrence and its length: `first_doc_id`, `first_start`, `length`. It has
     `n_occurrences` rows. Rows without an id or a text hold no repeats; repeated rows are occurrences at the same place.
     """
-    segments, members = _groups_of_variants(set_aside(docs), min_bytes)
+    segments, members = _groups_of_variants(set_aside(docs), min_bytes, periodic_windows=1)
     group = ["first_doc_id", "first_start", "length", "n_occurrences"]
     members = save(members.select("seed", "variant", "offset", *group)).frame
     return segments.sites.join(members, ["seed", "variant"]).selectExpr(*group, "doc_id", "start + offset AS start")
@@ -60,7 +59,7 @@ def remove_later_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     is earlier, so all get the same result. Different texts under one id are taken in the order of their hashes.
     """
     rows = set_aside(docs)
-    segments, members = _groups_of_variants(rows, min_bytes)
+    segments, members = _groups_of_variants(rows, min_bytes, PERIODIC_WINDOWS)
     later = members.where("NOT is_first").selectExpr(*KEY, "start + offset AS start", "length").union(segments.later)
     cut = attach_spans(rows, later.selectExpr(*KEY, "int(start) AS start", "int(start + length) AS stop"))
     whole_characters = r"array_join(transform(stretches, it -> btrim(make_valid_utf8(it), '\uFFFD')), '')"
@@ -129,22 +128,27 @@ def _closed_intervals(ranks: list[int], depths: list[int]) -> Iterator[tuple[int
             stack.append((first, depth))
 
 
-def _groups_of_variants(rows: DataFrame, min_bytes: int) -> tuple[SharedSegments, DataFrame]:
+def _groups_of_variants(rows: DataFrame, min_bytes: int, periodic_windows: int) -> tuple[SharedSegments, DataFrame]:
     if min_bytes < 1:
         raise InputError("a repeat must have at least one byte")
-    segments = shared_segments(keyed(rows), partial(_cut, window=min_bytes), min(-(-min_bytes // 3), 32), min_bytes)
+    cut = partial(_cut, window=min_bytes, periodic_windows=periodic_windows)
+    segments = shared_segments(keyed(rows), cut, min(-(-min_bytes // 3), 32), min_bytes)
     return segments, segments.compare(partial(_group_members, window=min_bytes), _MEMBER_SCHEMA)
 
 
-def _cut(texts: Texts, gram: int, window: int) -> Cuts:
-    """Only the last text of a slice can be long. It is hashed in overlapping stretches, to bound the memory."""
-    parts = []
-    breaks = range(texts.bounds[-2] + STRETCH_BYTES, len(texts.data), STRETCH_BYTES)
-    for begin, end in pairwise([0, *breaks, len(texts.data)]):
-        data = texts.data[begin : end + window - 1]
-        bounds = (texts.bounds - begin).clip(0, len(data))
-        text, start, length, seed = winnow(arrays.byte_gram_fingerprints(data, gram), bounds, gram, window)
-        parts.append((text, begin + start, length, seed, arrays.fingerprints(data, start, length)))
+def _cut(texts: Texts, gram: int, window: int, periodic_windows: int) -> Cuts:
+    """Only the last text of a slice can be long. It is hashed in stretches, to bound the memory.
+
+    A stretch may end within its last segment, so that one is left to the next stretch.
+    """
+    parts, begin = [], 0
+    for end in [*range(texts.bounds[-2] + STRETCH_BYTES, len(texts.data), STRETCH_BYTES), None]:
+        data = texts.data[begin:end]
+        grams, bounds = arrays.byte_gram_fingerprints(data, gram), (texts.bounds - begin).clip(0, len(data))
+        text, start, length, seed = winnow(grams, bounds, gram, window, periodic_windows)
+        found = (text, begin + start, length, seed, arrays.fingerprints(data, start, length))
+        parts.append([column[: -1 if end else None] for column in found])
+        begin += start.max(initial=0)
     return Cuts(*map(np.concatenate, zip(*parts)))
 
 

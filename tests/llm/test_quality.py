@@ -1,4 +1,3 @@
-import pyarrow.parquet as pq
 import pytest
 
 from brewatlas.errors import InputError
@@ -42,12 +41,15 @@ def test_each_rule_has_its_own_bit(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_root):
-    verdicts = quality_verdicts(spark, str(data_root / "sf0.01")).where("NOT base_failed")
-    kept = dict(verdicts.select("doc_id", "kept").collect())
-    labels = pq.read_table(data_root / "sf0.01" / "labels.parquet", filters=[("doc_id", "in", list(kept))]).to_pylist()
-    for is_clean, least in ((True, 0.99), (False, 0.9)):
-        outcomes = [kept[row["doc_id"]] for row in labels if (row["quality"] == 1 and row["toxic"] == 0) == is_clean]
-        assert outcomes.count(is_clean) >= least * len(outcomes) > 0
+    """The default list of insults is English, so nothing is claimed for toxic texts in other languages."""
+    labels, docs = (spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet") for table in ("labels", "documents"))
+    judged = quality_verdicts(spark, f"{data_root}/sf0.01").join(labels, "doc_id").join(docs, "doc_id")
+    clean, junk, toxic = judged.where("NOT base_failed").selectExpr(
+        "avg(int(kept)) FILTER (WHERE quality = 1 AND toxic = 0)",
+        "avg(int(kept)) FILTER (WHERE quality = 0)",
+        "avg(int(kept)) FILTER (WHERE toxic = 1 AND lang = 'en')",
+    ).first()
+    assert clean >= 0.99 and junk <= 0.1 and toxic <= 0.1
 
 
 def test_ablations_equal_applying_each_reduced_policy(spark):

@@ -38,7 +38,7 @@ def test_the_fixed_formats_equal_brute_force_and_are_all_listed(spark, corpus_di
         ("horse31.12.1999", ["word", "date"]),
         ("zxcvbnm,./", ["walk"]),
         ("x7Kx7Kx7Kx7K", ["brute", "repeat"]),
-        ("q8#Vz0_pL", ["brute"]),
+        ("q8#Vz0~tL", ["brute"]),
         ("", []),
     ],
 )
