@@ -37,6 +37,7 @@ def spiral(spark, points: int):
         (0.0, 0.0, 0, "8075fffffffffff"),
         (37.3615593, -122.0553238, 5, "85283473fffffff"),
         (37.3615593, -122.0553238, 7, "87283472bffffff"),
+        (-33.8688, 151.2093, 7, "87be0e35cffffff"),
         (52.516262, 13.377704, 8, f"{613036919424548863:x}"),
         (37.775938728915946, -122.41795063018799, 9, "8928308280fffff"),
         (0.0, 0.0, 9, "89754e64993ffff"),
