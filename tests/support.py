@@ -104,10 +104,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, database, sql: str) -> None:
-    expected = database.sql(sql)
+def assert_matches_sql(result, database, sql: str, min_rows: int = 0) -> None:
+    rows, expected = rows_of(result), database.sql(sql)
     assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+    assert len(rows) >= min_rows
 
 
 def path_edges(key, *points) -> list[tuple]:

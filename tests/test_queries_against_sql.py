@@ -19,8 +19,7 @@ def statement(name: str) -> str | None:
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_on_generated_and_odd_rows(spark, data_dir, database, name):
-    assert database.sql(statement(name)).fetchone() is not None
-    assert_matches_sql(QUERIES[name](spark, data_dir), database, statement(name))
+    assert_matches_sql(QUERIES[name](spark, data_dir), database, statement(name), min_rows=1)
 
 
 @pytest.mark.parametrize(
