@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brewatlas.errors import InputError
 from brewatlas.functions.evaluation import let, once
+from brewatlas.functions.text import quoted
 from brewatlas.llm.documents import restore, set_aside, words_of
 
 REPEAT_WORDS = 8
@@ -80,6 +81,7 @@ def build_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame
         words=words_of("text"),
         lines=r"filter(split(body, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
         characters="array_join(words, '')",
+        unusual="regexp_replace(characters, '[a-z]+', '')",
     )
     bits = " | ".join(f"if({failure}, {1 << bit}L, 0L)" for bit, failure in enumerate(RULES.values()))
     rows = set_aside(docs).selectExpr("*", f"inline({measured})").selectExpr("*", once(failed_bits=bits))
@@ -136,13 +138,16 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
 
 
 def _measurements(insults: Sequence[str]) -> dict[str, str]:
-    """SQL over the text (`body`), its `words`, its `lines` that have a word, and the `characters` of its words."""
+    """SQL over the text (`body`), its `words`, its `lines` that have a word, and the `characters` of its words.
+
+    Kinds of characters are counted among the few `unusual` ones, those other than a to z.
+    """
     return {
         "n_words": "size(words)",
         "word_chars": "length(characters)",
-        "n_symbols": "regexp_count(characters, '[#*$%&|<>]')",
-        "n_letters": r"length(characters) - regexp_count(characters, r'[^\p{L}\p{M}]')",
-        "n_capitals": r"regexp_count(characters, r'\p{Lu}')",
+        "n_symbols": "regexp_count(unusual, '[#*$%&|<>]')",
+        "n_letters": r"length(characters) - regexp_count(unusual, r'[^\p{L}\p{M}]')",
+        "n_capitals": r"regexp_count(unusual, r'\p{Lu}')",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_bullet_lines": "size(filter(lines, line -> left(ltrim(line), 2) IN ('- ', '* ', '• ')))",
@@ -156,12 +161,14 @@ def _measurements(insults: Sequence[str]) -> dict[str, str]:
 def _repeat_words() -> str:
     """The words inside windows that the text has twice.
 
-    Sorting one number per window, its hash above its place, finds the few that are worth comparing word for word.
+    Each window gets one number: a hash of three of its words, above its place. Sorting those finds the few windows that
+    are worth comparing word for word.
     """
+    sketch = f"hash(words[at - 1], words[at + {REPEAT_WORDS // 2 - 1}], words[at + {REPEAT_WORDS - 2}])"
     return let(
         f"aggregate(transform(starts, (at, i) -> least({REPEAT_WORDS}, at - get(starts, i - 1))), 0L, (a, b) -> a + b)",
         keys=f"""sort_array(transform(sequence(1, size(words) - {REPEAT_WORDS - 1}),
-                                      at -> shiftleft(bigint(hash(slice(words, at, {REPEAT_WORDS}))), 32) + at))""",
+                                      at -> shiftleft(bigint({sketch}), 32) + at))""",
         suspects="""transform(filter(keys, (key, i) -> shiftright(key ^ get(keys, i - 1), 32) = 0
                                                     OR shiftright(key ^ get(keys, i + 1), 32) = 0),
                               key -> int(key & 2147483647))""",
@@ -173,8 +180,10 @@ def _repeat_words() -> str:
 
 
 def _count_of(terms: Sequence[str]) -> str:
-    """How often the terms stand in the text as whole words, in either case."""
+    """How often the terms stand in the text as whole words, in either case. Most texts fail a plain search first."""
     if not terms:
         return "0"
-    choices = "|".join(map(re.escape, terms)).replace("'", r"\x27")
-    return rf"regexp_count(' ' || body, r'[^\p{{L}}\p{{N}}](?iu:{choices})(?![\p{{L}}\p{{N}}])')"
+    choices = "|".join(re.escape(term.lower()) for term in terms).replace("'", r"\x27")
+    whole_words = rf"regexp_count(' ' || folded, r'[^\p{{L}}\p{{N}}](?:{choices})(?![\p{{L}}\p{{N}}])')"
+    has_any = f"exists(array({', '.join(quoted(term.lower()) for term in terms)}), term -> contains(folded, term))"
+    return let(f"if({has_any}, {whole_words}, 0)", folded="lower(body)")
