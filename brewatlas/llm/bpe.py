@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewatlas.errors import InputError
@@ -71,7 +71,7 @@ class Tokenizer:
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids`, without special tokens. A null or empty text has none. Ids and repeated rows play no part."""
-    context, rank_maps = docs.sparkSession.sparkContext, _rank_maps(tokenizer)
+    context, rank_maps = docs.sparkSession.sparkContext, _rank_maps(docs.sparkSession, tokenizer)
     rows = set_aside(docs).withColumn("valid_text", F.make_valid_utf8("text"))
     classes = context.broadcast(character_classes())
 
@@ -81,8 +81,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     tallies = rows.select("valid_text").mapInArrow(tally, "word binary, count bigint")
     frequent = frequent_words(tallies, FREQUENT_WORD_BYTES).hint("rebalance", "word")
-    frequent = frequent.selectExpr("word", f"{let(_merged('word', tokenizer), ranks=rank_maps)} AS ids")
-    table = context.broadcast(frequent.toArrow().combine_chunks())
+    frequent = _with_formula(frequent.select("word"), "ids", _merged("word", tokenizer), ranks=rank_maps)
+    table = context.broadcast(frequent.toArrow())
 
     @F.arrow_udf("runs array<array<int>>, rare array<binary>, gaps array<int>")
     def look_up(texts: pa.Array) -> pa.Array:
@@ -90,11 +90,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     token_ids = let(
         "zip_with(found.runs, found.gaps, (run, gap) -> nvl2(gap, array(run, rare_ids[gap]), array(run)))",
-        ranks=rank_maps,
         rare_ids=f"transform(found.rare, word -> {_merged('word', tokenizer)})",
     )
-    found = rows.withColumn("found", look_up("valid_text"))
-    return restore(found.selectExpr("*", once(ids=f"flatten(flatten({token_ids}))")), docs, token_ids="ids")
+    found = _with_formula(rows.withColumn("found", look_up("valid_text")), "nested", token_ids, ranks=rank_maps)
+    return restore(found.selectExpr("*", once(ids="flatten(flatten(nested))")), docs, token_ids="ids")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -107,20 +106,38 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         f" AND NOT arrays_overlap(token_ids, array({unused}))"
     )
     # Casts between binary and string leave the bytes alone, even those of half a character.
-    spelled = f"transform(token_ids, id -> get(CAST({_literal(pieces, 'array<binary>')} AS array<string>), id))"
-    return encoded.withColumn("decoded", F.expr(f"if({known}, binary(concat_ws('', {spelled})), NULL)"))
+    spelled = "binary(concat_ws('', transform(token_ids, id -> pieces[id])))"
+    strings = _literal(encoded.sparkSession, pieces, "CAST(from_json(json, 'array<binary>') AS array<string>)")
+    return _with_formula(encoded, "decoded", f"if({known}, {spelled}, NULL)", pieces=strings)
 
 
-def _literal(value: list, data_type: str) -> str:
-    """The optimizer folds this into one constant, where array() and map() would take an expression per item."""
-    return f"from_json('{json.dumps(value, separators=(',', ':'), ensure_ascii=False)}', '{data_type}')"
+def _literal(spark: SparkSession, value: list, parsed: str) -> Column:
+    """A large constant, given the SQL that makes it from its `json`.
+
+    Spark would print a plain literal into every version of the plan, which takes hundreds of megabytes. An array of
+    bytes isn't printed, and picking it by the row's id keeps the optimizer from unpacking it. A subquery does that,
+    once.
+    """
+    packed = F.array(F.lit(json.dumps(value, separators=(",", ":"), ensure_ascii=False).encode()))
+    text = spark.range(1, numPartitions=1).select(packed[F.col("id")].cast("string").alias("json"))
+    return text.selectExpr(f"{parsed} AS value").scalar()
+
+
+def _with_formula(rows: DataFrame, column: str, formula: str, **constant: Column) -> DataFrame:
+    """Add a column whose formula uses one `_literal` by name.
+
+    A subquery can't be written inside a higher-order function. As it is used only once, the optimizer moves it there,
+    and no row gets a copy of it.
+    """
+    ((name, value),) = constant.items()
+    return rows.withColumn(column, value).withColumn(column, F.expr(let(formula, **{name: column})))
 
 
 def _symbols(*ids: int) -> str:
     return "".join(chr(_SYMBOLS + token_id) for token_id in ids)
 
 
-def _rank_maps(tokenizer: Tokenizer) -> str:
+def _rank_maps(spark: SparkSession, tokenizer: Tokenizer) -> Column:
     """From the symbols of a pair to its merge: the merged symbol, which orders merges by rank, and the pair again.
 
     Spark searches a map key by key, so the pairs are hashed into many small maps.
@@ -129,7 +146,7 @@ def _rank_maps(tokenizer: Tokenizer) -> str:
     for left, right, rank in tokenizer.merges():
         pair = _symbols(left, right)
         maps[zlib.crc32(pair.encode()) % len(maps)][pair] = _symbols(rank) + pair
-    return _literal(maps, "array<map<string, string>>")
+    return _literal(spark, maps, "from_json(json, 'array<map<string, string>>')")
 
 
 def _merged(word: str, tokenizer: Tokenizer) -> str:

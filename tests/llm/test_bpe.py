@@ -62,6 +62,13 @@ def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark, tokenizer
     assert rows_of(decoded) == [(1, b"\xc3"), (2, b""), (3, None), (4, None), (5, None), (6, None)]
 
 
+def test_the_vocabulary_is_neither_printed_into_the_plan_nor_copied_into_rows(spark, corpus_dir, capsys):
+    token_round_trip(spark, corpus_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000 and "Subquery subquery" in plan
+    assert not regex.search(r"Subquery subquery#\d+, \[id=#\d+\] AS", plan)
+
+
 def test_a_vocabulary_must_cover_all_bytes_and_consist_of_merges():
     with pytest.raises(InputError, match="256 bytes"):
         Tokenizer({b"a": 0})
