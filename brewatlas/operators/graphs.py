@@ -123,7 +123,10 @@ def _per_block(
         if block := list(batches):
             yield from work(pa.Table.from_batches(block).combine_chunks()).to_batches()
 
-    return links.repartitionByRange(max(1, ceil(rows / BLOCK_ROWS)), *map(F.expr, order)).mapInArrow(run, schema)
+    # Callers take the result of a single block as final, so it must be one partition, and needs no order.
+    if rows <= BLOCK_ROWS:
+        return links.repartition(1).mapInArrow(run, schema)
+    return links.repartitionByRange(ceil(rows / BLOCK_ROWS), *map(F.expr, order)).mapInArrow(run, schema)
 
 
 def _label_block(links: pa.Table) -> pa.Table:
