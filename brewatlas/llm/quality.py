@@ -5,7 +5,6 @@ each rule that it fails. A policy is a mask over those bits. Trying another poli
 needs the ledger alone.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from brewatlas.errors import InputError
 from brewatlas.functions.evaluation import let, once
 from brewatlas.functions.text import quoted
 from brewatlas.llm.documents import restore, set_aside, words_of
+from brewatlas.llm.insults import ENGLISH, MIN_INSULTS, WORDS_PER_INSULT, terms_of
 
 REPEAT_WORDS = 8
 
@@ -31,15 +31,9 @@ RULES = {
     "stuttering": "100 * n_stutter_words > 20 * n_words",
     "bullet_list": "n_lines >= 5 AND 100 * n_bullet_lines > 90 * n_lines",
     "cut_off_lines": "n_lines >= 5 AND 100 * n_ellipsis_lines > 30 * n_lines",
-    "insults": "n_insults >= 2 AND 200 * n_insults > n_words",
+    "insults": f"n_insults >= {MIN_INSULTS} AND {WORDS_PER_INSULT} * n_insults > n_words",
 }
 
-# Common English terms of abuse. Most have harmless uses too, so the rule asks for several and for a share of the text.
-INSULTS = (
-    "bastard", "clown", "cretin", "dimwit", "disgusting", "dumbass", "halfwit", "idiot", "imbecile", "jackass", "jerk",
-    "loser", "lowlife", "moron", "nitwit", "pathetic", "scum", "scumbag", "stupid", "trash", "vermin", "worthless",
-)
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -68,11 +62,11 @@ CURRENT = Policy("3", (*PROSE.rules, "bullet_list", "cut_off_lines", "insults"))
 POLICIES = (BASE, PROSE, CURRENT)
 
 
-def build_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
+def build_ledger(docs: DataFrame, insults: Sequence[str] = ENGLISH) -> DataFrame:
     """Add the measurements, each a bigint column, and `failed_bits`.
 
     Each row is judged by its own text, so ids play no part, and repeated rows get equal results. A null or empty text
-    measures 0 throughout and fails `too_short` alone.
+    measures 0 throughout and fails `too_short` alone. `insults` are single words of letters and digits.
     """
     measurements = _measurements(insults)
     measured = let(
@@ -100,9 +94,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     )
 
 
-def keep_good_documents(docs: DataFrame, policy: Policy = CURRENT) -> DataFrame:
+def keep_good_documents(docs: DataFrame, policy: Policy = CURRENT, insults: Sequence[str] = ENGLISH) -> DataFrame:
     """The rows that the policy keeps, with their columns unchanged."""
-    return restore(build_ledger(set_aside(docs)).where(policy.keeps), docs)
+    return restore(build_ledger(set_aside(docs), insults).where(policy.keeps), docs)
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
@@ -180,10 +174,8 @@ def _repeat_words() -> str:
 
 
 def _count_of(terms: Sequence[str]) -> str:
-    """How often the terms stand in the text as whole words, in either case. Most texts fail a plain search first."""
+    """How often the terms stand in the text as whole words, in either case. A longer list costs no more per word."""
     if not terms:
         return "0"
-    choices = "|".join(re.escape(term.lower()) for term in terms).replace("'", r"\x27")
-    whole_words = rf"regexp_count(' ' || folded, r'[^\p{{L}}\p{{N}}](?:{choices})(?![\p{{L}}\p{{N}}])')"
-    has_any = f"exists(array({', '.join(quoted(term.lower()) for term in terms)}), term -> contains(folded, term))"
-    return let(f"if({has_any}, {whole_words}, 0)", folded="lower(body)")
+    listed = ", ".join(map(quoted, sorted({term.lower() for term in terms})))
+    return f"size(filter({terms_of('body')}, term -> term IN ({listed})))"

@@ -14,7 +14,8 @@ from brewatlas.llm import (
     suffix_arrays,
 )
 from brewatlas.llm.documents import words_of
-from brewatlas.llm.tables import read_benchmark, read_documents
+from brewatlas.llm.insults import known_insults
+from brewatlas.llm.tables import read_benchmark, read_documents, read_labels
 from brewatlas.workspace import save, scratch_path
 
 SHARDS = 16
@@ -134,4 +135,5 @@ def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save(quality.build_ledger(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")).frame
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return save(quality.build_ledger(docs, known_insults(docs, read_labels(spark, data_dir))).drop("text")).frame

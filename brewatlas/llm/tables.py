@@ -21,6 +21,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "benchmark")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Judgements of some documents: doc_id, quality, toxic. A data folder need not have any."""
+    return _read(spark, data_dir, "labels") if files.exists(spark, table_path(data_dir, "labels")) else None
+
+
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat turns: conv_id, turn, role, text."""
     return _read(spark, data_dir, "conversations")

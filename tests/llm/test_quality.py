@@ -41,7 +41,7 @@ def test_each_rule_has_its_own_bit(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_root):
-    """The default list of insults is English, so nothing is claimed for toxic texts in other languages."""
+    """These labels are too few to learn from, so nothing is claimed for toxic texts in languages other than English."""
     labels, docs = (spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet") for table in ("labels", "documents"))
     judged = quality_verdicts(spark, f"{data_root}/sf0.01").join(labels, "doc_id").join(docs, "doc_id")
     clean, junk, toxic = judged.where("NOT base_failed").selectExpr(
