@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from brewatlas.llm import bpe, decontamination, jaccard, lines, quality
 from brewatlas.llm.documents import restore, set_aside
-from brewatlas.llm.tables import read_benchmark, read_documents
+from brewatlas.llm.insults import known_insults
+from brewatlas.llm.tables import read_benchmark, read_documents, read_labels
 from brewatlas.session import build_session
 from brewatlas.sources.stores import write_table
 from brewatlas.workspace import scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects. Null and empty texts are among them."""
-    return quality.keep_good_documents(docs)
+    """Drop the documents that the current quality policy rejects. Null and empty texts are among them.
+
+    If the data folder has labels, the policy's list of insults is extended from them.
+    """
+    return quality.keep_good_documents(docs, insults=known_insults(docs, read_labels(spark, sf_dir)))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("data_dir", help="folder with documents.parquet, benchmark.parquet and maybe labels.parquet")
     parser.add_argument("output", help="new folder for the table of each stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir, arguments.output)
