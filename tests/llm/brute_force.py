@@ -105,7 +105,7 @@ def fixed_format_secrets(text) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     formats = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, shortest) in formats.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest

@@ -80,6 +80,14 @@ def test_guess_cost_tells_passwords_from_prose(spark):
     assert dict(rows_of(find_secrets(docs, corpus_words(docs)).select("text", "masked"))) == texts
 
 
+def test_an_assignment_starts_at_its_name_and_only_its_value_is_masked(spark):
+    docs = frame(spark, [(1, f"😀 API_KEY = '{'3fa9c1' * 4}' token=short")], DOC_SCHEMA)
+    ((secrets, masked),) = find_secrets(docs).select("secrets", "masked").collect()
+    places = [(found.kind, found.start, found.value_start, found.stop) for found in secrets]
+    assert places == [("assign", 2, 13, 37), ("hex", 13, 13, 37)]
+    assert masked == "😀 API_KEY = '[SECRET]' token=short"
+
+
 def test_a_very_long_value_is_weighed_whole(spark):
     ((secrets,),) = find_secrets(frame(spark, [(1, "secret=" + "xy" * 20_000)], DOC_SCHEMA)).select("secrets").collect()
     assert [(found.kind, found.stop, found.patterns) for found in secrets] == [("assign", 40_007, ["brute", "repeat"])]
