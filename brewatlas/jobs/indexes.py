@@ -7,12 +7,14 @@ from brewatlas.operators.areas import Areas
 from brewatlas.operators.cells import cells_inside
 from brewatlas.operators.elements import node_rows
 from brewatlas.sources.stores import write_table
+from brewatlas.workspace import small_tasks
 
 
 def assign_nodes(elements: DataFrame, output: str) -> DataFrame:
     """Store and return, for every node with a position, how many `cities` contain it and their smallest relation_id."""
-    assignment = Areas.of_map(elements).assign(node_rows(elements))
-    return write_table(assignment.selectExpr("node_id", "areas AS cities", "relation_id"), output)
+    with small_tasks(elements):
+        assignment = Areas.of_map(elements).assign(node_rows(elements))
+        return write_table(assignment.selectExpr("node_id", "areas AS cities", "relation_id"), output)
 
 
 def index_cities(elements: DataFrame, output: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive the loss of executors."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -19,6 +20,12 @@ BROADCAST_BYTES = 64 * 2**20
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task's share of a file or shuffle. In sorts and hash tables, narrow rows take thirty times their compressed size.
+TASK_BYTES = 8 * 2**20
+PARTITION_ROWS = 2**18
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -86,6 +93,42 @@ def set_default(spark: SparkSession, name: str, value: str) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(source: DataFrame) -> Iterator[None]:
+    """For what is computed within the block, a larger `source` makes more tasks instead of larger ones.
+
+    Left alone, Spark lets a task grow to 128 MiB of a file and keeps the number of shuffle partitions fixed. A session
+    that already asks for smaller tasks or more partitions keeps them.
+    """
+    spark = source.sparkSession
+    sizes = {name: min(_bytes(spark.conf.get(name)), TASK_BYTES) for name in _TASK_SIZES}
+    partitions = max(int(spark.conf.get(_PARTITIONS)), source.count() // PARTITION_ROWS + 1)
+    with overridden(spark, {**sizes, _PARTITIONS: partitions}):
+        yield
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, chosen in before.items():
+            if chosen is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, chosen)
+
+
+def _bytes(size: str) -> int:
+    """The number that a size setting such as 64MB stands for."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Like `set_default`, for the length of a block."""
