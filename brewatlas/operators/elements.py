@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brewatlas.functions import tags
 from brewatlas.functions.coordinates import to_units
-from brewatlas.workspace import save
+from brewatlas.workspace import save, small_tasks
 
 HAS_POSITION = "lat IS NOT NULL AND lon IS NOT NULL"
 
@@ -80,14 +80,15 @@ def broken_references(elements: DataFrame) -> DataFrame:
         )
     )
     missing, unplaced, sound = range(3)
-    failing = save(
-        elements.selectExpr("type", "id", f"if(type <> 'node' OR {HAS_POSITION}, {sound}, {unplaced}) AS state")
-        .union(references.selectExpr("target_type", "target_id", str(missing)))
-        .groupBy("type", "id")
-        .agg(F.expr("max(state) AS state"))
-        .where(f"state < {sound}")
-        .selectExpr("type", "id", f"if(state = {missing}, 'missing', 'no_position') AS reason")
-    )
+    with small_tasks(elements):
+        failing = save(
+            elements.selectExpr("type", "id", f"if(type <> 'node' OR {HAS_POSITION}, {sound}, {unplaced}) AS state")
+            .union(references.selectExpr("target_type", "target_id", str(missing)))
+            .groupBy("type", "id")
+            .agg(F.expr("max(state) AS state"))
+            .where(f"state < {sound}")
+            .selectExpr("type", "id", f"if(state = {missing}, 'missing', 'no_position') AS reason")
+        )
     return (
         references.join(failing.for_join(), F.expr("target_type <=> type AND target_id <=> id"))
         .select("owner_type", "owner_id", "pos", "target_type", "target_id", "reason")

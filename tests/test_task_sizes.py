@@ -67,3 +67,7 @@ def test_partitions_follow_the_rows_and_the_session_gets_its_settings_back(spark
 def test_nodes_are_assigned_in_small_tasks(in_many_tasks):
     assigned = rows_of(in_many_tasks(containment.node_city_assignment))
     assert len(assigned) == STRAY_NODES + 11 and (1, 1, 1) in assigned
+
+
+def test_references_are_resolved_in_small_tasks(in_many_tasks):
+    assert rows_of(in_many_tasks(elements.unresolved_references)) == [("way", 1, 1, "node", 99_999, "missing")]
