@@ -9,7 +9,7 @@ from brewatlas.operators.areas import Areas
 from brewatlas.operators.elements import admin_relations, nodes
 from brewatlas.sources import files
 from brewatlas.sources.elements import ELEMENT_COLUMNS, read_extract
-from brewatlas.workspace import save
+from brewatlas.workspace import save, small_tasks
 
 _ELEMENT = ["type", "id"]
 
@@ -24,6 +24,15 @@ def cut_extracts(spark: SparkSession, extract: str, output: str, level: int = PR
     if foreign := [name for name in files.names(spark, output) if not name.startswith(("province_id=", "_", "."))]:
         raise InputError(f"{output} holds more than earlier extracts, such as {foreign[0]}")
     elements = read_extract(spark, extract)
+    with small_tasks(elements):
+        rows = _extract_rows(elements, level)
+        writer = rows.hint("rebalance", "province_id").write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy("province_id").orc(output)
+    return spark.read.schema(rows.schema).orc(output)
+
+
+def _extract_rows(elements: DataFrame, level: int) -> DataFrame:
+    """Each element once for every extract that holds it, with `core` and province_id."""
     stops = elements.where("type = 'way'").selectExpr(*_ELEMENT, "'node' AS part_type", "explode(nds.ref) AS part_id")
     members = (
         elements.where("type = 'relation'")
@@ -47,10 +56,7 @@ def cut_extracts(spark: SparkSession, extract: str, output: str, level: int = PR
         .groupBy("province_id", *_ELEMENT)
         .agg(F.expr("bool_or(core) AS core"))
     )
-    rows = elements.dropDuplicates(_ELEMENT).join(held, _ELEMENT).select(*ELEMENT_COLUMNS, "core", "province_id")
-    writer = rows.hint("rebalance", "province_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("province_id").orc(output)
-    return spark.read.schema(rows.schema).orc(output)
+    return elements.dropDuplicates(_ELEMENT).join(held, _ELEMENT).select(*ELEMENT_COLUMNS, "core", "province_id")
 
 
 def _owners(held: DataFrame, references: DataFrame) -> DataFrame:

@@ -69,5 +69,10 @@ def test_nodes_are_assigned_in_small_tasks(in_many_tasks):
     assert len(assigned) == STRAY_NODES + 11 and (1, 1, 1) in assigned
 
 
+def test_provinces_are_cut_in_small_tasks(in_many_tasks):
+    extracts = in_many_tasks(elements.province_extracts)
+    assert rows_of(extracts.where("id = 1")) == [(2, kind, 1, True) for kind in ("node", "relation", "way")]
+
+
 def test_references_are_resolved_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(elements.unresolved_references)) == [("way", 1, 1, "node", 99_999, "missing")]
