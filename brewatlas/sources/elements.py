@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewatlas.errors import InputError
 from brewatlas.sources import files
+from brewatlas.workspace import overridden, small_tasks
 
 ELEMENT_COLUMNS = {
     "id": "bigint",
@@ -17,6 +18,9 @@ ELEMENT_COLUMNS = {
 }
 ELEMENT_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in ELEMENT_COLUMNS.items())
 
+# With a file open for each type, a task need not sort all its rows by type before it writes them.
+_FILE_PER_TYPE = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The element columns of an extract. A missing path or column raises `InputError`."""
@@ -39,4 +43,5 @@ def write_extract_by_type(elements: DataFrame, path: str) -> None:
     """One folder per type, so that reading the few relations and ways opens none of the nodes' files."""
     # Without any row there would be no folder, and so no file to tell the columns.
     folders = None if elements.isEmpty() else "type"
-    elements.selectExpr(*ELEMENT_COLUMNS).write.orc(path, partitionBy=folders, compression="snappy")
+    with small_tasks(elements), overridden(elements.sparkSession, _FILE_PER_TYPE):
+        elements.selectExpr(*ELEMENT_COLUMNS).write.orc(path, partitionBy=folders, compression="snappy")

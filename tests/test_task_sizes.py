@@ -76,3 +76,13 @@ def test_provinces_are_cut_in_small_tasks(in_many_tasks):
 
 def test_references_are_resolved_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(elements.unresolved_references)) == [("way", 1, 1, "node", 99_999, "missing")]
+
+
+def test_a_map_is_exported_in_small_tasks(spark, map_dir, in_many_tasks, tmp_path):
+    (tmp_path / "map_elements.parquet").symlink_to(f"{map_dir}/map_elements.parquet")
+    exported = spark.read.orc(in_many_tasks(lambda *_: tables.extract_path(spark, str(tmp_path))))
+    assert rows_of(exported.groupBy("type").count()) == [("node", STRAY_NODES + 11), ("relation", 2), ("way", 3)]
+
+
+def test_cells_are_counted_in_small_tasks(in_many_tasks):
+    assert rows_of(in_many_tasks(rankings.brewery_counts_by_cells)) == [("Town", 1)]
