@@ -86,3 +86,7 @@ def test_a_map_is_exported_in_small_tasks(spark, map_dir, in_many_tasks, tmp_pat
 
 def test_cells_are_counted_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(rankings.brewery_counts_by_cells)) == [("Town", 1)]
+
+
+def test_h3_cells_are_counted_in_small_tasks(in_many_tasks):
+    assert rows_of(in_many_tasks(rankings.brewery_counts_by_h3_cells)) == [("Town", 1)]
