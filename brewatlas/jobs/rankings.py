@@ -12,7 +12,7 @@ from brewatlas.operators.elements import breweries
 from brewatlas.operators.ordering import Order, leaders, ranked
 from brewatlas.operators.rings import DEFAULT_ANGLE, name_rings, ring_areas, ring_names, simplify
 from brewatlas.sources.elements import read_extract
-from brewatlas.workspace import save
+from brewatlas.workspace import save, small_tasks
 
 TOP_CITIES = 25
 
@@ -53,17 +53,20 @@ def rank_by_tag_or_boundary(spark: SparkSession, extract: str, rules: Iterable[s
     Returns name, tagged, inferred, count and rank for every name, and logs the leading ones.
     """
     elements = read_extract(spark, extract)
-    cities = Areas.of_map(elements)
-    points = save(breweries(elements, f"{CITY_TAG} AS city_tag", rules=rules)).frame
-    inferred = cities.with_labels(cities.locate(points.where("city_tag IS NULL"))).select("brewery_id", "name")
-    counts = (
-        points.selectExpr("city_tag AS name", "true AS own")
-        .union(inferred.distinct().selectExpr("name", "false"))
-        .where("name IS NOT NULL")
-        .groupBy("name")
-        .agg(F.expr("count_if(own) AS tagged"), F.expr("count_if(NOT own) AS inferred"), F.expr("count(1) AS count"))
-    )
-    return _logged(ranked(counts, most_first()), TOP_CITIES)
+    with small_tasks(elements):
+        cities = Areas.of_map(elements)
+        points = save(breweries(elements, f"{CITY_TAG} AS city_tag", rules=rules)).frame
+        inferred = cities.with_labels(cities.locate(points.where("city_tag IS NULL"))).select("brewery_id", "name")
+        counts = (
+            points.selectExpr("city_tag AS name", "true AS own")
+            .union(inferred.distinct().selectExpr("name", "false"))
+            .where("name IS NOT NULL")
+            .groupBy("name")
+            .agg(
+                F.expr("count_if(own) AS tagged"), F.expr("count_if(NOT own) AS inferred"), F.expr("count(1) AS count")
+            )
+        )
+        return _logged(ranked(counts, most_first()), TOP_CITIES)
 
 
 def _logged(ranking: DataFrame, limit: int) -> DataFrame:

@@ -90,3 +90,7 @@ def test_cells_are_counted_in_small_tasks(in_many_tasks):
 
 def test_h3_cells_are_counted_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(rankings.brewery_counts_by_h3_cells)) == [("Town", 1)]
+
+
+def test_tags_and_boundaries_are_counted_in_small_tasks(in_many_tasks):
+    assert rows_of(in_many_tasks(rankings.brewery_counts_tag_or_boundary)) == [("Town", 0, 1, 1, 1)]
