@@ -83,15 +83,17 @@ class ResumableCount:
 
     def run(self, output: str, rules: Iterable[str] = BREWERY_RULES) -> DataFrame:
         """Finish the job: write name and count as ORC, and return the stored table."""
-        points = breweries(self.elements, rules=rules)
-        return _write_counts(count_in_cells(points, self.city_cells(), self.resolution, self.grid), output)
+        with small_tasks(self.elements):
+            points = breweries(self.elements, rules=rules)
+            return _write_counts(count_in_cells(points, self.city_cells(), self.resolution, self.grid), output)
 
     def _stage(self, name: str, stamp: str, compute: Callable[[], DataFrame]) -> DataFrame:
         path = f"{self.work}/{name}"
         if files.read_note(self.spark, f"{path}/_stamp") == stamp:
             log.info("reusing %s", path)
         else:
-            compute().write.mode("overwrite").parquet(path)
+            with small_tasks(self.elements):
+                compute().write.mode("overwrite").parquet(path)
             files.write_note(self.spark, f"{path}/_stamp", stamp)
         return self.spark.read.parquet(path)
 

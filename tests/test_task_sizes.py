@@ -94,3 +94,7 @@ def test_h3_cells_are_counted_in_small_tasks(in_many_tasks):
 
 def test_tags_and_boundaries_are_counted_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(rankings.brewery_counts_tag_or_boundary)) == [("Town", 0, 1, 1, 1)]
+
+
+def test_the_resumable_count_runs_in_small_tasks(in_many_tasks):
+    assert rows_of(in_many_tasks(rankings.planet_brewery_counts)) == [("Town", 1)]
