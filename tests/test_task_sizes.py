@@ -103,3 +103,7 @@ def test_the_resumable_count_runs_in_small_tasks(in_many_tasks):
 def test_a_map_is_split_by_type_in_small_tasks(in_many_tasks):
     stored = in_many_tasks(elements.split_elements_by_type).select("type", "elements")
     assert rows_of(stored) == [("node", STRAY_NODES + 11), ("relation", 2), ("way", 3)]
+
+
+def test_rings_are_ranked_in_small_tasks(in_many_tasks):
+    assert rows_of(in_many_tasks(rankings.top_brewery_cities)) == [(1, "Town", 1)]
