@@ -15,10 +15,14 @@ from brewatlas.functions.evaluation import once
 from brewatlas.functions.icosahedron import BASE_REACH, DIRECTION_DIGITS, OMEGA
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.segments import labels
+from brewatlas.workspace import partitions_for, save
 
 _DIGITS = 15
 _CELL_MODE = 1 << 59
 
+# The probes along each side of a patch.
+_PATCH_SIDE = 64
+
 
 def with_cell(points: DataFrame, resolution: int) -> DataFrame:
     """Add the H3 `cell` of each point (x, y)."""
@@ -36,25 +40,47 @@ def cells_of(areas: Areas, resolution: int) -> DataFrame:
 
     The areas' tiles are probed so densely that every cell centred in them is hit, and the centres are then located.
     """
-    step = degrees(0.4 / abs(icosahedron.lattice_factor(resolution))) * UNITS_PER_DEGREE
-
-    def probes(low: str, high: str, limit: int) -> str:
-        first, last = f"greatest({low}, -{limit})", f"least({high}, {limit})"
-        return f"explode(sequence(floor({first} / {step}D), floor({last} / {step}D)))"
-
-    probed = (
-        areas.index.footprint()
-        .selectExpr("*", f"{probes('west', 'east', MAX_X)} AS col")
-        .repartition("col", "south")
-        .selectExpr("col", f"{probes('south', 'north', MAX_Y)} AS row")
-        .selectExpr(f"(col + 0.5D) * {step}D AS x", f"(row + 0.5D) * {step}D AS y")
-    )
+    probed = _probes(areas.index.footprint(), resolution)
     # A lattice point beyond its face's edge only approximates the centre, which a second pass finds on the right face.
     for _ in range(2):
         probed = _with_position(_on_lattice(probed.select("x", "y"), resolution).drop("x", "y").distinct(), resolution)
     return _with_id(areas.locate(probed), resolution).select(areas.key, "cell").distinct()
 
 
+def _probes(boxes: DataFrame, resolution: int) -> DataFrame:
+    """Points (x, y) of a square grid that hit every cell centred in the boxes (west, south, east, north).
+
+    One box can stand for any number of probes, which Spark cannot tell from its bytes. So they are counted first, and
+    dealt out in square patches to as many tasks as they need. A cell's probes then mostly meet before any shuffle.
+    """
+    step = degrees(0.4 / abs(icosahedron.lattice_factor(resolution))) * UNITS_PER_DEGREE
+
+    def patches(axis: str) -> str:
+        return f"explode(sequence(floor(first_{axis} / {_PATCH_SIDE}), floor(last_{axis} / {_PATCH_SIDE})))"
+
+    def in_patch(axis: str) -> str:
+        start = f"patch_{axis} * {_PATCH_SIDE}"
+        return f"explode(sequence(greatest(first_{axis}, {start}), least(last_{axis}, {start} + {_PATCH_SIDE - 1})))"
+
+    spans = save(
+        boxes.selectExpr(
+            f"floor(greatest(west, -{MAX_X}) / {step}D) AS first_col",
+            f"floor(least(east, {MAX_X}) / {step}D) AS last_col",
+            f"floor(greatest(south, -{MAX_Y}) / {step}D) AS first_row",
+            f"floor(least(north, {MAX_Y}) / {step}D) AS last_row",
+        ).where("first_col <= last_col AND first_row <= last_row"),
+        probes="coalesce(sum((last_col - first_col + 1) * (last_row - first_row + 1)), 0)",
+    )
+    return (
+        spans.frame.selectExpr("*", f"{patches('col')} AS patch_col")
+        .selectExpr("*", f"{patches('row')} AS patch_row")
+        .repartition(partitions_for(spans.metrics["probes"]), "patch_col", "patch_row")
+        .selectExpr("*", f"{in_patch('col')} AS col")
+        .selectExpr("col", f"{in_patch('row')} AS row")
+        .selectExpr(f"(col + 0.5D) * {step}D AS x", f"(row + 0.5D) * {step}D AS y")
+    )
+
+
 def _on_lattice(points: DataFrame, resolution: int) -> DataFrame:
     """Add the nearest `face`, and the nearest point (i, j) of its lattice."""
     centres, axes = icosahedron.frames()

@@ -50,6 +50,11 @@ def parallelism(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def partitions_for(rows: int) -> int:
+    """The number of partitions among which so many rows make shares of bounded size."""
+    return rows // PARTITION_ROWS + 1
+
+
 @dataclass(frozen=True)
 class Saved:
     """A checkpointed DataFrame, with what was measured while it was written."""
@@ -102,7 +107,7 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
     """
     spark = source.sparkSession
     sizes = {name: min(_bytes(spark.conf.get(name)), TASK_BYTES) for name in _TASK_SIZES}
-    partitions = max(int(spark.conf.get(_PARTITIONS)), source.count() // PARTITION_ROWS + 1)
+    partitions = max(int(spark.conf.get(_PARTITIONS)), partitions_for(source.count()))
     with overridden(spark, {**sizes, _PARTITIONS: partitions}):
         yield
 

@@ -6,10 +6,11 @@ import uuid
 import pytest
 
 from brewatlas import workspace
+from brewatlas.operators import h3_cells
 from brewatlas.plans import containment, elements, rankings
 from brewatlas.sources import tables
 from brewatlas.sources.elements import write_extract
-from tests.support import MapBuilder, configured, rows_of, square, write_tables
+from tests.support import EDGE_SCHEMA, MapBuilder, configured, frame, ring_edges, rows_of, square, write_tables
 
 STRAY_NODES = 4000
 
@@ -92,6 +93,21 @@ def test_h3_cells_are_counted_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(rankings.brewery_counts_by_h3_cells)) == [("Town", 1)]
 
 
+def test_the_h3_cells_of_a_wide_area_with_few_edges_are_found_in_small_tasks(spark, in_many_tasks, monkeypatch):
+    monkeypatch.setattr(workspace, "PARTITION_ROWS", 4096)
+    edges = frame(spark, ring_edges(1, *square(-5_000_000, -5_000_000, 10_000_000)), EDGE_SCHEMA).coalesce(1)
+    found = in_many_tasks(lambda *_: rows_of(h3_cells.cells_inside(edges, 7).select("cell")))
+
+    points = spark.range(221**2).selectExpr("(id % 221 - 110) * 50000 AS x", "(id div 221 - 110) * 50000 AS y")
+    placed = rows_of(h3_cells.with_cell(points, 7).selectExpr("cell", "greatest(abs(x), abs(y))"))
+    well_inside, well_outside = (
+        {(cell,) for cell, reach in placed if reach <= 4_800_000},
+        {(cell,) for cell, reach in placed if reach >= 5_200_000},
+    )
+    assert len(found) == len(set(found))
+    assert well_inside <= set(found) <= {(cell,) for cell, _ in placed} - well_outside
+
+
 def test_tags_and_boundaries_are_counted_in_small_tasks(in_many_tasks):
     assert rows_of(in_many_tasks(rankings.brewery_counts_tag_or_boundary)) == [("Town", 0, 1, 1, 1)]
 
