@@ -7,12 +7,16 @@ from brewatlas.errors import InputError
 from brewatlas.functions.tags import PROVINCE_LEVEL
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.elements import admin_relations, nodes
+from brewatlas.operators.ordering import leaders_within
 from brewatlas.sources import files
 from brewatlas.sources.elements import ELEMENT_COLUMNS, read_extract
-from brewatlas.workspace import save, small_tasks
+from brewatlas.workspace import Saved, overridden, save, small_tasks
 
 _ELEMENT = ["type", "id"]
 
+# The checkpoint of an adaptive plan forgets how its rows are partitioned.
+_KEEP_PARTITIONING = {"spark.sql.adaptive.enabled": False}
+
 
 def cut_extracts(spark: SparkSession, extract: str, output: str, level: int = PROVINCE_LEVEL) -> DataFrame:
     """Write each closed area's extract as ORC to `output`/province_id=N, replacing earlier ones, and read them back.
@@ -33,38 +37,60 @@ def cut_extracts(spark: SparkSession, extract: str, output: str, level: int = PR
 
 def _extract_rows(elements: DataFrame, level: int) -> DataFrame:
     """Each element once for every extract that holds it, with `core` and province_id."""
-    stops = elements.where("type = 'way'").selectExpr(*_ELEMENT, "'node' AS part_type", "explode(nds.ref) AS part_id")
-    members = (
-        elements.where("type = 'relation'")
-        .selectExpr(*_ELEMENT, "explode(members) AS member")
-        .selectExpr(*_ELEMENT, "member.type AS part_type", "member.ref AS part_id")
-        .where("part_type IN ('node', 'way')")
-    )
-    stops, members = save(stops.distinct()).frame, save(members.distinct()).frame
+    stops = elements.where("type = 'way'").selectExpr(*_ELEMENT, "array_distinct(nds.ref) AS parts")
+    to_nodes = save(stops.union(_members(elements, "node")).distinct()).frame
+    to_ways = save(_members(elements, "way").distinct()).frame
 
-    located = Areas.of_map(elements, [level]).locate(nodes(elements))
+    located = Areas.of_map(elements, [level]).locate(_saved_nodes(elements))
     core_nodes = save(located.selectExpr("relation_id AS province_id", "'node' AS type", "node_id AS id")).frame
-    core_ways = _owners(core_nodes, stops)
-    core_relations = _owners(core_nodes.union(core_ways), members)
+    over_nodes = _owners(core_nodes, to_nodes)
+    core_ways = over_nodes.where("type = 'way'")
+    core_relations = over_nodes.where("type = 'relation'").union(_owners(core_ways, to_ways)).drop("whole")
     cities = core_relations.join(admin_relations(elements).selectExpr("relation_id AS id"), "id", "left_semi")
-    borders = save(_parts(cities, members)).frame
-    held = (
-        core_nodes.union(core_ways)
-        .union(core_relations)
-        .selectExpr("*", "true AS core")
-        .union(borders.union(_parts(core_ways.union(borders).distinct(), stops)).selectExpr("*", "false"))
+    cities = save(cities.distinct()).frame
+    borders = save(_parts(cities, to_ways, "way")).frame
+    # A way whose nodes are all in the core has none to add.
+    leaving = (
+        core_ways.union(borders.selectExpr("*", "false"))
         .groupBy("province_id", *_ELEMENT)
-        .agg(F.expr("bool_or(core) AS core"))
+        .agg(F.expr("bool_or(whole) AS whole"))
+        .where("NOT whole")
+        .drop("whole")
     )
-    return elements.dropDuplicates(_ELEMENT).join(held, _ELEMENT).select(*ELEMENT_COLUMNS, "core", "province_id")
+    added = borders.union(_parts(leaving.unionByName(cities), to_nodes, "node"))
+
+    core = core_nodes.union(core_ways.drop("whole")).union(core_relations)
+    claims = core.selectExpr("*", "true AS core").union(added.selectExpr("*", "false"))
+    # A province claims an element twice at most, so one shuffle by element serves to merge the claims and to join.
+    held = leaders_within(claims.repartition(*_ELEMENT), "type, id, province_id", "core DESC", 1)
+    unique = leaders_within(elements, "type, id", "id", 1)
+    return unique.join(held, _ELEMENT).select(*ELEMENT_COLUMNS, "core", "province_id")
+
+
+def _saved_nodes(elements: DataFrame) -> Saved:
+    """Every node once, still partitioned by node, so that counting the borders south of each needs no new shuffle."""
+    with overridden(elements.sparkSession, _KEEP_PARTITIONING):
+        return save(nodes(elements))
+
+
+def _members(elements: DataFrame, part_type: str) -> DataFrame:
+    """The relations, repeats included, with the distinct ids of their members of one type as `parts`."""
+    parts = f"array_distinct(filter(members, member -> member.type = '{part_type}').ref) AS parts"
+    return elements.where("type = 'relation'").selectExpr(*_ELEMENT, parts)
 
 
 def _owners(held: DataFrame, references: DataFrame) -> DataFrame:
-    """The elements that refer to a held one."""
-    parts = held.selectExpr("province_id", "type AS part_type", "id AS part_id")
-    return save(references.join(parts, ["part_type", "part_id"]).select("province_id", *_ELEMENT).distinct()).frame
+    """The elements that refer to a held one, and whether they are `whole`: the province holds all their parts."""
+    return save(
+        references.selectExpr(*_ELEMENT, "size(parts) AS listed", "explode(parts) AS part_id")
+        .join(held.selectExpr("province_id", "id AS part_id"), "part_id")
+        .groupBy("province_id", *_ELEMENT, "listed")
+        .agg(F.expr("count(1) = listed AS whole"))
+        .drop("listed")
+    ).frame
 
 
-def _parts(held: DataFrame, references: DataFrame) -> DataFrame:
-    """What the held elements refer to, whether or not it exists."""
-    return references.join(held, _ELEMENT).selectExpr("province_id", "part_type AS type", "part_id AS id")
+def _parts(held: DataFrame, references: DataFrame, part_type: str) -> DataFrame:
+    """What the held elements refer to, once per province, whether or not it exists."""
+    found = references.join(held, _ELEMENT)
+    return found.selectExpr("province_id", f"'{part_type}' AS type", "explode(parts) AS id").distinct()
