Trace plain rings only once in city_polygon_rings

Symptom: city_polygon_rings wrote 644 MB and read 805 MB of shuffle for a 60 MB map.
Evidence: After the first trace, every edge was shuffled again to find edges walked both ways (91 MB), to learn the region on its other side (99 MB) and for a second trace (240 MB), although a ring that touches nothing comes out of all that unchanged.
Fix: Mark the walks on which every vertex meets exactly two edges and take them as rings; only walks with a junction or a loose end go through those steps. Of equally eastern vertices the southernmost now locates a ring, where the removed shuffle's row order used to decide.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 1049 s, shuffle 7.81 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 340 -> 285 MB; at 6 GB of input CPU 5265 -> 3993 s, shuffle 54.68 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 663 -> 663 MB; with hot keys, at 1 GB of input CPU 1382 -> 1069 s, shuffle 7.81 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 340 -> 285 MB.

@@ -8,6 +8,7 @@ bounded region; one with negative area runs around the outside of a connected pi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewatlas.functions.coordinates import packed
 from brewatlas.functions.geometry import DOUBLED_AREA, END, ENDS, IS_CLOSED, START, z_order
 from brewatlas.operators.areas import Areas
 from brewatlas.operators.graphs import spanning_forest, trace_cycles
@@ -23,12 +24,14 @@ OUTSIDE = -1
 
 
 def trace_walks(edges: DataFrame, key: str) -> DataFrame:
-    """The darts of distinct edges, connected within each value of `key`: key, id, x1, y1, x2, y2, walk and pos."""
+    """The darts of distinct edges, connected within each value of `key`: key, id, x1, y1, x2, y2, walk and pos.
+
+    A dart is `plain` if it ends where exactly two edges meet.
+    """
     darts, rows = _darts(edges, key)
-    arriving = darts.selectExpr(
-        key, "id ^ 1 AS id", "clockwise AS next", "x2 AS x1", "y2 AS y1", "x1 AS x2", "y1 AS y2", "1L AS pos"
-    )
-    return trace_cycles(arriving, rows, ["pos"]).selectExpr(key, "id", *ENDS, "cycle AS walk", "pos")
+    backwards = ("x2 AS x1", "y2 AS y1", "x1 AS x2", "y1 AS y2")
+    arriving = darts.selectExpr(key, "id ^ 1 AS id", "clockwise AS next", *backwards, "1L AS pos", "plain")
+    return trace_cycles(arriving, rows, ["pos"]).selectExpr(key, "id", *ENDS, "cycle AS walk", "pos", "plain")
 
 
 def outer_walks(edges: DataFrame, key: str) -> DataFrame:
@@ -39,16 +42,24 @@ def outer_walks(edges: DataFrame, key: str) -> DataFrame:
 
 
 def walk_outlines(walks: DataFrame, key: str) -> DataFrame:
-    """Per walk: key, doubled_area, the `edges` that separate it from other regions, its extent and east_y at max_x."""
-    return save(
+    """Per walk: key, doubled_area, the `edges` that separate it from other regions, its extent and east_y at max_x.
+
+    A walk is `plain` if all its darts are. It is then one side of a ring that shares no vertex with other edges.
+    """
+    outlines = save(
         walks.groupBy(key, "walk").agg(
             F.expr(f"{DOUBLED_AREA} AS doubled_area"),
-            # An edge that the walk passes in both directions separates nothing.
-            F.expr(f"2 * count(DISTINCT {EDGE_OF_DART}) - count(1) AS edges"),
+            F.expr("count(1) AS edges"),
             *(F.expr(f"{pick}({axis}1) AS {pick}_{axis}") for pick in ("min", "max") for axis in "xy"),
-            F.expr("max_by(y1, x1) AS east_y"),
+            # Of several vertices at max_x the southernmost counts, so that the order of the rows doesn't matter.
+            F.expr(f"max_by(y1, {packed('-y1', 'x1')}) AS east_y"),
+            F.expr("bool_and(plain) AS plain"),
         )
     ).frame
+    # An edge that the walk passes in both directions separates nothing. A plain walk has no such edge.
+    separating = F.expr(f"2 * count(DISTINCT {EDGE_OF_DART}) - count(1) AS separating")
+    counted = outlines.join(_branching(walks, outlines).groupBy("walk").agg(separating), "walk", "left")
+    return save(counted.withColumn("edges", F.expr("nvl(separating, edges)")).select(*outlines.columns)).frame
 
 
 def enclosed_pieces(walks: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
@@ -76,9 +87,8 @@ def enclosed_pieces(walks: DataFrame, outlines: DataFrame, key: str) -> DataFram
 
 def sided_darts(walks: DataFrame, outlines: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
     """Every dart (key, x1, y1, x2, y2) with the region `a` on its left and the region `b` on its right."""
-    regions = outlines.where("doubled_area > 0").selectExpr("walk", "walk AS region")
     return save(
-        walks.join(regions.union(pieces), "walk", "left")
+        walks.join(_regions(outlines, pieces), "walk", "left")
         .selectExpr(key, *ENDS, "id", f"nvl(region, {OUTSIDE}) AS a")
         .selectExpr(key, *ENDS, "a", f"sum(a) OVER (PARTITION BY {EDGE_OF_DART}) - a AS b")
     ).frame
@@ -113,9 +123,19 @@ def polygon_rings(edges: DataFrame, key: str) -> DataFrame:
     walks = trace_walks(edges, key)
     outlines = walk_outlines(walks, key)
     pieces = save(enclosed_pieces(walks, outlines, key)).frame
-    darts = sided_darts(walks, outlines, pieces, key)
-    rings = trace_rings(darts.where(f"a NOT IN (b, {OUTSIDE})").selectExpr("a AS polygon", *ENDS))
-    summaries = ring_summaries(rings, "polygon").selectExpr("*", "doubled_area < 0 AS is_hole")
+    # A plain walk is a ring as it stands. The others may hold loose edges or several rings, and are traced again.
+    darts = sided_darts(_branching(walks, outlines), outlines, pieces, key)
+    border = darts.where(f"a NOT IN (b, {OUTSIDE})").selectExpr("a AS polygon", *ENDS)
+    # Negative ids keep the new walks apart from the first ones.
+    retraced = trace_rings(border).withColumn("walk", F.expr("-1 - walk"))
+    rings = walks.select("walk", "pos", *ENDS).union(retraced.select("walk", "pos", *ENDS))
+    summaries = (
+        ring_summaries(walks)
+        .join(outlines.where("plain"), "walk", "left_semi")
+        .join(_regions(outlines, pieces).withColumnRenamed("region", "polygon"), "walk")
+        .unionByName(ring_summaries(retraced, "polygon"))
+        .selectExpr("*", "doubled_area < 0 AS is_hole")
+    )
     numbers = save(_numbered_regions(outlines, pieces, key).select(key, "polygon", "polygon_no"))
     return (
         ring_vertices(rings, summaries, "polygon", "is_hole", first_by="is_hole")
@@ -152,9 +172,9 @@ def ring_summaries(walks: DataFrame, *labels: str) -> DataFrame:
 def ring_vertices(walks: DataFrame, rings: DataFrame, key: str, *facts: str, first_by: str = "start") -> DataFrame:
     """The walks summarised in `rings`, each from its smallest position: key, ring_no, pos, x, y and their `facts`."""
     numbered = number_within(rings, key, [first_by, "start", "second"])
-    numbered = numbered.selectExpr("walk", "seq", "size", "start_pos", *facts)
+    numbered = numbered.selectExpr(key, "walk", "seq", "size", "start_pos", *facts)
     return (
-        walks.select(key, "walk", "pos", "x1", "y1")
+        walks.select("walk", "pos", "x1", "y1")
         .join(save(numbered).for_join(), "walk")
         .selectExpr(key, "int(seq + 1) AS ring_no", "pmod(pos - start_pos, size) AS pos", "x1 AS x", "y1 AS y", *facts)
     )
@@ -199,6 +219,16 @@ def loose_edges(edges: DataFrame, key: str = "relation_id") -> DataFrame:
     )
 
 
+def _branching(walks: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The darts of the walks that are not plain. The two darts of an edge are both among them, or neither is."""
+    return walks.join(save(outlines.where("NOT plain").select("walk")).for_join(), "walk", "left_semi")
+
+
+def _regions(outlines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each `walk` that has a bounded `region` on its left."""
+    return outlines.where("doubled_area > 0").selectExpr("walk", "walk AS region").union(pieces)
+
+
 def _numbered_regions(outlines: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
     """The rows of `polygons`, each with its outline's walk as `polygon`."""
     holes = (
@@ -223,7 +253,8 @@ def _darts(edges: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Both directions of each edge, and their number.
 
     Each has an `id`, an id for its start `vertex`, and the id of the dart that leaves that vertex next `clockwise`.
-    Ids follow the key and then the position, so that few links are cut when the darts are split into blocks.
+    `plain` tells whether exactly two edges meet there. Ids follow the key and then the position, so that few links are
+    cut when the darts are split into blocks.
     """
     placed = in_order(edges.selectExpr(key, *ENDS, f"{z_order('x1', 'y1')} AS z"), [key, "z"])
     around = f"PARTITION BY {key}, x1, y1 ORDER BY bearing, id"
@@ -232,7 +263,12 @@ def _darts(edges: DataFrame, key: str) -> tuple[DataFrame, int]:
             key, "stack(2, 2 * slot, x1, y1, x2, y2, 2 * slot + 1, x2, y2, x1, y1) AS (id, x1, y1, x2, y2)"
         )
         .selectExpr("*", "atan2(y2 - y1, x2 - x1) AS bearing")
-        .selectExpr("*", f"lag(id) OVER ({around}) AS previous", f"last(id) OVER ({around} {ALL_ROWS}) AS vertex")
-        .selectExpr(key, "id", *ENDS, "vertex", "nvl(previous, vertex) AS clockwise")
+        .selectExpr(
+            "*",
+            f"lag(id) OVER ({around}) AS previous",
+            f"last(id) OVER ({around} {ALL_ROWS}) AS vertex",
+            f"count(1) OVER ({around} {ALL_ROWS}) = 2 AS plain",
+        )
+        .selectExpr(key, "id", *ENDS, "vertex", "nvl(previous, vertex) AS clockwise", "plain")
     )
     return darts, 2 * placed.rows

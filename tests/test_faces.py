@@ -87,6 +87,16 @@ def test_touching_holes_stay_apart_and_adjacent_ones_merge(spark, any_size):
     assert_same_rows(rows_of(found.select(*found.columns[:-2], "y", "x")), expected_rings(spark, edges))
 
 
+def test_plain_and_branching_rings_bound_the_same_polygon(spark, any_size):
+    edges = ring_edges(None, *square(0, 0, 30)) + path_edges(None, (0, 0), (1, 2), (2, 2))
+    edges += [edge for inset in range(3) for edge in ring_edges(None, *square(5 + inset, 5 + inset, 8 - 2 * inset))]
+    edges += ring_edges(None, *square(20, 20, 2)) + ring_edges(None, *square(22, 22, 3))
+    edges += path_edges(None, (15, 1), (16, 2), (17, 1)) + ring_edges(1, *square(0, 0, 30))
+    edges += ring_edges(1, *((x, x % 2 - 9) for x in range(-60, 90)), (15, 99))
+    found = faces.polygon_rings(frame(spark, edges, EDGE_SCHEMA), "relation_id")
+    assert_same_rows(rows_of(found.select(*found.columns[:-2], "y", "x")), expected_rings(spark, edges))
+
+
 def test_city_polygon_rings(spark, data_dir, database):
     edges = database.sql(f"WITH {MAP} SELECT DISTINCT name, x1, y1, x2, y2 FROM city_edge").fetchall()
 

@@ -6,8 +6,10 @@ import pytest
 
 from brewatlas import workspace
 from brewatlas.jobs.extracts import cut_extracts
+from brewatlas.operators import faces
+from brewatlas.plans.polygons import city_polygon_rings
 from brewatlas.sources.elements import ELEMENT_SCHEMA, write_extract
-from tests.support import MapBuilder, configured, frame, rows_of, square
+from tests.support import EDGE_SCHEMA, MapBuilder, configured, frame, ring_edges, rows_of, square, write_tables
 
 
 @pytest.fixture
@@ -78,3 +80,29 @@ def test_extracts_of_a_map_with_null_repeated_and_unknown_references(spark, any_
     assert rows_of(found) == sorted(
         (*claim, kind, number) for claim, held in expected.items() for kind, ids in held.items() for number in ids
     )
+
+
+def test_rings_that_touch_nothing_are_traced_once(spark, shuffled):
+    edges = ring_edges(1, *((x, x % 2) for x in range(2000)), (1000, 900)) + ring_edges(1, *square(990, 10, 20))
+
+    rows, written, _ = shuffled(lambda: faces.polygon_rings(frame(spark, edges, EDGE_SCHEMA), "relation_id"))
+
+    assert len(rows) == len(edges) + 4
+    # Once as an edge, and at most twice as each of its darts.
+    assert written // len(edges) <= 5
+
+
+def test_rings_of_a_map_with_a_null_name_and_repeated_and_empty_rows(spark, tmp_path):
+    m = MapBuilder()
+    m.city(None, m.way((0, 0), (9, 0), None, m.node(), (0, 9), 404, (0, 0)), m.way((9, 0), (12, 0)), m.way(), 404)
+    m.city(None, m.ring([(1, 1), (2, 1), (1, 2)]), ("way", None))
+    m.city("Open", m.way((20, 0), (29, 0), (29, 9)))
+    m.city("Eight", m.ring([(30, 0), (34, 4), (34, 0), (30, 4)]))
+    m.city("")
+
+    found = city_polygon_rings(spark, write_tables(tmp_path, {"map_elements": m.rows * 2}))
+
+    rings = {(1, 0): [(0, 0), (9, 0), (0, 9)], (1, 1): [(1, 1), (1, 2), (2, 1)], (2, 0): [(1, 1), (2, 1), (1, 2)]}
+    assert rows_of(found.selectExpr("name", "polygon_no", "ring_no", "pos", "int(lon * 100)", "int(lat * 100)")) == [
+        (None, *numbers, pos, *point) for numbers, ring in rings.items() for pos, point in enumerate(ring)
+    ]
