Shuffle border darts once in brewery_counts_by_cells

Symptom: brewery_counts_by_cells wrote 215 MB and read 309 MB of shuffle for a 60 MB map.
Evidence: Both directions of every border edge (its darts) were shuffled by vertex to find the next turn (63 MB, read twice because the next step samples it) and again by id to be traced (55 MB).
Fix: Range-partition the darts by name and vertex into blocks of bounded size, and find the turns and trace the walks in the same tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 960 -> 902 s, shuffle 3.07 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 3604 -> 3350 s, shuffle 21.42 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 230 -> 230 MB; with hot keys, at 1 GB of input CPU 921 -> 937 s, shuffle 3.07 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brewatlas.functions.coordinates import packed
 from brewatlas.functions.geometry import DOUBLED_AREA, END, ENDS, IS_CLOSED, START, z_order
 from brewatlas.operators.areas import Areas
-from brewatlas.operators.graphs import spanning_forest, trace_cycles
+from brewatlas.operators.graphs import in_blocks, spanning_forest, trace_cycles
 from brewatlas.operators.ordering import ALL_ROWS, in_order, number_within
 from brewatlas.operators.segments import reverse_if, vertex_degrees
 from brewatlas.workspace import save
@@ -31,7 +31,8 @@ def trace_walks(edges: DataFrame, key: str) -> DataFrame:
     darts, rows = _darts(edges, key)
     backwards = ("x2 AS x1", "y2 AS y1", "x1 AS x2", "y1 AS y2")
     arriving = darts.selectExpr(key, "id ^ 1 AS id", "clockwise AS next", *backwards, "1L AS pos", "plain")
-    return trace_cycles(arriving, rows, ["pos"]).selectExpr(key, "id", *ENDS, "cycle AS walk", "pos", "plain")
+    traced = trace_cycles(arriving, rows, ["pos"], blocked=True)
+    return traced.selectExpr(key, "id", *ENDS, "cycle AS walk", "pos", "plain")
 
 
 def outer_walks(edges: DataFrame, key: str) -> DataFrame:
@@ -253,15 +254,20 @@ def _darts(edges: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Both directions of each edge, and their number.
 
     Each has an `id`, an id for its start `vertex`, and the id of the dart that leaves that vertex next `clockwise`.
-    `plain` tells whether exactly two edges meet there. Ids follow the key and then the position, so that few links are
-    cut when the darts are split into blocks.
+    `plain` tells whether exactly two edges meet there.
+
+    The darts come in blocks of nearby vertices, so the shuffle that gathers each vertex also serves to trace the walks.
+    Ids follow the key and then the position, so that few links are cut when blocks are made by id afterwards.
     """
     placed = in_order(edges.selectExpr(key, *ENDS, f"{z_order('x1', 'y1')} AS z"), [key, "z"])
     around = f"PARTITION BY {key}, x1, y1 ORDER BY bearing, id"
+    both_ways = placed.frame.selectExpr(
+        key, "stack(2, 2 * slot, x1, y1, x2, y2, 2 * slot + 1, x2, y2, x1, y1) AS (id, x1, y1, x2, y2)"
+    )
+    rows = 2 * placed.rows
+    # One task both sorts and traces a block, so each dart counts twice towards its size.
     darts = (
-        placed.frame.selectExpr(
-            key, "stack(2, 2 * slot, x1, y1, x2, y2, 2 * slot + 1, x2, y2, x1, y1) AS (id, x1, y1, x2, y2)"
-        )
+        in_blocks(both_ways, 2 * rows, [key, "y1", "x1"])
         .selectExpr("*", "atan2(y2 - y1, x2 - x1) AS bearing")
         .selectExpr(
             "*",
@@ -271,4 +277,4 @@ def _darts(edges: DataFrame, key: str) -> tuple[DataFrame, int]:
         )
         .selectExpr(key, "id", *ENDS, "vertex", "nvl(previous, vertex) AS clockwise", "plain")
     )
-    return darts, 2 * placed.rows
+    return darts, rows

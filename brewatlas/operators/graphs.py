@@ -52,18 +52,21 @@ def spanning_forest(links: DataFrame) -> DataFrame:
     return hooks.select("link").union(spanning_forest(rest))
 
 
-def trace_cycles(links: DataFrame, rows: int, amounts: Sequence[str], _depth: int = 0) -> DataFrame:
+def trace_cycles(
+    links: DataFrame, rows: int, amounts: Sequence[str], _depth: int = 0, *, blocked: bool = False
+) -> DataFrame:
     """Follow `next` from `id` through `rows` links that form cycles, every id being the next of exactly one.
 
     Adds `cycle`, the id at which the row's cycle is taken to start. Each bigint column in `amounts` is replaced by its
-    sum over the cycle's earlier rows, so a column of ones becomes the row's place in the cycle.
+    sum over the cycle's earlier rows, so a column of ones becomes the row's place in the cycle. Links that are
+    `blocked` have been through `in_blocks`, and the first pass takes them where they are.
     """
     # Among pieces that id ranges keep apart, a coin flip sends every fourth to the same place as its successor.
     place = f"if(xxhash64(id, {_depth}) < 0, id, next)" if _depth else "id"
     added = ["cycle bigint", "leaves_block boolean", *(f"{name}_through bigint" for name in amounts)]
     schema = ", ".join([links.schema.toNullable().toDDL(), *added])
     traced = save(
-        _per_block(links, rows, [place], partial(_trace_block, amounts=amounts), schema),
+        _per_block(links, rows, None if blocked else [place], partial(_trace_block, amounts=amounts), schema),
         pieces="count_if(leaves_block)",
     )
     if not traced.metrics["pieces"]:
@@ -114,19 +117,24 @@ def depths_from(links: DataFrame, source: int) -> DataFrame:
     return reached
 
 
+def in_blocks(links: DataFrame, rows: int, order: Sequence[str]) -> DataFrame:
+    """Partition `rows` links into ranges of about BLOCK_ROWS. Links that are equal in `order` stay together."""
+    # Callers take the result of a single block as final, so it must be one partition, and needs no order.
+    if rows <= BLOCK_ROWS:
+        return links.repartition(1)
+    return links.repartitionByRange(ceil(rows / BLOCK_ROWS), *map(F.expr, order))
+
+
 def _per_block(
-    links: DataFrame, rows: int, order: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
+    links: DataFrame, rows: int, order: Sequence[str] | None, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply `work` to ranges of about BLOCK_ROWS links."""
+    """Apply `work` to ranges of about BLOCK_ROWS links, or without an `order` to the blocks that they are in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if block := list(batches):
             yield from work(pa.Table.from_batches(block).combine_chunks()).to_batches()
 
-    # Callers take the result of a single block as final, so it must be one partition, and needs no order.
-    if rows <= BLOCK_ROWS:
-        return links.repartition(1).mapInArrow(run, schema)
-    return links.repartitionByRange(ceil(rows / BLOCK_ROWS), *map(F.expr, order)).mapInArrow(run, schema)
+    return (links if order is None else in_blocks(links, rows, order)).mapInArrow(run, schema)
 
 
 def _label_block(links: pa.Table) -> pa.Table:

@@ -6,8 +6,9 @@ import pytest
 
 from brewatlas import workspace
 from brewatlas.jobs.extracts import cut_extracts
-from brewatlas.operators import faces
+from brewatlas.operators import faces, graphs
 from brewatlas.plans.polygons import city_polygon_rings
+from brewatlas.plans.rankings import brewery_counts_by_cells
 from brewatlas.sources.elements import ELEMENT_SCHEMA, write_extract
 from tests.support import EDGE_SCHEMA, MapBuilder, configured, frame, ring_edges, rows_of, square, write_tables
 
@@ -106,3 +107,31 @@ def test_rings_of_a_map_with_a_null_name_and_repeated_and_empty_rows(spark, tmp_
     assert rows_of(found.selectExpr("name", "polygon_no", "ring_no", "pos", "int(lon * 100)", "int(lat * 100)")) == [
         (None, *numbers, pos, *point) for numbers, ring in rings.items() for pos, point in enumerate(ring)
     ]
+
+
+@pytest.mark.parametrize("block_rows", [2048, graphs.BLOCK_ROWS])
+def test_darts_are_shuffled_once_to_be_traced(spark, shuffled, monkeypatch, block_rows):
+    monkeypatch.setattr(graphs, "BLOCK_ROWS", block_rows)
+    edges = ring_edges(None, *((x, x * x) for x in range(-1000, 1000)))
+
+    rows, written, read = shuffled(lambda: faces.outer_walks(frame(spark, edges, EDGE_SCHEMA), "relation_id"))
+
+    assert len(rows) == len(edges) and len({walk for _, walk, *_ in rows}) == 1
+    # Once as an edge, and once as each of its darts.
+    assert max(written, read) // len(edges) <= 3
+
+
+def test_cell_counts_of_a_map_with_a_null_name_and_repeated_and_empty_rows(spark, any_size, tmp_path):
+    m = MapBuilder()
+    zigzag = [(x, x % 2) for x in range(90)]
+    m.city(None, m.ring([*zigzag, (90, 60), None, m.node(), (0, 60)]), m.way(), 404)
+    m.city(None, m.ring(square(20, 20, 20)), m.way((0, 60), (-30, 90)))
+    m.city("Town", m.ring(square(60, 20, 60)))
+    m.city("Open", m.way(*square(0, 0, 60)))
+    m.city("")
+    for place in ((10, 30), (30, 30), (70, 30), (110, 70), (200, 30), (None, None)):
+        m.brewery(*place)
+
+    found = brewery_counts_by_cells(spark, write_tables(tmp_path, {"map_elements": m.rows * 2}))
+
+    assert rows_of(found) == [("Town", 2), (None, 3)]
